@@ -1,0 +1,129 @@
+"""Connected components and PageRank as repeated joins, with lineage cut by checkpoints."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardledger.operators.joins import join_skewed
+from wardledger.workspace import checkpoint
+
+
+def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
+    """Group each `node` with those it shares a `token` with, through chains of any length.
+
+    Returns `node` and `root`, the smallest node of its group, for the nodes that are not their own
+    root. The holders of a token are linked to its smallest holder and not to each other, so a
+    token held by a million nodes gives a million edges.
+    """
+    shared = (
+        tokens.groupBy("token")
+        .agg(F.min("node").alias("root"), F.max("node").alias("largest"))
+        .where("root < largest")
+        .drop("largest")
+    )
+    return connected_components(join_skewed(tokens, shared, ["token"]).select("node", "root"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `root`, the smallest node connected to it, for the nodes above their root.
+
+    `edges` has two columns. This alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014): the number of passes grows only with
+    the logarithm of the longest chain, and the number of edges never grows.
+    """
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    links = checkpoint(links.where("node != root").distinct())
+    while not _only_stars(links):
+        links = checkpoint(_small_star(links))
+        links = checkpoint(_large_star(links))
+    return links
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that links to a root has no other link."""
+    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, outward)")
+    degrees = ends.groupBy("node").agg(F.max("outward").alias("outward"), F.count("*").alias("all"))
+    return degrees.where("outward = 1 AND all > 1").isEmpty()
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour."""
+    onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
+    return (
+        join_skewed(links, onward, ["root"], "left")
+        .select("node", F.coalesce("smallest", "root").alias("root"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    return join_skewed(links, _smallest_neighbours(links), ["node"]).selectExpr(
+        "if(root = smallest, node, root) AS node", "smallest AS root"
+    )
+
+
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_check: int = 8
+) -> DataFrame:
+    """The weighted PageRank `score` of each `node` on the edges (`source`, `target`, `weight`).
+
+    A node without outgoing edges spreads its score evenly, and scores add up to 1. The iteration
+    ends when `steps_per_check` steps move less than `tolerance` of the total score.
+
+    Random jumps go through one extra node, which all nodes feed and which feeds them all. A step is
+    then a single join and sum that needs no global total, so several steps run as one query.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
+    edges = checkpoint(edges)
+    nodes = checkpoint(
+        edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (source, weight)")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("outgoing"))
+    )
+    size = nodes.count()
+    scores = nodes.select("source", F.lit(1 / max(size, 1)).alias("score"))
+    moves = checkpoint(_moves(edges, nodes, size, damping)) if size else None
+
+    change = 1.0 if size else 0.0
+    while change > tolerance:
+        before = scores
+        for _ in range(steps_per_check):
+            scores = (
+                join_skewed(moves, scores, ["source"], nulls_equal=True)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+            )
+        scores = checkpoint(scores)
+        change = _distance(before, scores)
+
+    real = scores.where(F.isnotnull("source"))
+    share = F.col("score") / real.agg(F.sum("score")).scalar()
+    return real.select(F.col("source").alias("node"), share.alias("score"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The `chance` of moving from `source` to `target`; null stands for the extra node."""
+    follow = join_skewed(edges, nodes, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    )
+    jump = nodes.select(
+        "source", F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0).alias("chance")
+    )
+    # The extra node keeps half of its score, or score would swing between it and the dead ends.
+    land = nodes.select(F.col("source").alias("target"), F.lit(0.5 / size).alias("chance"))
+    wait = edges.sparkSession.sql("SELECT 0.5D AS chance")
+    for part in (jump, land, wait):
+        follow = follow.unionByName(part, allowMissingColumns=True)
+    return follow
+
+
+def _distance(before: DataFrame, after: DataFrame) -> float:
+    both = after.unionByName(before.withColumn("score", -F.col("score")))
+    gaps = both.groupBy("source").agg(F.abs(F.sum("score")).alias("gap"))
+    return gaps.agg(F.sum("gap")).first()[0]

@@ -1,0 +1,65 @@
+"""Patient ids that belong to one person."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardledger.functions.spelling import simplify
+from wardledger.hospital import PATIENTS
+from wardledger.operators.cleaning import filter_not_null
+from wardledger.operators.graph import group_by_shared_tokens
+from wardledger.operators.joins import join_skewed
+from wardledger.operators.similarity import similar_owners
+from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sources.tables import read_lines, read_table
+from wardledger.workspace import checkpoint
+
+
+def _versions(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Every stored or exported version of some columns of each patient."""
+    stored = read_table(spark, data_dir, PATIENTS).select("ma_bn", *columns)
+    exported = filter_not_null(read_lines(spark, data_dir), ["ma_bn"]).select("ma_bn", *columns)
+    return stored.union(exported).distinct()
+
+
+def patient_identity_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the `person_id` of every patient id: the smallest id it is linked to by any chain.
+
+    Two ids are linked by the same insurance card, or by the same phone digits and birth year.
+    """
+    records = checkpoint(_versions(spark, data_dir, ["so_the", "dien_thoai", "nam_sinh"]))
+    card = F.nullif(F.lower(F.trim("so_the")), F.lit(""))
+    digits = F.nullif(F.regexp_replace("dien_thoai", "[^0-9]", ""), F.lit(""))
+    evidence = F.array(
+        F.concat(F.lit("card "), card),
+        F.concat(F.lit("phone "), digits, F.lit(" born "), F.col("nam_sinh").cast("string")),
+    )
+    tokens = records.select(F.col("ma_bn").alias("node"), F.explode(evidence).alias("token"))
+    linked = group_by_shared_tokens(filter_not_null(tokens, ["token"])).toDF("ma_bn", "person_id")
+
+    persons = (
+        records.select("ma_bn")
+        .distinct()
+        .join(linked, "ma_bn", "left")
+        .withColumn("person_id", F.coalesce("person_id", "ma_bn"))
+    )
+    table = join_skewed(persons, linked.groupBy("person_id").count(), ["person_id"], "left").select(
+        "ma_bn", "person_id", (F.zeroifnull("count") + 1).alias("person_size")
+    )
+    return write_table(table, output_folder(spark, output, "persons"))
+
+
+def similar_patients(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of patient ids with nearly the same name and address: likely double registrations.
+
+    Case, accents and spacing are ignored. `similarity` is the Jaccard similarity of the
+    three-character pieces of the two ids' closest versions.
+    """
+    columns = ["ho_va_ten", "dia_chi"]
+    records = filter_not_null(_versions(spark, data_dir, columns), columns).select(
+        F.col("ma_bn").alias("owner"), simplify(F.concat_ws(" ", *columns)).alias("text")
+    )
+    return similar_owners(records, threshold).toDF("ma_bn_a", "ma_bn_b", "similarity")

@@ -1,0 +1,78 @@
+"""Staff rows that are spellings of one name."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardledger.functions.spelling import one_edit_patterns, simplify
+from wardledger.hospital import RECEIPTS, STAFFS, VISITS
+from wardledger.model import Table
+from wardledger.operators.graph import group_by_shared_tokens
+from wardledger.operators.joins import join_skewed, lookup_optional
+from wardledger.operators.sets import union_all
+from wardledger.session import for_each
+from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sources.tables import read_table
+from wardledger.workspace import checkpoint
+
+
+def _staff_columns(table: Table) -> list[str]:
+    return [field.name for field in table.foreign_keys if field.refers_to == STAFFS.label]
+
+
+def choose_survivors(staffs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """For each staff row: its `uses` among the `mentions` of ids, and the row that replaces it.
+
+    Names are grouped through chains of single edits, ignoring case, accents and spacing. The most
+    used row of a group survives, ties to the smallest id.
+    """
+    names = staffs.select(F.col("staff_id").alias("node"), simplify("staff_name").alias("name"))
+    patterns = checkpoint(names).select("node", F.explode(one_edit_patterns("name")).alias("token"))
+    groups = group_by_shared_tokens(patterns).toDF("staff_id", "group")
+    members = checkpoint(
+        staffs.join(groups, "staff_id", "left")
+        .join(mentions.groupBy("staff_id").count(), "staff_id", "left")
+        .select(
+            "staff_id",
+            "staff_name",
+            F.zeroifnull("count").alias("uses"),
+            F.coalesce("group", "staff_id").alias("group"),
+        )
+    )
+    survivors = members.groupBy("group").agg(
+        F.min(F.struct(-F.col("uses"), "staff_id", "staff_name")).alias("survivor"),
+        F.count("*").alias("group_size"),
+    )
+    return join_skewed(members, survivors, ["group"]).selectExpr(
+        "staff_id",
+        "uses",
+        "survivor.staff_id AS survivor_id",
+        "survivor.staff_name AS survivor_name",
+        "group_size",
+    )
+
+
+def merge_staff_aliases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the staff without their misspelled doubles, and the receipts and visits to match.
+
+    Returns each staff row's survivor. Ids that are not in the staff table stay as they are.
+    """
+    folder = output_folder(spark, output, "merged-staff")
+    stored = {table: read_table(spark, data_dir, table) for table in (STAFFS, RECEIPTS, VISITS)}
+    mentions = union_all(
+        stored[table].select(F.explode(F.array(*_staff_columns(table))).alias("staff_id"))
+        for table in (RECEIPTS, VISITS)
+    )
+    merges = checkpoint(choose_survivors(stored[STAFFS], mentions))
+    replaced = merges.where("staff_id != survivor_id")
+
+    def rewrite(table: Table) -> None:
+        rows = stored[table]
+        if table == STAFFS:
+            rows = rows.join(replaced, "staff_id", "left_anti")
+        for column in _staff_columns(table):
+            rows = lookup_optional(rows, replaced, (column, "staff_id"), "survivor_id", "survivor")
+            rows = rows.withColumn(column, F.coalesce("survivor", column)).drop("survivor")
+        write_table(rows, folder / f"{table.name}.parquet")
+
+    for_each(spark, rewrite, stored)
+    return merges
