@@ -38,14 +38,12 @@ def _milliseconds(count: Column) -> Column:
 
 def serial_time(column: str) -> Column:
     """The time of a spreadsheet serial date. A negative fraction moves the time backwards."""
-    serial = F.col(column)
+    serial = F.when(F.col(column).between(FIRST_SERIAL - 1, LAST_SERIAL + 1), F.col(column))
     days = serial.cast("bigint")
     # The order of the factors decides how the product is truncated.
     time_of_day = ((serial - days) * 1000 * 60 * 60 * 24).cast("bigint")
     millis = days * MILLIS_PER_DAY + _on_clock(time_of_day)
-    readable = serial.between(FIRST_SERIAL - 1, LAST_SERIAL + 1) & millis.between(
-        FIRST_SERIAL * MILLIS_PER_DAY, (LAST_SERIAL + 1) * MILLIS_PER_DAY - 1
-    )
+    readable = millis.between(FIRST_SERIAL * MILLIS_PER_DAY, (LAST_SERIAL + 1) * MILLIS_PER_DAY - 1)
     return F.when(readable, F.expr(f"TIMESTAMP_NTZ '{SERIAL_EPOCH}'") + _milliseconds(millis))
 
 

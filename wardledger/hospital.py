@@ -63,6 +63,9 @@ VISIT_NEEDS = [*BILL, "bac_si_chi_dinh", "nguoi_tiep_nhan"]
 CHARGE = [*BILL, "ma_dv", *MEASURES]
 CHARGE_NEEDS = [*BILL, "ma_dv"]
 CHARGE_DEFAULTS = {"mien_giam": 0.0}
+# A receipt is an inpatient stay if its discharge is this long after its admission.
+SHORTEST_STAY_DAYS = 1
+LONGEST_STAY_DAYS = 365
 
 
 def _exported(*names: str, **changes: object) -> list[Field]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.hospital import EXPORT_COLUMNS, PATIENTS, SERVICE_DETAILS, VISITS
 from wardledger.model import Table
+from wardledger.operators.decomposition import split_table, weigh_keys
 from wardledger.operators.dependencies import measure_dependencies, minimal_keys
 from wardledger.session import for_each
 from wardledger.sources.tables import read_lines, read_table, spread
@@ -19,6 +20,21 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_dependencies(lines, CANDIDATE_KEYS)
 
 
+def propose_normal_form(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """The tables, keys and references that the lines suggest by themselves, one row per column.
+
+    A column's `role` is `key`, `reference` or `attribute`. `agreement` is the share of the key's
+    repeated values whose lines agree in the column; dirty data needs a `threshold` below 1. What
+    no key determines stays in the table `lines`.
+    """
+    lines = spread(read_lines(spark, data_dir).select(*EXPORT_COLUMNS))
+    return spark.createDataFrame(
+        split_table("lines", EXPORT_COLUMNS, *weigh_keys(lines), threshold),
+        "table_name string, column_name string, role string, refers_to string, "
+        "agreement double, table_rows bigint",
+    )
+
+
 def discover_minimal_keys(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
     """The smallest column sets, ids aside, that nearly identify a row of each large table.
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from wardledger.functions.amounts import total_if
 from wardledger.functions.text import fold_or_null
 from wardledger.functions.times import seconds_between
-from wardledger.hospital import BILL, DIAGNOSIS, RECEIPTS, VISITS
+from wardledger.hospital import (
+    BILL,
+    DIAGNOSIS,
+    LONGEST_STAY_DAYS,
+    RECEIPTS,
+    SHORTEST_STAY_DAYS,
+    VISITS,
+)
 from wardledger.operators.joins import join_skewed
 from wardledger.operators.ordered import running
 from wardledger.operators.statistics import exact_median
@@ -14,8 +21,6 @@ from wardledger.sources.tables import read_table
 from wardledger.workspace import checkpoint
 
 SECONDS_PER_DAY = 86_400
-SHORTEST_STAY_DAYS = 1
-LONGEST_STAY_DAYS = 365
 
 
 def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A folder of export files as rows of `file_id`, `path` and `content`."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +39,8 @@ def _contents(scan: DataFrame) -> DataFrame:
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
-    # This is `scan.inputFiles()` as a DataFrame, without copying the listing into Python.
-    spark = scan.sparkSession
-    listing = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    paths = DataFrame(spark._jsparkSession.createDataset(listing, strings).toDF(), spark)
-    listed = _identified(paths.toDF("path").withColumn("content", F.lit(b"")))
+    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
+    listed = _identified(scan.sparkSession.createDataFrame(listing).withColumn("content", F.lit(b"")))
     return listed.join(_contents(scan).select("path"), "path", "left_anti").select(*listed.columns)
 
 
