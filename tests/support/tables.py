@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support.plain_values import fold, written_time
 from wardledger.hospital import TABLES
 from wardledger.sources.tables import ARCHIVE_SCHEMA, LINES_SCHEMA
 
@@ -42,3 +43,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def read_folded_lines(data_dir: str) -> list[dict]:
+    """The billing lines with all text folded, and with the day of payment as `paid_on`."""
+    lines = []
+    for line in read_rows(data_dir, "billing_lines"):
+        paid = written_time(line["ngay_thu"])
+        lines.append({name: fold(line[name]) for name in line} | {"paid_on": paid and paid.date()})
+    return lines

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +26,14 @@ class Folder:
         return system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether there is a folder at the path, and not a file or nothing."""
+        system, path = self._resolve()
+        return system.isDirectory(path)
+
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
         system, path = self._resolve()
-        return system.exists(path)
+        return system.getContentSummary(path).getLength()
 
     def make(self) -> None:
         """Create the folder and its parents where they are absent."""
@@ -38,20 +46,6 @@ class Folder:
         names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
         return sorted(name.removeprefix(f"{column}=") for name in names)
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename the folder in one step. The target must not exist."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
-        if system.exists(destination):
-            raise FileExistsError(target.path)
-        if not system.rename(path, destination):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
-
-    def remove(self) -> None:
-        """Delete the folder with its content. Meant for scratch folders of the current run."""
-        system, path = self._resolve()
-        system.delete(path, True)
-
     def write_text(self, name: str, text: str) -> None:
         """Create a small metadata file in the folder."""
         system, path = (self / name)._resolve()
@@ -69,3 +63,34 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class Scratch(Folder):
+    """A folder that is made here and now, under a name nothing else has.
+
+    It is the only kind that can be moved or deleted, so no mistaken path can cost any data.
+    """
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self.make()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder in one step. The target must not exist."""
+        system, path = self._resolve()
+        _, destination = target._resolve()
+        if system.exists(destination):
+            raise FileExistsError(target.path)
+        if not system.rename(path, destination):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def discard(self) -> None:
+        """Delete the folder with its content, unless it has been moved."""
+        system, path = self._resolve()
+        system.delete(path, True)

@@ -4,18 +4,21 @@ These build SQL text instead of `Column` trees: a record has dozens of fields wi
 each, and handing Spark one expression per field takes a fraction of the planning time.
 """
 
-from wardledger.model import Field
-
-DECIMAL_NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *\z"
+from collections.abc import Sequence
 
+from wardledger.model import Field
 
-def _value(record: str, field: Field, data_type: str) -> str:
-    return f"""try_variant_get({record}, r'$["{field.json_key}"]', '{data_type}')"""
+# Spark's casts also take "NaN", "1d" or "0x10", and are slow to fail, so text is matched first.
+DECIMAL_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d*+)?([eE][+-]?\d{1,3})? *\z"
+# The numbers that 18 decimal places hold without rounding.
+EXACT_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d{0,18}+0*+)?([eE]\+?\d{1,3})? *\z"
 
 
-def value_text(record: str, field: Field) -> str:
-    """The field's value as text; null for a missing key or a JSON null. Keys match exactly."""
-    return _value(record, field, "string")
+def value_texts(record: str, fields: Sequence[Field]) -> str:
+    """A struct of the fields' values as text; null for a missing key. Keys match exactly."""
+    keys = ", ".join(f"`{field.json_key}`: string" for field in fields)
+    names = ", ".join(f"{field.name}: string" for field in fields)
+    return f"CAST(try_cast({record} AS struct<{keys}>) AS struct<{names}>)"
 
 
 def json_type(value: str) -> str:
@@ -30,22 +33,24 @@ def is_nested(record: str, text: str, field: Field) -> str:
     """Whether the value is an array or object. The type is looked up only if `text` looks so."""
     return f"""(
         (startswith({text}, '[') OR startswith({text}, '{{'))
-        AND schema_of_variant({_value(record, field, "variant")}) != 'STRING')"""
+        AND schema_of_variant(variant_get({record}, r'$["{field.json_key}"]')) != 'STRING')"""
 
 
 def typed_value(record: str, text: str, field: Field) -> str:
     """The value in the field's type: text is cut to its limit, and what does not fit is null."""
     if field.is_text:
-        cut = f"left({text}, {field.max_length})" if field.max_length else text
-        return f"CASE WHEN NOT {is_nested(record, text, field)} THEN {cut} END"
+        cut = f"substring({text}, 1, {field.max_length})" if field.max_length else text
+        return f"if({is_nested(record, text, field)}, NULL, {cut})"
     if field.data_type == "double":
-        number = f"try_cast({text} AS double)"
-        fits = f"abs({number}) < double('infinity')"
-    else:
-        exact = f"try_cast({text} AS decimal(38, 18))"
-        number = f"try_cast({exact} AS {field.data_type})"
-        fits = f"{exact} = floor({exact})"
-    return f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' AND {fits} THEN {number} END"
+        number = _cast_matching(text, DECIMAL_NUMBER, "double")
+        # Only an overflow to infinity turns into NaN when multiplied by zero.
+        return f"nanvl({number} + {number} * 0, NULL)"
+    number = _cast_matching(text, EXACT_NUMBER, "decimal(38, 18)")
+    return f"if({number} = floor({number}), try_cast({number} AS {field.data_type}), NULL)"
+
+
+def _cast_matching(text: str, pattern: str, data_type: str) -> str:
+    return f"try_cast(if({text} RLIKE r'{pattern}', {text}, NULL) AS {data_type})"
 
 
 def is_bad_number(record: str, text: str, typed: str, field: Field) -> str:

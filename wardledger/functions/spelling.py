@@ -51,8 +51,6 @@ def one_edit_patterns(column: Column | str) -> Column:
 
 def word_grams(column: Column | str) -> Column:
     """The distinct words of a text and its distinct pairs of neighbouring words."""
-    word = r"[\p{L}\p{M}\p{N}]+"
-    spaced = F.array_join(F.regexp_extract_all(column, F.lit(word), 0), " ")
-    words = F.regexp_extract_all(column, F.lit(word), 0)
-    pairs = F.regexp_extract_all(spaced, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
+    words = F.regexp_extract_all(column, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
     return F.array_union(words, pairs)

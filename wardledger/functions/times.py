@@ -43,7 +43,7 @@ def serial_time(column: str) -> Column:
     # The order of the factors decides how the product is truncated.
     time_of_day = ((serial - days) * 1000 * 60 * 60 * 24).cast("bigint")
     millis = days * MILLIS_PER_DAY + _on_clock(time_of_day)
-    readable = millis.between(FIRST_SERIAL * MILLIS_PER_DAY, (LAST_SERIAL + 1) * MILLIS_PER_DAY - 1)
+    readable = F.floor(millis / MILLIS_PER_DAY).between(FIRST_SERIAL, LAST_SERIAL)
     return F.when(readable, F.expr(f"TIMESTAMP_NTZ '{SERIAL_EPOCH}'") + _milliseconds(millis))
 
 
@@ -54,10 +54,11 @@ def written_time(column: str, formats: Sequence[str] = ()) -> Column:
     `d/M/yyyy`, optionally with a space and `H:mm[:ss]`. Outer spaces are ignored.
     """
     text = F.trim(column)
-    millis = F.lpad(F.substring(text, 21, 3), 3, "0").try_cast("int")
-    iso = text.try_cast("timestamp_ntz") + _milliseconds(_on_clock(millis) - millis)
-    day_first = F.regexp_replace(text, DAY_FIRST_FORM, "$3-$2-$1$4").try_cast("timestamp_ntz")
-    usual = F.when(text.rlike(ISO_FORM), iso).when(text.rlike(DAY_FIRST_FORM), day_first)
+    iso = F.when(text.rlike(ISO_FORM), text).when(
+        text.rlike(DAY_FIRST_FORM), F.regexp_replace(text, DAY_FIRST_FORM, "$3-$2-$1$4")
+    )
+    fraction = F.when(text.contains("."), F.substring(text, -3, 3)).otherwise("0").try_cast("int")
+    usual = iso.try_cast("timestamp_ntz") + _milliseconds(_on_clock(fraction) - fraction)
     return F.coalesce(usual, *[_formatted_time(text, pattern) for pattern in formats])
 
 

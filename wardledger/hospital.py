@@ -78,7 +78,7 @@ STAFFS = Table(
     "stored_staffs",
     (
         Field("staff_id", "bigint", required=True),
-        Field("staff_name", "string", max_length=TEXT_LENGTH, required=True),
+        Field("staff_name", "string", max_length=TEXT_LENGTH, required=True, unique=True),
     ),
     assigned_key=True,
 )

@@ -17,6 +17,7 @@ class Field:
     json_key: str | None = None
     max_length: int | None = None
     required: bool = False
+    unique: bool = False
     refers_to: str | None = None
 
     @property

@@ -21,18 +21,23 @@ LARGEST_SPLIT = 0.5
 # A dependency counts only if this many values of the key repeat and could have broken it.
 LEAST_EVIDENCE = 3
 
+_LANES_PER_WORD = 4
+_LANE_BITS = 16
+_FULL_LANE = 2**_LANE_BITS - 1
+
 
 @dataclass(frozen=True)
 class KeyEvidence:
     """What the rows say about one column as a key.
 
-    It has `values` distinct values on `rows` rows. `agreement` is, for each other column, the
-    share of its repeated values whose rows agree in that column. `found_in` is, for other text
-    columns, the share of its values that occur there too.
+    It has `values` distinct values on `rows` rows, `width` characters long on average. `agreement`
+    is, for each other column, the share of its repeated values whose rows agree in that column.
+    `found_in` is, for other text columns, the share of its values that occur there too.
     """
 
     values: int
     rows: int
+    width: float
     agreement: dict[str, float]
     found_in: dict[str, float]
 
@@ -52,14 +57,18 @@ def weigh_keys(df: DataFrame) -> tuple[int, dict[str, KeyEvidence]]:
     """The number of distinct rows, and the evidence on each column that is not fractional.
 
     Repeated rows count once, as copies agree in everything and prove nothing. Nulls neither agree
-    nor differ. Values are compared by 64-bit hashes of their folded form.
+    nor differ. Values are compared by hashes of their folded form, so shares are close estimates.
     """
     hashes = [
         F.when(F.isnotnull(name), F.xxhash64(value)).alias(name)
         for name, value in zip(df.columns, comparable(df, df.columns))
     ]
-    rows = checkpoint(df.select(*hashes).distinct())
     keys = [name for name, data_type in df.dtypes if data_type != "double"]
+    rows, widths = concurrently(
+        df.sparkSession,
+        lambda: checkpoint(df.select(*hashes).distinct()),
+        df.selectExpr(*[f"avg(length(`{key}`)) AS `{key}`" for key in keys]).first,
+    )
     size, agreements, overlaps = concurrently(
         df.sparkSession,
         rows.count,
@@ -70,6 +79,7 @@ def weigh_keys(df: DataFrame) -> tuple[int, dict[str, KeyEvidence]]:
         key: KeyEvidence(
             values,
             filled,
+            widths[key],
             {name: share for name, share in zip(df.columns, shares) if share and name != key},
             {other: shared / values for column, other, shared in overlaps if column == key},
         )
@@ -78,28 +88,47 @@ def weigh_keys(df: DataFrame) -> tuple[int, dict[str, KeyEvidence]]:
 
 
 def _cells(columns: list[str]) -> str:
-    pairs = ", ".join(f"'{name}', `{name}`" for name in columns)
-    return f"explode(CAST(map({pairs}) AS map<string, bigint>)) AS (_column, _value)"
+    cells = [f"struct('{name}' AS _column, `{name}` AS _value)" for name in columns]
+    return f"inline(array({', '.join(cells)})::array<struct<_column: string, _value: bigint>>)"
 
 
 def _agreements(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows agree where their smallest and largest hash do, which one aggregate tells for all."""
-    per_value = (
-        rows.selectExpr(_cells(keys), "*")
+    """For each key: its values, its rows, and its agreement in every column.
+
+    Rows agree in a column where the AND and the OR of their hashes are equal. Four columns share
+    a word, 16 bits each, which cuts the shuffle to a quarter. A null is all ones for the AND and
+    all zeros for the OR, so that it changes neither.
+    """
+    lanes = {name: divmod(index, _LANES_PER_WORD) for index, name in enumerate(rows.columns)}
+    words = {
+        (operation, number): " | ".join(
+            f"shiftleft(coalesce(`{name}` & {_FULL_LANE}, {neutral}), {lane * _LANE_BITS})"
+            for name, (word, lane) in lanes.items()
+            if word == number
+        )
+        for operation, neutral in (("and", _FULL_LANE), ("or", 0))
+        for number, _ in lanes.values()
+    }
+
+    def agreement(word: int, lane: int) -> str:
+        low, high = (
+            f"(shiftright(_{operation}{word}, {lane * _LANE_BITS}) & {_FULL_LANE})"
+            for operation in ("and", "or")
+        )
+        tested, passed = (f"count_if(_rows > 1 AND {low} {test} {high})" for test in ("<=", "="))
+        return f"if({tested} >= {LEAST_EVIDENCE}, {passed} / {tested}, NULL)"
+
+    return (
+        rows.selectExpr("*", *[f"{packed} AS _{op}{n}" for (op, n), packed in words.items()])
+        .selectExpr("*", _cells(keys))
         .where("_value IS NOT NULL")
         .groupBy("_column", "_value")
         .agg(
             F.count("*").alias("_rows"),
-            *[
-                F.expr(f"if(count(*) > 1, int(min(`{name}`) = max(`{name}`)), NULL)").alias(name)
-                for name in rows.columns
-            ],
+            *[F.expr(f"bit_{op}(_{op}{n}) AS _{op}{n}") for op, n in words],
         )
-    )
-    return per_value.groupBy("_column").agg(
-        F.count("*"),
-        F.sum("_rows"),
-        *[F.when(F.count(name) >= LEAST_EVIDENCE, F.avg(name)) for name in rows.columns],
+        .groupBy("_column")
+        .agg(F.count("*"), F.sum("_rows"), *[F.expr(agreement(*lane)) for lane in lanes.values()])
     )
 
 
@@ -125,28 +154,26 @@ def _overlaps(rows: DataFrame, columns: list[str]) -> DataFrame:
 def split_table(
     name: str, columns: list[str], size: int, keys: dict[str, KeyEvidence], threshold: float
 ) -> list[Placement]:
-    """Split a table of `size` rows until no column determines another and repeats.
+    """Split a table of `size` rows until no column that repeats determines another.
 
     As in a decomposition to Boyce-Codd normal form, the column that determines the most others
-    takes them into a table of its own and stays behind as a reference. A column also refers to a
-    table whose key has nearly all its values. `threshold` is the share that counts as nearly all.
+    takes them into a table of its own and stays behind as a reference. Of two that do equally
+    well, such as a code and its name, the shorter is the key. A column also refers to a table
+    whose key has nearly all its values. `threshold` is the share that counts as nearly all.
     """
 
-    def dependents(key: str, among: list[str]) -> dict[str, float]:
-        shares = keys[key].agreement
-        return {other: shares[other] for other in among if shares.get(other, 0) >= threshold}
-
-    def repeats(column: str, rows: int) -> bool:
+    def dependents(key: str, among: list[str], rows: int) -> list[str]:
         # A column that is often null has few values without repeating any.
-        return keys[column].values / keys[column].rows * size <= LARGEST_SPLIT * rows
+        if key not in keys or keys[key].values / keys[key].rows * size > LARGEST_SPLIT * rows:
+            return []
+        return [other for other in among if keys[key].agreement.get(other, 0) >= threshold]
 
     def tables(key: str | None, rest: list[str]) -> Iterator[tuple[str | None, list[str]]]:
         rows = keys[key].values if key else size
-        while options := [c for c in rest if c in keys and repeats(c, rows) and dependents(c, rest)]:
-            best = max(options, key=lambda option: sum(dependents(option, rest).values()))
-            moved = dependents(best, rest)
-            yield from tables(best, list(moved))
-            rest = [column for column in rest if column not in moved]
+        while options := {c: moved for c in rest if (moved := dependents(c, rest, rows))}:
+            best = max(options, key=lambda option: (len(options[option]), -keys[option].width))
+            yield from tables(best, options[best])
+            rest = [column for column in rest if column not in options[best]]
         yield key, rest
 
     found = dict(tables(None, columns))

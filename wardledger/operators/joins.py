@@ -13,6 +13,9 @@ from wardledger.functions.text import fold, text_columns
 from wardledger.operators.cleaning import filter_not_null, project_rename
 from wardledger.session import enable
 
+# In a many-to-many join, a shuffled row meets about this many rows of the other side at most.
+ROWS_PER_TILE = 200
+
 
 def join_skewed(
     rows: DataFrame,
@@ -48,6 +51,30 @@ def join_skewed(
     return rows.join(other, matches, how).drop(*keys)
 
 
+def join_many_to_many(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be on very many rows of both sides.
+
+    Spark sizes tasks by their input, so it would leave a key's whole product to one of them. Here
+    the rows that `other` has for a crowded key are salted into tiles, and that key's `rows` are
+    sent to every tile. A task's output is then in proportion to its input.
+    """
+    crowded = (
+        other.groupBy(*on)
+        .agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
+        .where("_tiles > 1")
+    )
+    if crowded.isEmpty():
+        return join_skewed(rows, other, on)
+
+    def salted(side: DataFrame, tile: Column) -> DataFrame:
+        return join_skewed(side, crowded, on, "left").withColumn("_tile", tile).drop("_tiles")
+
+    tiles = F.coalesce("_tiles", F.lit(1))
+    every_tile = salted(rows, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    own_tile = salted(other, F.pmod(F.xxhash64(*other.columns), tiles))
+    return join_skewed(every_tile, own_tile.hint("merge"), [*on, "_tile"]).drop("_tile")
+
+
 def _lookup(
     df: DataFrame, dimension: DataFrame, on: tuple[str, str], id_column: str, alias: str, how: str
 ) -> DataFrame:
@@ -87,7 +114,7 @@ def attach_parent_key(
     df: DataFrame, parent: DataFrame, keys: Sequence[str], *parent_columns: str
 ) -> DataFrame:
     """Give each row the id of every parent with its `keys`: several parents multiply the row."""
-    return join_skewed(df, parent.select(*keys, *parent_columns), keys)
+    return join_many_to_many(df, parent.select(*keys, *parent_columns), keys)
 
 
 def scope_to_batch(

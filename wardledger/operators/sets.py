@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 from wardledger.functions.text import comparable, text_columns
 from wardledger.operators.joins import join_skewed
 
+COPIES = "copies"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """The exactly distinct rows with their `copies`, as a cheap step before costlier work."""
+    # The filter keeps the step in the plan: Catalyst drops a grouping that another one follows.
+    return df.groupBy(*df.columns).agg(F.count("*").alias(COPIES)).where(f"{COPIES} > 0")
+
+
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """Like `count_copies`, without the count."""
+    return count_copies(df).drop(COPIES)
 
 
 def distinct_entities(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -31,16 +44,31 @@ def distinct_entities(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     return smallest.select(*[f"_spelling.{name}" if name in text else name for name in df.columns])
 
 
+def commonest_versions(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the one distinct row that has the most `copies`; ties go to the smallest."""
+    columns = [name for name in counted.columns if name != COPIES]
+    return (
+        counted.groupBy(*comparable(counted, columns))
+        .agg(F.sum(COPIES).alias(COPIES), F.min(F.struct(*columns)).alias("_row"))
+        .groupBy(*keys)
+        .agg(F.min(F.struct(-F.col(COPIES), "_row")).alias("_winner"))
+        .select("_winner._row.*")
+    )
+
+
 def union_role_values(
     df: DataFrame, columns: Sequence[str], alias: str, per: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct non-null values of several columns, pooled as `alias` in a single scan."""
     values = df.select(*per, F.explode(F.array(*columns)).alias(alias))
-    return distinct_entities(values.where(F.col(alias).isNotNull()).distinct())
+    return distinct_entities(drop_repeats(values.where(F.isnotnull(alias))))
 
 
 def except_existing(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of `source` that equal no row of `target` in `columns`; nulls are equal."""
+    """The rows of `source` that equal no row of `target` in `columns`; nulls are equal.
+
+    Applied to `distinct_entities`, this is SQL's EXCEPT.
+    """
     stored = target.select(*columns)
     return join_skewed(source, stored, columns, "left_anti", folded=True, nulls_equal=True)
 

@@ -1,39 +1,45 @@
-"""Finding nearly equal texts without comparing every text with every other."""
+"""Finding nearly equal texts without comparing every text with every other.
+
+Equal texts are merged first. The distinct ones are hashed into buckets by MinHash, crowded buckets
+are split by their rare grams, and only texts that still share a bucket are compared.
+"""
 
 from math import ceil, log
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.minhash import band_keys, jaccard
 from wardledger.functions.spelling import character_grams
-from wardledger.operators.joins import join_skewed
+from wardledger.operators.joins import join_many_to_many, join_skewed
 from wardledger.workspace import checkpoint
 
 # The similarity of unrelated texts that still share boilerplate, such as the words of an address.
-_BACKGROUND_SIMILARITY = 0.3
-# A bucket is cut into tiles of about this many members a side, so no task pairs a large one alone.
-_TILE = 500
+BACKGROUND_SIMILARITY = 0.3
+# A bucket that would give more pairs than this is split.
+CROWDED_PAIRS = 5_000
 
 
 def similar_owners(records: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
     """Pairs `owner_a < owner_b` with texts whose three-character grams are similar.
 
-    `records` has `owner` and `text`. `similarity` is the exact Jaccard similarity of the owners'
-    closest texts that were found, at least `threshold`. Equal texts are always found. Others are
-    found by MinHash banding, with chance `recall` at the threshold and more above it.
+    `records` has `owner` and `text`. `similarity` is the exact Jaccard similarity of the two
+    owners' closest texts, at least `threshold`. A pair is found with chance `recall` at the
+    threshold, more surely above it, and always if it has equal texts.
     """
     records = checkpoint(records.select("owner", "text").distinct()).where(F.length("text") >= 3)
+    # Texts of one party need no comparing. A text with several owners is a party of its own.
+    party = F.xxhash64(F.min("owner"), F.when(F.count("*") > 1, F.col("text")))
     texts = checkpoint(
-        records.groupBy("text").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        records.groupBy("text")
+        .agg(party.alias("party"), F.count("*").alias("owners"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    alike = _similar_texts(texts, threshold, recall)
-    same = texts.where("owners > 1").selectExpr("text AS text_a", "text AS text_b", "1D AS similarity")
-    pairs = alike.unionByName(same)
+    equal = texts.where("owners > 1").select("text", "text", F.lit(1.0))
+    pairs = checkpoint(_similar_texts(texts, threshold, recall).union(equal))
     for side in "ab":
         owners = records.toDF(f"owner_{side}", f"text_{side}")
-        pairs = join_skewed(pairs, owners, [f"text_{side}"])
+        pairs = join_many_to_many(pairs, owners, [f"text_{side}"])
     return (
         pairs.where("owner_a != owner_b")
         .groupBy(
@@ -50,89 +56,75 @@ def banding(texts: int, threshold: float, recall: float) -> tuple[int, int]:
     Bands grow longer with the corpus, so that a text meets about one unrelated text per band
     however many there are; more bands then restore the recall.
     """
-    hashes = max(4, ceil(log(max(texts, 1)) / -log(_BACKGROUND_SIMILARITY)))
+    hashes = max(4, ceil(log(max(texts, 1)) / -log(BACKGROUND_SIMILARITY)))
     hit = threshold**hashes
     return (1 if hit >= recall else ceil(log(1 - recall) / log(1 - hit))), hashes
 
 
 def _similar_texts(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """`text_a`, `text_b` and `similarity` of different texts, unless one owner alone has both."""
-    bands, hashes = banding(texts.count(), threshold, recall)
-    gram_hashes = F.transform(character_grams("text"), lambda gram: F.xxhash64(gram))
-    members = checkpoint(
-        texts.select(
-            "text",
-            # Texts of one party need no comparing. A text with several owners is its own party.
-            F.xxhash64("owner", F.when(F.col("owners") > 1, F.col("text"))).alias("party"),
-            F.explode(_band_keys(gram_hashes, bands, hashes)).alias("bucket"),
+    """`text_a`, `text_b` and `similarity` of the similar texts of different parties."""
+    keys = band_keys("text", *banding(texts.count(), threshold, recall))
+    members = _contested(texts.select("id", "party", F.explode_outer(keys).alias("bucket")))
+    crowded = members.where(F.col("pairs") > CROWDED_PAIRS)
+    if not crowded.isEmpty():
+        named = join_skewed(crowded, texts.select("id", "text"), ["id"])
+        split = _contested(_split_by_rare_grams(named, threshold))
+        members = members.where(F.col("pairs") <= CROWDED_PAIRS).unionByName(split)
+
+    pairs = _bucket_pairs(members)
+    for side in "ab":
+        named = texts.select("id", "text").toDF(f"id_{side}", f"text_{side}")
+        pairs = join_skewed(pairs, named, [f"id_{side}"])
+    scored = pairs.select("text_a", "text_b", jaccard("text_a", "text_b").alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of buckets with several parties, with the `largest` one and the `pairs`."""
+    members = checkpoint(members)
+    buckets = (
+        members.groupBy("bucket", "party")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("party", F.struct("count", "party")).alias("largest"),
+            F.expr("double(sum(count)) * (sum(count) - max(count))").alias("pairs"),
         )
+        .where("pairs > 0")
     )
-    grams_a, grams_b = F.col("grams_a"), F.col("grams_b")
-    jaccard = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))
-    return (
-        _bucket_pairs(members)
-        .withColumns({f"grams_{side}": character_grams(f"text_{side}") for side in "ab"})
-        .select("text_a", "text_b", jaccard.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-
+    return checkpoint(join_skewed(members, buckets, ["bucket"]))
 
-def _band_keys(gram_hashes: Column, bands: int, hashes: int) -> Column:
-    """One key per band; two non-empty sets of similarity s share it with chance s ** hashes."""
-    random = np.random.default_rng(0)
-    factors, weights = random.integers(2**64, size=(2, bands, hashes), dtype=np.uint64) | 1
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(sets: pa.Array) -> pa.Array:
-        values = sets.flatten().to_numpy().view(np.uint64)
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((len(sets), bands), dtype=np.uint64)
-        for band, row in np.ndindex(bands, hashes):
-            smallest = np.minimum.reduceat(values * factors[band, row], starts)
-            keys[:, band] += smallest * weights[band, row]
-        ends = np.arange(0, keys.size + 1, bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
+def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
+    """Move each member into a smaller bucket for each of its grams that are rarest in the old one.
 
-    return band_keys(gram_hashes)
+    This is the prefix filter of Chaudhuri et al. (2006), and it loses no pair: a similar text lacks
+    no more than `1 - threshold` of a text's grams, so it shares one of any more than that.
+    """
+    grams = members.select("id", "party", "bucket", F.explode(character_grams("text")).alias("gram"))
+    own = Window.partitionBy("bucket", "id")
+    before = F.row_number().over(own.orderBy("count", "gram")) - 1
+    size = F.count("*").over(own)
+    return (
+        join_skewed(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
+        .withColumn("best_case", (size - before) / size)
+        .where(F.col("best_case") >= threshold)
+        .select("id", "party", F.xxhash64("bucket", "gram").alias("bucket"))
+    )
 
 
 def _bucket_pairs(members: DataFrame) -> DataFrame:
-    """The distinct pairs of texts of different parties that share a bucket.
+    """The distinct pairs of ids of different parties that share a bucket.
 
     A bucket's largest party is only ever on one side of the join, so an owner with very many
     variants of a text does not pair them with each other.
     """
-    contested = (
-        members.groupBy("bucket", "party")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("parties"),
-            F.ceil(F.sum("count") / _TILE).alias("tiles"),
-            F.max_by("party", "count").alias("largest"),
-        )
-        .where("parties > 1")
+    others = members.where("party != largest").selectExpr(
+        "bucket", "id AS other_id", "party AS other_party"
     )
-    members = checkpoint(join_skewed(members, contested, ["bucket"]))
-    own_tile = F.pmod(F.xxhash64("text"), F.col("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-
-    def side(rows: DataFrame, name: str, row: Column, column: Column) -> DataFrame:
-        return rows.select(
-            "bucket",
-            "largest",
-            row.alias("row"),
-            column.alias("column"),
-            F.col("party").alias(f"party_{name}"),
-            F.col("text").alias(f"text_{name}"),
-        )
-
-    left = side(members.where("party != largest"), "a", own_tile, every_tile)
-    right = side(members, "b", every_tile, own_tile)
     return (
-        left.join(right, ["bucket", "largest", "row", "column"])
-        .where("party_b = largest OR party_a < party_b")
-        .select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"))
+        join_many_to_many(members, others, ["bucket"])
+        .where("party = largest OR party < other_party")
+        .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b")
         .distinct()
     )

@@ -17,10 +17,11 @@ from wardledger.hospital import (
 )
 from wardledger.operators.cleaning import fill_defaults, filter_not_null, fold_text
 from wardledger.operators.joins import join_skewed
+from wardledger.operators.sets import drop_repeats
 from wardledger.plans.reports.charges import charge_copies
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_lines, read_table
-from wardledger.workspace import checkpoint
+from wardledger.workspace import checkpoint, output_folder
 
 
 def line_disposition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def reconcile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = fill_defaults(read_lines(spark, data_dir), CHARGE_DEFAULTS)
     visits = (
-        fold_text(filter_not_null(lines, VISIT_NEEDS).select(*VISIT).distinct())
+        fold_text(drop_repeats(filter_not_null(lines, VISIT_NEEDS).select(*VISIT)))
         .distinct()
         .groupBy(*BILL)
         .agg(F.count("*").alias("visits"))

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from wardledger.functions.json_values import json_type
 from wardledger.hospital import EXPORT_FIELDS
 from wardledger.operators.joins import join_skewed
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.documents import explode_json_records, read_documents
 from wardledger.sources.records import find_value_problems
 from wardledger.sources.tables import read_archive, spread
-from wardledger.workspace import checkpoint
+from wardledger.workspace import checkpoint, output_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spread(read_archive(spark, data_dir).select("file_id", "content")))
+    return read_documents(spread(read_archive(spark, data_dir).select("file_id", "content"), run=1))
 
 
 def repair_export_documents(

@@ -7,13 +7,13 @@ from wardledger.folders import Folder
 from wardledger.functions.amounts import total_if
 from wardledger.hospital import EXPORT_COLUMNS, EXPORT_FIELDS, SERIAL_DATES
 from wardledger.operators.cleaning import convert_serial_dates
-from wardledger.sinks.parts import AppendTable, output_folder
+from wardledger.sinks.parts import AppendTable
+from wardledger.sources.archive import unpack_archive
 from wardledger.sources.documents import explode_json_records, read_documents
 from wardledger.sources.files import read_files
 from wardledger.sources.records import extract_typed_fields
-from wardledger.sources.replay import unpack_archive
 from wardledger.sources.tables import read_archive
-from wardledger.workspace import scratch_path
+from wardledger.workspace import output_folder, scratch_folder
 
 OUTCOME = "outcome"
 STAGED, BAD_RECORD, BAD_FILE, NO_RECORDS = "staged", "bad_record", "bad_file", "no_records"
@@ -98,7 +98,7 @@ class StagingArea:
 def stage_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the archived export files and return the staging table."""
     staging = StagingArea(output_folder(spark, output, "staging"))
-    with scratch_path(spark, "exports") as exports:
-        unpack_archive(read_archive(spark, data_dir), Folder(spark, exports))
-        staging.add(parse_exports(read_files(spark, exports)), "export_files")
+    with scratch_folder(spark, "exports") as exports:
+        unpack_archive(read_archive(spark, data_dir), exports)
+        staging.add(parse_exports(read_files(exports)), "export_files")
     return staging.lines()

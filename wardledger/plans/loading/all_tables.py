@@ -10,11 +10,10 @@ from wardledger.model import Table
 from wardledger.operators.cleaning import fold_text
 from wardledger.operators.profiling import table_row_counts
 from wardledger.operators.sets import union_all
-from wardledger.plans.loading.load import load_lines, new_load_name
+from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
 from wardledger.plans.loading.provisioning import open_warehouse, writable_copy
-from wardledger.plans.loading.summaries import batch_summary, load_summary
+from wardledger.plans.loading.summaries import batch_summary, load_summary, rejection_summary
 from wardledger.plans.reports.extracts import join_tables
-from wardledger.sinks.inserts import InsertOptions
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.tables import read_lines
 
@@ -23,11 +22,40 @@ class LoadStopped(Exception):
     """Raised to stop a load on purpose."""
 
 
-def load_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the lines as one batch into a copy of the stored tables, and count what changed."""
+def _load_into_copy(
+    spark: SparkSession, data_dir: str, output: str | None, options: LoadOptions = LoadOptions()
+) -> tuple[Warehouse, str]:
     warehouse, name = writable_copy(spark, data_dir, output), new_load_name()
-    load_lines(warehouse, read_lines(spark, data_dir), name)
-    return load_summary(warehouse, name).drop("held_back")
+    load_lines(warehouse, read_lines(spark, data_dir), name, options)
+    return warehouse, name
+
+
+def load_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the lines as one batch into a copy of the stored tables, and count what changed.
+
+    Rows that are stored are skipped, and rows that break a rule go to the quarantine. A second run
+    with the same `output` inserts nothing.
+    """
+    return load_summary(*_load_into_copy(spark, data_dir, output)).drop("held_back")
+
+
+def load_majority_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the lines, settling each disputed key by the version that most of its lines have.
+
+    A plain load rejects a new patient who has two addresses, and with them all their visits and
+    charges. This one lets the patient in. Ties go to the smallest version; stored rows still win.
+    """
+    loaded = _load_into_copy(spark, data_dir, output, LoadOptions(majority_wins=True))
+    return load_summary(*loaded).drop("held_back")
+
+
+def load_rejection_reasons(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the lines, and count the rejected rows by table and rule to show what to fix first."""
+    return rejection_summary(*_load_into_copy(spark, data_dir, output))
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,9 +63,8 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None =
 
     Later tables still run, against what is really stored, so a refusal spreads to the children.
     """
-    warehouse, name = writable_copy(spark, data_dir, output), new_load_name()
-    load_lines(warehouse, read_lines(spark, data_dir), name, options=InsertOptions(strict=True))
-    return load_summary(warehouse, name).selectExpr(
+    loaded = _load_into_copy(spark, data_dir, output, LoadOptions(strict=True))
+    return load_summary(*loaded).selectExpr(
         "table_name",
         "inserted + rejected + held_back AS pending",
         "rejected AS violations",
@@ -50,7 +77,7 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None =
 def backfill_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the warehouse as if each batch had been loaded when it arrived, in one pass."""
     warehouse, lines = open_warehouse(spark, output), read_lines(spark, data_dir)
-    load_lines(warehouse, lines, new_load_name(), by_batch=True)
+    load_lines(warehouse, lines, new_load_name(), LoadOptions(by_batch=True))
     return batch_summary(warehouse, lines)
 
 
@@ -98,9 +125,9 @@ def resume_interrupted_load(
     location, name = writable_copy(spark, data_dir, output).location, new_load_name()
     sizes = [_sizes(Warehouse(spark, location), 0)]
     for run_no, before_publish in enumerate([stop_at_visits, None, None], start=1):
-        warehouse, options = Warehouse(spark, location), InsertOptions(before_publish=before_publish)
+        warehouse, options = Warehouse(spark, location), LoadOptions(before_publish=before_publish)
         with suppress(LoadStopped):
-            load_lines(warehouse, read_lines(spark, data_dir), name, options=options)
+            load_lines(warehouse, read_lines(spark, data_dir), name, options)
         sizes.append(_sizes(warehouse, run_no))
 
     rows_before = F.lag("rows_after").over(Window.partitionBy("table_name").orderBy("run_no"))

@@ -1,7 +1,8 @@
 """The rows that staged lines propose for each warehouse table.
 
 Each function returns distinct rows of its table's content columns, in their smallest spelling.
-Lines that have a `batch_date` propose their rows once per batch.
+Lines that have a `batch_date` propose their rows once per batch. With `majority`, a key is
+proposed only in the version that most of its lines have.
 
 A patient or a receipt is repeated on many lines, so exact repeats are dropped first, with a hash
 aggregate that combines before the shuffle. Folding, time parsing and joins see only what is left.
@@ -18,6 +19,7 @@ from wardledger.hospital import (
     CHARGE_NEEDS,
     DIAGNOSIS,
     PATIENTS,
+    RECEIPTS,
     SERIAL_DATES,
     SERVICES,
     STAFF_ROLES,
@@ -25,6 +27,7 @@ from wardledger.hospital import (
     VISIT_NEEDS,
     VISIT_ROLES,
 )
+from wardledger.model import Table
 from wardledger.operators.admission import SINCE, arrived, batch_columns
 from wardledger.operators.cleaning import (
     convert_serial_dates,
@@ -33,13 +36,26 @@ from wardledger.operators.cleaning import (
     parse_datetimes,
 )
 from wardledger.operators.joins import attach_parent_key, lookup_roles
-from wardledger.operators.sets import distinct_entities, union_role_values
+from wardledger.operators.sets import (
+    COPIES,
+    commonest_versions,
+    count_copies,
+    distinct_entities,
+    drop_repeats,
+    union_role_values,
+)
 
 RECEIPT_FIELDS = ["so_bien_lai", "ngay_thu", "nguoi_thu", *SERIAL_DATES]
 
 
 def _fields(lines: DataFrame, columns: Sequence[str], needs: Sequence[str]) -> DataFrame:
-    return filter_not_null(lines, needs).select(*columns, *batch_columns(lines))
+    return filter_not_null(lines, needs).selectExpr(*columns, *batch_columns(lines))
+
+
+def _versions(counted: DataFrame, table: Table, majority: bool) -> DataFrame:
+    if majority:
+        return commonest_versions(counted, [table.key, *batch_columns(counted)])
+    return distinct_entities(counted.drop(COPIES))
 
 
 def read_times(receipts: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
@@ -52,36 +68,36 @@ def staff_candidates(lines: DataFrame) -> DataFrame:
     return union_role_values(lines, STAFF_ROLES, "staff_name", per=batch_columns(lines))
 
 
-def service_candidates(lines: DataFrame) -> DataFrame:
+def service_candidates(lines: DataFrame, majority: bool = False) -> DataFrame:
     """The versions of each service code."""
-    return distinct_entities(_fields(lines, SERVICES.columns, ["ma_dv"]).distinct())
+    return _versions(count_copies(_fields(lines, SERVICES.columns, ["ma_dv"])), SERVICES, majority)
 
 
-def patient_candidates(lines: DataFrame) -> DataFrame:
+def patient_candidates(lines: DataFrame, majority: bool = False) -> DataFrame:
     """The versions of each patient id."""
-    return distinct_entities(_fields(lines, PATIENTS.columns, ["ma_bn"]).distinct())
+    return _versions(count_copies(_fields(lines, PATIENTS.columns, ["ma_bn"])), PATIENTS, majority)
 
 
 def receipt_candidates(
-    lines: DataFrame, staffs: DataFrame, time_formats: Sequence[str] = ()
+    lines: DataFrame, staffs: DataFrame, majority: bool = False, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """The versions of each receipt number, from the lines whose cashier is in `staffs`."""
-    written = _fields(lines, RECEIPT_FIELDS, ["so_bien_lai", "nguoi_thu"]).distinct()
+    written = count_copies(_fields(lines, RECEIPT_FIELDS, ["so_bien_lai", "nguoi_thu"]))
     resolved = lookup_roles(written, staffs, {"nguoi_thu": True}, "staff_name", "staff_id")
-    return read_times(resolved, time_formats).distinct()
+    return _versions(read_times(resolved, time_formats), RECEIPTS, majority)
 
 
 def visit_candidates(lines: DataFrame, staffs: DataFrame) -> DataFrame:
     """The visits of the lines whose ordering doctor and receptionist are in `staffs`."""
     roles = {role: role in VISIT_NEEDS for role in VISIT_ROLES}
-    named = _fields(lines, VISIT, VISIT_NEEDS).distinct()
+    named = drop_repeats(_fields(lines, VISIT, VISIT_NEEDS))
     return distinct_entities(lookup_roles(named, staffs, roles, "staff_name", "staff_id"))
 
 
 def diagnosis_candidates(lines: DataFrame, visits: DataFrame) -> DataFrame:
     """Each line's diagnosis, even if all null, under every visit of its patient and receipt."""
     described = [name for name in DIAGNOSIS.content if name != "visit_id"]
-    diagnoses = distinct_entities(_fields(lines, [*BILL, *described], BILL).distinct())
+    diagnoses = distinct_entities(drop_repeats(_fields(lines, [*BILL, *described], BILL)))
     return _under_visits(diagnoses, visits).drop(*BILL)
 
 

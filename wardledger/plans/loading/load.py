@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -29,50 +31,52 @@ from wardledger.sinks.parts import PART
 from wardledger.sinks.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class LoadOptions(InsertOptions):
+    """How lines are turned into candidates, besides how those are inserted.
+
+    The lines are one batch, unless `by_batch` asks for the result of loading each `batch_date`
+    alone, earliest first; that takes one pass however many batches there are. With
+    `majority_wins`, a service, patient or receipt whose lines disagree is proposed in the version
+    that most of them have, instead of being rejected. `time_formats` are datetime patterns for
+    payment times that are neither ISO nor day-first.
+    """
+
+    by_batch: bool = False
+    majority_wins: bool = False
+    time_formats: Sequence[str] = ()
+
+
 def new_load_name() -> str:
     """A name that no earlier load has."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
 
 def load_lines(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    name: str,
-    *,
-    by_batch: bool = False,
-    time_formats: Sequence[str] = (),
-    options: InsertOptions = InsertOptions(),
+    warehouse: Warehouse, lines: DataFrame, name: str, options: LoadOptions = LoadOptions()
 ) -> None:
     """Insert the new, valid rows of `lines` into the warehouse, and quarantine the invalid ones.
 
     Stored rows and ids never change. `lines` is read once per table, so it should be stored or
-    staged. It is one batch, unless `by_batch` asks for the result of loading each `batch_date`
-    alone, earliest first; that takes one pass however many batches there are. `time_formats` are
-    datetime patterns for payment times that are neither ISO nor day-first.
+    staged.
 
     `name` stands for these lines and must not be given to others. Running a load again under its
     name does only the tables it had not finished. Under a new name all lines are judged again,
     which inserts only what has become acceptable since.
     """
-    lines = lines.select(*EXPORT_COLUMNS, *([BATCH] if by_batch else []))
-    _Load(warehouse, lines, name, time_formats, options).run()
+    lines = lines.selectExpr(*EXPORT_COLUMNS, *([BATCH] if options.by_batch else []))
+    _Load(warehouse, lines, name, options).run()
 
 
 class _Load:
     """The seven inserts of one load. Each starts as soon as its parents are published."""
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        lines: DataFrame,
-        name: str,
-        time_formats: Sequence[str],
-        options: InsertOptions,
+        self, warehouse: Warehouse, lines: DataFrame, name: str, options: LoadOptions
     ) -> None:
         self.warehouse = warehouse
         self.lines = lines
         self.name = name
-        self.time_formats = time_formats
         self.options = options
         self.steps = {
             STAFFS: self._staffs,
@@ -86,13 +90,13 @@ class _Load:
 
     def run(self) -> None:
         spark = self.warehouse.spark
-        unfinished = [table for table in self.steps if not self.warehouse.rows(table).has(self.name)]
-        if not unfinished:
+        pending = [table for table in self.steps if not self.warehouse.rows(table).has(self.name)]
+        if not pending:
             return
         inserts: dict[str, Future] = {}
-        with ThreadPoolExecutor(len(unfinished) + 1) as pool:
+        with ThreadPoolExecutor(len(pending) + 1) as pool:
             self._receipt_range = submit(spark, pool, value_range, self.lines, "so_bien_lai")
-            for table in unfinished:
+            for table in pending:
                 labels = {field.refers_to for field in table.foreign_keys} & inserts.keys()
                 parents = [inserts[label] for label in labels]
                 inserts[table.label] = submit(spark, pool, self._after, parents, table)
@@ -108,18 +112,24 @@ class _Load:
         self._insert(STAFFS, candidates.staff_candidates(self.lines))
 
     def _services(self) -> None:
-        self._insert(SERVICES, candidates.service_candidates(self.lines))
+        rows = candidates.service_candidates(self.lines, self.options.majority_wins)
+        self._insert(SERVICES, rows)
 
     def _patients(self) -> None:
-        self._insert(PATIENTS, candidates.patient_candidates(self.lines))
+        rows = candidates.patient_candidates(self.lines, self.options.majority_wins)
+        self._insert(PATIENTS, rows)
 
     def _receipts(self) -> None:
-        rows = candidates.receipt_candidates(self.lines, self._staff_names(), self.time_formats)
-        self._insert(RECEIPTS, rows, [STAFFS], self._receipt_range.result())
+        names, doubtful = self._staff_lookup
+        rows = candidates.receipt_candidates(
+            self.lines, names, self.options.majority_wins, self.options.time_formats
+        )
+        self._insert(RECEIPTS, rows, doubtful, self._receipt_range.result())
 
     def _visits(self) -> None:
-        rows = candidates.visit_candidates(self.lines, self._staff_names())
-        self._insert(VISITS, rows, [PATIENTS, RECEIPTS, STAFFS], self._receipt_range.result())
+        names, doubtful = self._staff_lookup
+        rows = candidates.visit_candidates(self.lines, names)
+        self._insert(VISITS, rows, [PATIENTS, RECEIPTS, *doubtful], self._receipt_range.result())
 
     def _diagnosis(self) -> None:
         visits = self._parent(VISITS)
@@ -137,9 +147,14 @@ class _Load:
         checked_against: Sequence[Table] = (),
         scope: Column | None = None,
     ) -> None:
-        parents = {parent.label: self._parent(parent) for parent in checked_against}
         insert_candidates(
-            self.warehouse, table, rows, self.name, parents=parents, scope=scope, options=self.options
+            self.warehouse,
+            table,
+            rows,
+            self.name,
+            parents={parent.label: self._parent(parent) for parent in checked_against},
+            scope=scope,
+            options=self.options,
         )
 
     def _parent(self, table: Table) -> DataFrame:
@@ -148,19 +163,19 @@ class _Load:
         if "so_bien_lai" in table.columns:
             rows = rows.where(self._receipt_range.result())
         since = F.when(F.col(PART) == self.name, F.col(BATCH))
-        return rows.select(*table.columns, since.alias(SINCE))
+        return rows.withColumn(SINCE, since).drop(PART, BATCH)
 
-    def _staff_names(self) -> DataFrame:
-        """The staff table, plus the names this load could not insert under ids that do not exist.
+    @cached_property
+    def _staff_lookup(self) -> tuple[DataFrame, list[Table]]:
+        """The table to look staff names up in, and the parents to check the found ids against.
 
-        A row with such a name then fails its foreign key and is quarantined, instead of vanishing
-        in the lookup.
+        Names that this load could not insert get ids that do not exist. A row with such a name
+        then fails its foreign key and is quarantined, instead of vanishing in the lookup.
         """
-        refused = (
-            self.warehouse.quarantine(STAFFS)
-            .read_part(self.name)
-            .select(fold("staff_name").alias("staff_name"))
-            .distinct()
-            .withColumn("staff_id", F.xxhash64("staff_name").bitwiseOR(-(2**63)))
-        )
-        return self.warehouse.read(STAFFS).unionByName(refused)
+        stored = self.warehouse.read(STAFFS)
+        refused = self.warehouse.quarantine(STAFFS).read_part(self.name)
+        if refused.isEmpty():
+            return stored, []
+        names = refused.select(fold("staff_name").alias("staff_name")).distinct()
+        unused_id = F.xxhash64("staff_name").bitwiseOR(-(2**63))
+        return stored.unionByName(names.withColumn("staff_id", unused_id)), [STAFFS]

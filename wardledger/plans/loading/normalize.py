@@ -1,6 +1,5 @@
 """The whole flow: from a folder of raw export files to the seven checked tables."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,15 @@ from wardledger.folders import Folder
 from wardledger.hospital import EXPORT_COLUMNS, LOAD_KEYS
 from wardledger.operators.profiling import non_null_profile, preview
 from wardledger.plans.ingest.staging import OUTCOME, STAGED, StagingArea, parse_exports
-from wardledger.plans.loading.load import load_lines, new_load_name
+from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
 from wardledger.plans.loading.provisioning import open_warehouse
 from wardledger.plans.loading.summaries import load_summary
 from wardledger.session import concurrently
-from wardledger.sinks.inserts import InsertOptions
 from wardledger.sinks.warehouse import Warehouse
+from wardledger.sources.archive import unpack_archive
 from wardledger.sources.files import read_files
-from wardledger.sources.replay import unpack_archive
 from wardledger.sources.tables import read_archive
-from wardledger.workspace import checkpoint, fresh_path, scratch_path, stage
+from wardledger.workspace import checkpoint, output_folder, scratch_folder, stage
 
 
 @dataclass(frozen=True)
@@ -42,9 +40,7 @@ def normalize_folder(
     exports: str,
     location: str,
     name: str | None = None,
-    *,
-    time_formats: Sequence[str] = (),
-    options: InsertOptions = InsertOptions(),
+    options: LoadOptions = LoadOptions(),
 ) -> Normalized:
     """Load the files in `exports` as one batch into the warehouse at `location`.
 
@@ -55,14 +51,14 @@ def normalize_folder(
     name = name or new_load_name()
     warehouse = open_warehouse(spark, location)
     set_aside = StagingArea(warehouse.folder / "quarantine" / "exports")
-    with stage(parse_exports(read_files(spark, exports))) as parsed:
+    with stage(parse_exports(read_files(Folder(spark, exports)))) as parsed:
         lines = parsed.where(F.col(OUTCOME) == STAGED).select(*EXPORT_COLUMNS)
         sample, profile, *_ = concurrently(
             spark,
             lambda: checkpoint(preview(lines)),
             lambda: checkpoint(non_null_profile(lines, LOAD_KEYS)),
             lambda: set_aside.add(parsed.where(F.col(OUTCOME) != STAGED), name),
-            lambda: load_lines(warehouse, lines, name, time_formats=time_formats, options=options),
+            lambda: load_lines(warehouse, lines, name, options),
         )
     counts = load_summary(warehouse, name).selectExpr(
         "table_name", "rows_after AS rows_count", "rejected"
@@ -72,6 +68,7 @@ def normalize_folder(
 
 def normalize_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalize the archived export files, and report each table's size and rejected rows."""
-    with scratch_path(spark, "exports") as exports:
-        unpack_archive(read_archive(spark, data_dir), Folder(spark, exports))
-        return normalize_folder(spark, exports, output or fresh_path(spark, "warehouse")).counts
+    location = output_folder(spark, output, "warehouse").path
+    with scratch_folder(spark, "exports") as exports:
+        unpack_archive(read_archive(spark, data_dir), exports)
+        return normalize_folder(spark, exports.path, location).counts

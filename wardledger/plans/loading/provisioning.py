@@ -13,7 +13,7 @@ from wardledger.session import for_each
 from wardledger.sinks.catalog import register_tables
 from wardledger.sinks.warehouse import Warehouse, create_warehouse
 from wardledger.sources.tables import read_table
-from wardledger.workspace import checkpoint, fresh_path
+from wardledger.workspace import checkpoint, output_folder
 
 # The name of the part that holds a table's rows from before the warehouse took it in.
 IMPORTED = "imported"
@@ -21,7 +21,7 @@ IMPORTED = "imported"
 
 def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
     """The hospital warehouse at `location`, created if absent; by default a fresh one."""
-    return create_warehouse(spark, TABLES, location or fresh_path(spark, "warehouse"))
+    return create_warehouse(spark, TABLES, output_folder(spark, location, "warehouse").path)
 
 
 def import_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] = TABLES) -> None:
@@ -48,7 +48,7 @@ def provision_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     Describes every column as the catalog has it after the reset, with the values that survived
     the second creation (all of them) and the rows that survived the reset (none).
     """
-    location, database = fresh_path(spark, "warehouse"), f"wardledger_{uuid4().hex}"
+    location, database = output_folder(spark, None, "warehouse").path, f"wardledger_{uuid4().hex}"
 
     def provision(reset: bool = False) -> Warehouse:
         warehouse = create_warehouse(spark, TABLES, location, reset)

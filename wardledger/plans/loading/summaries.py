@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.amounts import total_if
 from wardledger.operators.admission import BATCH, REASON
+from wardledger.operators.sets import union_all
 from wardledger.sinks.inserts import HELD_BACK
 from wardledger.sinks.parts import PART
 from wardledger.sinks.warehouse import Warehouse
@@ -38,6 +39,31 @@ def load_summary(warehouse: Warehouse, load: str | Column) -> DataFrame:
     )
 
 
+def rejection_summary(warehouse: Warehouse, load: str) -> DataFrame:
+    """The rows that a load `rejected`, for each table, `rule` and, if it has one, `column_name`.
+
+    A row counts for every rule that it breaks; `only_reason` counts those that break no other.
+    """
+    rejected = union_all(
+        warehouse.quarantine(table)
+        .read_part(load)
+        .selectExpr(f"'{table.label}' AS table_name", f"split({REASON}, ',') AS reasons")
+        for table in warehouse.tables
+    )
+    return (
+        rejected.withColumn(REASON, F.explode("reasons"))
+        .groupBy("table_name", REASON)
+        .agg(F.count("*").alias("rejected"), F.count_if(F.size("reasons") == 1).alias("only_reason"))
+        .selectExpr(
+            "table_name",
+            f"get(split({REASON}, ':'), 0) AS rule",
+            f"get(split({REASON}, ':'), 1) AS column_name",
+            "rejected",
+            "only_reason",
+        )
+    )
+
+
 def batch_summary(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """For each `batch_date` in `batches` and each table: `inserted`, `rejected`, `rows_after`."""
     rows = F.col("rows")

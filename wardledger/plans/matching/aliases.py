@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wardledger.functions.spelling import one_edit_patterns, simplify
 from wardledger.hospital import RECEIPTS, STAFFS, VISITS
 from wardledger.model import Table
-from wardledger.operators.graph import group_by_shared_tokens
+from wardledger.operators.components import group_by_shared_tokens
 from wardledger.operators.joins import join_skewed, lookup_optional
 from wardledger.operators.sets import union_all
 from wardledger.session import for_each
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_table
-from wardledger.workspace import checkpoint
+from wardledger.workspace import checkpoint, output_folder
 
 
 def _staff_columns(table: Table) -> list[str]:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from wardledger.functions.spelling import simplify
 from wardledger.hospital import PATIENTS
 from wardledger.operators.cleaning import filter_not_null
-from wardledger.operators.graph import group_by_shared_tokens
+from wardledger.operators.components import group_by_shared_tokens
 from wardledger.operators.joins import join_skewed
+from wardledger.operators.sets import drop_repeats
 from wardledger.operators.similarity import similar_owners
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_lines, read_table
-from wardledger.workspace import checkpoint
+from wardledger.workspace import checkpoint, output_folder
 
 
 def _versions(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Every stored or exported version of some columns of each patient."""
     stored = read_table(spark, data_dir, PATIENTS).select("ma_bn", *columns)
     exported = filter_not_null(read_lines(spark, data_dir), ["ma_bn"]).select("ma_bn", *columns)
-    return stored.union(exported).distinct()
+    return drop_repeats(stored.union(exported))
 
 
 def patient_identity_clusters(

@@ -8,6 +8,7 @@ from wardledger.functions.text import fold_or_null
 from wardledger.operators.classification import classify
 from wardledger.operators.cleaning import filter_not_null, fold_text
 from wardledger.operators.joins import join_skewed
+from wardledger.operators.sets import drop_repeats
 from wardledger.sources.tables import read_lines
 from wardledger.workspace import checkpoint
 
@@ -46,7 +47,7 @@ def classify_fee_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = filter_not_null(read_lines(spark, data_dir), ["ma_dv", "ten_dich_vu"])
     unit = F.concat(F.lit("unit:"), "dvt")
     services = checkpoint(
-        fold_text(lines.select("ma_dv", *described).distinct())
+        fold_text(drop_repeats(lines.select("ma_dv", *described)))
         .groupBy("ma_dv")
         .agg(*[F.min(name).alias(name) for name in described])
         .select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.text import fold
 from wardledger.functions.times import written_time
 from wardledger.operators.cleaning import filter_not_null
+from wardledger.operators.sets import drop_repeats
 from wardledger.sources.tables import read_lines
 from wardledger.workspace import checkpoint
 
@@ -26,10 +27,9 @@ WEEKDAY_PRIOR_RECEIPTS = 200
 
 def forecast_department_load(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Each department's receipts on the last `days`, next to a forecast from the days before."""
+    lines = filter_not_null(read_lines(spark, data_dir), ["so_bien_lai", DEPARTMENT])
     loads = checkpoint(
-        filter_not_null(read_lines(spark, data_dir), ["so_bien_lai", DEPARTMENT])
-        .select("so_bien_lai", DEPARTMENT, "ngay_thu")
-        .distinct()
+        drop_repeats(lines.select("so_bien_lai", DEPARTMENT, "ngay_thu"))
         .groupBy(
             fold(DEPARTMENT).alias(DEPARTMENT),
             F.unix_date(F.to_date(written_time("ngay_thu"))).alias("day"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.spelling import simplify, word_grams
 from wardledger.hospital import LONGEST_STAY_DAYS, SHORTEST_STAY_DAYS
 from wardledger.operators.cleaning import filter_not_null, fold_text
+from wardledger.operators.sets import drop_repeats
 from wardledger.sources.tables import read_lines
 from wardledger.workspace import checkpoint
 
@@ -38,7 +39,7 @@ def predict_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("actual_days").between(SHORTEST_STAY_DAYS, LONGEST_STAY_DAYS))
     )
     stays = checkpoint(
-        fold_text(spans.distinct())
+        fold_text(drop_repeats(spans))
         .groupBy("so_bien_lai")
         .agg(*[F.min(name).alias(name) for name in ["actual_days", *PREDICTORS]])
         .select("so_bien_lai", "actual_days", _tokens().alias("tokens"))

@@ -21,6 +21,7 @@ from wardledger.operators.cleaning import filter_not_null, parse_datetimes
 from wardledger.operators.constraints import check_foreign_key, check_max_length, check_not_null
 from wardledger.operators.sets import (
     distinct_entities,
+    drop_repeats,
     except_existing,
     merge_insert_only,
     union_all,
@@ -39,7 +40,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     proposed = {
         SERVICES: candidates.service_candidates(lines),
         PATIENTS: candidates.patient_candidates(lines),
-        RECEIPTS: distinct_entities(candidates.read_times(paid.distinct())),
+        RECEIPTS: distinct_entities(candidates.read_times(drop_repeats(paid))),
     }
 
     def conflicts(table: Table, versions: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def propose_normal_form(spark: SparkSession, data_dir: str, threshold: float = 0
     repeated values whose lines agree in the column; dirty data needs a `threshold` below 1. What
     no key determines stays in the table `lines`.
     """
-    lines = spread(read_lines(spark, data_dir).select(*EXPORT_COLUMNS))
+    lines = read_lines(spark, data_dir).select(*EXPORT_COLUMNS)
     return spark.createDataFrame(
         split_table("lines", EXPORT_COLUMNS, *weigh_keys(lines), threshold),
         "table_name string, column_name string, role string, refers_to string, "

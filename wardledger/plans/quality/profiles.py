@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.amounts import total_if
 from wardledger.functions.text import fold
-from wardledger.hospital import (
-    EXPORT_COLUMNS,
-    LOAD_KEYS,
-    SERIAL_DATES,
-    STAFF_ROLES,
-    STAFFS,
-    TABLES,
-)
+from wardledger.hospital import EXPORT_COLUMNS, LOAD_KEYS, SERIAL_DATES, STAFF_ROLES, STAFFS, TABLES
 from wardledger.operators import profiling
 from wardledger.operators.cleaning import convert_serial_dates, project_rename
 from wardledger.operators.joins import lookup_optional

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.hospital import DIAGNOSIS
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_table
+from wardledger.workspace import output_folder
 
 
 def split_secondary_diagnoses(

@@ -9,8 +9,9 @@ from wardledger.hospital import PATIENTS
 from wardledger.operators.admission import REASON, list_reasons, value_rules
 from wardledger.operators.cleaning import filter_not_null
 from wardledger.session import concurrently
-from wardledger.sinks.parts import SnapshotTable, output_folder
+from wardledger.sinks.parts import SnapshotTable
 from wardledger.sources.tables import LINES_SCHEMA, read_lines, read_table
+from wardledger.workspace import output_folder
 
 
 def latest_patients(lines: DataFrame) -> DataFrame:

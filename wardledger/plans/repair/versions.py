@@ -7,8 +7,9 @@ from wardledger.functions.text import fold
 from wardledger.functions.times import written_time
 from wardledger.operators.cleaning import filter_not_null, fold_text
 from wardledger.plans.loading.candidates import RECEIPT_FIELDS, read_times
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_lines
+from wardledger.workspace import output_folder
 
 
 def service_price_history(

@@ -20,8 +20,9 @@ from wardledger.model import Table
 from wardledger.operators.joins import join_skewed, lookup_optional
 from wardledger.operators.sets import union_all
 from wardledger.session import concurrently
-from wardledger.sinks.parts import output_folder, write_table
+from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_table
+from wardledger.workspace import output_folder
 
 
 def join_tables(spark: SparkSession, data_dir: str, per_visit: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.times import month_of
 from wardledger.hospital import BILL, RECEIPTS, STAFF_ROLES, STAFFS, VISITS
-from wardledger.operators.graph import page_rank
 from wardledger.operators.joins import join_skewed
+from wardledger.operators.pagerank import page_rank
 from wardledger.sources.tables import read_table
 
 

@@ -2,20 +2,19 @@
 
 A part is written to a hidden draft folder and then renamed into place, so any Parquet reader sees
 all of it or none. Its name makes a write repeatable: a rerun or a replayed micro-batch finds its
-part already there. A table has one writer at a time, and nothing in it is ever deleted.
+part already there. A table has one writer at a time, and no part is ever deleted.
 """
 
 import re
 from collections.abc import Sequence
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wardledger.folders import Folder
-from wardledger.workspace import fresh_path
+from wardledger.folders import Folder, Scratch
 
 PART = "part"
+# Spark and other Parquet readers pass over names that begin with an underscore.
+DRAFT = "_draft"
 _PART_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -31,65 +30,69 @@ class AppendTable:
             raise ValueError(f"{name!r} must consist of letters, digits, '.', '_' and '-'")
         return self.folder / f"{PART}={name}"
 
+    def parts(self) -> list[str]:
+        """The names of the published parts."""
+        return self.folder.values(PART)
+
     def has(self, name: str) -> bool:
         """Whether the part has been published."""
         return self._part(name).exists()
 
-    def draft(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
+    def draft(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Scratch:
         """Write rows where readers do not look."""
-        draft = self.folder / f"_draft-{uuid4().hex}"
-        df.write.parquet(draft.path, partitionBy=list(partition_by))
+        draft = Scratch(self.folder, DRAFT)
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(draft.path, mode="append", partitionBy=list(partition_by))
         return draft
 
-    def publish(self, draft: Folder, name: str) -> None:
+    def publish(self, draft: Scratch, name: str) -> None:
         """Make a draft visible as the part `name`, unless an earlier attempt already did."""
-        if self.has(name):
-            draft.remove()
-        else:
-            draft.move_to(self._part(name))
+        with draft:
+            if not self.has(name):
+                draft.move_to(self._part(name))
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Write and publish the part `name`, unless it is already there."""
         if not self.has(name):
             self.publish(self.draft(df, partition_by), name)
 
-    def read(self) -> DataFrame:
-        """The rows published so far, each with the name of its `part`."""
-        schema = f"{self.schema}, {PART} string"
-        paths = [self.folder.path] if self.folder.exists() else []
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some parts, by default all so far, each with the name of its `part`.
+
+        The parts are named one by one. Spark takes two scans of one folder for the same scan, even
+        if parts were added in between.
+        """
+        paths = [self._part(name).path for name in (self.parts() if parts is None else parts)]
+        reader = self.folder.spark.read.schema(f"{self.schema}, {PART} string")
+        if not paths:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def read_part(self, name: str) -> DataFrame:
         """The rows of one part."""
-        return self.read().where(F.col(PART) == name).drop(PART)
+        return self.read([name]).drop(PART)
 
 
 class SnapshotTable:
     """A table that is replaced as a whole. Earlier versions stay readable."""
 
     def __init__(self, folder: Folder, schema: str) -> None:
-        self._parts = AppendTable(folder, schema)
+        self._table = AppendTable(folder, schema)
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
-        return sorted(int(name) for name in self._parts.folder.values(PART))
+        return sorted(map(int, self._table.parts()))
 
     def replace(self, df: DataFrame, version: int | None = None) -> None:
         """Publish `df` as the given version, by default the next one."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        self._parts.publish(self._parts.draft(df), str(version))
+        self._table.publish(self._table.draft(df), str(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given version, by default the latest; none before the first."""
-        if version is None:
-            version = max(self.versions(), default=0)
-        return self._parts.read_part(str(version))
-
-
-def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Folder:
-    """Where a job writes: `output` if the caller chose one, else a fresh shared folder."""
-    return Folder(spark, output or fresh_path(spark, purpose))
+        chosen = self.versions()[-1:] if version is None else [version]
+        return self._table.read([str(number) for number in chosen]).drop(PART)
 
 
 def write_table(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:

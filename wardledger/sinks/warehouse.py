@@ -10,16 +10,15 @@ A reset starts the next generation. The files of earlier ones are left for their
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.folders import Folder
+from wardledger.folders import Folder, Scratch
 from wardledger.model import Field, Table, schema_of
 from wardledger.operators.admission import BATCH, REASON
 from wardledger.operators.sets import union_all
-from wardledger.sinks.parts import PART, AppendTable
+from wardledger.sinks.parts import DRAFT, PART, AppendTable
 
 _GENERATION = "generation"
 _DEFINITIONS = "_tables.json"
@@ -97,7 +96,7 @@ def create_warehouse(
     root = Folder(spark, location)
     generation = _latest_generation(root)
     if reset or not generation:
-        draft = root / f"_draft-{uuid4().hex}"
+        draft = Scratch(root, DRAFT)
         definitions = [asdict(table) for table in tables]
         draft.write_text(_DEFINITIONS, json.dumps(definitions, indent=2, ensure_ascii=False))
         for table in tables:

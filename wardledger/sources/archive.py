@@ -1,4 +1,4 @@
-"""Replaying archived deliveries, unchanged, to the jobs that read folders."""
+"""Restoring archived export files, unchanged, for the jobs that read folders."""
 
 from collections.abc import Iterator
 
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wardledger.folders import Folder
 from wardledger.sources.files import DELIVERY_NAME
 
-_ARRIVAL = "arrived"
+FILES_PER_SUBFOLDER = 10_000
 
 
 def unpack_archive(archive: DataFrame, folder: Folder) -> None:
-    """Write each archived file to `folder`, in a subfolder for the day it arrived.
+    """Write each archived file below `folder`, named after its id: delivered names repeat.
 
     The executors write. A file's path and bytes follow from its row, so a task can be repeated.
     """
@@ -33,23 +33,8 @@ def unpack_archive(archive: DataFrame, folder: Folder) -> None:
             yield batch.select(["name"])
 
     files = archive.select(
-        F.concat(F.lit(f"{_ARRIVAL}="), F.to_date("received_at").cast("string")).alias("subfolder"),
+        F.expr(f"file_id DIV {FILES_PER_SUBFOLDER}").alias("subfolder"),
         F.format_string(DELIVERY_NAME, "file_id").alias("name"),
         "content",
     )
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
-
-
-def unpack_batches(lines: DataFrame, folder: Folder) -> None:
-    """Write the lines to `folder` as Parquet, in a subfolder for each batch."""
-    lines.withColumn(_ARRIVAL, F.col("batch_date")).write.parquet(folder.path, partitionBy=_ARRIVAL)
-
-
-def deliver(unpacked: Folder, inbox: Folder, instalments: int) -> Iterator[None]:
-    """Move the unpacked days to `inbox`, each whole and earliest first, pausing at each yield."""
-    inbox.make()
-    days = [f"{_ARRIVAL}={day}" for day in unpacked.values(_ARRIVAL)]
-    for done in range(instalments):
-        for day in days[len(days) * done // instalments : len(days) * (done + 1) // instalments]:
-            (unpacked / day).move_to(inbox / day)
-        yield

@@ -1,53 +1,71 @@
 """A folder of export files as rows of `file_id`, `path` and `content`."""
 
+from math import ceil
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.folders import Folder
+from wardledger.sources.tables import EVERY_FILE
+
 # A file named like this has that number as its id; any other has a hash of its path.
 DELIVERY_NAME = "delivery-%d.json"
 _DELIVERY_NUMBER = r"/delivery-(-?\d+)\.json\z"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 256 * 2**20
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(folder: Folder) -> DataFrame:
     """Every file in `folder` and below it, including the empty ones."""
-    scan = _scan(spark, folder)
-    return _contents(scan).unionByName(_empty_files(scan))
+    scan, tasks = _scan(folder), tasks_for(folder)
+    files = _contents(scan)
+    return files.unionByName(_unread(scan, files.coalesce(tasks))).coalesce(tasks)
 
 
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_empty_files(folder: Folder) -> DataFrame:
     """The files without a single byte, which Spark's file sources list but never read."""
-    return _empty_files(_scan(spark, folder))
+    scan = _scan(folder)
+    return _unread(scan, _contents(scan).coalesce(tasks_for(folder)))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in `folder` and below it, apart from the empty ones."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _contents(reader.load(folder, recursiveFileLookup=True))
+    return _contents(reader.load(folder.path, recursiveFileLookup=True, **EVERY_FILE))
+
+
+def tasks_for(folder: Folder) -> int:
+    """How many tasks the folder's bytes call for.
+
+    Spark makes a task of every 32 files however small they are, and setting up the parser and the
+    Parquet writers for a task takes longer than parsing 32 typical exports.
+    """
+    return max(folder.spark.sparkContext.defaultParallelism, ceil(folder.size() / _BYTES_PER_TASK))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+def _scan(folder: Folder) -> DataFrame:
+    return folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
 
 
 def _contents(scan: DataFrame) -> DataFrame:
     return _identified(scan.select(F.col("_metadata.file_path").alias("path"), "content"))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    listed = _identified(scan.sparkSession.createDataFrame(listing).withColumn("content", F.lit(b"")))
-    return listed.join(_contents(scan).select("path"), "path", "left_anti").select(*listed.columns)
+def _unread(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The files that `scan` lists and that are not among `files`."""
+    paths = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), "str")}))
+    listed = _identified(paths.withColumn("content", F.lit(b"")))
+    return listed.join(files.select("path"), "path", "left_anti").select(*listed.columns)
 
 
 def _identified(files: DataFrame) -> DataFrame:
     # Listings write an address without a host as scheme:///path, scans as scheme:/path.
     path = F.regexp_replace("path", r"\A(\w+):///", "$1:/")
-    number = F.regexp_extract(path, _DELIVERY_NUMBER, 1).try_cast("bigint")
+    number = F.nullif(F.regexp_extract(path, _DELIVERY_NUMBER, 1), F.lit("")).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64(path)).alias("file_id"), path.alias("path"), "content"
     )

@@ -4,19 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardledger.functions.json_values import is_bad_number, typed_value, value_problem, value_text
+from wardledger.functions.json_values import is_bad_number, typed_value, value_problem, value_texts
 from wardledger.model import Field
 
 
 def _text(field: Field) -> str:
-    return f"_text_{field.name}"
+    return f"_texts.{field.name}"
 
 
 def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add each field of the `record` twice: as text, and typed under the field's name."""
-    texts = [f"{value_text('record', field)} AS {_text(field)}" for field in fields]
+    texts = records.selectExpr("*", f"{value_texts('record', fields)} AS _texts")
     values = [f"{typed_value('record', _text(field), field)} AS {field.name}" for field in fields]
-    return records.selectExpr("*", *texts).selectExpr("*", *values)
+    return texts.selectExpr("*", *values)
 
 
 def extract_typed_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -1,13 +1,18 @@
 """The input tables of the jobs: one Parquet file or folder each, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardledger.folders import Folder
 from wardledger.hospital import EXPORT_COLUMNS, EXPORT_FIELDS
 from wardledger.model import Table, schema_of
 
 LINES_SCHEMA = f"{schema_of(EXPORT_FIELDS)}, batch_date date"
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, content binary"
 
+# By default a stream passes over a file that is a week older than the newest one.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
@@ -23,6 +28,22 @@ def read_lines(spark: SparkSession, data_dir: str, position: str | None = None)
     return lines.selectExpr(*EXPORT_COLUMNS, "batch_date", *extra)
 
 
+def stream_lines(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`billing_lines` as a stream of its files: those that are there and those that are added.
+
+    A batch of several files arrives whole if its `batch_date=<day>` folder is moved into the table
+    in one step, and `files_per_batch` is not set.
+    """
+    table = Folder(spark, data_dir) / "billing_lines.parquet"
+    reader = spark.readStream.schema(LINES_SCHEMA).options(**EVERY_FILE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a single file only as a pattern.
+    return reader.parquet(table.path if table.exists() else f"{data_dir}/{{billing_lines.parquet}}")
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """`export_files`: the bytes of every delivered file, one row per delivery."""
     return _read(spark, data_dir, "export_files", ARCHIVE_SCHEMA)
@@ -33,10 +54,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return _read(spark, data_dir, table.name, table.schema).selectExpr(*table.columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, run: int = 1024) -> DataFrame:
     """Give every core a share of a scan that has too few splits, before costly work per row.
 
-    A large input already has enough splits and is returned as it is.
+    Rows are dealt out in runs, so the lines of a receipt stay together and still combine. A large
+    input already has enough splits and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, F.expr(f"monotonically_increasing_id() DIV {run}"))

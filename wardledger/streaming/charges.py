@@ -16,10 +16,10 @@ from wardledger.model import schema_of
 from wardledger.operators.cleaning import fill_defaults, filter_not_null, fold_text
 from wardledger.operators.joins import join_skewed, value_range
 from wardledger.plans.reports.charges import charge_copies
-from wardledger.sinks.parts import PART, AppendTable, output_folder
-from wardledger.sources.tables import read_table
-from wardledger.streaming.runner import replay_lines, start
-from wardledger.workspace import checkpoint
+from wardledger.sinks.parts import PART, AppendTable
+from wardledger.sources.tables import read_table, stream_lines
+from wardledger.streaming.runner import FILES_PER_BATCH, start
+from wardledger.workspace import checkpoint, output_folder
 
 
 class NewCharges:
@@ -52,8 +52,11 @@ class NewCharges:
 
 
 def stream_new_charges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the lines through `NewCharges`, against the stored charges."""
+    """Stream the lines and return each charge that is not stored, once.
+
+    A later run with the same `output` goes on where this one stopped.
+    """
     details, visits = (read_table(spark, data_dir, table) for table in (SERVICE_DETAILS, VISITS))
     charges = NewCharges(output_folder(spark, output, "new-charges"), details, visits)
-    replay_lines(spark, data_dir, charges.follow)
+    charges.follow(stream_lines(spark, data_dir, FILES_PER_BATCH)).awaitTermination()
     return charges.read()

@@ -10,9 +10,10 @@ from wardledger.hospital import PATIENTS, SERVICES
 from wardledger.model import Table
 from wardledger.operators.joins import join_skewed
 from wardledger.session import concurrently
-from wardledger.sinks.parts import PART, AppendTable, output_folder
-from wardledger.streaming.runner import replay_lines, start
-from wardledger.workspace import checkpoint
+from wardledger.sinks.parts import PART, AppendTable
+from wardledger.sources.tables import stream_lines
+from wardledger.streaming.runner import FILES_PER_BATCH, start
+from wardledger.workspace import checkpoint, output_folder
 
 _KEY = ["table_name", "key_value"]
 _KEY_SCHEMA = "table_name string, key_value string"
@@ -92,7 +93,10 @@ def _conflicts(sightings: DataFrame) -> DataFrame:
 def stream_key_conflicts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the lines through `KeyConflicts`."""
+    """Stream the lines and return the patient ids and service codes seen in several versions.
+
+    A later run with the same `output` goes on where this one stopped.
+    """
     conflicts = KeyConflicts(output_folder(spark, output, "conflicts"))
-    replay_lines(spark, data_dir, conflicts.follow)
+    conflicts.follow(stream_lines(spark, data_dir, FILES_PER_BATCH)).awaitTermination()
     return conflicts.read()

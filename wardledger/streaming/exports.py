@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.folders import Folder
 from wardledger.plans.ingest.staging import StagingArea, parse_exports
-from wardledger.sinks.parts import output_folder
-from wardledger.sources.files import read_empty_files, stream_files
-from wardledger.sources.replay import unpack_archive
+from wardledger.sources.archive import unpack_archive
+from wardledger.sources.files import read_empty_files, stream_files, tasks_for
 from wardledger.sources.tables import read_archive
-from wardledger.streaming.runner import replay, start
+from wardledger.streaming.runner import FILES_PER_BATCH, start
+from wardledger.workspace import output_folder
 
 
 class ExportWatcher:
@@ -20,21 +20,27 @@ class ExportWatcher:
         self.staging = StagingArea(folder / "staging")
 
     def watch(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+        self, inbox: Folder, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Start or resume the stream. Files must appear in `inbox` complete, as by a rename."""
 
         def stage_files(files: DataFrame, number: int) -> None:
             known = self.staging.bad_files().select("path")
-            empty = read_empty_files(files.sparkSession, inbox).join(known, "path", "left_anti")
-            self.staging.add(parse_exports(files.unionByName(empty)), str(number))
+            empty = read_empty_files(inbox).join(known, "path", "left_anti")
+            arrived = files.unionByName(empty).coalesce(tasks_for(inbox))
+            self.staging.add(parse_exports(arrived), str(number))
 
-        arrivals = stream_files(self._folder.spark, inbox, files_per_batch)
-        return start(arrivals, stage_files, self._folder, interval)
+        return start(stream_files(inbox, files_per_batch), stage_files, self._folder, interval)
 
 
 def stream_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the archived files through an `ExportWatcher`, and report on each of them."""
-    watcher = ExportWatcher(output_folder(spark, output, "watched-exports"))
-    replay(spark, lambda folder: unpack_archive(read_archive(spark, data_dir), folder), watcher.watch)
+    """Stream the archived export files into the staging table, and report on each of them.
+
+    The files are restored to `<output>/inbox`. A later run with the same `output` stages only
+    those that it has not seen.
+    """
+    folder = output_folder(spark, output, "watched-exports")
+    unpack_archive(read_archive(spark, data_dir), folder / "inbox")
+    watcher = ExportWatcher(folder)
+    watcher.watch(folder / "inbox").awaitTermination()
     return watcher.staging.files()

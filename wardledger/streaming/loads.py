@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.plans.loading.load import load_lines
+from wardledger.plans.loading.load import LoadOptions, load_lines
 from wardledger.plans.loading.provisioning import writable_copy
 from wardledger.plans.loading.summaries import load_summary
 from wardledger.sinks.parts import PART
 from wardledger.sinks.warehouse import Warehouse
-from wardledger.streaming.runner import replay_lines, start
+from wardledger.sources.tables import stream_lines
+from wardledger.streaming.runner import start
 from wardledger.workspace import stage
 
 
@@ -31,7 +32,8 @@ class WarehouseFeed:
     def _load(self, lines: DataFrame, number: int) -> None:
         # A micro-batch cannot be read by column, and each table needs only a few.
         with stage(lines) as staged:
-            load_lines(self._warehouse, staged, f"{self._name}.{number}", by_batch=True)
+            name = f"{self._name}.{number}"
+            load_lines(self._warehouse, staged, name, LoadOptions(by_batch=True))
 
     def summary(self) -> DataFrame:
         """What the stream has inserted into each table and rejected from it, so far."""
@@ -42,7 +44,10 @@ class WarehouseFeed:
 def stream_incremental_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the lines through a `WarehouseFeed` into a copy of the stored tables."""
+    """Stream the lines into a copy of the stored tables, batch by batch, and count what changed.
+
+    A later run with the same `output` goes on where this one stopped.
+    """
     feed = WarehouseFeed(writable_copy(spark, data_dir, output))
-    replay_lines(spark, data_dir, feed.follow)
+    feed.follow(stream_lines(spark, data_dir)).awaitTermination()
     return feed.summary()

@@ -1,25 +1,14 @@
-"""Starting a stream, and replaying archived deliveries through one."""
+"""Starting a stream that can be stopped and resumed."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.folders import Folder
-from wardledger.sources.replay import deliver, unpack_batches
-from wardledger.sources.tables import LINES_SCHEMA, read_lines
-from wardledger.workspace import scratch_path
 
-# A replay stops halfway and starts again, so that it exercises recovery as well.
-REPLAY_INSTALMENTS = 2
-
-
-def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The billing lines that arrive as Parquet in `inbox` and below it.
-
-    A batch of several files arrives whole if its folder is moved into the inbox in one step.
-    """
-    return spark.readStream.schema(LINES_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+# A backlog is worked off in micro-batches of this many files, so a failure repeats little of it.
+FILES_PER_BATCH = 20_000
 
 
 def start(
@@ -32,8 +21,8 @@ def start(
     """Call `handle` for each micro-batch and its number, keeping progress below `folder`.
 
     The stream looks for news every `interval`, such as "1 minute". Without one it takes what has
-    arrived and stops. After a failure the last micro-batch is handed over again, with the same
-    rows and number, so `handle` has to be repeatable.
+    arrived and stops. Started again, it goes on from there. After a failure the last micro-batch
+    is handed over again, with the same rows and number, so `handle` has to be repeatable.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -43,25 +32,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def replay(
-    spark: SparkSession, unpack: Callable[[Folder], None], watch: Callable[[str], StreamingQuery]
-) -> None:
-    """Deliver what `unpack` writes to an inbox in instalments, and `watch` it after each."""
-    with scratch_path(spark, "replay") as path:
-        unpacked, inbox = Folder(spark, path) / "unpacked", Folder(spark, path) / "inbox"
-        unpack(unpacked)
-        for _ in deliver(unpacked, inbox, REPLAY_INSTALMENTS):
-            watch(inbox.path).awaitTermination()
-
-
-def replay_lines(
-    spark: SparkSession, data_dir: str, follow: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    """Stream `billing_lines` through `follow`, batch by batch in the order they arrived."""
-    replay(
-        spark,
-        lambda folder: unpack_batches(read_lines(spark, data_dir), folder),
-        lambda inbox: follow(stream_lines(spark, inbox)),
-    )

@@ -14,8 +14,10 @@ from wardledger.functions.text import fold
 from wardledger.functions.times import epoch_seconds, seconds_between, written_time
 from wardledger.operators.cleaning import filter_not_null
 from wardledger.plans.reports.charges import amount_totals
-from wardledger.sinks.parts import SnapshotTable, output_folder
-from wardledger.streaming.runner import replay_lines, start
+from wardledger.sinks.parts import SnapshotTable
+from wardledger.sources.tables import stream_lines
+from wardledger.streaming.runner import FILES_PER_BATCH, start
+from wardledger.workspace import output_folder
 
 LONGEST_BREAK_SECONDS = 2 * 60 * 60
 
@@ -100,16 +102,22 @@ class CashierShifts:
 def stream_daily_collections(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the lines through `DailyCollections`."""
+    """Stream the lines and return the money billed, waived and collected by day and payer.
+
+    A later run with the same `output` goes on where this one stopped.
+    """
     collections = DailyCollections(output_folder(spark, output, "collections"))
-    replay_lines(spark, data_dir, collections.follow)
+    collections.follow(stream_lines(spark, data_dir, FILES_PER_BATCH)).awaitTermination()
     return collections.read()
 
 
 def stream_cashier_shifts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the lines through `CashierShifts`."""
+    """Stream the lines and return each cashier's shifts with their takings.
+
+    A later run with the same `output` goes on where this one stopped.
+    """
     shifts = CashierShifts(output_folder(spark, output, "shifts"))
-    replay_lines(spark, data_dir, shifts.follow)
+    shifts.follow(stream_lines(spark, data_dir, FILES_PER_BATCH)).awaitTermination()
     return shifts.read()

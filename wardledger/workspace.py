@@ -10,14 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.folders import Folder
+from wardledger.folders import Folder, Scratch
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave it unset; it gets a temporary folder that is
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return configured or context.getCheckpointDir()
+    return Folder(spark, configured or context.getCheckpointDir())
 
 
 def _temporary_folder(master: str) -> str:
@@ -39,9 +39,14 @@ def _temporary_folder(master: str) -> str:
     return folder
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Folder:
+    """Where a job writes: `output` if the caller chose one, else an unused shared path."""
+    return Folder(spark, output) if output else shared_folder(spark) / f"{purpose}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Scratch:
+    """A new shared folder, for use in a `with` block that deletes it."""
+    return Scratch(shared_folder(spark), purpose)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -50,22 +55,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def scratch_path(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A fresh path whose content is removed when the block ends."""
-    path = fresh_path(spark, purpose)
-    try:
-        yield path
-    finally:
-        Folder(spark, path).remove()
-
-
 @contextmanager
 def stage(df: DataFrame) -> Iterator[DataFrame]:
     """Compute `df` once for the readers inside the block, and release it afterwards.
 
     Unlike a checkpoint, the copy is Parquet, so each reader scans only the columns it needs.
     """
-    with scratch_path(df.sparkSession, "staged") as path:
-        df.write.parquet(path)
-        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    with scratch_folder(df.sparkSession, "staged") as folder:
+        df.write.parquet(folder.path, mode="append")
+        yield df.sparkSession.read.schema(df.schema).parquet(folder.path)
