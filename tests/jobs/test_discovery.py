@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.plain_values import fold, folded, simplify
+from tests.support.plain_values import fold, folded, grams, simplify
 from tests.support.tables import read_folded_lines, read_rows, write_tables
 from wardledger.hospital import (
     EXPORT_COLUMNS,
@@ -83,9 +83,9 @@ def test_similar_patients_are_exact_and_nearly_complete(spark, data_dir):
     records = read_rows(data_dir, "stored_patients") + read_rows(data_dir, "billing_lines")
     written = {(row["ma_bn"], row["ho_va_ten"], row["dia_chi"]) for row in records}
     texts = {(row[0], simplify(" ".join(row[1:]))) for row in written if None not in row}
-    grams = [(key, {text[at : at + 3] for at in range(len(text) - 2)}) for key, text in sorted(texts)]
+    pieces = [(key, grams(text)) for key, text in sorted(texts)]
     best = {}
-    for (first, left), (second, right) in combinations(grams, 2):
+    for (first, left), (second, right) in combinations(pieces, 2):
         similarity = len(left & right) / max(len(left | right), 1)
         if first != second and similarity >= 0.8:
             best[first, second] = max(similarity, best.get((first, second), 0))
@@ -166,7 +166,9 @@ def test_sample_holds_a_tenth_of_the_patients_and_all_they_need(spark, data_dir,
     for table in TABLES:
         written = read_rows(str(tmp_path), table.name)
         assert_rows(map(dict.values, written), map(dict.values, sample[table.label]))
-    counts = [Counter(owner[row["visit_id"]] for row in part) for part in (visits, diagnoses, details)]
+    counts = [
+        Counter(owner[row["visit_id"]] for row in part) for part in (visits, diagnoses, details)
+    ]
     assert_rows(rows, [(key, *[count[key] for count in counts]) for key in set(chosen)])
     patients = len(stored["Patients"])
     assert len(chosen) == pytest.approx(patients / 10, abs=1.5 * patients**0.5)

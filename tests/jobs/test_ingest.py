@@ -46,8 +46,9 @@ def test_repair_reports_every_file_and_writes_those_that_parse(spark, data_dir,
     for file in read_rows(data_dir, "export_files"):
         (status, text), records = plain.repair(file["content"]), plain.records(file["content"])
         measures = (len(text), sha256(text.encode()).hexdigest()) if text else (None, None)
-        report.append((file["file_id"], status, *measures, None if records is None else len(records)))
-        documents.append((file["file_id"], None if records is None else text, records is None))
+        parses = records is not None
+        report.append((file["file_id"], status, *measures, len(records) if parses else None))
+        documents.append((file["file_id"], text if parses else None, not parses))
 
     output = str(tmp_path / "documents")
     assert_rows(repair_export_documents(spark, data_dir, output), report)
@@ -72,11 +73,12 @@ def test_key_census_counts_every_key_and_type(spark, data_dir):
 
 
 def test_field_errors_name_every_faulty_value(spark, data_dir):
+    files = read_rows(data_dir, "export_files")
     assert_rows(
         export_field_errors(spark, data_dir),
         [
             (file_id, number, field.name, problem)
-            for file_id, number, record in plain.numbered_records(read_rows(data_dir, "export_files"))
+            for file_id, number, record in plain.numbered_records(files)
             for field in EXPORT_FIELDS
             if (problem := plain.read_value(record.get(field.json_key), field)[1])
         ],
@@ -89,15 +91,15 @@ def test_watched_files_are_each_staged_once(spark, data_dir):
         records = plain.records(file["content"])
         lines = [plain.staged_line(record) for record in records or []]
         collected = sum((line["thuc_thu"] or 0.0 for line in lines if line), 0.0)
-        dropped = lines.count(None)
-        expected.append((file["file_id"], records is not None, len(lines) - dropped, dropped, collected))
+        accepted, dropped = records is not None, lines.count(None)
+        expected.append((file["file_id"], accepted, len(lines) - dropped, dropped, collected))
 
     assert_rows(stream_export_files(spark, data_dir), expected)
 
 
 def test_preview_shows_ten_of_the_lines(spark, data_dir):
     lines = Counter(
-        tuple(serial_time(line[name]) if name in SERIAL_DATES else line[name] for name in EXPORT_COLUMNS)
+        tuple(serial_time(line[c]) if c in SERIAL_DATES else line[c] for c in EXPORT_COLUMNS)
         for line in read_rows(data_dir, "billing_lines")
     )
 

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.support import plain_exports
 from tests.support.compare import assert_rows
 from tests.support.plain_load import PlainWarehouse, batches
@@ -13,6 +15,8 @@ from wardledger.plans.loading.all_tables import (
     backfill_batches,
     load_all_or_nothing,
     load_incremental,
+    load_majority_versions,
+    load_rejection_reasons,
     normalize_staged_lines,
     resume_interrupted_load,
 )
@@ -39,12 +43,13 @@ def test_exports_are_normalized_into_seven_tables(spark, data_dir, tmp_path):
     assert_same_tables(Warehouse(spark, str(tmp_path)), plain)
 
 
-def test_incremental_load_adds_only_new_valid_rows(spark, data_dir, tmp_path):
-    plain = PlainWarehouse(data_dir)
+@pytest.mark.parametrize("job", [load_incremental, load_majority_versions])
+def test_incremental_load_adds_only_new_valid_rows(spark, data_dir, tmp_path, job):
+    plain = PlainWarehouse(data_dir, majority=job is load_majority_versions)
     before, counts = sizes(plain), plain.load(read_rows(data_dir, "billing_lines"))
 
     assert_rows(
-        load_incremental(spark, data_dir, str(tmp_path)),
+        job(spark, data_dir, str(tmp_path)),
         [
             (label, before[label], counts[label]["inserted"], counts[label]["rejected"], size)
             for label, size in sizes(plain).items()
@@ -53,6 +58,19 @@ def test_incremental_load_adds_only_new_valid_rows(spark, data_dir, tmp_path):
     assert_same_tables(Warehouse(spark, str(tmp_path)), plain, data_dir)
 
 
+def test_rejection_reasons_count_the_quarantine(spark, odd_dir, tmp_path):
+    report = load_rejection_reasons(spark, odd_dir, str(tmp_path))
+
+    warehouse, every, only = Warehouse(spark, str(tmp_path)), Counter(), Counter()
+    for table in TABLES:
+        for row in warehouse.quarantine(table).read().collect():
+            rules = [(table.label, *rule.split(":"), None)[:3] for rule in row.reason.split(",")]
+            every.update(rules)
+            only.update(rules if len(rules) == 1 else [])
+    assert len({rule for _, rule, _ in every}) == 5
+    assert_rows(report, [(*rule, every[rule], only[rule]) for rule in every])
+
+
 def test_strict_load_refuses_whole_tables(spark, data_dir, tmp_path):
     plain = PlainWarehouse(data_dir)
     counts = plain.load(read_rows(data_dir, "billing_lines"), strict=True)

@@ -50,7 +50,9 @@ def test_fee_groups_are_mostly_right(spark, tables):
     for line in read_folded_lines(data_dir):
         if line["ma_dv"] is not None and line["ten_dich_vu"] is not None:
             groups[line["ma_dv"]] |= {line["nhom_vien_phi"]} - {None}
-    services = [(code, min(groups[code], default=None), code.endswith(("0", "5"))) for code in groups]
+    services = [
+        (code, min(seen, default=None), code.endswith(("0", "5"))) for code, seen in groups.items()
+    ]
     known = {group for _, group, held_out in services if not held_out} - {None}
 
     rows = classify_fee_groups(spark, data_dir).collect()
@@ -65,7 +67,7 @@ def test_fee_groups_are_mostly_right(spark, tables):
 def test_predicted_stays_beat_the_median(spark, tables):
     data_dir, learnable = tables
     days = {}
-    for line in read_rows(data_dir, "billing_lines"):
+    for line in read_folded_lines(data_dir):
         number, came, went = line["so_bien_lai"], line["ngay_vao"], line["ngay_ra"]
         if None not in (number, came, went) and 1 <= went - came <= 365:
             days[number] = min(went - came, days.get(number, 365))
@@ -113,7 +115,7 @@ def test_segments_are_tight_and_distances_exact(spark, tables):
     if not rows:
         return
     groups = sorted(set().union(*billed.values()))
-    profiles = np.array([[billed[row.ma_bn][group] / row.lines for group in groups] for row in rows])
+    profiles = np.array([[billed[row.ma_bn][name] / row.lines for name in groups] for row in rows])
     used, own = np.unique([row.segment for row in rows], return_inverse=True)
     means = np.array([profiles[own == index].mean(axis=0) for index in range(len(used))])
     to_all = np.linalg.norm(profiles[:, None] - means, axis=2)

@@ -49,16 +49,17 @@ _ODD_JSON_VALUES = [
     '{"Mã BN": 1}', '"[1]"', '"{}"', '"\\u0041\\/\\n"', json.dumps("😀" * 256), f'"{"a" * 50}  "',
 ]
 _ODD_DOCUMENTS = [
-    "", " \r\n", "[]", "{}", "[{}", "{}]", "[{},]", "{} {}", "[{}][{}]", "[{}],[{}]", "[1]", "[null]",
+    "", " \r\n", "[]", "{}", "[{}", "{}]", "[{},]", "{} {}", "[{}][{}]", "[{}],[{}]", "[1]",
     "[[{}]]", '["{}"]', "null", "{'Mã BN': 1}", '{"Mã BN": NaN}', '{"Mã BN": 01}', '{"a": "\t"}',
-    '{"mã bn": 1, "Mã BN ": 2, "": 3}', '{"Mã BN": 4, "Mã BN": 4}', " [{}]", "[{}] x]",
+    '{"mã bn": 1, "Mã BN ": 2, "": 3}', '{"Mã BN": 4, "Mã BN": 4}', "\u00a0[{}]", "[{}] x]",
+    "[null]",
 ]
 _BROKEN_BYTES = [b"", b"\xff", b"[{}]", b"[\0]\0", b"\xff\xfe[\0]", b"\xff\xfe\0\xd8{\0}\0"]
 
 
 def utf16(text: str, order: str = "le") -> bytes:
     """The text as an export file holds it."""
-    return f"﻿{text}".encode(f"utf-16-{order}")
+    return f"\ufeff{text}".encode(f"utf-16-{order}")
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -137,7 +138,7 @@ def _soiled(line: dict, random: Random) -> dict:
             soiled[name] = _respelled(value, random)
         elif isinstance(value, str) and random.random() < 0.015:
             decomposed = unicodedata.normalize("NFD", value)
-            soiled[name] = random.choice([None, "", f"{value} ", decomposed, "ỡ" * 256])
+            soiled[name] = random.choice([None, "", f"{value}\u00a0", decomposed, "ỡ" * 256])
         elif random.random() < 0.01:
             soiled[name] = None if isinstance(value, str | None) else type(value)(1)
     return soiled
@@ -152,10 +153,12 @@ def _stored_tables(lines: list[dict], random: Random) -> dict[str, list[dict]]:
     ]
 
     def some(key: str, share: float) -> list[dict]:
-        return [row for row in {line[key]: line for line in lines}.values() if random.random() < share]
+        by_key = {line[key]: line for line in lines}
+        return [row for row in by_key.values() if random.random() < share]
 
+    gaps = [{f"{role}_id": None} for role in VISIT_ROLES] * 2 + [{}] * 20
     visits = [
-        line | {"visit_id": 2 * number + 5, f"{random.choice(VISIT_ROLES * 2 + ['no'] * 20)}_id": None}
+        line | {"visit_id": 2 * number + 5} | random.choice(gaps)
         for number, line in enumerate(random.sample(lines, 70))
     ]
     children = [
@@ -179,7 +182,7 @@ def _stored_tables(lines: list[dict], random: Random) -> dict[str, list[dict]]:
 
 
 def _receipt_times(random: Random) -> dict:
-    admitted = datetime(2023, 3, 10, 2, 30) + timedelta(days=random.choice([0, 1, 2, 3, 33, 34, 60]))
+    admitted = datetime(2023, 3, 10, 2, 30) + timedelta(random.choice([0, 1, 2, 3, 33, 34, 60]))
     discharged = admitted + timedelta(hours=random.choice(_STAY_HOURS))
     return {
         "ngay_thu": admitted + timedelta(hours=random.choice([-3, -2, 0, 500])),
@@ -189,9 +192,12 @@ def _receipt_times(random: Random) -> dict:
 
 
 def _json_object(line: dict, random: Random) -> str:
+    def written(value: object) -> str:
+        return random.choice(_ODD_JSON_VALUES) if random.random() < 0.015 else json.dumps(value)
+
     members = [
         f"{json.dumps(field.json_key, ensure_ascii=random.random() < 0.5)}: "
-        + (random.choice(_ODD_JSON_VALUES) if random.random() < 0.015 else json.dumps(line[field.name]))
+        + written(line[field.name])
         for field in random.sample(EXPORT_FIELDS, random.choice([34, 35, 35, 35]))
     ]
     return "{" + ", ".join(members) + "}"

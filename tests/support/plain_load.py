@@ -20,7 +20,8 @@ _NEEDS = {
 class PlainWarehouse:
     """Lists of rows by table label, empty or starting from the tables in `data_dir`."""
 
-    def __init__(self, data_dir: str | None = None) -> None:
+    def __init__(self, data_dir: str | None = None, majority: bool = False) -> None:
+        self.majority = majority
         self.rows = {t.label: read_rows(data_dir, t.name) if data_dir else [] for t in TABLES}
 
     def load(self, lines: list[dict], strict: bool = False) -> dict[str, Counter]:
@@ -50,7 +51,9 @@ class PlainWarehouse:
         stored = self.rows[table.label]
         keys = {t.label: {fold(row[t.key]) for row in self.rows[t.label]} for t in TABLES}
         known = {folded(map(row.get, table.content)) for row in stored}
-        proposed = {folded(map(row.get, table.content)) for row in self._proposals(table, lines)}
+        spelled = [tuple(map(row.get, table.content)) for row in self._proposals(table, lines)]
+        voted = self.majority and not table.assigned_key
+        proposed = _winners(spelled) if voted else set(map(folded, spelled))
         pending = [
             dict(zip(table.content, values))
             for values in proposed - known
@@ -72,6 +75,18 @@ class PlainWarehouse:
         )
 
 
+def _winners(rows: list[tuple]) -> set[tuple]:
+    """The folded version that each key has most often, ties to the smallest as spelled."""
+    votes, winners = Counter(map(folded, rows)), {}
+
+    def place(row: tuple) -> tuple:
+        return -votes[folded(row)], [(value is not None, value) for value in row]
+
+    for row in sorted(rows, key=place):
+        winners.setdefault(fold(row[0]), folded(row))
+    return set(winners.values())
+
+
 def _resolved(line: dict, staff_ids: dict[str, int]) -> dict:
     """The line with times and staff ids. An unknown name stands for an id that does not exist."""
     names = {role: fold(line[role]) for role in STAFF_ROLES}

@@ -4,7 +4,8 @@ import re
 import unicodedata
 from datetime import datetime, timedelta
 
-_ISO = r"(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)([T ](?P<h>\d\d):(?P<n>\d\d):(?P<s>\d\d)(\.(?P<f>\d{3}))?)?"
+_ISO_CLOCK = r"(?P<h>\d\d):(?P<n>\d\d):(?P<s>\d\d)(\.(?P<f>\d{3}))?"
+_ISO = rf"(?P<y>\d{{4}})-(?P<m>\d\d)-(?P<d>\d\d)([T ]{_ISO_CLOCK})?"
 _DAY_FIRST = r"(?P<d>\d\d?)/(?P<m>\d\d?)/(?P<y>\d{4})( (?P<h>\d\d?):(?P<n>\d\d)(:(?P<s>\d\d))?)?"
 
 
@@ -22,6 +23,10 @@ def simplify(text: str) -> str:
     return " ".join(letters.replace("đ", "d").split())
 
 
+def grams(text: str) -> set[str]:
+    return {text[at : at + 3] for at in range(len(text) - 2)}
+
+
 def _on_clock(start: datetime, days: int, millis: int) -> datetime | None:
     try:
         time = start + timedelta(days=days, milliseconds=(10 * ((3 * millis + 5) // 10) + 1) // 3)

@@ -1,5 +1,6 @@
 """Input tables written from, and read into, lists of dictionaries."""
 
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,6 +46,7 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+@cache
 def read_folded_lines(data_dir: str) -> list[dict]:
     """The billing lines with all text folded, and with the day of payment as `paid_on`."""
     lines = []

@@ -20,7 +20,7 @@ def simplify(column: Column | str) -> Column:
 
 def _positions(count: Column) -> Column:
     """The numbers from 1 to `count`; none if it is less than 1."""
-    return F.slice(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), 1, F.greatest(count, F.lit(0)))
+    return F.array_remove(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), 0)
 
 
 def character_grams(column: Column | str, size: int = 3) -> Column:

@@ -1,4 +1,4 @@
-"""How the warehouse compares, measures and simplifies text."""
+"""How the warehouse compares and measures text."""
 
 from collections.abc import Sequence
 
@@ -27,9 +27,15 @@ def text_columns(df: DataFrame) -> list[str]:
 
 
 def comparable(df: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """The columns under their own names, text folded and other types as they are."""
-    text = text_columns(df)
-    return [fold(name).alias(name) if name in text else F.col(name) for name in columns]
+    """The columns in the one form that equal values share: text folded, and -0.0 as 0.0."""
+    types = dict(df.dtypes)
+
+    def form(name: str) -> Column:
+        if types[name] == "string":
+            return fold(name).alias(name)
+        return (F.col(name) + 0.0).alias(name) if types[name] == "double" else F.col(name)
+
+    return [form(name) for name in columns]
 
 
 def digest(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -37,10 +43,4 @@ def digest(df: DataFrame, columns: Sequence[str]) -> Column:
 
     Shuffling this SHA-256 digest instead of a wide row moves a fraction of the bytes.
     """
-    types = dict(df.dtypes)
-    values = [
-        # Adding zero turns -0.0, which would be written differently, into 0.0.
-        (value + 0.0).alias(name) if types[name] == "double" else value
-        for name, value in zip(columns, comparable(df, columns))
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*comparable(df, columns))), 256))

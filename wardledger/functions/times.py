@@ -52,6 +52,9 @@ def written_time(column: str, formats: Sequence[str] = ()) -> Column:
 
     ISO is `yyyy-MM-dd`, optionally with `T` or a space and `HH:mm:ss[.SSS]`. Day-first is
     `d/M/yyyy`, optionally with a space and `H:mm[:ss]`. Outer spaces are ignored.
+
+    Spark parses the text again for a filter on the result, so where rows are grouped by it anyway,
+    it is cheaper to drop the unreadable group afterwards by its count.
     """
     text = F.trim(column)
     iso = F.when(text.rlike(ISO_FORM), text).when(

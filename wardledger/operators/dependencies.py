@@ -109,6 +109,6 @@ def _ceilings(lattice: list[ColumnSet], counts: dict[ColumnSet, int]) -> dict[Co
     ceilings: dict[ColumnSet, int] = {}
     for names in lattice:
         supersets = [count for other, count in counts.items() if other >= names]
-        products = [count * ceilings[names - part] for part, count in counts.items() if part < names]
+        products = [counts[part] * ceilings[names - part] for part in counts if part < names]
         ceilings[names] = min(supersets + products)
     return ceilings

@@ -9,7 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_skewed
@@ -21,13 +21,14 @@ _POSITION_MASK = 2**33 - 1
 
 
 def assign_surrogate_keys(
-    df: DataFrame, id_column: str, order_by: Sequence[str], start: int = 1
+    df: DataFrame, id_column: str, order_by: Sequence[Column | str], start: int = 1
 ) -> DataFrame:
-    """Number the rows from `start` without gaps, ascending by `order_by` with nulls first.
+    """Number the rows from `start` without gaps, in the order of `order_by`.
 
     If `order_by` tells all rows apart, a row gets the same id on every run.
     """
-    return number_rows(checkpoint(df.orderBy(*order_by)), id_column, start)
+    blocks = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return number_rows(checkpoint(blocks), id_column, start)
 
 
 def number_rows(df: DataFrame, id_column: str, start: int = 1) -> DataFrame:
@@ -84,7 +85,8 @@ def running(
     within = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
     through = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
-    return join_skewed(blocks, F.broadcast(carried), [_BLOCK, *keys], "left", nulls_equal=True).select(
+    rows = join_skewed(blocks, F.broadcast(carried), [_BLOCK, *keys], "left", nulls_equal=True)
+    return rows.select(
         *df.columns,
         *[
             (F.zeroifnull(F.sum(source).over(through)) + F.zeroifnull(name)).alias(name)

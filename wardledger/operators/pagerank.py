@@ -68,7 +68,8 @@ def _best_mix(steps: DataFrame) -> tuple[DataFrame, float, float]:
     # Each row of `shifts` moves weight from the last step to another, so the weights stay at 1.
     last = np.eye(STEPS_PER_PASS)[-1]
     shifts = np.eye(STEPS_PER_PASS)[:-1] - last
-    mixed = last - np.linalg.lstsq(shifts @ products @ shifts.T, shifts @ products @ last)[0] @ shifts
+    amounts, *_ = np.linalg.lstsq(shifts @ products @ shifts.T, shifts @ products @ last)
+    mixed = last - amounts @ shifts
 
     def mix(weights: np.ndarray, terms: list[str]) -> str:
         return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))

@@ -101,7 +101,7 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     This is the prefix filter of Chaudhuri et al. (2006), and it loses no pair: a similar text lacks
     no more than `1 - threshold` of a text's grams, so it shares one of any more than that.
     """
-    grams = members.select("id", "party", "bucket", F.explode(character_grams("text")).alias("gram"))
+    grams = members.withColumn("gram", F.explode(character_grams("text")))
     own = Window.partitionBy("bucket", "id")
     before = F.row_number().over(own.orderBy("count", "gram")) - 1
     size = F.count("*").over(own)

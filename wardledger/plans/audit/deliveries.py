@@ -14,9 +14,8 @@ from wardledger.sources.tables import read_lines, spread
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each batch repeats from itself and from each earlier batch."""
     lines = fill_defaults(spread(read_lines(spark, data_dir)), CHARGE_DEFAULTS)
-    sent = lines.groupBy(
-        digest(lines, EXPORT_COLUMNS).alias("line"), "thuc_thu", F.col("batch_date").alias("repeat_batch")
-    ).count()
+    line = digest(lines, EXPORT_COLUMNS).alias("line")
+    sent = lines.groupBy(line, "thuc_thu", F.col("batch_date").alias("repeat_batch")).count()
     # Copies are counted by now, so a line's window holds one row per batch.
     first_batch = F.min("repeat_batch").over(Window.partitionBy("line"))
     return (
@@ -36,9 +35,10 @@ def late_line_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each payment month's takings grow as later batches bring late or resent lines."""
     months = (
         read_lines(spark, data_dir)
-        .groupBy(month_of(written_time("ngay_thu")).alias("paid_month"), "batch_date")
-        .agg(F.count("*").alias("lines"), total("thuc_thu").alias("collected"))
-        .where(F.isnotnull("paid_month"))
+        .withColumn("paid_month", month_of(written_time("ngay_thu")))
+        .groupBy("paid_month", "batch_date")
+        .agg(F.count("paid_month").alias("lines"), total("thuc_thu").alias("collected"))
+        .where("lines > 0")
     )
     so_far = Window.partitionBy("paid_month").orderBy("batch_date")
     return months.select(

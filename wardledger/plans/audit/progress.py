@@ -27,10 +27,8 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each staged receipt has got into the warehouse, to find stopped loads."""
     charge = ["so_bien_lai", "ma_dv", *MEASURES]
     lines = filter_not_null(read_lines(spark, data_dir), ["so_bien_lai"])
-    both = union_all(
-        rows.select(*charge, F.lit(rows is lines).alias("staged"))
-        for rows in (lines, read_table(spark, data_dir, SERVICE_DETAILS))
-    )
+    details = read_table(spark, data_dir, SERVICE_DETAILS).selectExpr(*charge, "false AS staged")
+    both = lines.selectExpr(*charge, "true AS staged").union(details)
     coverage = (
         fold_text(fill_defaults(both, CHARGE_DEFAULTS))
         .groupBy(*charge)
@@ -43,7 +41,7 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     visits = read_table(spark, data_dir, VISITS).groupBy("so_bien_lai").count()
-    receipts = read_table(spark, data_dir, RECEIPTS).select("so_bien_lai", F.lit(True).alias("found"))
+    receipts = read_table(spark, data_dir, RECEIPTS).selectExpr("so_bien_lai", "true AS found")
     progress = (
         F.when(F.isnull("found"), "no_receipt")
         .when(F.isnull("count"), "no_visits")
@@ -54,7 +52,8 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         coverage.join(visits, "so_bien_lai", "left")
         .join(receipts, "so_bien_lai", "left")
-        .select(*coverage.columns, F.zeroifnull("count").alias("visits"), progress.alias("progress"))
+        .withColumns({"visits": F.zeroifnull("count"), "progress": progress})
+        .drop("count", "found")
     )
 
 

@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches: what is shuffled does not grow with the number of lines."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,28 +20,25 @@ QUANTILE_ACCURACY = 2000
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct entities of each kind each batch has, and all batches up to it."""
-    lines = fold_text(read_lines(spark, data_dir).select("batch_date", "ma_dv", "nguoi_thu", *VISIT))
 
-    def hashed(name: str) -> Column:
-        # The sketch would skip a blank text, which is a value here.
-        return F.when(F.isnotnull(name), F.xxhash64(name))
+    def sketch(columns: list[str], needs: list[str] | None = None) -> Column:
+        # A hash passes over nulls, so it is also told where they are.
+        key = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+        return F.hll_sketch_agg(F.when(all_present(needs or columns), key), HLL_BITS)
 
-    visit = F.xxhash64(*VISIT, *[F.isnull(name) for name in VISIT if name not in VISIT_NEEDS])
-    entities = [
-        ("Patients", F.col("ma_bn")),
-        ("Receipts", F.col("so_bien_lai")),
-        ("Services", hashed("ma_dv")),
-        ("Visits", F.when(all_present(VISIT_NEEDS), visit)),
-        *[("Staffs", hashed(role)) for role in STAFF_ROLES],
-    ]
-    mentions = F.array(
-        *[F.struct(F.lit(entity).alias("entity"), key.alias("key")) for entity, key in entities]
-    )
+    entities = {
+        "Patients": sketch(["ma_bn"]),
+        "Receipts": sketch(["so_bien_lai"]),
+        "Services": sketch(["ma_dv"]),
+        "Visits": sketch(VISIT, VISIT_NEEDS),
+        "Staffs": reduce(F.hll_union, [sketch([role]) for role in STAFF_ROLES]),
+    }
     so_far = Window.partitionBy("entity").orderBy("batch_date")
     return (
-        lines.select("batch_date", F.inline(mentions))
-        .groupBy("batch_date", "entity")
-        .agg(F.hll_sketch_agg("key", HLL_BITS).alias("sketch"))
+        fold_text(read_lines(spark, data_dir).select("batch_date", "ma_dv", "nguoi_thu", *VISIT))
+        .groupBy("batch_date")
+        .agg(*[column.alias(entity) for entity, column in entities.items()])
+        .unpivot("batch_date", list(entities), "entity", "sketch")
         .select(
             "batch_date",
             "entity",
@@ -52,20 +51,15 @@ def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each department and day: its lines, and about how many patients it billed in 30 days."""
     department = "khoa_phong_chi_dinh"
-    last_30_days = Window.partitionBy(department).orderBy(F.unix_date("paid_on")).rangeBetween(-29, 0)
+    month = Window.partitionBy(department).orderBy(F.unix_date("paid_on")).rangeBetween(-29, 0)
+    patients = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(month))
     return (
         filter_not_null(read_lines(spark, data_dir), ["ma_bn"])
-        .groupBy(
-            fold(department).alias(department), F.to_date(written_time("ngay_thu")).alias("paid_on")
-        )
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("ma_bn", HLL_BITS).alias("sketch"))
-        .where(F.isnotnull("paid_on"))
-        .select(
-            department,
-            "paid_on",
-            "lines",
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(last_30_days)).alias("patients_30d"),
-        )
+        .withColumn("paid_on", F.to_date(written_time("ngay_thu")))
+        .groupBy(fold(department).alias(department), "paid_on")
+        .agg(F.count("paid_on").alias("lines"), F.hll_sketch_agg("ma_bn", HLL_BITS).alias("sketch"))
+        .where("lines > 0")
+        .select(department, "paid_on", "lines", patients.alias("patients_30d"))
     )
 
 

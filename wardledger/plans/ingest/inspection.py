@@ -73,9 +73,8 @@ def export_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     `column_name` is null for a key that staging ignores.
     """
     records = explode_json_records(_documents(spark, data_dir), "file_id")
-    entries = records.select(
-        "file_id", F.explode(F.col("record").cast("map<string, variant>")).alias("json_key", "value")
-    )
+    members = F.col("record").cast("map<string, variant>")
+    entries = records.select("file_id", F.explode(members).alias("json_key", "value"))
     per_file = entries.groupBy(
         "json_key", F.expr(json_type("value")).alias("json_type"), "file_id"
     ).count()

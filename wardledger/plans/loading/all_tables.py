@@ -132,7 +132,8 @@ def resume_interrupted_load(
 
     rows_before = F.lag("rows_after").over(Window.partitionBy("table_name").orderBy("run_no"))
     inserted = (F.col("rows_after") - rows_before).alias("inserted")
-    return union_all(sizes).select("run_no", "table_name", inserted, "rows_after").where("run_no > 0")
+    growth = union_all(sizes).select("run_no", "table_name", inserted, "rows_after")
+    return growth.where("run_no > 0")
 
 
 def _sizes(warehouse: Warehouse, run_no: int) -> DataFrame:

@@ -53,7 +53,7 @@ def rejection_summary(warehouse: Warehouse, load: str) -> DataFrame:
     return (
         rejected.withColumn(REASON, F.explode("reasons"))
         .groupBy("table_name", REASON)
-        .agg(F.count("*").alias("rejected"), F.count_if(F.size("reasons") == 1).alias("only_reason"))
+        .agg(F.count("*").alias("rejected"), F.expr("count_if(size(reasons) = 1) AS only_reason"))
         .selectExpr(
             "table_name",
             f"get(split({REASON}, ':'), 0) AS rule",

@@ -59,11 +59,9 @@ def score_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(worst.alias("worst"))
         .select("so_bien_lai", "worst.*")
     )
-    largest = F.greatest(
-        *[F.struct(F.col(part).alias("size"), F.lit(kind).alias("kind")) for part, kind in zip(parts, KINDS)]
-    )
+    largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
     ranked = assign_surrogate_keys(receipts, "audit_rank", [F.desc("score"), "so_bien_lai"])
-    return ranked.withColumn("reason", largest["kind"])
+    return ranked.withColumn("reason", F.element_at(F.lit(KINDS), largest))
 
 
 def _norms(items: DataFrame, measure: str, group: str) -> DataFrame:

@@ -22,7 +22,8 @@ def suggest_icd_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = checkpoint(
         filter_not_null(read_lines(spark, data_dir), ["so_bien_lai"])
         .where(F.trim("chuan_doan") != "")
-        .select("so_bien_lai", *[fold_or_null(name).alias(name) for name in ("chuan_doan", "ma_icd")])
+        .withColumns({name: fold_or_null(name) for name in ("chuan_doan", "ma_icd")})
+        .select("so_bien_lai", "chuan_doan", "ma_icd")
         .distinct()
     )
     trains = F.isnotnull("ma_icd") & (F.col("so_bien_lai") % 5 != 0)

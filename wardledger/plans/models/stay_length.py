@@ -53,7 +53,7 @@ def predict_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
         return testing.drop("tokens").withColumn("predicted_days", F.lit(None).cast("double"))
     regression = LinearRegression(regParam=PRIOR_STAYS / size, standardization=False, tol=1e-3)
     model = regression.fit(hashing.transform(training).withColumn("label", F.log("actual_days")))
-    days = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST_STAY_DAYS)), F.lit(LONGEST_STAY_DAYS))
-    return model.transform(hashing.transform(testing)).select(
-        "so_bien_lai", "actual_days", days.alias("predicted_days")
+    days = f"least(greatest(exp(prediction), {SHORTEST_STAY_DAYS}), {LONGEST_STAY_DAYS})"
+    return model.transform(hashing.transform(testing)).selectExpr(
+        "so_bien_lai", "actual_days", f"{days} AS predicted_days"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.amounts import total
-from wardledger.functions.text import comparable, fold
+from wardledger.functions.text import fold
 from wardledger.hospital import (
     EXPORT_FIELDS,
     MEASURES,
@@ -17,7 +17,7 @@ from wardledger.hospital import (
     TABLES,
 )
 from wardledger.model import Field, Table, length_limits
-from wardledger.operators.cleaning import filter_not_null, parse_datetimes
+from wardledger.operators.cleaning import filter_not_null, fold_text, parse_datetimes
 from wardledger.operators.constraints import check_foreign_key, check_max_length, check_not_null
 from wardledger.operators.sets import (
     distinct_entities,
@@ -49,12 +49,10 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             new = merge_insert_only(versions, stored, [table.key])
         else:
             new = except_existing(versions, stored, table.columns)
-        keys = union_all(
-            rows.select(*comparable(rows, [table.key]), F.lit(rows is stored).alias("stored"))
-            for rows in (stored, new)
-        )
+        taken = stored.selectExpr(table.key, "true AS stored")
         return (
-            keys.groupBy(table.key)
+            fold_text(new.selectExpr(table.key, "false AS stored").union(taken))
+            .groupBy(table.key)
             .agg(F.count_if("stored").alias("stored_rows"), F.count("*").alias("rows"))
             .where("rows > 1")
             .select(

@@ -22,15 +22,12 @@ def service_price_history(
     """
     daily = (
         filter_not_null(read_lines(spark, data_dir), ["ma_dv", "gia_ban"])
-        .groupBy(
-            fold("ma_dv").alias("ma_dv"),
-            F.to_date(written_time("ngay_thu")).alias("valid_from"),
-            "gia_ban",
-        )
-        .count()
-        .where(F.isnotnull("valid_from"))
+        .withColumn("valid_from", F.to_date(written_time("ngay_thu")))
+        .groupBy(fold("ma_dv").alias("ma_dv"), "valid_from", "gia_ban")
+        .agg(F.count("valid_from").alias("lines"))
+        .where("lines > 0")
         .groupBy("ma_dv", "valid_from")
-        .agg(F.max_by("gia_ban", F.struct("count", "gia_ban")).alias("gia_ban"))
+        .agg(F.max_by("gia_ban", F.struct("lines", "gia_ban")).alias("gia_ban"))
     )
     days = Window.partitionBy("ma_dv").orderBy("valid_from")
     history = (
@@ -56,7 +53,8 @@ def consolidate_receipts(
     Each column takes the non-null value on most lines, ties to the smallest.
     """
     number, *voted = RECEIPT_FIELDS
-    written = filter_not_null(read_lines(spark, data_dir), [number]).groupBy(*RECEIPT_FIELDS).count()
+    lines = filter_not_null(read_lines(spark, data_dir), [number])
+    written = lines.groupBy(*RECEIPT_FIELDS).count()
     versions = (
         fold_text(read_times(written)).groupBy(*RECEIPT_FIELDS).agg(F.sum("count").alias("lines"))
     )

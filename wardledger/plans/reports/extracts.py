@@ -18,7 +18,6 @@ from wardledger.hospital import (
 )
 from wardledger.model import Table
 from wardledger.operators.joins import join_skewed, lookup_optional
-from wardledger.operators.sets import union_all
 from wardledger.session import concurrently
 from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_table
@@ -94,8 +93,8 @@ def sample_warehouse(
 
     def keep(table: Table, column: str, values: DataFrame) -> DataFrame:
         """Write the table's rows whose `column` holds one of the `values`."""
-        rows = read_table(spark, data_dir, table)
-        return write(table, join_skewed(rows, values.toDF(column), [column], "left_semi", folded=True))
+        rows, wanted = read_table(spark, data_dir, table), values.toDF(column)
+        return write(table, join_skewed(rows, wanted, [column], "left_semi", folded=True))
 
     draw = F.shiftrightunsigned(F.xxhash64("ma_bn"), 11) / 2**53
     patients = write(PATIENTS, read_table(spark, data_dir, PATIENTS).where(draw < fraction))
@@ -106,18 +105,17 @@ def sample_warehouse(
         lambda: keep(SERVICE_DETAILS, "visit_id", visits.select("visit_id")),
         lambda: keep(RECEIPTS, "so_bien_lai", visits.select("so_bien_lai").distinct()),
     )
-    staff_ids = visits.select(F.explode(F.array(*[f"{role}_id" for role in VISIT_ROLES])))
+    on_visits = visits.select(F.explode(F.array(*[f"{role}_id" for role in VISIT_ROLES])))
+    staff_ids = on_visits.union(receipts.select("nguoi_thu_id"))
     concurrently(
         spark,
         lambda: keep(SERVICES, "ma_dv", details.select("ma_dv").distinct()),
-        lambda: keep(STAFFS, "staff_id", staff_ids.union(receipts.select("nguoi_thu_id")).distinct()),
+        lambda: keep(STAFFS, "staff_id", staff_ids.distinct()),
     )
 
     per_visit = (
-        union_all(
-            rows.select("visit_id", F.lit(rows is details).alias("is_detail"))
-            for rows in (diagnoses, details)
-        )
+        diagnoses.selectExpr("visit_id", "false AS is_detail")
+        .union(details.selectExpr("visit_id", "true"))
         .groupBy("visit_id")
         .agg(
             F.count_if(~F.col("is_detail")).alias("diagnoses"),

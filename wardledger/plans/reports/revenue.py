@@ -68,12 +68,12 @@ def department_payer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashier_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cashier's receipts and takings per day, with the month's takings so far."""
-    takings = read_charges(spark, data_dir).groupBy("so_bien_lai").agg(F.sum("thuc_thu").alias("sum"))
+    takings = read_charges(spark, data_dir).groupBy("so_bien_lai").agg(*amount_totals())
     days = (
         read_table(spark, data_dir, RECEIPTS)
         .join(takings, "so_bien_lai", "left")
         .groupBy("nguoi_thu_id", F.to_date("ngay_thu").alias("paid_on"))
-        .agg(F.count("*").alias("receipts"), total("sum").alias("collected"))
+        .agg(F.count("*").alias("receipts"), total("collected").alias("collected"))
     )
     cashiers = read_table(spark, data_dir, STAFFS).withColumnRenamed("staff_id", "nguoi_thu_id")
     month = Window.partitionBy("nguoi_thu_id", month_of("paid_on")).orderBy("paid_on")

@@ -51,11 +51,14 @@ def insert_candidates(
     """
     spark = warehouse.spark
     stored = warehouse.read(table)
-    judged = judge(candidates, table, stored if scope is None else stored.where(scope), parents or {})
+    in_scope = stored if scope is None else stored.where(scope)
+    judged = judge(candidates, table, in_scope, parents or {})
     batch = batch_columns(judged)
     if table.assigned_key and (batch or options.repeatable_ids):
         judged = judged.orderBy(*batch, *table.content)
-    judged, last_id = concurrently(spark, lambda: checkpoint(judged), lambda: _last_id(stored, table))
+    judged, last_id = concurrently(
+        spark, lambda: checkpoint(judged), lambda: _last_id(stored, table)
+    )
 
     if options.strict and not judged.where(F.isnotnull(REASON)).isEmpty():
         judged = fill_defaults(judged, {REASON: HELD_BACK})

@@ -57,8 +57,8 @@ def _contents(scan: DataFrame) -> DataFrame:
 
 def _unread(scan: DataFrame, files: DataFrame) -> DataFrame:
     """The files that `scan` lists and that are not among `files`."""
-    paths = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), "str")}))
-    listed = _identified(paths.withColumn("content", F.lit(b"")))
+    paths = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
+    listed = _identified(scan.sparkSession.createDataFrame(paths).withColumn("content", F.lit(b"")))
     return listed.join(files.select("path"), "path", "left_anti").select(*listed.columns)
 
 

@@ -24,8 +24,8 @@ def read_lines(spark: SparkSession, data_dir: str, position: str | None = None)
     Lines have no key. `position` names an extra column that tells them apart by file and row.
     """
     lines = _read(spark, data_dir, "billing_lines", LINES_SCHEMA)
-    extra = [f"struct(_metadata.row_index, _metadata.file_path) AS {position}"] if position else []
-    return lines.selectExpr(*EXPORT_COLUMNS, "batch_date", *extra)
+    place = f"struct(_metadata.row_index, xxhash64(_metadata.file_path)) AS {position}"
+    return lines.selectExpr(*EXPORT_COLUMNS, "batch_date", *([place] if position else []))
 
 
 def stream_lines(

@@ -33,12 +33,12 @@ class NewCharges:
         self._folder = folder
         schema = schema_of(field for field in EXPORT_FIELDS if field.name in CHARGE)
         self._passed_on = AppendTable(folder / "charges", schema)
-        self._stored = fill_defaults(charge_copies(details, visits), CHARGE_DEFAULTS).select(*CHARGE)
+        self._stored = _charges(charge_copies(details, visits))
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        charges = fill_defaults(filter_not_null(lines, CHARGE_NEEDS), CHARGE_DEFAULTS).select(*CHARGE)
-        return start(fold_text(charges), self._pass_on, self._folder, interval)
+        charges = fold_text(_charges(filter_not_null(lines, CHARGE_NEEDS)))
+        return start(charges, self._pass_on, self._folder, interval)
 
     def _pass_on(self, charges: DataFrame, number: int) -> None:
         charges = checkpoint(charges.distinct())
@@ -51,6 +51,10 @@ class NewCharges:
         return self._passed_on.read().drop(PART)
 
 
+def _charges(rows: DataFrame) -> DataFrame:
+    return fill_defaults(rows, CHARGE_DEFAULTS).select(*CHARGE)
+
+
 def stream_new_charges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the lines and return each charge that is not stored, once.
 

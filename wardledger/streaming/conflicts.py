@@ -17,6 +17,8 @@ from wardledger.workspace import checkpoint, output_folder
 
 _KEY = ["table_name", "key_value"]
 _KEY_SCHEMA = "table_name string, key_value string"
+_SEEN_SCHEMA = f"{_KEY_SCHEMA}, version binary, batch_date date"
+_ALERT_SCHEMA = f"{_KEY_SCHEMA}, versions bigint, first_batch date, conflict_batch date"
 
 
 class KeyConflicts:
@@ -28,10 +30,8 @@ class KeyConflicts:
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._seen = AppendTable(folder / "seen", f"{_KEY_SCHEMA}, version binary, batch_date date")
-        self._alerts = AppendTable(
-            folder / "alerts", f"{_KEY_SCHEMA}, versions bigint, first_batch date, conflict_batch date"
-        )
+        self._seen = AppendTable(folder / "seen", _SEEN_SCHEMA)
+        self._alerts = AppendTable(folder / "alerts", _ALERT_SCHEMA)
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""

@@ -35,9 +35,9 @@ class DailyCollections:
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. Lines without a readable payment time share a null day."""
-        totals = lines.groupBy(
-            F.to_date(written_time("ngay_thu")).alias("paid_on"), fold("doi_tuong").alias("doi_tuong")
-        ).agg(F.count("*").alias("lines"), *amount_totals())
+        paid_on = F.to_date(written_time("ngay_thu")).alias("paid_on")
+        groups = lines.groupBy(paid_on, fold("doi_tuong").alias("doi_tuong"))
+        totals = groups.agg(F.count("*").alias("lines"), *amount_totals())
         return start(totals, self._totals.replace, self._folder, interval, "complete")
 
     def read(self) -> DataFrame:
