@@ -57,7 +57,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each set of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -2,12 +2,14 @@
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_rows, run_sql
+from tests.support.runs import run_all
 from tests.support.tables import read_rows
 from wardledger.definitions import definition, definition_files
 from wardledger.hospital import DIAGNOSIS, SERVICE_DETAILS, STAFFS, VISITS
 from wardledger.jobs import JOBS
 
+DEFINED = sorted(JOBS.keys() & definition_files())
 NUMBERING = {
     "load_staffs": STAFFS,
     "load_visits": VISITS,
@@ -16,16 +18,31 @@ NUMBERING = {
 }
 
 
-@pytest.mark.parametrize("name", sorted((JOBS.keys() & definition_files()) - NUMBERING.keys()))
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(name))
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The columns and rows of each defined job."""
+
+    def run(name: str) -> tuple[list, list]:
+        result = JOBS[name](spark, data_dir)
+        return result.dtypes, result.collect()
+
+    return run_all(run, DEFINED)
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if name not in NUMBERING])
+def test_job_matches_its_definition(results, data_dir, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, definition(name))
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", NUMBERING)
-def test_load_matches_its_definition_and_continues_the_ids(spark, data_dir, name):
-    table, inserted = NUMBERING[name], JOBS[name](spark, data_dir)
-    assert_matches_sql(inserted.drop(table.key), data_dir, definition(name))
+def test_load_matches_its_definition_and_continues_the_ids(results, data_dir, name):
+    table, (columns, rows) = NUMBERING[name], results[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, definition(name))
+    assert columns == [(table.key, "bigint"), *expected_columns]
+    assert_rows([row[1:] for row in rows], expected_rows)
 
     first = max((row[table.key] for row in read_rows(data_dir, table.name)), default=0) + 1
-    ids = sorted(row[table.key] for row in inserted.collect())
-    assert ids == list(range(first, first + len(ids)))
+    assert sorted(row[0] for row in rows) == list(range(first, first + len(rows)))

@@ -16,6 +16,7 @@ from wardledger.plans.ingest.inspection import (
 )
 from wardledger.plans.ingest.staging import StagingArea, stage_export_files
 from wardledger.plans.quality.profiles import staging_preview
+from wardledger.sources.documents import read_documents
 from wardledger.streaming.exports import stream_export_files
 
 
@@ -41,6 +42,14 @@ def test_staging_keeps_good_records_and_sets_the_rest_aside(spark, data_dir, tmp
     )
 
 
+def test_files_can_be_read_as_utf8(spark):
+    # Made-up files: with a mark, without one, and in another encoding.
+    contents = ['{"Mã BN": 1}'.encode(name) for name in ("utf-8-sig", "utf-8", "utf-16")]
+    files = spark.createDataFrame([(content,) for content in contents], "content binary")
+    documents = read_documents(files, "UTF-8").select("document", "reason")
+    assert_rows(documents, [('[{"Mã BN": 1}]', None)] * 2 + [(None, "undecodable")])
+
+
 def test_repair_reports_every_file_and_writes_those_that_parse(spark, data_dir, tmp_path):
     report, documents = [], []
     for file in read_rows(data_dir, "export_files"):

@@ -8,6 +8,7 @@ from tests.support import plain_exports
 from tests.support.compare import assert_rows
 from tests.support.plain_load import PlainWarehouse, batches
 from tests.support.plain_values import folded
+from tests.support.runs import run_all
 from tests.support.tables import read_rows
 from tests.support.warehouses import assert_same_tables, contents
 from wardledger.hospital import MEASURES, TABLES, VISIT_ROLES
@@ -25,37 +26,63 @@ from wardledger.plans.loading.provisioning import provision_warehouse
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.streaming.loads import stream_incremental_load
 
+LOADS = [
+    stream_incremental_load,
+    backfill_batches,
+    normalize_export,
+    normalize_staged_lines,
+    load_incremental,
+    load_majority_versions,
+    load_all_or_nothing,
+]
+
+
+@pytest.fixture(scope="module")
+def loads(spark, data_dir, tmp_path_factory):
+    """What each load returned, and the warehouse that it left."""
+    folder = tmp_path_factory.mktemp("loads")
+
+    def run(job) -> tuple[list, Warehouse]:
+        location = str(folder / job.__name__)
+        return job(spark, data_dir, location).collect(), Warehouse(spark, location)
+
+    return run_all(run, LOADS)
+
 
 def sizes(plain: PlainWarehouse) -> dict[str, int]:
     return {label: len(rows) for label, rows in plain.rows.items()}
 
 
-def test_exports_are_normalized_into_seven_tables(spark, data_dir, tmp_path):
+def test_exports_are_normalized_into_seven_tables(loads, data_dir):
     records = plain_exports.numbered_records(read_rows(data_dir, "export_files"))
     lines = [line for *_, record in records if (line := plain_exports.staged_line(record))]
     plain = PlainWarehouse()
     counts = plain.load(lines)
 
+    report, warehouse = loads[normalize_export].result()
+
     assert_rows(
-        normalize_export(spark, data_dir, str(tmp_path)),
+        report,
         [(label, size, counts[label]["rejected"]) for label, size in sizes(plain).items()],
     )
-    assert_same_tables(Warehouse(spark, str(tmp_path)), plain)
+    assert_same_tables(warehouse, plain)
 
 
 @pytest.mark.parametrize("job", [load_incremental, load_majority_versions])
-def test_incremental_load_adds_only_new_valid_rows(spark, data_dir, tmp_path, job):
+def test_incremental_load_adds_only_new_valid_rows(loads, data_dir, job):
     plain = PlainWarehouse(data_dir, majority=job is load_majority_versions)
     before, counts = sizes(plain), plain.load(read_rows(data_dir, "billing_lines"))
 
+    report, warehouse = loads[job].result()
+
     assert_rows(
-        job(spark, data_dir, str(tmp_path)),
+        report,
         [
             (label, before[label], counts[label]["inserted"], counts[label]["rejected"], size)
             for label, size in sizes(plain).items()
         ],
     )
-    assert_same_tables(Warehouse(spark, str(tmp_path)), plain, data_dir)
+    assert_same_tables(warehouse, plain, data_dir)
 
 
 def test_rejection_reasons_count_the_quarantine(spark, odd_dir, tmp_path):
@@ -71,12 +98,14 @@ def test_rejection_reasons_count_the_quarantine(spark, odd_dir, tmp_path):
     assert_rows(report, [(*rule, every[rule], only[rule]) for rule in every])
 
 
-def test_strict_load_refuses_whole_tables(spark, data_dir, tmp_path):
+def test_strict_load_refuses_whole_tables(loads, data_dir):
     plain = PlainWarehouse(data_dir)
     counts = plain.load(read_rows(data_dir, "billing_lines"), strict=True)
 
+    report, warehouse = loads[load_all_or_nothing].result()
+
     assert_rows(
-        load_all_or_nothing(spark, data_dir, str(tmp_path)),
+        report,
         [
             (
                 label,
@@ -89,10 +118,10 @@ def test_strict_load_refuses_whole_tables(spark, data_dir, tmp_path):
             for label, count in counts.items()
         ],
     )
-    assert_same_tables(Warehouse(spark, str(tmp_path)), plain, data_dir)
+    assert_same_tables(warehouse, plain, data_dir)
 
 
-def test_backfill_equals_loading_batch_by_batch(spark, data_dir, tmp_path):
+def test_backfill_equals_loading_batch_by_batch(loads, data_dir):
     plain = PlainWarehouse()
     expected = [
         (day, label, count["inserted"], count["rejected"], len(plain.rows[label]))
@@ -100,8 +129,9 @@ def test_backfill_equals_loading_batch_by_batch(spark, data_dir, tmp_path):
         for label, count in plain.load(lines).items()
     ]
 
-    assert_rows(backfill_batches(spark, data_dir, str(tmp_path)), expected)
-    warehouse = Warehouse(spark, str(tmp_path))
+    report, warehouse = loads[backfill_batches].result()
+
+    assert_rows(report, expected)
     assert_same_tables(warehouse, plain)
     for table in TABLES:
         if table.assigned_key:
@@ -110,21 +140,23 @@ def test_backfill_equals_loading_batch_by_batch(spark, data_dir, tmp_path):
             assert days == sorted(days)
 
 
-def test_streamed_load_equals_loading_batch_by_batch(spark, data_dir, tmp_path):
+def test_streamed_load_equals_loading_batch_by_batch(loads, data_dir):
     plain = PlainWarehouse(data_dir)
     before, totals = sizes(plain), {table.label: Counter() for table in TABLES}
     for lines in batches(read_rows(data_dir, "billing_lines")).values():
         for label, count in plain.load(lines).items():
             totals[label] += count
 
+    report, warehouse = loads[stream_incremental_load].result()
+
     assert_rows(
-        stream_incremental_load(spark, data_dir, str(tmp_path)),
+        report,
         [
             (label, before[label], totals[label]["inserted"], totals[label]["rejected"], size)
             for label, size in sizes(plain).items()
         ],
     )
-    assert_same_tables(Warehouse(spark, str(tmp_path)), plain, data_dir)
+    assert_same_tables(warehouse, plain, data_dir)
 
 
 def test_stopped_load_is_finished_by_running_it_again(spark, odd_dir, tmp_path):
@@ -151,10 +183,10 @@ def test_stopped_load_is_finished_by_running_it_again(spark, odd_dir, tmp_path):
         assert warehouse.quarantine(table).read().count() == counts[table.label]["rejected"]
 
 
-def test_charges_are_read_back_through_their_keys(spark, data_dir, tmp_path):
-    charges = normalize_staged_lines(spark, data_dir, str(tmp_path))
+def test_charges_are_read_back_through_their_keys(loads, data_dir):
+    charges, warehouse = loads[normalize_staged_lines].result()
 
-    warehouse, plain = Warehouse(spark, str(tmp_path)), PlainWarehouse()
+    plain = PlainWarehouse()
     plain.load(read_rows(data_dir, "billing_lines"))
     assert_same_tables(warehouse, plain)
 

@@ -52,7 +52,7 @@ _ODD_DOCUMENTS = [
     "", " \r\n", "[]", "{}", "[{}", "{}]", "[{},]", "{} {}", "[{}][{}]", "[{}],[{}]", "[1]",
     "[[{}]]", '["{}"]', "null", "{'Mã BN': 1}", '{"Mã BN": NaN}', '{"Mã BN": 01}', '{"a": "\t"}',
     '{"mã bn": 1, "Mã BN ": 2, "": 3}', '{"Mã BN": 4, "Mã BN": 4}', "\u00a0[{}]", "[{}] x]",
-    "[null]",
+    "[null]", "\ufeff[{}]", '{"a": "\ufffe😀"}', '{"a": "\\x"}', "[{}]//]", "{a: 1}",
 ]
 _BROKEN_BYTES = [b"", b"\xff", b"[{}]", b"[\0]\0", b"\xff\xfe[\0]", b"\xff\xfe\0\xd8{\0}\0"]
 

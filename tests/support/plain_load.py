@@ -51,9 +51,10 @@ class PlainWarehouse:
         stored = self.rows[table.label]
         keys = {t.label: {fold(row[t.key]) for row in self.rows[t.label]} for t in TABLES}
         known = {folded(map(row.get, table.content)) for row in stored}
-        spelled = [tuple(map(row.get, table.content)) for row in self._proposals(table, lines)]
-        voted = self.majority and not table.assigned_key
-        proposed = _winners(spelled) if voted else set(map(folded, spelled))
+        rows = self._proposals(table, lines)
+        if self.majority and not table.assigned_key:
+            rows = _winners(rows, [name.removesuffix("_id") for name in table.content])
+        proposed = {folded(map(row.get, table.content)) for row in rows}
         pending = [
             dict(zip(table.content, values))
             for values in proposed - known
@@ -75,16 +76,17 @@ class PlainWarehouse:
         )
 
 
-def _winners(rows: list[tuple]) -> set[tuple]:
-    """The folded version that each key has most often, ties to the smallest as spelled."""
-    votes, winners = Counter(map(folded, rows)), {}
+def _winners(rows: list[dict], columns: list[str]) -> list[dict]:
+    """A row of the version that each key has most often, ties to the smallest as spelled."""
+    votes, winners = Counter(folded(map(row.get, columns)) for row in rows), {}
 
-    def place(row: tuple) -> tuple:
-        return -votes[folded(row)], [(value is not None, value) for value in row]
+    def place(row: dict) -> tuple:
+        values = [row[name] for name in columns]
+        return -votes[folded(values)], [(value is not None, value) for value in values]
 
     for row in sorted(rows, key=place):
-        winners.setdefault(fold(row[0]), folded(row))
-    return set(winners.values())
+        winners.setdefault(fold(row[columns[0]]), row)
+    return list(winners.values())
 
 
 def _resolved(line: dict, staff_ids: dict[str, int]) -> dict:

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from datetime import datetime, timedelta
+from functools import cache
 
 _ISO_CLOCK = r"(?P<h>\d\d):(?P<n>\d\d):(?P<s>\d\d)(\.(?P<f>\d{3}))?"
 _ISO = rf"(?P<y>\d{{4}})-(?P<m>\d\d)-(?P<d>\d\d)([T ]{_ISO_CLOCK})?"
@@ -42,6 +43,7 @@ def serial_time(serial: float | datetime | None) -> datetime | None:
     return _on_clock(datetime(1899, 12, 30), days, int((serial - days) * 1000 * 60 * 60 * 24))
 
 
+@cache
 def written_time(text: str | None) -> datetime | None:
     text = (text or "").strip(" ")
     match = re.fullmatch(_ISO, text, re.ASCII) or re.fullmatch(_DAY_FIRST, text, re.ASCII)

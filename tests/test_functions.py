@@ -97,7 +97,8 @@ def test_grams(spark):
 
 def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
     texts = ["".join(letters) for size in range(4) for letters in product("abc", repeat=size)]
-    patterns = dict(zip(texts, map(set, evaluate(spark, one_edit_patterns("x"), texts))))
+    found = evaluate(spark, one_edit_patterns("x"), texts)
+    patterns = {text: set(map(bytes, own)) for text, own in zip(texts, found)}
 
     for short, long in combinations(texts, 2):
         edits = {long[:i] + new + long[i + 1 :] for i in range(len(long)) for new in ["", *"abc"]}

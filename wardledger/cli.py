@@ -17,6 +17,7 @@ from wardledger.plans.loading.summaries import load_summary, rejection_summary
 from wardledger.session import build_session
 from wardledger.sinks.catalog import register_tables
 from wardledger.sinks.warehouse import create_warehouse
+from wardledger.sources.documents import ENCODINGS
 from wardledger.sources.tables import read_lines
 from wardledger.streaming.exports import ExportWatcher
 
@@ -43,7 +44,10 @@ def _parser() -> ArgumentParser:
     create.add_argument("--take-in", metavar="DATA_DIR", help="copy in the tables of this folder")
     create.add_argument("--database", help="declare the tables to Spark SQL under this name")
 
-    _add_load_options(add("normalize", _normalize, "exports", "warehouse"))
+    normalize = add("normalize", _normalize, "exports", "warehouse")
+    normalize.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
+    _add_load_options(normalize)
+
     load = add("load", _load, "data_dir", "warehouse")
     load.add_argument("--by-batch", action="store_true", help="as if each batch_date came alone")
     _add_load_options(load)
@@ -99,8 +103,9 @@ def _create(chosen: Namespace) -> None:
 def _normalize(chosen: Namespace) -> None:
     """Load a folder of raw export files into a warehouse."""
     print(f"Load {chosen.name}")
+    options = _load_options(chosen)
     done = normalize_folder(
-        build_session(), chosen.exports, chosen.warehouse, chosen.name, _load_options(chosen)
+        build_session(), chosen.exports, chosen.warehouse, chosen.name, options, chosen.encoding
     )
     _show(done.counts, rejection_summary(done.warehouse, chosen.name), done.preview, done.profile)
 

@@ -32,19 +32,17 @@ def character_grams(column: Column | str, size: int = 3) -> Column:
 def one_edit_patterns(column: Column | str) -> Column:
     """Patterns that two texts share exactly if they are equal or one edit apart.
 
-    A pattern is the text before and after a hole. The hole replaces a character, which matches a
-    substitution, or lies between two characters, which matches an insertion.
+    A pattern is a digest of the text with a hole in it. The hole replaces a character, which
+    matches a substitution, or lies between two characters, which matches an insertion.
     """
     length = F.length(column)
 
+    def pattern(at: Column, width: int) -> Column:
+        rest = F.overlay(column, F.lit(""), at, width)
+        return F.unhex(F.sha2(F.concat(at.cast("string"), F.lit(":"), rest), 256))
+
     def holes(width: int) -> Column:
-        return F.transform(
-            _positions(length + 1 - width),
-            lambda at: F.struct(
-                F.substring(column, 1, at - 1).alias("before"),
-                F.substring(column, at + width, length).alias("after"),
-            ),
-        )
+        return F.transform(_positions(length + 1 - width), lambda at: pattern(at, width))
 
     return F.concat(holes(1), holes(0))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.text import fold, text_columns
 from wardledger.operators.cleaning import filter_not_null, project_rename
-from wardledger.session import enable
+from wardledger.session import prefer
 
 # In a many-to-many join, a shuffled row meets about this many rows of the other side at most.
 ROWS_PER_TILE = 200
@@ -35,7 +35,7 @@ def join_skewed(
     A side that was just grouped by the keys needs no shuffle, which would rule the split out, so
     its keys pass through `greatest(key, key)`: the same values, of unknown partitioning.
     """
-    enable(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin")
+    prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
     text = text_columns(rows) if folded else []
     keys = {f"_key_{name}": fold(name) if name in text else F.col(name) for name in on}
     other = other.select(

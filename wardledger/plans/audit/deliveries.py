@@ -12,7 +12,11 @@ from wardledger.sources.tables import read_lines, spread
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each batch repeats from itself and from each earlier batch."""
+    """How many lines each batch repeats from itself and from each earlier batch.
+
+    Lines are the same if all their fields compare equal, a missing waiver being 0. One line of the
+    earliest batch is the original; `repeated_amount` is the money on the others.
+    """
     lines = fill_defaults(spread(read_lines(spark, data_dir)), CHARGE_DEFAULTS)
     line = digest(lines, EXPORT_COLUMNS).alias("line")
     sent = lines.groupBy(line, "thuc_thu", F.col("batch_date").alias("repeat_batch")).count()
@@ -32,7 +36,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_line_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each payment month's takings grow as later batches bring late or resent lines."""
+    """How each payment month's takings grow as later batches bring late or resent lines.
+
+    `months_after` is 1 for a punctual export. Resent lines count each time, and lines without a
+    readable payment time are left out.
+    """
     months = (
         read_lines(spark, data_dir)
         .withColumn("paid_month", month_of(written_time("ngay_thu")))

@@ -24,7 +24,11 @@ from wardledger.sources.tables import read_lines, read_table
 
 
 def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each staged receipt has got into the warehouse, to find stopped loads."""
+    """How far each staged receipt has got into the warehouse, to find stopped loads.
+
+    `progress` names the first thing missing: `no_receipt`, `no_visits`, `no_charges`, or only some
+    charges, `partial`. It is `complete` when all of the receipt's distinct charges are stored.
+    """
     charge = ["so_bien_lai", "ma_dv", *MEASURES]
     lines = filter_not_null(read_lines(spark, data_dir), ["so_bien_lai"])
     details = read_table(spark, data_dir, SERVICE_DETAILS).selectExpr(*charge, "false AS staged")
@@ -58,13 +62,20 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_details_to_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored charges that a load can touch: their visit's patient and receipt are staged."""
+    """The stored charges that a load can touch: their visit's patient and receipt are staged.
+
+    Only these have to be compared with the batch, or restored if the load is to be undone.
+    """
     details, visits = (read_table(spark, data_dir, table) for table in (SERVICE_DETAILS, VISITS))
     return scope_to_batch(details, visits, read_lines(spark, data_dir), "visit_id", BILL)
 
 
 def assign_repeatable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged charges with dense ids after the stored maximum, the same on every run."""
+    """The staged charges with dense ids after the stored maximum, the same on every run.
+
+    Ids follow the order of the charge's columns, nulls first, so they do not depend on how the
+    lines are laid out in files.
+    """
     lines = filter_not_null(read_lines(spark, data_dir), CHARGE_NEEDS).select(*CHARGE)
     charges = fold_text(fill_defaults(lines, CHARGE_DEFAULTS)).distinct()
     last_id = read_table(spark, data_dir, SERVICE_DETAILS).agg(F.max("detail_id")).first()[0]
@@ -72,7 +83,11 @@ def assign_repeatable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported values that differ from a stored patient or service, which loads never apply."""
+    """The exported values that differ from a stored patient or service, which loads never apply.
+
+    There is one row per key, column and new value, with the lines and batches that carried it. Text
+    is folded, and a null differs from any value.
+    """
     lines = read_lines(spark, data_dir)
 
     def changes(table: Table) -> DataFrame:

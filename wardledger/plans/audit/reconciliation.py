@@ -101,7 +101,10 @@ def reconcile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts with several visits of one patient, and by how much they overstate takings."""
+    """The receipts with several visits of one patient, and by how much they overstate takings.
+
+    `stored_total` sums every detail row, and `charge_total` each distinct charge once.
+    """
     visits = read_table(spark, data_dir, VISITS)
     shared = visits.groupBy(*BILL).agg(F.count("*").alias("visits")).where("visits > 1")
     details = read_table(spark, data_dir, SERVICE_DETAILS).drop("so_bien_lai")

@@ -19,7 +19,11 @@ QUANTILE_ACCURACY = 2000
 
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct entities of each kind each batch has, and all batches up to it."""
+    """About how many distinct entities of each kind each batch has, and all batches up to it.
+
+    This sizes a load before it is run. One scan makes a sketch per batch and kind, and merging
+    those gives the running figures, within a few percent.
+    """
 
     def sketch(columns: list[str], needs: list[str] | None = None) -> Column:
         # A hash passes over nulls, so it is also told where they are.
@@ -49,7 +53,11 @@ def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each department and day: its lines, and about how many patients it billed in 30 days."""
+    """For each department and day: its lines, and about how many patients it billed in 30 days.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged, so each line is
+    read once and not thirty times.
+    """
     department = "khoa_phong_chi_dinh"
     month = Window.partitionBy(department).orderBy(F.unix_date("paid_on")).rangeBetween(-29, 0)
     patients = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(month))
@@ -64,7 +72,10 @@ def approx_rolling_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of the amount billed, by fee group and payer."""
+    """The median, 90th and 99th percentile of the amount billed, by fee group and payer.
+
+    Each is an amount that occurs in the group, close to the exact rank. Refunds count.
+    """
     group, quantiles = ["nhom_vien_phi", "doi_tuong"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     lines = filter_not_null(read_lines(spark, data_dir), ["so_tien"])
     estimates = F.percentile_approx("so_tien", list(quantiles.values()), QUANTILE_ACCURACY)
@@ -75,6 +86,9 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_join_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The ids and staff names on at least `share` of all lines, which skew the loads' joins."""
+    """The ids and staff names on at least `share` of all lines, which skew the loads' joins.
+
+    A sketch finds the candidates; their `estimated_rows` are then counted exactly.
+    """
     hitters = heavy_hitters(read_lines(spark, data_dir), LOAD_KEYS, share)
     return hitters.toDF("column_name", "key_value", "estimated_rows")

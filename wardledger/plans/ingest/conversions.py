@@ -8,7 +8,10 @@ from wardledger.sources.tables import read_lines
 
 
 def convert_serial_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's admission and discharge, as serial dates and as times."""
+    """Each line's admission and discharge, as serial dates and as times.
+
+    A serial date counts days from 1899-12-30. One outside the years 1753 to 9999 gives null.
+    """
     return read_lines(spark, data_dir).select(
         "so_bien_lai",
         "ngay_vao",
@@ -19,7 +22,10 @@ def convert_serial_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_payment_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's payment time, and its form: `iso`, `day_first`, `missing` or `unreadable`."""
+    """Each line's payment time, and its form: `iso`, `day_first`, `missing` or `unreadable`.
+
+    A load rejects a receipt whose time it cannot read, so this shows which texts are at fault.
+    """
     form = (
         F.when(F.isnull("ngay_thu"), "missing")
         .when(F.isnull("paid_at"), "unreadable")

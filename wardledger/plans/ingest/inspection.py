@@ -90,6 +90,10 @@ def export_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported value that is `not_scalar`, a `bad_number` or `too_long`, and where it is."""
+    """Every exported value that is `not_scalar`, a `bad_number` or `too_long`, and where it is.
+
+    Staging reads the first as null, drops the record for the second and cuts the third. Missing
+    keys and nulls are no fault, and files that cannot be read are left out.
+    """
     records = explode_json_records(_documents(spark, data_dir), "file_id")
     return find_value_problems(records, EXPORT_FIELDS, "file_id", "record_no")

@@ -28,13 +28,13 @@ _SCHEMA = (
 )
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, encoding: str = "UTF-16") -> DataFrame:
     """One row per record of the files, or per file without records, each with its `outcome`.
 
     A record with a bad number is a `bad_record` and keeps its JSON in `record`. A file that cannot
     be read is a `bad_file`. Both have a `reason`. There is no shuffle.
     """
-    records = explode_json_records(read_documents(files), "file_id", "path", "reason")
+    records = explode_json_records(read_documents(files, encoding), "file_id", "path", "reason")
     typed = convert_serial_dates(extract_typed_fields(records, EXPORT_FIELDS), SERIAL_DATES)
     dropped = F.size("bad_numbers") > 0
     why_dropped = F.concat(F.lit("bad_number:"), F.array_join("bad_numbers", ",bad_number:"))
@@ -96,7 +96,12 @@ class StagingArea:
 
 
 def stage_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stage the archived export files and return the staging table."""
+    """Stage the archived export files and return the staging table.
+
+    Each record becomes a line with its `file_id`, its `record_no` from 1 and the typed export
+    fields; repeats are kept. Unreadable files and records with a bad number are quarantined beside
+    the table, so one bad delivery does not stop the others.
+    """
     staging = StagingArea(output_folder(spark, output, "staging"))
     with scratch_folder(spark, "exports") as exports:
         unpack_archive(read_archive(spark, data_dir), exports)

@@ -115,19 +115,19 @@ def resume_interrupted_load(
     """A recovery drill: stop a load halfway, finish it, repeat it, and count after each run.
 
     The first run is stopped when its visits are written but not yet visible. Each run opens the
-    warehouse anew and knows only the lines, the load's name and what is on disk.
+    warehouse anew and knows only the lines, after which the load is named, and what is on disk.
     """
 
     def stop_at_visits(table: Table) -> None:
         if table == VISITS:
             raise LoadStopped
 
-    location, name = writable_copy(spark, data_dir, output).location, new_load_name()
+    location = writable_copy(spark, data_dir, output).location
     sizes = [_sizes(Warehouse(spark, location), 0)]
     for run_no, before_publish in enumerate([stop_at_visits, None, None], start=1):
         warehouse, options = Warehouse(spark, location), LoadOptions(before_publish=before_publish)
         with suppress(LoadStopped):
-            load_lines(warehouse, read_lines(spark, data_dir), name, options)
+            load_lines(warehouse, read_lines(spark, data_dir), "billing_lines", options)
         sizes.append(_sizes(warehouse, run_no))
 
     rows_before = F.lag("rows_after").over(Window.partitionBy("table_name").orderBy("run_no"))

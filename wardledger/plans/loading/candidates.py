@@ -83,8 +83,10 @@ def receipt_candidates(
 ) -> DataFrame:
     """The versions of each receipt number, from the lines whose cashier is in `staffs`."""
     written = count_copies(_fields(lines, RECEIPT_FIELDS, ["so_bien_lai", "nguoi_thu"]))
-    resolved = lookup_roles(written, staffs, {"nguoi_thu": True}, "staff_name", "staff_id")
-    return _versions(read_times(resolved, time_formats), RECEIPTS, majority)
+    timed = read_times(written, time_formats)
+    # A vote comes before the lookup, so that a tie does not depend on the cashiers' ids.
+    named = _versions(timed, RECEIPTS, majority) if majority else timed.drop(COPIES)
+    return lookup_roles(named, staffs, {"nguoi_thu": True}, "staff_name", "staff_id").distinct()
 
 
 def visit_candidates(lines: DataFrame, staffs: DataFrame) -> DataFrame:

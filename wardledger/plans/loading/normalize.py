@@ -17,7 +17,7 @@ from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.archive import unpack_archive
 from wardledger.sources.files import read_files
 from wardledger.sources.tables import read_archive
-from wardledger.workspace import checkpoint, output_folder, scratch_folder, stage
+from wardledger.workspace import output_folder, scratch_folder, stage
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,8 @@ class Normalized:
     """The outcome of `normalize_folder`.
 
     `counts` has each table's size and rejected rows, `preview` ten staged lines, and `profile` the
-    number of lines that have each id and staff name. `set_aside` holds the bad files and records.
+    number of lines that have each id and staff name; the last two are also kept in the warehouse.
+    `set_aside` holds the bad files and records.
     """
 
     warehouse: Warehouse
@@ -41,6 +42,7 @@ def normalize_folder(
     location: str,
     name: str | None = None,
     options: LoadOptions = LoadOptions(),
+    encoding: str = "UTF-16",
 ) -> Normalized:
     """Load the files in `exports` as one batch into the warehouse at `location`.
 
@@ -51,12 +53,12 @@ def normalize_folder(
     name = name or new_load_name()
     warehouse = open_warehouse(spark, location)
     set_aside = StagingArea(warehouse.folder / "quarantine" / "exports")
-    with stage(parse_exports(read_files(Folder(spark, exports)))) as parsed:
+    with stage(parse_exports(read_files(Folder(spark, exports)), encoding)) as parsed:
         lines = parsed.where(F.col(OUTCOME) == STAGED).select(*EXPORT_COLUMNS)
         sample, profile, *_ = concurrently(
             spark,
-            lambda: checkpoint(preview(lines)),
-            lambda: checkpoint(non_null_profile(lines, LOAD_KEYS)),
+            lambda: warehouse.record("preview", preview(lines), name),
+            lambda: warehouse.record("profile", non_null_profile(lines, LOAD_KEYS), name),
             lambda: set_aside.add(parsed.where(F.col(OUTCOME) != STAGED), name),
             lambda: load_lines(warehouse, lines, name, options),
         )
@@ -67,7 +69,10 @@ def normalize_folder(
 
 
 def normalize_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Normalize the archived export files, and report each table's size and rejected rows."""
+    """Normalize the archived export files, and report each table's size and rejected rows.
+
+    This is the whole flow of `normalize_folder`, on files restored from the `export_files` table.
+    """
     location = output_folder(spark, output, "warehouse").path
     with scratch_folder(spark, "exports") as exports:
         unpack_archive(read_archive(spark, data_dir), exports)

@@ -42,7 +42,10 @@ def _insert(
 
 
 def load_staffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the names in the four staff roles that are not stored, with new ids."""
+    """Add the names in the four staff roles that are not stored, with new ids.
+
+    Names that fold alike are one person, stored in their smallest spelling.
+    """
     rows = candidates.staff_candidates(_one_batch(spark, data_dir))
     return _insert(rows, STAFFS, data_dir, output)
 
@@ -54,27 +57,40 @@ def load_services(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def load_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the new patients whose lines agree. A stored patient stays as it is."""
+    """Add the new patients whose lines agree. A stored patient stays as it is.
+
+    A new id with several versions is rejected in all of them, as nothing says which is right.
+    """
     rows = candidates.patient_candidates(_one_batch(spark, data_dir))
     return _insert(rows, PATIENTS, data_dir, output)
 
 
 def load_receipts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the new receipts of stored cashiers whose lines agree, with their times converted."""
+    """Add the new receipts of stored cashiers whose lines agree, with their times converted.
+
+    Two texts for one instant agree. A receipt without a readable payment time is rejected.
+    """
     staffs = read_table(spark, data_dir, STAFFS)
     rows = candidates.receipt_candidates(_one_batch(spark, data_dir), staffs)
     return _insert(rows, RECEIPTS, data_dir, output)
 
 
 def load_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the new visits of stored staff, whether or not their patient and receipt are stored."""
+    """Add the new visits of stored staff, whether or not their patient and receipt are stored.
+
+    A visit is a distinct patient, receipt, three staff, department and payer. A line needs a known
+    ordering doctor and receptionist to make one; an unknown performing doctor is left null.
+    """
     staffs = read_table(spark, data_dir, STAFFS)
     rows = candidates.visit_candidates(_one_batch(spark, data_dir), staffs)
     return _insert(rows, VISITS, data_dir, output)
 
 
 def load_diagnosis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the lines' diagnoses that their stored visits do not have yet."""
+    """Add the lines' diagnoses that their stored visits do not have yet.
+
+    A line belongs to every visit of its patient and receipt. A diagnosis of five nulls counts.
+    """
     visits = read_table(spark, data_dir, VISITS)
     rows = candidates.diagnosis_candidates(_one_batch(spark, data_dir), visits)
     return _insert(rows, DIAGNOSIS, data_dir, output)
@@ -83,7 +99,11 @@ def load_diagnosis(spark: SparkSession, data_dir: str, output: str | None = None
 def load_service_details(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add the lines' charges that their stored visits do not have yet, for stored services."""
+    """Add the lines' charges that their stored visits do not have yet, for stored services.
+
+    A missing waiver counts as 0. Equal lines collapse, and a line goes under every visit of its
+    patient and receipt.
+    """
     visits = read_table(spark, data_dir, VISITS)
     rows = candidates.detail_candidates(_one_batch(spark, data_dir), visits)
     parents = {SERVICES.label: read_table(spark, data_dir, SERVICES)}

@@ -34,7 +34,11 @@ FIRST_REAL_TIME = "1901-01-01"
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service, patient and receipt keys that a load would give more than one row."""
+    """The service, patient and receipt keys that a load would give more than one row.
+
+    `new_versions` counts a key's distinct rows that are not stored. A stored patient or receipt
+    wins and is never in conflict; a stored service is, as soon as any of its columns changes.
+    """
     lines = read_lines(spark, data_dir).drop("batch_date")
     paid = filter_not_null(lines, ["so_bien_lai", "nguoi_thu"]).select(*candidates.RECEIPT_FIELDS)
     proposed = {
@@ -67,7 +71,11 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_staff_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff names that are spelled in several ways which the warehouse treats as one."""
+    """The staff names that are spelled in several ways which the warehouse treats as one.
+
+    They differ only in case or trailing spaces. `mentions` counts their uses on the lines, and
+    `staff_id` is null for a name that is not stored yet.
+    """
     mentioned = (
         read_lines(spark, data_dir)
         .select(F.explode(F.array(*STAFF_ROLES)).alias("staff_name"))
@@ -88,7 +96,11 @@ def check_unique_staff_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new patients, services and receipts with lines that lack a required value."""
+    """The new patients, services and receipts with lines that lack a required value.
+
+    These are the patient's name, the service's name, the cashier and a readable payment time.
+    `missing_lines` of the key's `total_lines` lack it.
+    """
     lines = parse_datetimes(read_lines(spark, data_dir), "ngay_thu")
     required = {
         PATIENTS: ["ho_va_ten"],
@@ -110,7 +122,10 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the nine foreign keys whose parent row is missing; none if all is sound."""
+    """Every value of the nine foreign keys whose parent row is missing; none if all is sound.
+
+    `child_rows` counts the rows that hold the value. A null refers to nothing and is valid.
+    """
     stored = {table.label: read_table(spark, data_dir, table) for table in TABLES}
 
     def orphans(table: Table, field: Field) -> DataFrame:
@@ -127,12 +142,19 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text field's longest value and the lines that are over its limit."""
+    """Each text field's longest value and the lines that are over its limit.
+
+    Lengths are in code points without trailing spaces. A load rejects rows with longer text.
+    """
     return check_max_length(read_lines(spark, data_dir), length_limits(EXPORT_FIELDS))
 
 
 def check_line_amounts(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
-    """The lines not billed at quantity times price, or not collected at billed minus waived."""
+    """The lines not billed at quantity times price, or not collected at billed minus waived.
+
+    A line is listed if either gap reaches `tolerance`. A missing waiver is 0; any other missing
+    amount leaves its gap null.
+    """
     return (
         read_lines(spark, data_dir)
         .selectExpr(
@@ -150,7 +172,11 @@ def check_line_amounts(spark: SparkSession, data_dir: str, tolerance: float = 1.
 
 
 def check_receipt_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored receipts with placeholder times or times in an impossible order."""
+    """The stored receipts with placeholder times or times in an impossible order.
+
+    There is one row per receipt and problem. Payment and admission are compared by day, since
+    payment times often have no clock time.
+    """
     problems = {
         "placeholder": F.expr(f"least(ngay_vao, ngay_ra) < TIMESTAMP_NTZ '{FIRST_REAL_TIME}'"),
         "discharged_before_admission": F.col("ngay_ra") < F.col("ngay_vao"),

@@ -15,7 +15,11 @@ CANDIDATE_KEYS = ["ma_bn", "so_the", "so_bien_lai", "ma_dv", "loai_vien_phi", "m
 
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each candidate key determines every other field of the lines."""
+    """How well each candidate key determines every other field of the lines.
+
+    A table may hold a field only if its key determines it. See `measure_dependencies` for the
+    figures.
+    """
     lines = spread(read_lines(spark, data_dir).select(*EXPORT_COLUMNS))
     return measure_dependencies(lines, CANDIDATE_KEYS)
 

@@ -13,13 +13,19 @@ from wardledger.sources.tables import read_lines, read_table, spread
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each of the seven tables."""
+    """The size of each of the seven tables.
+
+    Every row counts, whatever its nulls or broken references. An empty table gives 0.
+    """
     tables = {table.label: read_table(spark, data_dir, table) for table in TABLES}
     return profiling.table_row_counts(tables)
 
 
 def non_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines have each of the ids and staff names that the loads depend on."""
+    """How many lines have each of the ids and staff names that the loads depend on.
+
+    A line that lacks one may never reach the warehouse. Blank text counts as a value.
+    """
     return profiling.non_null_profile(read_lines(spark, data_dir), LOAD_KEYS)
 
 
@@ -30,12 +36,19 @@ def staging_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataF
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values, skew and numeric range of every export field."""
+    """Nulls, blanks, distinct values, skew and numeric range of every export field.
+
+    Distinct values are exact, with text folded. `top_value_rows` is the number of lines that have
+    the commonest value, and warns of a hot key. Times are not parsed.
+    """
     return profiling.profile_columns(spread(read_lines(spark, data_dir).select(*EXPORT_COLUMNS)))
 
 
 def batch_completeness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field's filled share in each batch, next to its share in the batch before."""
+    """Each field's filled share in each batch, next to its share in the batch before.
+
+    A sudden drop shows that a source has stopped filling the field. Blank text counts as filled.
+    """
     counts = profiling.non_null_profile(read_lines(spark, data_dir), EXPORT_COLUMNS, ["batch_date"])
     kept = ["batch_date", "total_rows"]
     names = {name: name for name in kept} | {f"non_null_{name}": name for name in EXPORT_COLUMNS}
@@ -56,7 +69,10 @@ def batch_completeness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each batch and staff role: the lines without a name, with a stored one, with another."""
+    """For each batch and staff role: the lines without a name, with a stored one, with another.
+
+    The last kind would miss in a lookup until `load_staffs` has added its `unknown_names`.
+    """
     spellings = (
         read_lines(spark, data_dir)
         .unpivot("batch_date", STAFF_ROLES, "role", "name")

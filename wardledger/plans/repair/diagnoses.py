@@ -12,7 +12,10 @@ from wardledger.workspace import output_folder
 def split_secondary_diagnoses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write a table with one row per distinct secondary code of a diagnosis, in listed order."""
+    """Write a table with one row per distinct secondary code of a diagnosis, in listed order.
+
+    The list is split at semicolons and commas. Codes are trimmed and upper-cased, not validated.
+    """
     pieces = F.transform(F.split(F.upper("ma_icd_kem_theo"), "[;,]"), lambda piece: F.trim(piece))
     codes = F.array_distinct(F.array_remove(pieces, ""))
     table = (

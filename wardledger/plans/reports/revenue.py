@@ -45,7 +45,11 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_payer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money by department and payer, each charge split evenly among the visits that hold it."""
+    """Money by department and payer, each charge split evenly among the visits that hold it.
+
+    The shares are not rounded, so they add up to the money of all charges. `visits` counts the
+    visits that have a charge.
+    """
     group = ["khoa_phong_chi_dinh", "doi_tuong"]
     details, visits = (read_table(spark, data_dir, table) for table in (SERVICE_DETAILS, VISITS))
     holders = (
@@ -67,7 +71,10 @@ def department_payer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cashier_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cashier's receipts and takings per day, with the month's takings so far."""
+    """Each cashier's receipts and takings per day, with the month's takings so far.
+
+    Receipts without charges count too. `month_to_date` starts anew with each calendar month.
+    """
     takings = read_charges(spark, data_dir).groupBy("so_bien_lai").agg(*amount_totals())
     days = (
         read_table(spark, data_dir, RECEIPTS)
@@ -88,7 +95,10 @@ def cashier_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_services(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The highest-earning services of each fee group, with their margin over purchase price."""
+    """The highest-earning services of each fee group, with their margin over purchase price.
+
+    Refunds are netted. Ties go to the smaller code, and `margin` is null without a purchase price.
+    """
     sales = (
         read_charges(spark, data_dir)
         .groupBy("ma_dv")

@@ -11,7 +11,11 @@ from wardledger.sources.tables import read_table
 
 
 def staff_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits, receipts and patients of each member of staff, by role and month of payment."""
+    """The visits, receipts and patients of each member of staff, by role and month of payment.
+
+    Counts are exact. A person in two roles counts in both, and visits whose receipt is missing in
+    neither.
+    """
     receipts = read_table(spark, data_dir, RECEIPTS).select(
         "so_bien_lai", "nguoi_thu_id", month_of("ngay_thu").alias("paid_month")
     )

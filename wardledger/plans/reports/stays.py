@@ -35,7 +35,10 @@ def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_of_stay_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each main diagnosis code: its stays, and their mean, exact median and longest span."""
+    """For each main diagnosis code: its stays, and their mean, exact median and longest span.
+
+    A stay counts once for each distinct code under its visits. Blank codes are left out.
+    """
     visits = read_table(spark, data_dir, VISITS).select("visit_id", "so_bien_lai")
     stay_visits = join_skewed(visits, read_stays(spark, data_dir), ["so_bien_lai"])
     codes = (

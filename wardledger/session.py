@@ -30,10 +30,10 @@ def build_session(
     return builder.getOrCreate()
 
 
-def enable(spark: SparkSession, setting: str) -> None:
-    """Turn on a SQL setting that an operator relies on, unless the user has chosen a value."""
+def prefer(spark: SparkSession, setting: str, value: bool | int) -> None:
+    """Make a SQL setting that an operator relies on, unless the user has chosen a value."""
     if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
+        spark.conf.set(setting, value)
 
 
 def submit(

@@ -37,6 +37,7 @@ def _schema_with_rules(table: Table) -> StructType:
         rules = {
             "key": field.name == table.key,
             "required": field.required,
+            "unique": field.unique,
             "max_length": field.max_length,
             "refers_to": field.refers_to,
         }

@@ -34,6 +34,14 @@ class AppendTable:
         """The names of the published parts."""
         return self.folder.values(PART)
 
+    def paths(self, parts: Sequence[str] | None = None) -> list[str]:
+        """The folders of some parts, by default of all so far.
+
+        Readers name these one by one. Spark takes two scans of the table's own folder for the same
+        scan, even if parts were added in between.
+        """
+        return [self._part(name).path for name in (self.parts() if parts is None else parts)]
+
     def has(self, name: str) -> bool:
         """Whether the part has been published."""
         return self._part(name).exists()
@@ -57,12 +65,8 @@ class AppendTable:
             self.publish(self.draft(df, partition_by), name)
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some parts, by default all so far, each with the name of its `part`.
-
-        The parts are named one by one. Spark takes two scans of one folder for the same scan, even
-        if parts were added in between.
-        """
-        paths = [self._part(name).path for name in (self.parts() if parts is None else parts)]
+        """The rows of some parts, by default all so far, each with the name of its `part`."""
+        paths = self.paths(parts)
         reader = self.folder.spark.read.schema(f"{self.schema}, {PART} string")
         if not paths:
             return reader.parquet().limit(0)

@@ -3,6 +3,7 @@
     <location>/generation=<n>/_tables.json                      columns, types and rules
     <location>/generation=<n>/<table>.parquet/part=<load>/      rows that a load inserted
     <location>/generation=<n>/quarantine/<table>/part=<load>/   rows that it rejected
+    <location>/generation=<n>/reports/<report>/part=<load>/     what it reported
 
 A reset starts the next generation. The files of earlier ones are left for their owner to purge.
 """
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from wardledger.folders import Folder, Scratch
 from wardledger.model import Field, Table, schema_of
 from wardledger.operators.admission import BATCH, REASON
-from wardledger.operators.sets import union_all
 from wardledger.sinks.parts import DRAFT, PART, AppendTable
 
 _GENERATION = "generation"
 _DEFINITIONS = "_tables.json"
+_TABLE_AND_PART = rf"/([^/]+?)(?:\.parquet)?/{PART}=([^/]+)/[^/]+\z"
 
 
 class Warehouse:
@@ -65,21 +66,27 @@ class Warehouse:
         self.rows(table).append(df.selectExpr(*typed), name)
 
     def movements(self) -> DataFrame:
-        """How many `rows` each load inserted (null `reason`) or rejected, by table and batch."""
-        inserted = [
-            self.rows(table).read().selectExpr(*_movement(table, "CAST(NULL AS string)"))
-            for table in self.tables
-        ]
-        rejected = [
-            self.quarantine(table).read().selectExpr(*_movement(table, REASON))
-            for table in self.tables
-        ]
-        rows = union_all(inserted + rejected)
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
-
-
-def _movement(table: Table, reason: str) -> list[str]:
-    return [f"'{table.label}' AS table_name", PART, BATCH, f"{reason} AS {REASON}"]
+        """How many `rows` each load inserted (null `reason`) or rejected, by table and batch.
+
+        All tables share one scan of two columns, so there may be several rows for each.
+        """
+        stores = [store(table) for table in self.tables for store in (self.rows, self.quarantine)]
+        paths = [path for store in stores for path in store.paths()]
+        reader = self.spark.read.schema(f"{BATCH} date, {REASON} string")
+        per_file = (
+            reader.parquet(*paths, recursiveFileLookup=True)
+            .groupBy("_metadata.file_path", BATCH, REASON)
+            .agg(F.count("*").alias("rows"))
+        )
+        name, part = (F.regexp_extract("file_path", _TABLE_AND_PART, group) for group in (1, 2))
+        labels = F.create_map(*[F.lit(text) for t in self.tables for text in (t.name, t.label)])
+        return per_file.withColumns({"table_name": labels[name], PART: part}).drop("file_path")
+
+    def record(self, report: str, df: DataFrame, name: str) -> DataFrame:
+        """Keep a report on the load `name`, unless it has one, and return it as kept."""
+        reports = AppendTable(self.folder / "reports" / report, df.schema.toDDL())
+        reports.append(df, name)
+        return reports.read_part(name)
 
 
 def _latest_generation(root: Folder) -> int:

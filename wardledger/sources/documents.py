@@ -8,8 +8,9 @@ handled by one task, so the work scales with the number of files.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.session import enable
+from wardledger.session import prefer
 
+ENCODINGS = ("UTF-16", "UTF-8")
 JSON_WHITE_SPACE = " \t\r\n"
 
 # Valid UTF-16 in either byte order, matched on bytes: a mark, then units or surrogate pairs.
@@ -20,11 +21,20 @@ _MARKED_UTF16 = rf"(?s)\A(?:{_LITTLE_ENDIAN}|{_BIG_ENDIAN})\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_utf16(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """Replace a column of bytes by its text; null unless it is UTF-16 with a byte-order mark."""
-    # `decode` fails the job on bad input, so the bytes are checked first, one character each.
-    valid = F.decode(column, "ISO-8859-1").rlike(_MARKED_UTF16)
-    return df.withColumn(alias, F.when(valid, F.decode(column, "UTF-16"))).drop(column)
+def decode_text(df: DataFrame, column: str, alias: str, encoding: str = "UTF-16") -> DataFrame:
+    """Replace a column of bytes by its text; null unless it is valid in the `encoding`.
+
+    That is "UTF-16", which needs a byte-order mark, or "UTF-8", which may have one.
+    """
+    if encoding not in ENCODINGS:
+        raise ValueError(f"the encoding must be one of {ENCODINGS}")
+    if encoding == "UTF-8":
+        text = F.ltrim(F.try_validate_utf8(F.col(column).cast("string")), F.lit("\ufeff"))
+    else:
+        # `decode` fails the job on bad input, so the bytes are checked first, one character each.
+        valid = F.decode(column, "ISO-8859-1").rlike(_MARKED_UTF16)
+        text = F.when(valid, F.decode(column, "UTF-16"))
+    return df.withColumn(alias, text).drop(column)
 
 
 def repair_json_array(df: DataFrame, column: str) -> DataFrame:
@@ -50,7 +60,7 @@ def repair_json_array(df: DataFrame, column: str) -> DataFrame:
 
 def parse_json_array(df: DataFrame, column: str) -> DataFrame:
     """Add `records`, an array of variants; null unless the text is a strict array of objects."""
-    enable(df.sparkSession, "spark.sql.variant.allowDuplicateKeys")
+    prefer(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", True)
     # Spark's parser stops after the first value and ignores the rest. Nesting the document before
     # its own checksum shows whether it was one whole value: only then is the checksum second.
     checksum = F.xxhash64(column).cast("string")
@@ -62,12 +72,12 @@ def parse_json_array(df: DataFrame, column: str) -> DataFrame:
     return parsed.withColumn("records", F.when(whole & objects, records)).drop("_parsed")
 
 
-def read_documents(files: DataFrame) -> DataFrame:
+def read_documents(files: DataFrame, encoding: str = "UTF-16") -> DataFrame:
     """Replace each file's `content` by its repaired `document`, `status` and `records`.
 
     A file without records has a `reason`: `undecodable`, `unbalanced` or `malformed_json`.
     """
-    documents = repair_json_array(decode_utf16(files, "content", "document"), "document")
+    documents = repair_json_array(decode_text(files, "content", "document", encoding), "document")
     reason = F.when(F.isnull("document"), F.col("status")).when(
         F.isnull("records"), "malformed_json"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.folders import Folder
+from wardledger.session import prefer
 from wardledger.sources.tables import EVERY_FILE
 
 # A file named like this has that number as its id; any other has a hash of its path.
@@ -32,6 +33,9 @@ def read_empty_files(folder: Folder) -> DataFrame:
 
 def stream_files(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in `folder` and below it, apart from the empty ones."""
+    # Otherwise a micro-batch spends a task on each of its files, just to look up the size.
+    cores = folder.spark.sparkContext.defaultParallelism
+    prefer(folder.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
