@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from random import Random
 
 from tests.support import plain_exports as plain
 from tests.support.compare import assert_rows
+from tests.support.odd_tables import utf16
 from tests.support.plain_values import serial_time
 from tests.support.tables import read_rows
 from wardledger.folders import Folder
@@ -32,7 +34,7 @@ def test_staging_keeps_good_records_and_sets_the_rest_aside(spark, data_dir, tmp
     assert staged.columns == ["file_id", "record_no", *EXPORT_COLUMNS]
     assert_rows(staged, [(*place, *line.values()) for place, line in lines.items() if line])
     area = StagingArea(Folder(spark, str(tmp_path)))
-    dropped = area.bad_records().where("reason LIKE 'bad_number:%' AND record IS NOT NULL")
+    dropped = area.bad_records().where("reason = 'bad_number' AND bad_values LIKE '{\"%'")
     assert_rows(
         dropped.select("file_id", "record_no"), [place for place in lines if not lines[place]]
     )
@@ -42,6 +44,23 @@ def test_staging_keeps_good_records_and_sets_the_rest_aside(spark, data_dir, tmp
     )
 
 
+def test_damaged_documents_are_judged_as_a_strict_parser_does(spark):
+    # Made-up documents, each with a few characters added or dropped.
+    random, contents = Random(0), []
+    for _ in range(5000):
+        text = '[{"a": -1.5e3, "b\\"": [0, true]}, {"|": null, "c": {"d": "7"}}]'
+        for at in random.choices(range(len(text)), k=random.randint(1, 3)):
+            added = random.choice(["", "", *'"\\[]{}:,01-.e| \n'])
+            text = text[:at] + added + text[at + random.randint(0, 2) :]
+        contents.append(utf16(text))
+    files = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content binary")
+
+    parsed = read_documents(files).selectExpr("file_id", "array_size(records)")
+
+    expected = [plain.records(content) for content in contents]
+    assert_rows(parsed, enumerate(None if found is None else len(found) for found in expected))
+
+
 def test_files_can_be_read_as_utf8(spark):
     # Made-up files: with a mark, without one, and in another encoding.
     contents = ['{"Mã BN": 1}'.encode(name) for name in ("utf-8-sig", "utf-8", "utf-16")]

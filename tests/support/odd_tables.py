@@ -47,12 +47,14 @@ _ODD_JSON_VALUES = [
     "null", "true", '""', '"  "', '"12"', '" 7 "', '"1,5"', '"NaN"', '"0x10"', '"1d"', "1.5", "-3",
     "2147483648", "9223372036854775808", '"1.0000000000000000000001"', '"1e999"', "[]", '["a"]',
     '{"Mã BN": 1}', '"[1]"', '"{}"', '"\\u0041\\/\\n"', json.dumps("😀" * 256), f'"{"a" * 50}  "',
+    "250.10", "1E3", "-0", "1990.0", '"|"', '"7|"', '"true"', '"a\\"1\\\\"',
 ]
 _ODD_DOCUMENTS = [
     "", " \r\n", "[]", "{}", "[{}", "{}]", "[{},]", "{} {}", "[{}][{}]", "[{}],[{}]", "[1]",
     "[[{}]]", '["{}"]', "null", "{'Mã BN': 1}", '{"Mã BN": NaN}', '{"Mã BN": 01}', '{"a": "\t"}',
     '{"mã bn": 1, "Mã BN ": 2, "": 3}', '{"Mã BN": 4, "Mã BN": 4}', "\u00a0[{}]", "[{}] x]",
-    "[null]", "\ufeff[{}]", '{"a": "\ufffe😀"}', '{"a": "\\x"}', "[{}]//]", "{a: 1}",
+    "[null]", "\ufeff[{}]", '{"a": "\ufffe😀"}', '{"a": "\\x"}', "[{}]//]", "{a: 1}", "{1: 2}",
+    '{"a": {12 : 3}}', '{"a": "b\\1}', '{"a": 1.}', '{"a": +1}', '[{}], [{"end": ""}]]}]',
 ]
 _BROKEN_BYTES = [b"", b"\xff", b"[{}]", b"[\0]\0", b"\xff\xfe[\0]", b"\xff\xfe\0\xd8{\0}\0"]
 

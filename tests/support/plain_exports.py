@@ -25,14 +25,19 @@ def repair(content: bytes) -> tuple[str, str | None]:
     return [("wrapped", f"[{text}]"), ("unbalanced", None), ("intact", text)][brackets]
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(constant)
 
 
 def records(content: bytes) -> list[dict] | None:
     """A file's objects, or None if it does not hold an array of them."""
+    text = repair(content)[1] or ""
     try:
-        parsed = json.loads(repair(content)[1] or "", parse_float=Decimal, parse_constant=_refuse)
+        parsed = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
     except ValueError:
         return None
     return parsed if all(isinstance(record, dict) for record in parsed) else None

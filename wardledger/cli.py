@@ -107,7 +107,8 @@ def _normalize(chosen: Namespace) -> None:
     done = normalize_folder(
         build_session(), chosen.exports, chosen.warehouse, chosen.name, options, chosen.encoding
     )
-    _show(done.counts, rejection_summary(done.warehouse, chosen.name), done.preview, done.profile)
+    rejected = rejection_summary(done.warehouse, chosen.name)
+    _show(done.counts, done.set_aside.reasons(), rejected, done.preview, done.profile)
 
 
 def _load(chosen: Namespace) -> None:

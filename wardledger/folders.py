@@ -30,11 +30,6 @@ class Folder:
         system, path = self._resolve()
         return system.isDirectory(path)
 
-    def size(self) -> int:
-        """The bytes of all files in the folder and below it."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
     def make(self) -> None:
         """Create the folder and its parents where they are absent."""
         system, path = self._resolve()

@@ -1,51 +1,62 @@
-"""Reading the values of a JSON record, held as a variant, into typed fields.
+"""Reading the values of a JSON record into typed fields.
 
-These build SQL text instead of `Column` trees: a record has dozens of fields with a dozen steps
-each, and handing Spark one expression per field takes a fraction of the planning time.
-"""
+A record is a map from key to value, both text. Parsed as text, `12` and `"12"` would look alike,
+and so would `[1]` and `"[1]"`. So before a document is parsed, its strings and keys are marked with
+a bar in front and its numbers with a bar behind. The first character of a value then tells its
+type, and a number keeps the digits it was written with. Spark's variant type is no way out: in 4.1
+it decodes text with the JVM's default charset, which garbles accents where that is not UTF-8.
 
-from collections.abc import Sequence
+These functions build SQL text instead of `Column` trees: a record has dozens of fields with a dozen
+steps each, and handing Spark one expression per field takes a fraction of the planning time.
+"""
 
 from wardledger.model import Field
 
+# Marking must not mend a document: an open string runs to the end, and a number is never a key.
+_STRING = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+
 # Spark's casts also take "NaN", "1d" or "0x10", and are slow to fail, so text is matched first.
-DECIMAL_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d*+)?([eE][+-]?\d{1,3})? *\z"
+_DECIMAL_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d*+)?([eE][+-]?\d{1,3})? *\z"
 # The numbers that 18 decimal places hold without rounding.
-EXACT_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d{0,18}+0*+)?([eE]\+?\d{1,3})? *\z"
+_EXACT_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d{0,18}+0*+)?([eE]\+?\d{1,3})? *\z"
 
 
-def value_texts(record: str, fields: Sequence[Field]) -> str:
-    """A struct of the fields' values as text; null for a missing key. Keys match exactly."""
-    keys = ", ".join(f"`{field.json_key}`: string" for field in fields)
-    names = ", ".join(f"{field.name}: string" for field in fields)
-    return f"CAST(try_cast({record} AS struct<{keys}>) AS struct<{names}>)"
+def marked(document: str) -> str:
+    """The JSON text with its keys, strings and numbers marked. It is valid only if it was."""
+    return f"""regexp_replace({document}, r'(?s){_STRING}|{_NUMBER}', '"$2|$1"')"""
 
 
 def json_type(value: str) -> str:
-    """The JSON name of a variant's type."""
+    """The JSON name of a marked value's type."""
     return f"""
-        decode(left(schema_of_variant({value}), 3),
-            'STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object',
-            'number')"""
+        decode(substring({value}, 1, 1),
+            NULL, 'null', '|', 'string', '[', 'array', '{{', 'object',
+            't', 'boolean', 'f', 'boolean', 'number')"""
 
 
-def is_nested(record: str, text: str, field: Field) -> str:
-    """Whether the value is an array or object. The type is looked up only if `text` looks so."""
-    return f"""(
-        (startswith({text}, '[') OR startswith({text}, '{{'))
-        AND schema_of_variant(variant_get({record}, r'$["{field.json_key}"]')) != 'STRING')"""
+def _is_nested(value: str) -> str:
+    return f"(startswith({value}, '[') OR startswith({value}, '{{'))"
+
+
+def scalar_text(value: str) -> str:
+    """A marked key or value as it was written; null for an array or an object."""
+    return f"""
+        CASE
+            WHEN startswith({value}, '|') THEN substring({value}, 2)
+            WHEN NOT {_is_nested(value)} THEN trim(TRAILING '|' FROM {value})
+        END"""
 
 
-def typed_value(record: str, text: str, field: Field) -> str:
-    """The value in the field's type: text is cut to its limit, and what does not fit is null."""
+def typed_value(text: str, field: Field) -> str:
+    """A scalar in the field's type: text is cut to its limit, and what does not fit is null."""
     if field.is_text:
-        cut = f"substring({text}, 1, {field.max_length})" if field.max_length else text
-        return f"if({is_nested(record, text, field)}, NULL, {cut})"
+        return f"substring({text}, 1, {field.max_length})" if field.max_length else text
     if field.data_type == "double":
-        number = _cast_matching(text, DECIMAL_NUMBER, "double")
+        number = _cast_matching(text, _DECIMAL_NUMBER, "double")
         # Only an overflow to infinity turns into NaN when multiplied by zero.
         return f"nanvl({number} + {number} * 0, NULL)"
-    number = _cast_matching(text, EXACT_NUMBER, "decimal(38, 18)")
+    number = _cast_matching(text, _EXACT_NUMBER, "decimal(38, 18)")
     return f"if({number} = floor({number}), try_cast({number} AS {field.data_type}), NULL)"
 
 
@@ -53,15 +64,15 @@ def _cast_matching(text: str, pattern: str, data_type: str) -> str:
     return f"try_cast(if({text} RLIKE r'{pattern}', {text}, NULL) AS {data_type})"
 
 
-def is_bad_number(record: str, text: str, typed: str, field: Field) -> str:
+def is_bad_number(text: str, typed: str) -> str:
     """Whether a numeric field holds a scalar, other than a blank, that did not convert."""
-    return f"({typed} IS NULL AND trim({text}) != '' AND NOT {is_nested(record, text, field)})"
+    return f"({typed} IS NULL AND trim({text}) != '')"
 
 
-def value_problem(record: str, text: str, typed: str, field: Field) -> str:
+def value_problem(value: str, text: str, typed: str, field: Field) -> str:
     """Why typing loses, refuses or cuts the value; null if it does not."""
     if field.is_text:
         fault = f"length(rtrim({text})) > length({typed}) THEN 'too_long'"
     else:
-        fault = f"{is_bad_number(record, text, typed, field)} THEN 'bad_number'"
-    return f"CASE WHEN {is_nested(record, text, field)} THEN 'not_scalar' WHEN {fault} END"
+        fault = f"{is_bad_number(text, typed)} THEN 'bad_number'"
+    return f"CASE WHEN {_is_nested(value)} THEN 'not_scalar' WHEN {fault} END"

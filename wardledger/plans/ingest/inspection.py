@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.json_values import json_type
 from wardledger.hospital import EXPORT_FIELDS
 from wardledger.operators.joins import join_skewed
 from wardledger.sinks.parts import write_table
 from wardledger.sources.documents import explode_json_records, read_documents
-from wardledger.sources.records import find_value_problems
+from wardledger.sources.records import find_value_problems, list_keys
 from wardledger.sources.tables import read_archive, spread
 from wardledger.workspace import checkpoint, output_folder
 
@@ -73,11 +72,7 @@ def export_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     `column_name` is null for a key that staging ignores.
     """
     records = explode_json_records(_documents(spark, data_dir), "file_id")
-    members = F.col("record").cast("map<string, variant>")
-    entries = records.select("file_id", F.explode(members).alias("json_key", "value"))
-    per_file = entries.groupBy(
-        "json_key", F.expr(json_type("value")).alias("json_type"), "file_id"
-    ).count()
+    per_file = list_keys(records, "file_id").groupBy("json_key", "json_type", "file_id").count()
     census = per_file.groupBy("json_key", "json_type").agg(
         F.sum("count").alias("records"), F.count("*").alias("files")
     )

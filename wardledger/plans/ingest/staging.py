@@ -24,20 +24,19 @@ _STAGED_FIELDS = ", ".join(
 )
 _SCHEMA = (
     f"file_id bigint, path string, record_no bigint, {_STAGED_FIELDS}, "
-    f"reason string, record string, {OUTCOME} string"
+    f"reason string, bad_values string, {OUTCOME} string"
 )
 
 
 def parse_exports(files: DataFrame, encoding: str = "UTF-16") -> DataFrame:
     """One row per record of the files, or per file without records, each with its `outcome`.
 
-    A record with a bad number is a `bad_record` and keeps its JSON in `record`. A file that cannot
+    A record with bad numbers is a `bad_record` and lists them in `bad_values`. A file that cannot
     be read is a `bad_file`. Both have a `reason`. There is no shuffle.
     """
     records = explode_json_records(read_documents(files, encoding), "file_id", "path", "reason")
     typed = convert_serial_dates(extract_typed_fields(records, EXPORT_FIELDS), SERIAL_DATES)
     dropped = F.size("bad_numbers") > 0
-    why_dropped = F.concat(F.lit("bad_number:"), F.array_join("bad_numbers", ",bad_number:"))
     outcome = (
         F.when(F.isnotnull("reason"), BAD_FILE)
         .when(F.isnull("record_no"), NO_RECORDS)
@@ -49,8 +48,8 @@ def parse_exports(files: DataFrame, encoding: str = "UTF-16") -> DataFrame:
         "path",
         "record_no",
         *EXPORT_COLUMNS,
-        F.when(dropped, why_dropped).otherwise(F.col("reason")).alias("reason"),
-        F.when(dropped, F.to_json("record")).alias("record"),
+        F.when(dropped, "bad_number").otherwise(F.col("reason")).alias("reason"),
+        F.when(dropped, F.to_json("bad_numbers")).alias("bad_values"),
         outcome.alias(OUTCOME),
     )
 
@@ -78,7 +77,11 @@ class StagingArea:
         return self._read(BAD_FILE, "path", "reason")
 
     def bad_records(self) -> DataFrame:
-        return self._read(BAD_RECORD, "path", "record_no", "reason", "record")
+        return self._read(BAD_RECORD, "path", "record_no", "reason", "bad_values")
+
+    def reasons(self) -> DataFrame:
+        """How many files and records were set aside for each reason."""
+        return self._parts.read().where(F.isnotnull("reason")).groupBy(OUTCOME, "reason").count()
 
     def files(self) -> DataFrame:
         """For each file: whether it was accepted, its staged and dropped records, and takings."""

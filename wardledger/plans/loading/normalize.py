@@ -51,9 +51,10 @@ def normalize_folder(
     released at the end. See `load_lines` for the other arguments.
     """
     name = name or new_load_name()
+    files = read_files(Folder(spark, exports))
     warehouse = open_warehouse(spark, location)
     set_aside = StagingArea(warehouse.folder / "quarantine" / "exports")
-    with stage(parse_exports(read_files(Folder(spark, exports)), encoding)) as parsed:
+    with stage(parse_exports(files, encoding)) as parsed:
         lines = parsed.where(F.col(OUTCOME) == STAGED).select(*EXPORT_COLUMNS)
         sample, profile, *_ = concurrently(
             spark,

@@ -66,11 +66,10 @@ class AppendTable:
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of some parts, by default all so far, each with the name of its `part`."""
-        paths = self.paths(parts)
-        reader = self.folder.spark.read.schema(f"{self.schema}, {PART} string")
-        if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        spark, schema = self.folder.spark, f"{self.schema}, {PART} string"
+        if paths := self.paths(parts):
+            return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return spark.createDataFrame([], schema).limit(0)
 
     def read_part(self, name: str) -> DataFrame:
         """The rows of one part."""

@@ -8,7 +8,7 @@ handled by one task, so the work scales with the number of files.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.session import prefer
+from wardledger.functions.json_values import marked
 
 ENCODINGS = ("UTF-16", "UTF-8")
 JSON_WHITE_SPACE = " \t\r\n"
@@ -18,7 +18,12 @@ _LITTLE_ENDIAN = r"\xFF\xFE(?:(?:.[^\xD8-\xDF])++|.[\xD8-\xDB].[\xDC-\xDF])*+"
 _BIG_ENDIAN = r"\xFE\xFF(?:(?:[^\xD8-\xDF].)++|[\xD8-\xDB].[\xDC-\xDF].)*+"
 _MARKED_UTF16 = rf"(?s)\A(?:{_LITTLE_ENDIAN}|{_BIG_ENDIAN})\z"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NESTED_SCHEMA = "parts array<array<map<string, string>>>, corrupt string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def decode_text(df: DataFrame, column: str, alias: str, encoding: str = "UTF-16") -> DataFrame:
@@ -59,16 +64,14 @@ def repair_json_array(df: DataFrame, column: str) -> DataFrame:
 
 
 def parse_json_array(df: DataFrame, column: str) -> DataFrame:
-    """Add `records`, an array of variants; null unless the text is a strict array of objects."""
-    prefer(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", True)
-    # Spark's parser stops after the first value and ignores the rest. Nesting the document before
-    # its own checksum shows whether it was one whole value: only then is the checksum second.
-    checksum = F.xxhash64(column).cast("string")
-    nested = F.concat(F.lit("["), column, F.lit(",["), checksum, F.lit("]]"))
-    parsed = df.withColumn("_parsed", F.from_json(nested, "array<array<variant>>", _STRICT_JSON))
-    records = F.get("_parsed", 0)
-    whole = F.get(F.get("_parsed", 1), 0).try_cast("string") == checksum
-    objects = F.forall(records, lambda record: record.try_cast("struct<_: variant>").isNotNull())
+    """Add `records`, as `json_values` reads them; null unless it is a strict array of objects."""
+    # Spark's parser stops after the first value and ignores the rest. So the document is nested
+    # before an unmarked key, which it cannot hold itself: that is second only if it was one value.
+    nested = F.concat(F.lit('{"parts": ['), F.expr(marked(column)), F.lit(', [{"end": ""}]]}'))
+    parsed = df.withColumn("_parsed", F.from_json(nested, _NESTED_SCHEMA, _STRICT_JSON))
+    whole = F.expr("_parsed.corrupt IS NULL AND get(get(_parsed.parts, 1), 0)['end'] IS NOT NULL")
+    records = F.get("_parsed.parts", 0)
+    objects = F.forall(records, lambda record: record.isNotNull())
     return parsed.withColumn("records", F.when(whole & objects, records)).drop("_parsed")
 
 

@@ -1,9 +1,7 @@
 """A folder of export files as rows of `file_id`, `path` and `content`."""
 
-from math import ceil
-
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.folders import Folder
@@ -15,43 +13,38 @@ DELIVERY_NAME = "delivery-%d.json"
 _DELIVERY_NUMBER = r"/delivery-(-?\d+)\.json\z"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 256 * 2**20
+_BYTES_TO_OPEN_A_FILE = 128 * 2**10
 
 
 def read_files(folder: Folder) -> DataFrame:
     """Every file in `folder` and below it, including the empty ones."""
-    scan, tasks = _scan(folder), tasks_for(folder)
-    files = _contents(scan)
-    return files.unionByName(_unread(scan, files.coalesce(tasks))).coalesce(tasks)
+    scan = _scan(folder)
+    return _contents(scan).unionByName(_empty_files(scan))
 
 
 def read_empty_files(folder: Folder) -> DataFrame:
     """The files without a single byte, which Spark's file sources list but never read."""
-    scan = _scan(folder)
-    return _unread(scan, _contents(scan).coalesce(tasks_for(folder)))
+    return _empty_files(_scan(folder))
 
 
 def stream_files(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in `folder` and below it, apart from the empty ones."""
-    # Otherwise a micro-batch spends a task on each of its files, just to look up the size.
-    cores = folder.spark.sparkContext.defaultParallelism
-    prefer(folder.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    _expect_small_files(folder.spark)
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _contents(reader.load(folder.path, recursiveFileLookup=True, **EVERY_FILE))
 
 
-def tasks_for(folder: Folder) -> int:
-    """How many tasks the folder's bytes call for.
-
-    Spark makes a task of every 32 files however small they are, and setting up the parser and the
-    Parquet writers for a task takes longer than parsing 32 typical exports.
-    """
-    return max(folder.spark.sparkContext.defaultParallelism, ceil(folder.size() / _BYTES_PER_TASK))
+def _expect_small_files(spark: SparkSession) -> None:
+    """Have tasks sized by bytes. By default, one reads 32 files however small, or lists one."""
+    cores = spark.sparkContext.defaultParallelism
+    prefer(spark, "spark.sql.files.openCostInBytes", _BYTES_TO_OPEN_A_FILE)
+    prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def _scan(folder: Folder) -> DataFrame:
+    _expect_small_files(folder.spark)
     return folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
 
 
@@ -59,11 +52,10 @@ def _contents(scan: DataFrame) -> DataFrame:
     return _identified(scan.select(F.col("_metadata.file_path").alias("path"), "content"))
 
 
-def _unread(scan: DataFrame, files: DataFrame) -> DataFrame:
-    """The files that `scan` lists and that are not among `files`."""
+def _empty_files(scan: DataFrame) -> DataFrame:
     paths = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
     listed = _identified(scan.sparkSession.createDataFrame(paths).withColumn("content", F.lit(b"")))
-    return listed.join(files.select("path"), "path", "left_anti").select(*listed.columns)
+    return listed.join(_contents(scan).select("path"), "path", "left_anti").select(*listed.columns)
 
 
 def _identified(files: DataFrame) -> DataFrame:

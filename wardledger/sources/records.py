@@ -4,37 +4,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardledger.functions.json_values import is_bad_number, typed_value, value_problem, value_texts
+from wardledger.functions.json_values import (
+    is_bad_number,
+    json_type,
+    scalar_text,
+    typed_value,
+    value_problem,
+)
 from wardledger.model import Field
 
 
+def _value(field: Field) -> str:
+    return f"_value_{field.name}"
+
+
 def _text(field: Field) -> str:
-    return f"_texts.{field.name}"
+    return f"_text_{field.name}"
 
 
 def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add each field of the `record` twice: as text, and typed under the field's name."""
-    texts = records.selectExpr("*", f"{value_texts('record', fields)} AS _texts")
-    values = [f"{typed_value('record', _text(field), field)} AS {field.name}" for field in fields]
-    return texts.selectExpr("*", *values)
+    """Add each field of the `record` three times: marked, as text, and typed under its name."""
+    return (
+        records.selectExpr("*", *[f"record[{'|' + f.json_key!r}] AS {_value(f)}" for f in fields])
+        .selectExpr("*", *[f"{scalar_text(_value(f))} AS {_text(f)}" for f in fields])
+        .selectExpr("*", *[f"{typed_value(_text(f), f)} AS {f.name}" for f in fields])
+    )
 
 
 def extract_typed_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the fields of each `record` as typed columns, and the names of its `bad_numbers`.
+    """Add the fields of each `record` as typed columns, and a map of its `bad_numbers` by field.
 
-    Missing keys, nulls, arrays and objects give null. Numeric fields take quoted numbers and read
-    blanks as null; anything else that does not fit them exactly is a bad number. Text fields take
-    numbers and booleans as text and are cut to their limit.
+    Keys match exactly. Missing keys, nulls, arrays and objects give null. Numeric fields take
+    quoted numbers and read blanks as null; anything else that does not fit them exactly is a bad
+    number. Text fields take numbers and booleans as written and are cut to their limit.
     """
     bad_numbers = ", ".join(
-        f"if({is_bad_number('record', _text(field), field.name, field)}, '{field.name}', NULL)"
+        f"'{field.name}', if({is_bad_number(_text(field), field.name)}, {_text(field)}, NULL)"
         for field in fields
         if not field.is_text
     )
     return _with_values(records, fields).selectExpr(
         *records.columns,
         *[field.name for field in fields],
-        f"array_compact(array({bad_numbers})) AS bad_numbers",
+        f"map_filter(map({bad_numbers}), (name, text) -> text IS NOT NULL) AS bad_numbers",
     )
 
 
@@ -42,8 +54,17 @@ def find_value_problems(records: DataFrame, fields: Sequence[Field], *keep: str)
     """One row per value that typing would lose, refuse or cut: `column_name` and `problem`."""
     checks = ", ".join(
         f"struct('{field.name}' AS column_name, "
-        f"{value_problem('record', _text(field), field.name, field)} AS problem)"
+        f"{value_problem(_value(field), _text(field), field.name, field)} AS problem)"
         for field in fields
     )
     faults = f"inline(filter(array({checks}), finding -> finding.problem IS NOT NULL))"
     return _with_values(records, fields).selectExpr(*keep, faults)
+
+
+def list_keys(records: DataFrame, *keep: str) -> DataFrame:
+    """One row per distinct `json_key` of each record, with its value's `json_type`."""
+    return (
+        records.selectExpr("*", "explode(array_distinct(map_keys(record))) AS _key")
+        .selectExpr(*keep, f"{scalar_text('_key')} AS json_key", "record[_key] AS _value")
+        .selectExpr(*keep, "json_key", f"{json_type('_value')} AS json_type")
+    )

@@ -55,12 +55,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def spread(scan: DataFrame, run: int = 1024) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, before costly work per row.
+    """Give every core a share of a scan with too few row groups, before costly work per row.
 
     Rows are dealt out in runs, so the lines of a receipt stay together and still combine. A large
-    input already has enough splits and is returned as it is.
+    input keeps the cores busy anyway and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    busy_tasks = scan.select(F.spark_partition_id()).distinct()
+    if scan.rdd.getNumPartitions() > 2 * cores or busy_tasks.count() > cores / 2:
         return scan
     return scan.repartition(cores, F.expr(f"monotonically_increasing_id() DIV {run}"))
