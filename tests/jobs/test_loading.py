@@ -6,12 +6,13 @@ import pytest
 
 from tests.support import plain_exports
 from tests.support.compare import assert_rows
-from tests.support.plain_load import PlainWarehouse, batches
+from tests.support.plain_load import PlainWarehouse, batches, without_ids
 from tests.support.plain_values import folded
 from tests.support.runs import run_all
 from tests.support.tables import read_rows
 from tests.support.warehouses import assert_same_tables, contents
 from wardledger.hospital import MEASURES, TABLES, VISIT_ROLES
+from wardledger.plans.audit.migration import compare_with_rebuild
 from wardledger.plans.loading.all_tables import (
     backfill_batches,
     load_all_or_nothing,
@@ -27,6 +28,7 @@ from wardledger.sinks.warehouse import Warehouse
 from wardledger.streaming.loads import stream_incremental_load
 
 LOADS = [
+    compare_with_rebuild,
     stream_incremental_load,
     backfill_batches,
     normalize_export,
@@ -140,6 +142,23 @@ def test_backfill_equals_loading_batch_by_batch(loads, data_dir):
             assert days == sorted(days)
 
 
+def test_a_rebuild_is_compared_without_regard_to_ids(loads, data_dir):
+    plain = PlainWarehouse()
+    for lines in batches(read_rows(data_dir, "billing_lines")).values():
+        plain.load(lines)
+    stored, rebuilt = without_ids(PlainWarehouse(data_dir).rows), without_ids(plain.rows)
+
+    report, _ = loads[compare_with_rebuild].result()
+
+    assert_rows(
+        report,
+        [
+            (label, (old & new).total(), (old - new).total(), (new - old).total())
+            for label, old, new in zip(stored, stored.values(), rebuilt.values())
+        ],
+    )
+
+
 def test_streamed_load_equals_loading_batch_by_batch(loads, data_dir):
     plain = PlainWarehouse(data_dir)
     before, totals = sizes(plain), {table.label: Counter() for table in TABLES}

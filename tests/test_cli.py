@@ -51,6 +51,7 @@ def test_normalize_then_report_then_reset(run, exports, tmp_path):
 def test_load_into_taken_in_tables(run, odd_dir, tmp_path):
     assert "|Staffs|10|" in run("create", tmp_path, "--take-in", odd_dir)
     assert "|Staffs|too_long|staff_name|" in run("load", odd_dir, tmp_path, "--name", "first")
+    assert "|Staffs|10|0|" in run("compare", odd_dir, tmp_path / "generation=1")
 
 
 def test_watch_stages_what_has_arrived(run, exports, tmp_path):

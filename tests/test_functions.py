@@ -116,6 +116,7 @@ def test_band_keys_agree_about_as_often_as_the_texts_do(spark):
 
 def test_digests_tell_rows_apart_as_comparing_does(spark):
     rows = [("A ", None, -0.0), ("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0)]
+    rows += [("a:1:b", "c", None), ("a", "b:1:c", None)]
     df = spark.createDataFrame(rows, "a string, b string, c double")
     digests = [bytes(row[0]) for row in df.select(digest(df, df.columns)).collect()]
-    assert [digests.index(value) for value in digests] == [0, 0, 2, 3]
+    assert [digests.index(value) for value in digests] == [0, 0, 2, 3, 4, 5]

@@ -10,6 +10,7 @@ from wardledger.folders import Folder
 from wardledger.hospital import TABLES
 from wardledger.jobs import JOBS, TOPICS
 from wardledger.operators.profiling import table_row_counts
+from wardledger.plans.audit.migration import compare_warehouses
 from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
 from wardledger.plans.loading.normalize import normalize_folder
 from wardledger.plans.loading.provisioning import import_tables, open_warehouse
@@ -55,6 +56,7 @@ def _parser() -> ArgumentParser:
     watch = add("watch", _watch, "inbox", "output")
     watch.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
 
+    add("compare", _compare, "left_dir", "right_dir")
     add("jobs", _list_jobs)
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -128,6 +130,11 @@ def _watch(chosen: Namespace) -> None:
     _show(watcher.staging.files().groupBy("accepted").sum("staged", "dropped"))
 
 
+def _compare(chosen: Namespace) -> None:
+    """Compare two folders of warehouse tables, whatever ids each has assigned."""
+    _show(compare_warehouses(build_session(), chosen.left_dir, chosen.right_dir))
+
+
 def _list_jobs(chosen: Namespace) -> None:
     """List the jobs that `run` knows."""
     for topic, jobs in TOPICS.items():

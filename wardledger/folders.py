@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,35 +16,37 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _resolve(self):
+    @cached_property
+    def _hadoop(self) -> tuple:
+        """The Java objects for the file system and the path."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     @property
     def uri(self) -> str:
         """The folder's full address, with the scheme of its file system."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Whether there is a folder at the path, and not a file or nothing."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.isDirectory(path)
 
     def make(self) -> None:
         """Create the folder and its parents where they are absent."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.mkdirs(path)
 
     def values(self, column: str) -> list[str]:
         """The values of the subfolders named `column=value`, sorted."""
-        system, pattern = (self / f"{column}=*")._resolve()
+        system, pattern = (self / f"{column}=*")._hadoop
         names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
         return sorted(name.removeprefix(f"{column}=") for name in names)
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small metadata file in the folder."""
-        system, path = (self / name)._resolve()
+        system, path = (self / name)._hadoop
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -52,7 +55,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read a small metadata file from the folder."""
-        system, path = (self / name)._resolve()
+        system, path = (self / name)._hadoop
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -78,8 +81,8 @@ class Scratch(Folder):
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step. The target must not exist."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
+        system, path = self._hadoop
+        _, destination = target._hadoop
         if system.exists(destination):
             raise FileExistsError(target.path)
         if not system.rename(path, destination):
@@ -87,5 +90,5 @@ class Scratch(Folder):
 
     def discard(self) -> None:
         """Delete the folder with its content, unless it has been moved."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.delete(path, True)

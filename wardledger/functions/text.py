@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fold(column: Column | str) -> Column:
+def fold_sql(expression: str) -> str:
     """Text as it is compared: without trailing spaces, in lower case. Accents still count."""
-    return F.lower(F.rtrim(column))
+    return f"lower(rtrim({expression}))"
 
 
-def fold_or_null(column: Column | str) -> Column:
+def fold(column: str) -> Column:
+    """A column's text, folded."""
+    return F.expr(fold_sql(f"`{column}`"))
+
+
+def fold_or_null(column: str) -> Column:
     """Folded text, with blanks read as missing."""
     return F.nullif(fold(column), F.lit(""))
 
@@ -30,12 +35,11 @@ def comparable(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     """The columns in the one form that equal values share: text folded, and -0.0 as 0.0."""
     types = dict(df.dtypes)
 
-    def form(name: str) -> Column:
-        if types[name] == "string":
-            return fold(name).alias(name)
-        return (F.col(name) + 0.0).alias(name) if types[name] == "double" else F.col(name)
+    def form(name: str) -> str:
+        value = f"`{name}`"
+        return {"string": fold_sql(value), "double": f"{value} + 0"}.get(types[name], value)
 
-    return [form(name) for name in columns]
+    return [F.expr(f"{form(name)} AS `{name}`") for name in columns]
 
 
 def digest(df: DataFrame, columns: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ A job takes a session and a folder of input tables, and returns a DataFrame. One
 takes an `output` folder, and by default writes to a new one in the cluster's shared folder.
 """
 
-from wardledger.plans.audit import deliveries, progress, reconciliation
+from wardledger.plans.audit import deliveries, migration, progress, reconciliation
 from wardledger.plans.estimates import sketches
 from wardledger.plans.ingest import conversions, inspection, staging
 from wardledger.plans.loading import all_tables, normalize, provisioning, single_tables
@@ -72,6 +72,7 @@ TOPICS = {
         progress.unapplied_changes,
         deliveries.repeated_lines,
         deliveries.late_line_restatements,
+        migration.compare_with_rebuild,
     ],
     "repair": [
         patients.upsert_patients,

@@ -8,7 +8,7 @@ features, the model never has to fit on one machine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import join_skewed
+from wardledger.operators.joins import join_skewed, unsized
 
 # A feature says nothing for a label that has less than this share of its examples. So it votes
 # for ten labels at most, and predicting grows only with the number of features to look up.
@@ -25,7 +25,7 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     totals = seen.groupBy("feature").agg(F.sum("together").alias("overall"))
     together, overall = F.col("together"), F.col("overall")
     return (
-        join_skewed(seen, totals, ["feature"])
+        join_skewed(seen, unsized(totals), ["feature"])
         .where(together >= TELLING_SHARE * overall)
         .select("feature", "label", ((together / (overall + 1)) ** 2).alias("vote"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import join_skewed
+from wardledger.operators.joins import join_skewed, unsized
 from wardledger.workspace import checkpoint
 
 
@@ -20,7 +20,8 @@ def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
         .where("root < largest")
         .drop("largest")
     )
-    return connected_components(join_skewed(tokens, shared, ["token"]).select("node", "root"))
+    edges = join_skewed(tokens, unsized(shared), ["token"])
+    return connected_components(edges.select("node", "root"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

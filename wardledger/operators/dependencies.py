@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.amounts import total
 from wardledger.functions.text import comparable
+from wardledger.operators.sets import listed
 
 ColumnSet = frozenset[str]
 
@@ -37,11 +38,8 @@ def measure_dependencies(df: DataFrame, determinants: Sequence[str]) -> DataFram
         .groupBy("determinant", "dependent", "key")
         .agg((F.sum("count") - F.max("count")).alias("strays"))
     )
-    every_pair = (
-        df.sparkSession.range(len(columns), numPartitions=1)
-        .select(F.col("id").cast("int").alias("dependent"))
-        .withColumn("determinant", F.explode(positions))
-    )
+    dependents = listed(df.sparkSession, "dependent", range(len(columns)))
+    every_pair = dependents.withColumn("determinant", F.explode(positions))
     names = F.lit(columns)
     return (
         per_key.unionByName(every_pair, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Equi-joins that compare text folded and tolerate a hot key.
 
-No side is broadcast by hint: Spark broadcasts one when its measured size allows, and otherwise
-splits the partitions of a hot key over many tasks.
+No side is broadcast by hint: Spark broadcasts one whose size is below the session's threshold, and
+otherwise splits the partitions of a hot key over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.text import fold, text_columns
+from wardledger.functions.text import fold_sql, text_columns
 from wardledger.operators.cleaning import filter_not_null, project_rename
 from wardledger.session import prefer
 
@@ -17,6 +17,14 @@ from wardledger.session import prefer
 ROWS_PER_TILE = 200
 
 
+def unsized(side: DataFrame) -> DataFrame:
+    """Keep the join with `side` from being a broadcast, whichever side looks small.
+
+    Spark's size estimates ignore the rows that an `explode` adds, even after a checkpoint.
+    """
+    return side.hint("merge")
+
+
 def join_skewed(
     rows: DataFrame,
     other: DataFrame,
@@ -37,18 +45,15 @@ def join_skewed(
     """
     prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
     text = text_columns(rows) if folded else []
-    keys = {f"_key_{name}": fold(name) if name in text else F.col(name) for name in on}
-    other = other.select(
-        *[F.greatest(name, name).alias(name) if name in on else name for name in other.columns]
-    ).select(
-        *[key.alias(alias) for alias, key in keys.items()],
-        *[name for name in other.columns if name not in on],
-    )
-    matches = [
-        key.eqNullSafe(F.col(alias)) if nulls_equal else key == F.col(alias)
-        for alias, key in keys.items()
-    ]
-    return rows.join(other, matches, how).drop(*keys)
+
+    def compared(name: str, value: str) -> str:
+        return fold_sql(value) if name in text else value
+
+    keys = [compared(name, f"greatest(`{name}`, `{name}`)") + f" AS `_key_{name}`" for name in on]
+    other = other.selectExpr(*keys, *[f"`{name}`" for name in other.columns if name not in on])
+    equals = "<=>" if nulls_equal else "="
+    matches = " AND ".join(compared(name, f"`{name}`") + f" {equals} `_key_{name}`" for name in on)
+    return rows.join(other, F.expr(matches), how).drop(*[f"_key_{name}" for name in on])
 
 
 def join_many_to_many(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -72,7 +77,7 @@ def join_many_to_many(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> D
     tiles = F.coalesce("_tiles", F.lit(1))
     every_tile = salted(rows, F.explode(F.sequence(F.lit(0), tiles - 1)))
     own_tile = salted(other, F.pmod(F.xxhash64(*other.columns), tiles))
-    return join_skewed(every_tile, own_tile.hint("merge"), [*on, "_tile"]).drop("_tile")
+    return join_skewed(every_tile, unsized(own_tile), [*on, "_tile"]).drop("_tile")
 
 
 def _lookup(

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.amounts import total_if
 from wardledger.functions.text import comparable, fold, text_columns
-from wardledger.operators.sets import union_all
+from wardledger.operators.sets import listed, union_all
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `rows_count` of each `table_name`, 0 for an empty table."""
     spark = next(iter(tables.values())).sparkSession
-    names = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("rows")
-    )
+    names = listed(spark, "table_name", list(tables)).withColumn("rows", F.lit(0))
     rows = [
         df.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
         for name, df in tables.items()
@@ -60,10 +58,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         .groupBy("column_name", fold("as_string").alias("as_string"), "as_bigint", "as_double")
         .agg(F.sum("count").alias("rows"))
     )
-    # An empty table still has its columns.
-    every_column = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(df.columns)).alias("column_name")
-    )
+    every_column = listed(df.sparkSession, "column_name", df.columns)
     rows, number = F.col("rows"), F.coalesce("as_double", F.col("as_bigint").cast("double"))
     present = F.isnotnull("as_string") | number.isNotNull()
     return (

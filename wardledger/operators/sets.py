@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.text import comparable, text_columns
@@ -12,6 +12,11 @@ from wardledger.operators.joins import join_skewed
 COPIES = "copies"
 
 
+def listed(spark: SparkSession, column: str, values: Sequence) -> DataFrame:
+    """One row per value. Added to rows before grouping, it keeps the empty groups in the result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.minhash import band_keys, jaccard
 from wardledger.functions.spelling import character_grams
-from wardledger.operators.joins import join_many_to_many, join_skewed
+from wardledger.operators.joins import join_many_to_many, join_skewed, unsized
 from wardledger.workspace import checkpoint
 
 # The similarity of unrelated texts that still share boilerplate, such as the words of an address.
@@ -63,36 +63,36 @@ def banding(texts: int, threshold: float, recall: float) -> tuple[int, int]:
 
 def _similar_texts(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """`text_a`, `text_b` and `similarity` of the similar texts of different parties."""
+    by_id = unsized(texts.select("id", "text"))
     keys = band_keys("text", *banding(texts.count(), threshold, recall))
     members = _contested(texts.select("id", "party", F.explode_outer(keys).alias("bucket")))
     crowded = members.where(F.col("pairs") > CROWDED_PAIRS)
     if not crowded.isEmpty():
-        named = join_skewed(crowded, texts.select("id", "text"), ["id"])
-        split = _contested(_split_by_rare_grams(named, threshold))
+        split = _contested(_split_by_rare_grams(join_skewed(crowded, by_id, ["id"]), threshold))
         members = members.where(F.col("pairs") <= CROWDED_PAIRS).unionByName(split)
 
     pairs = _bucket_pairs(members)
     for side in "ab":
-        named = texts.select("id", "text").toDF(f"id_{side}", f"text_{side}")
-        pairs = join_skewed(pairs, named, [f"id_{side}"])
+        pairs = join_skewed(pairs, by_id.toDF(f"id_{side}", f"text_{side}"), [f"id_{side}"])
     scored = pairs.select("text_a", "text_b", jaccard("text_a", "text_b").alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets with several parties, with the `largest` one and the `pairs`."""
+    """The members of buckets with several parties, with any `majority` and the `pairs`."""
     members = checkpoint(members)
+    mixed = members.groupBy("bucket").agg(F.expr("min(party) < max(party) AS mixed")).where("mixed")
+    members = checkpoint(join_skewed(members, unsized(mixed), ["bucket"], "left_semi"))
     buckets = (
         members.groupBy("bucket", "party")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max_by("party", F.struct("count", "party")).alias("largest"),
+            F.expr("if(2 * max(count) > sum(count), max_by(party, count), NULL)").alias("majority"),
             F.expr("double(sum(count)) * (sum(count) - max(count))").alias("pairs"),
         )
-        .where("pairs > 0")
     )
-    return checkpoint(join_skewed(members, buckets, ["bucket"]))
+    return checkpoint(join_skewed(members, unsized(buckets), ["bucket"]))
 
 
 def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
@@ -105,8 +105,9 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     own = Window.partitionBy("bucket", "id")
     before = F.row_number().over(own.orderBy("count", "gram")) - 1
     size = F.count("*").over(own)
+    counts = grams.groupBy("bucket", "gram").count()
     return (
-        join_skewed(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
+        join_skewed(grams, unsized(counts), ["bucket", "gram"])
         .withColumn("best_case", (size - before) / size)
         .where(F.col("best_case") >= threshold)
         .select("id", "party", F.xxhash64("bucket", "gram").alias("bucket"))
@@ -116,15 +117,15 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
 def _bucket_pairs(members: DataFrame) -> DataFrame:
     """The distinct pairs of ids of different parties that share a bucket.
 
-    A bucket's largest party is only ever on one side of the join, so an owner with very many
+    A bucket's majority party is only ever on one side of the join, so an owner with very many
     variants of a text does not pair them with each other.
     """
-    others = members.where("party != largest").selectExpr(
+    others = members.where("party IS DISTINCT FROM majority").selectExpr(
         "bucket", "id AS other_id", "party AS other_party"
     )
     return (
-        join_many_to_many(members, others, ["bucket"])
-        .where("party = largest OR party < other_party")
+        join_many_to_many(members, unsized(others), ["bucket"])
+        .where("party = majority OR party < other_party")
         .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b")
         .distinct()
     )

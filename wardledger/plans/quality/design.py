@@ -2,7 +2,9 @@
 
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardledger.hospital import EXPORT_COLUMNS, PATIENTS, SERVICE_DETAILS, VISITS
 from wardledger.model import Table
@@ -32,7 +34,8 @@ def propose_normal_form(spark: SparkSession, data_dir: str, threshold: float = 0
     no key determines stays in the table `lines`.
     """
     lines = read_lines(spark, data_dir).select(*EXPORT_COLUMNS)
-    return spark.createDataFrame(
+    return _findings(
+        spark,
         split_table("lines", EXPORT_COLUMNS, *weigh_keys(lines), threshold),
         "table_name string, column_name string, role string, refers_to string, "
         "agreement double, table_rows bigint",
@@ -52,8 +55,16 @@ def discover_minimal_keys(spark: SparkSession, data_dir: str, percent: int = 95)
         return [(table.label, ",".join(sorted(key)), len(key), n, size) for key, n in keys.items()]
 
     found = for_each(spark, near_keys, [PATIENTS, VISITS, SERVICE_DETAILS])
-    return spark.createDataFrame(
+    return _findings(
+        spark,
         [key for keys in found for key in keys],
         "table_name string, key_columns string, key_size int, "
         "distinct_values bigint, total_rows bigint",
     )
+
+
+def _findings(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares starting Python workers for them."""
+    names = StructType.fromDDL(schema).names
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), schema)

@@ -10,6 +10,7 @@ from wardledger.hospital import BILL, CHARGE, RECEIPTS, SERVICE_DETAILS, SERVICE
 from wardledger.operators.cleaning import fold_text
 from wardledger.operators.joins import join_skewed
 from wardledger.operators.ordered import running
+from wardledger.operators.sets import listed
 from wardledger.plans.reports.charges import AMOUNTS, amount_totals, charge_copies, read_charges
 from wardledger.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     at_each_depth = finest.withColumn("depth", F.explode(F.lit([0, 1, 2, 3]))).withColumns(
         {name: F.when(F.col("depth") > above, F.col(name)) for above, name in enumerate(levels)}
     )
-    grand_total = spark.sql("SELECT 0 AS depth")
+    grand_total = listed(spark, "depth", [0])
     return (
         at_each_depth.unionByName(grand_total, allowMissingColumns=True)
         .groupBy("depth", *levels)

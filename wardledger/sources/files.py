@@ -13,7 +13,7 @@ DELIVERY_NAME = "delivery-%d.json"
 _DELIVERY_NUMBER = r"/delivery-(-?\d+)\.json\z"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_TO_OPEN_A_FILE = 128 * 2**10
+_BYTES_TO_OPEN_A_FILE = 16 * 2**10
 
 
 def read_files(folder: Folder) -> DataFrame:
