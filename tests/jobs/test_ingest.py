@@ -44,7 +44,7 @@ def test_staging_keeps_good_records_and_sets_the_rest_aside(spark, data_dir, tmp
     )
 
 
-def test_damaged_documents_are_judged_as_a_strict_parser_does(spark):
+def test_damaged_documents_pass_only_if_a_strict_parser_takes_them(spark):
     # Made-up documents, each with a few characters added or dropped.
     random, contents = Random(0), []
     for _ in range(5000):

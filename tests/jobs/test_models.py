@@ -21,7 +21,7 @@ BATCH = {"batch_date": date(2023, 2, 1)}
 
 @pytest.fixture(params=["large", "odd", "empty"])
 def tables(request) -> tuple[str, bool]:
-    """A folder of input tables, and whether it holds enough to judge accuracy by."""
+    """A folder of input tables, and whether it holds enough to measure accuracy on."""
     return request.getfixturevalue(f"{request.param}_dir"), request.param == "large"
 
 

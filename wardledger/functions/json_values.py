@@ -14,7 +14,7 @@ from wardledger.model import Field
 
 # Marking must not mend a document: an open string runs to the end, and a number is never a key.
 _STRING = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+_NUMBER = r"(-?(?<!\d)(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 
 # Spark's casts also take "NaN", "1d" or "0x10", and are slow to fail, so text is matched first.
 _DECIMAL_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d*+)?([eE][+-]?\d{1,3})? *\z"

@@ -7,7 +7,7 @@ A candidate that is already stored is skipped. Any other is rejected if it break
 - `too_long:<column>`: a text is over its limit.
 - `no_parent:<column>`: it refers to a row that does not exist.
 
-Candidates may carry a `batch_date`. They are then judged as if each batch were inserted alone,
+Candidates may carry a `batch_date`. They are then vetted as if each batch were inserted alone,
 earliest first, but in one pass: what a batch finds in the table is what was stored plus whatever
 was first accepted in an earlier batch, and that is a minimum per key instead of a loop.
 """
@@ -40,7 +40,7 @@ def arrived(since: str = SINCE) -> Column:
     return F.coalesce(F.col(since) <= F.col(BATCH), F.lit(True))
 
 
-def judge(
+def vet(
     candidates: DataFrame, table: Table, stored: DataFrame, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """The candidates that are not stored, with a `reason` that is null for those to insert.
@@ -64,10 +64,10 @@ def judge(
             rows, orphaned = _check_parent(rows, field.name, parents[field.refers_to])
             broken[f"no_parent:{field.name}"] = orphaned
 
-    judged = rows.select(*table.content, *batch, list_reasons(broken).alias(REASON))
+    vetted = rows.select(*table.content, *batch, list_reasons(broken).alias(REASON))
     if not batch:
-        return judged
-    return _skip_resent_rows(judged, table) if table.assigned_key else _settle_keys(judged, table)
+        return vetted
+    return _skip_resent_rows(vetted, table) if table.assigned_key else _settle_keys(vetted, table)
 
 
 def value_rules(table: Table) -> dict[str, Column]:
@@ -109,27 +109,27 @@ def _check_parent(rows: DataFrame, column: str, parent: DataFrame) -> tuple[Data
     return join_skewed(rows, keys, [column], "left", folded=True), F.isnotnull(column) & absent
 
 
-def _skip_resent_rows(judged: DataFrame, table: Table) -> DataFrame:
+def _skip_resent_rows(vetted: DataFrame, table: Table) -> DataFrame:
     """Drop a row from the batches after the one that got it accepted."""
     # Candidates are distinct within a batch, so a window holds one row per batch at most.
-    same_row = Window.partitionBy(*comparable(judged, table.content))
+    same_row = Window.partitionBy(*comparable(vetted, table.content))
     accepted_in = F.min(F.when(F.isnull(REASON), F.col(BATCH))).over(same_row)
     resent = F.coalesce(F.col(BATCH) > accepted_in, F.lit(False))
-    return judged.withColumn("_resent", resent).where("NOT _resent").drop("_resent")
+    return vetted.withColumn("_resent", resent).where("NOT _resent").drop("_resent")
 
 
-def _settle_keys(judged: DataFrame, table: Table) -> DataFrame:
+def _settle_keys(vetted: DataFrame, table: Table) -> DataFrame:
     """Treat a key as stored in the batches after the one that got a version of it accepted."""
-    version = F.struct(*comparable(judged, table.content))
+    version = F.struct(*comparable(vetted, table.content))
     winners = (
-        judged.where(F.isnull(REASON))
-        .groupBy(*comparable(judged, [table.key]))
+        vetted.where(F.isnull(REASON))
+        .groupBy(*comparable(vetted, [table.key]))
         .agg(F.min(BATCH).alias("_accepted_in"), F.min_by(version, BATCH).alias("_accepted"))
     )
-    rows = join_skewed(judged, winners, [table.key], "left", folded=True)
+    rows = join_skewed(vetted, winners, [table.key], "left", folded=True)
     late = F.coalesce(F.col(BATCH) > F.col("_accepted_in"), F.lit(False))
     if table.stored_key_wins:
-        return rows.where(~late).select(*judged.columns)
+        return rows.where(~late).select(*vetted.columns)
     reason = F.when(late, F.concat_ws(",", F.lit("key_stored"), REASON)).otherwise(F.col(REASON))
     rows = rows.where(~late | (version != F.col("_accepted")))
-    return rows.withColumn(REASON, reason).select(*judged.columns)
+    return rows.withColumn(REASON, reason).select(*vetted.columns)

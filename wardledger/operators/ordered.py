@@ -63,28 +63,12 @@ def running(
     blocks = checkpoint(
         df.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
     )
-
-    last_by = F.min_by if descending else F.max_by
-    block_ends = blocks.groupBy(_BLOCK, *keys).agg(
-        *[F.sum(source).alias(name) for name, source in totals.items()],
-        *[
-            last_by(source, F.when(F.col(source).isNotNull(), F.struct(*order_by))).alias(name)
-            for name, source in previous.items()
-        ],
-    )
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a block can have begun earlier, so this has one row per block at most.
-    carried = block_ends.select(
-        _BLOCK,
-        *keys,
-        F.count("*").over(earlier).alias("_earlier_blocks"),
-        *[F.sum(name).over(earlier).alias(name) for name in totals],
-        *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous],
-    ).where("_earlier_blocks > 0")
+    carried = _carried_over(blocks, keys, order_by, totals, previous, descending)
 
     within = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
     through = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
+    # There is at most one carried row per shuffle partition, whatever the size of the data.
     rows = join_skewed(blocks, F.broadcast(carried), [_BLOCK, *keys], "left", nulls_equal=True)
     return rows.select(
         *df.columns,
@@ -97,3 +81,30 @@ def running(
             for name, source in previous.items()
         ],
     )
+
+
+def _carried_over(
+    blocks: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    totals: Mapping[str, str],
+    previous: Mapping[str, str],
+    descending: bool,
+) -> DataFrame:
+    """The running values with which a block starts, for its one group that began earlier."""
+    last_by = F.min_by if descending else F.max_by
+    block_ends = blocks.groupBy(_BLOCK, *keys).agg(
+        *[F.sum(source).alias(name) for name, source in totals.items()],
+        *[
+            last_by(source, F.when(F.col(source).isNotNull(), F.struct(*order_by))).alias(name)
+            for name, source in previous.items()
+        ],
+    )
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return block_ends.select(
+        _BLOCK,
+        *keys,
+        F.count("*").over(earlier).alias("_earlier_blocks"),
+        *[F.sum(name).over(earlier).alias(name) for name in totals],
+        *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous],
+    ).where("_earlier_blocks > 0")

@@ -71,12 +71,15 @@ class StagingArea:
         return self._parts.read().where(F.col(OUTCOME) == outcome).select("file_id", *columns)
 
     def lines(self) -> DataFrame:
+        """The staged lines, each with its file and position."""
         return self._read(STAGED, "record_no", *EXPORT_COLUMNS)
 
     def bad_files(self) -> DataFrame:
+        """The files that could not be read, and why."""
         return self._read(BAD_FILE, "path", "reason")
 
     def bad_records(self) -> DataFrame:
+        """The dropped records, with the values that were no numbers."""
         return self._read(BAD_RECORD, "path", "record_no", "reason", "bad_values")
 
     def reasons(self) -> DataFrame:

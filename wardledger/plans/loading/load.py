@@ -61,7 +61,7 @@ def load_lines(
     staged.
 
     `name` stands for these lines and must not be given to others. Running a load again under its
-    name does only the tables it had not finished. Under a new name all lines are judged again,
+    name does only the tables it had not finished. Under a new name all lines are vetted again,
     which inserts only what has become acceptable since.
     """
     lines = lines.selectExpr(*EXPORT_COLUMNS, *([BATCH] if options.by_batch else []))

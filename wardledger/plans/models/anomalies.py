@@ -2,7 +2,7 @@
 
 Three kinds of surprise are measured for every billed item, all as logarithms of odds, so that
 they can be added. An item is always compared with the others and never with itself: a gross error
-in a rare service would otherwise set the very norm that it is judged by.
+in a rare service would otherwise set the very norm that it is measured by.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -112,7 +112,12 @@ def sample_warehouse(
         lambda: keep(SERVICES, "ma_dv", details.select("ma_dv").distinct()),
         lambda: keep(STAFFS, "staff_id", staff_ids.distinct()),
     )
+    return _rows_per_patient(patients, visits, diagnoses, details)
 
+
+def _rows_per_patient(
+    patients: DataFrame, visits: DataFrame, diagnoses: DataFrame, details: DataFrame
+) -> DataFrame:
     per_visit = (
         diagnoses.selectExpr("visit_id", "false AS is_detail")
         .union(details.selectExpr("visit_id", "true"))

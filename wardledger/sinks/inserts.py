@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.model import Table
-from wardledger.operators.admission import REASON, batch_columns, judge
+from wardledger.operators.admission import REASON, batch_columns, vet
 from wardledger.operators.cleaning import fill_defaults
 from wardledger.operators.ordered import number_rows
 from wardledger.session import concurrently
@@ -45,24 +45,24 @@ def insert_candidates(
 ) -> None:
     """Put every candidate that is not stored into the table or its quarantine, as part `name`.
 
-    See `judge` for the rules and for `parents`. `scope` is a filter that keeps all stored rows
+    See `vet` for the rules and for `parents`. `scope` is a filter that keeps all stored rows
     the candidates could collide with. Assigned ids continue from the stored maximum, and later
     batches get higher ones.
     """
     spark = warehouse.spark
     stored = warehouse.read(table)
     in_scope = stored if scope is None else stored.where(scope)
-    judged = judge(candidates, table, in_scope, parents or {})
-    batch = batch_columns(judged)
+    vetted = vet(candidates, table, in_scope, parents or {})
+    batch = batch_columns(vetted)
     if table.assigned_key and (batch or options.repeatable_ids):
-        judged = judged.orderBy(*batch, *table.content)
-    judged, last_id = concurrently(
-        spark, lambda: checkpoint(judged), lambda: _last_id(stored, table)
+        vetted = vetted.orderBy(*batch, *table.content)
+    vetted, last_id = concurrently(
+        spark, lambda: checkpoint(vetted), lambda: _last_id(stored, table)
     )
 
-    if options.strict and not judged.where(F.isnotnull(REASON)).isEmpty():
-        judged = fill_defaults(judged, {REASON: HELD_BACK})
-    accepted = judged.where(F.isnull(REASON)).drop(REASON)
+    if options.strict and not vetted.where(F.isnotnull(REASON)).isEmpty():
+        vetted = fill_defaults(vetted, {REASON: HELD_BACK})
+    accepted = vetted.where(F.isnull(REASON)).drop(REASON)
 
     def numbered() -> DataFrame:
         return number_rows(accepted, table.key, last_id + 1) if table.assigned_key else accepted
@@ -71,7 +71,7 @@ def insert_candidates(
     inserted, rejected = concurrently(
         spark,
         lambda: rows.draft(numbered()),
-        lambda: quarantine.draft(judged.where(F.isnotnull(REASON))),
+        lambda: quarantine.draft(vetted.where(F.isnotnull(REASON))),
     )
     if options.before_publish:
         options.before_publish(table)
