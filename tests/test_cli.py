@@ -59,6 +59,25 @@ def test_watch_stages_what_has_arrived(run, exports, tmp_path):
     assert "|true|1|0|" in printed and "|false|0|0|" in printed
 
 
+def test_watch_can_feed_a_warehouse(run, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
+    inbox.mkdir()
+    for number in (7, 8):
+        export = EXPORT.replace("05.01.2023", "5/1/2023").replace(": 7,", f": {number},")
+        (inbox / f"{number}.json").write_bytes(utf16(export))
+        run("watch", inbox, tmp_path / "watched", "--warehouse", warehouse)
+
+    sizes = run("run", "table_row_counts", warehouse / "generation=1")
+    assert "|Patients|1|" in sizes and "|ServiceDetails|2|" in sizes
+
+
+def test_run_passes_parameters_to_a_job(run, odd_dir):
+    printed = run("run", "top_services", odd_dir, "--set", "places=1")
+    assert "|thuốc|1|" in printed and "|thuốc|2|" not in printed
+    with pytest.raises(SystemExit, match="are: places"):
+        run("run", "top_services", odd_dir, "--set", "rank=1")
+
+
 def test_run_saves_a_result(spark, run, odd_dir, tmp_path):
     run("run", "table_row_counts", odd_dir, "--save", tmp_path / "sizes")
     assert spark.read.parquet(str(tmp_path / "sizes")).count() == 7

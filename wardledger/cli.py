@@ -1,6 +1,8 @@
 """Normalize hospital-billing exports into a checked warehouse, and report on both."""
 
 import inspect
+import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -26,6 +28,8 @@ from wardledger.streaming.exports import ExportWatcher
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command; by default the one on the command line."""
     chosen = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardledger").setLevel(logging.INFO)
     chosen.command(chosen)
 
 
@@ -55,6 +59,7 @@ def _parser() -> ArgumentParser:
 
     watch = add("watch", _watch, "inbox", "output")
     watch.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
+    watch.add_argument("--warehouse", help="also load what arrives into this warehouse")
 
     add("compare", _compare, "left_dir", "right_dir")
     add("jobs", _list_jobs)
@@ -64,9 +69,17 @@ def _parser() -> ArgumentParser:
     run.add_argument("--output", help="the folder for the tables of a job that writes some")
     run.add_argument("--save", metavar="PATH", help="write the result as Parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    run.add_argument(
+        "--set", action="append", default=[], type=_parameter, help="a job's parameter: places=3"
+    )
     return parser
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    return name, json.loads(value)
+
+
 def _add_load_options(parser: ArgumentParser) -> None:
     parser.set_defaults(by_batch=False)
     parser.add_argument("--name", default=new_load_name(), help="use it again to finish the load")
@@ -104,7 +117,6 @@ def _create(chosen: Namespace) -> None:
 
 def _normalize(chosen: Namespace) -> None:
     """Load a folder of raw export files into a warehouse."""
-    print(f"Load {chosen.name}")
     options = _load_options(chosen)
     done = normalize_folder(
         build_session(), chosen.exports, chosen.warehouse, chosen.name, options, chosen.encoding
@@ -115,7 +127,6 @@ def _normalize(chosen: Namespace) -> None:
 
 def _load(chosen: Namespace) -> None:
     """Load the billing lines of a folder of tables into a warehouse."""
-    print(f"Load {chosen.name}")
     spark = build_session()
     warehouse = open_warehouse(spark, chosen.warehouse)
     load_lines(warehouse, read_lines(spark, chosen.data_dir), chosen.name, _load_options(chosen))
@@ -125,7 +136,8 @@ def _load(chosen: Namespace) -> None:
 def _watch(chosen: Namespace) -> None:
     """Stage the export files that have arrived in a folder since the last time."""
     spark = build_session()
-    watcher = ExportWatcher(Folder(spark, chosen.output))
+    warehouse = open_warehouse(spark, chosen.warehouse) if chosen.warehouse else None
+    watcher = ExportWatcher(Folder(spark, chosen.output), warehouse)
     watcher.watch(Folder(spark, chosen.inbox), chosen.every).awaitTermination()
     _show(watcher.staging.files().groupBy("accepted").sum("staged", "dropped"))
 
@@ -145,9 +157,14 @@ def _list_jobs(chosen: Namespace) -> None:
 
 def _run(chosen: Namespace) -> None:
     """Run one job on a folder of tables."""
-    job, settings = JOBS[chosen.job], {"output": chosen.output} if chosen.output else {}
-    if settings.keys() - inspect.signature(job).parameters:
-        raise SystemExit(f"{chosen.job} writes no tables; use --save to keep its result")
+    job, settings = JOBS[chosen.job], dict(chosen.set)
+    known = list(inspect.signature(job).parameters)[2:]
+    if settings.keys() - known:
+        raise SystemExit(f"the parameters of {chosen.job} are: {', '.join(known) or 'none'}")
+    if chosen.output:
+        if "output" not in known:
+            raise SystemExit(f"{chosen.job} writes no tables; use --save to keep its result")
+        settings["output"] = chosen.output
     result = job(build_session(), chosen.data_dir, **settings)
     if chosen.save:
         result.write.parquet(chosen.save)

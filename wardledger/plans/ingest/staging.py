@@ -67,12 +67,13 @@ class StagingArea:
         """Store rows from `parse_exports` as the part `name`, unless it is already there."""
         self._parts.append(parsed, name, partition_by=[OUTCOME])
 
-    def _read(self, outcome: str, *columns: str) -> DataFrame:
-        return self._parts.read().where(F.col(OUTCOME) == outcome).select("file_id", *columns)
+    def _read(self, outcome: str, *columns: str, part: str | None = None) -> DataFrame:
+        rows = self._parts.read_part(part) if part else self._parts.read()
+        return rows.where(F.col(OUTCOME) == outcome).select("file_id", *columns)
 
-    def lines(self) -> DataFrame:
-        """The staged lines, each with its file and position."""
-        return self._read(STAGED, "record_no", *EXPORT_COLUMNS)
+    def lines(self, part: str | None = None) -> DataFrame:
+        """The staged lines of one part or of all, each with its file and position."""
+        return self._read(STAGED, "record_no", *EXPORT_COLUMNS, part=part)
 
     def bad_files(self) -> DataFrame:
         """The files that could not be read, and why."""

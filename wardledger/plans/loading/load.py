@@ -1,5 +1,6 @@
 """Loading staged lines into all seven tables."""
 
+import logging
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from wardledger.sinks.inserts import InsertOptions, insert_candidates
 from wardledger.sinks.parts import PART
 from wardledger.sinks.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadOptions(InsertOptions):
@@ -91,6 +94,7 @@ class _Load:
     def run(self) -> None:
         spark = self.warehouse.spark
         pending = [table for table in self.steps if not self.warehouse.rows(table).has(self.name)]
+        _log.info("Load %s: %d of %d tables to do", self.name, len(pending), len(self.steps))
         if not pending:
             return
         inserts: dict[str, Future] = {}

@@ -1,5 +1,6 @@
 """Checked inserts into one warehouse table."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from wardledger.session import concurrently
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.workspace import checkpoint
 
+_log = logging.getLogger(__name__)
+
 # The reason of a valid row that a strict insert refused because of other rows.
 HELD_BACK = "held_back"
 
@@ -61,6 +64,7 @@ def insert_candidates(
     )
 
     if options.strict and not vetted.where(F.isnotnull(REASON)).isEmpty():
+        _log.warning("Load %s: %s is refused; see its quarantine", name, table.label)
         vetted = fill_defaults(vetted, {REASON: HELD_BACK})
     accepted = vetted.where(F.isnull(REASON)).drop(REASON)
 
@@ -78,6 +82,7 @@ def insert_candidates(
     # The table's part marks the insert as finished, so it comes last.
     quarantine.publish(rejected, name)
     rows.publish(inserted, name)
+    _log.info("Load %s: %s is done", name, table.label)
 
 
 def _last_id(stored: DataFrame, table: Table) -> int:

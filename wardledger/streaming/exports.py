@@ -1,10 +1,14 @@
 """Staging export files as they arrive."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.folders import Folder
 from wardledger.plans.ingest.staging import StagingArea, parse_exports
+from wardledger.plans.loading.load import load_lines
+from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.archive import unpack_archive
 from wardledger.sources.files import read_empty_files, stream_files
 from wardledger.sources.tables import read_archive
@@ -13,10 +17,16 @@ from wardledger.workspace import output_folder
 
 
 class ExportWatcher:
-    """Stages each file that arrives in a folder exactly once, into `staging`."""
+    """Stages each file that arrives in a folder exactly once, into `staging`.
+
+    With a `warehouse`, the files of each micro-batch are also loaded into it as one batch. Those
+    loads are named after the watcher's `folder`, so that several watchers can take turns.
+    """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, warehouse: Warehouse | None = None) -> None:
         self._folder = folder
+        self._warehouse = warehouse
+        self._name = f"watcher-{sha256(folder.uri.encode()).hexdigest()[:12]}"
         self.staging = StagingArea(folder / "staging")
 
     def watch(
@@ -28,6 +38,9 @@ class ExportWatcher:
             known = self.staging.bad_files().select("path")
             empty = read_empty_files(inbox).join(known, "path", "left_anti")
             self.staging.add(parse_exports(files.unionByName(empty)), str(number))
+            if self._warehouse:
+                lines = self.staging.lines(str(number))
+                load_lines(self._warehouse, lines, f"{self._name}.{number}")
 
         return start(stream_files(inbox, files_per_batch), stage_files, self._folder, interval)
 
