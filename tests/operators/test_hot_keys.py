@@ -134,3 +134,20 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, monkeypatch):
     expected = [pair for pair in scored if pair[2] >= 0.8]
     assert expected
     assert_rows(found, expected)
+
+
+def test_a_found_pair_has_its_exact_similarity_however_much_minhash_misses(spark):
+    # Made-up owners, each with several misspellings of one address.
+    random, address = Random(0), "number twelve of the long and winding road to the home"
+    places = [(owner, random.randrange(len(address))) for owner in range(30) for _ in range(4)]
+    records = [(owner, f"{address[:at]}{owner}{address[at + 1 :]}") for owner, at in places]
+    best = Counter()
+    for (first, left), (second, right) in combinations(records, 2):
+        a, b = plain_values.grams(left), plain_values.grams(right)
+        best[first, second] = max(best[first, second], len(a & b) / len(a | b))
+
+    df = spark.createDataFrame(records, "owner bigint, text string")
+    found = similarity.similar_owners(df, 0.75, recall=0.1).collect()
+
+    assert len(found) > 100
+    assert_rows(found, [(*row[:2], best[row[:2]]) for row in found])

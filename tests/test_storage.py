@@ -13,6 +13,7 @@ from wardledger.hospital import STAFFS, TABLES
 from wardledger.sinks.catalog import register_tables
 from wardledger.sinks.parts import AppendTable, SnapshotTable, write_table
 from wardledger.sinks.warehouse import Warehouse, create_warehouse
+from wardledger.sources.files import many_small_files
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
@@ -37,6 +38,18 @@ def test_staging_is_released_even_after_an_error(spark):
     assert not list(shared.glob("staged-*"))
 
 
+def test_reading_small_files_leaves_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.files.openCostInBytes"
+    with many_small_files(session):
+        assert session.conf.get(setting, None)
+    assert session.conf.get(setting, None) is None
+
+    session.conf.set(setting, "1m")
+    with many_small_files(session):
+        pass
+    assert session.conf.get(setting) == "1m"
+
+
 def test_a_part_is_invisible_until_published_and_is_published_once(spark, tmp_path):
     table = AppendTable(Folder(spark, str(tmp_path)), "id bigint")
     table.append(spark.range(1), "first")
@@ -86,3 +99,11 @@ def test_warehouse_life_cycle(spark, tmp_path):
     register_tables(create_warehouse(spark, TABLES, location, reset=True), database, replace=True)
     assert spark.table(f"{database}.Staffs").isEmpty()
     assert len(spark.catalog.listTables(database)) == 7
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(3).write.saveAsTable("occupied.Staffs")
+    with pytest.raises(ValueError, match="would lose data"):
+        register_tables(create_warehouse(spark, TABLES, str(tmp_path)), "occupied", replace=True)
+    assert spark.table("occupied.Staffs").count() == 3

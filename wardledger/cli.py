@@ -21,6 +21,7 @@ from wardledger.session import build_session
 from wardledger.sinks.catalog import register_tables
 from wardledger.sinks.warehouse import create_warehouse
 from wardledger.sources.documents import ENCODINGS
+from wardledger.sources.files import many_small_files
 from wardledger.sources.tables import read_lines
 from wardledger.streaming.exports import ExportWatcher
 
@@ -138,7 +139,8 @@ def _watch(chosen: Namespace) -> None:
     spark = build_session()
     warehouse = open_warehouse(spark, chosen.warehouse) if chosen.warehouse else None
     watcher = ExportWatcher(Folder(spark, chosen.output), warehouse)
-    watcher.watch(Folder(spark, chosen.inbox), chosen.every).awaitTermination()
+    with many_small_files(spark):
+        watcher.watch(Folder(spark, chosen.inbox), chosen.every).awaitTermination()
     _show(watcher.staging.files().groupBy("accepted").sum("staged", "dropped"))
 
 

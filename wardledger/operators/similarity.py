@@ -40,14 +40,8 @@ def similar_owners(records: DataFrame, threshold: float, recall: float = 0.995)
     for side in "ab":
         owners = records.toDF(f"owner_{side}", f"text_{side}")
         pairs = join_many_to_many(pairs, owners, [f"text_{side}"])
-    return (
-        pairs.where("owner_a != owner_b")
-        .groupBy(
-            F.least("owner_a", "owner_b").alias("owner_a"),
-            F.greatest("owner_a", "owner_b").alias("owner_b"),
-        )
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    found = checkpoint(_best_per_pair(pairs))
+    return _best_per_pair(found.unionByName(_other_texts(found, records, threshold)))
 
 
 def banding(texts: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -61,6 +55,17 @@ def banding(texts: int, threshold: float, recall: float) -> tuple[int, int]:
     return (1 if hit >= recall else ceil(log(1 - recall) / log(1 - hit))), hashes
 
 
+def _best_per_pair(pairs: DataFrame) -> DataFrame:
+    return (
+        pairs.where("owner_a != owner_b")
+        .groupBy(
+            F.least("owner_a", "owner_b").alias("owner_a"),
+            F.greatest("owner_a", "owner_b").alias("owner_b"),
+        )
+        .agg(F.max("similarity").alias("similarity"))
+    )
+
+
 def _similar_texts(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """`text_a`, `text_b` and `similarity` of the similar texts of different parties."""
     by_id = unsized(texts.select("id", "text"))
@@ -129,3 +134,35 @@ def _bucket_pairs(members: DataFrame) -> DataFrame:
         .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b")
         .distinct()
     )
+
+
+def _other_texts(found: DataFrame, records: DataFrame, threshold: float) -> DataFrame:
+    """The `similarity` of all texts by which found owners could be closer than they seemed.
+
+    MinHash may have met two owners through texts that are not their closest. Their texts are
+    matched again by rare grams, which is exact, starting from the owner that has fewer.
+    """
+    doubtful, sizes = found.where("similarity < 1"), records.groupBy("owner").count()
+    for side in "ab":
+        counts = sizes.toDF(f"owner_{side}", f"texts_{side}")
+        doubtful = join_skewed(doubtful, counts, [f"owner_{side}"])
+    doubtful = checkpoint(
+        doubtful.where("greatest(texts_a, texts_b) > 1").selectExpr(
+            "if(texts_a <= texts_b, owner_a, owner_b) AS owner_a",
+            "if(texts_a <= texts_b, owner_b, owner_a) AS owner_b",
+        )
+    )
+    owners = doubtful.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).distinct()
+    texts = join_skewed(records, owners, ["owner"], "left_semi").selectExpr(
+        "struct(owner, text) AS id", "owner AS party", "0 AS bucket", "text"
+    )
+    rare = checkpoint(_split_by_rare_grams(texts, threshold).select("bucket", "id.*"))
+
+    fewer, more = (unsized(rare).toDF("bucket", f"owner_{side}", f"text_{side}") for side in "ab")
+    pairs = join_many_to_many(doubtful, fewer, ["owner_a"])
+    pairs = join_many_to_many(pairs, more, ["bucket", "owner_b"])
+    return (
+        pairs.drop("bucket")
+        .distinct()
+        .select("owner_a", "owner_b", jaccard("text_a", "text_b").alias("similarity"))
+    )

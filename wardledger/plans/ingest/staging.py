@@ -10,7 +10,7 @@ from wardledger.operators.cleaning import convert_serial_dates
 from wardledger.sinks.parts import AppendTable
 from wardledger.sources.archive import unpack_archive
 from wardledger.sources.documents import explode_json_records, read_documents
-from wardledger.sources.files import read_files
+from wardledger.sources.files import many_small_files, read_files
 from wardledger.sources.records import extract_typed_fields
 from wardledger.sources.tables import read_archive
 from wardledger.workspace import output_folder, scratch_folder
@@ -110,7 +110,7 @@ def stage_export_files(spark: SparkSession, data_dir: str, output: str | None =
     the table, so one bad delivery does not stop the others.
     """
     staging = StagingArea(output_folder(spark, output, "staging"))
-    with scratch_folder(spark, "exports") as exports:
+    with scratch_folder(spark, "exports") as exports, many_small_files(spark):
         unpack_archive(read_archive(spark, data_dir), exports)
         staging.add(parse_exports(read_files(exports)), "export_files")
     return staging.lines()

@@ -1,5 +1,6 @@
 """The whole flow: from a folder of raw export files to the seven checked tables."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from wardledger.plans.loading.summaries import load_summary
 from wardledger.session import concurrently
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.archive import unpack_archive
-from wardledger.sources.files import read_files
+from wardledger.sources.files import many_small_files, read_files
 from wardledger.sources.tables import read_archive
 from wardledger.workspace import output_folder, scratch_folder, stage
 
@@ -54,7 +55,9 @@ def normalize_folder(
     files = read_files(Folder(spark, exports))
     warehouse = open_warehouse(spark, location)
     set_aside = StagingArea(warehouse.folder / "quarantine" / "exports")
-    with stage(parse_exports(files, encoding)) as parsed:
+    with ExitStack() as staging:
+        with many_small_files(spark):
+            parsed = staging.enter_context(stage(parse_exports(files, encoding)))
         lines = parsed.where(F.col(OUTCOME) == STAGED).select(*EXPORT_COLUMNS)
         sample, profile, *_ = concurrently(
             spark,

@@ -30,10 +30,12 @@ def build_session(
     return builder.getOrCreate()
 
 
-def prefer(spark: SparkSession, setting: str, value: bool | int) -> None:
-    """Make a SQL setting that an operator relies on, unless the user has chosen a value."""
-    if spark.conf.get(setting, None) is None:
+def prefer(spark: SparkSession, setting: str, value: bool | int) -> bool:
+    """Make a SQL setting unless the user has chosen a value; return whether it was made."""
+    unchosen = spark.conf.get(setting, None) is None
+    if unchosen:
         spark.conf.set(setting, value)
+    return unchosen
 
 
 def submit(

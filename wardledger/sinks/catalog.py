@@ -20,8 +20,10 @@ def register_tables(warehouse: Warehouse, database: str, replace: bool = False)
     )
     for table in warehouse.tables:
         name = f"{database}.{table.label}"
-        if replace:
-            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+        if replace and spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not a warehouse's table; dropping it would lose data")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
         if spark.catalog.tableExists(name):
             spark.catalog.refreshTable(name)
         else:

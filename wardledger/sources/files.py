@@ -1,5 +1,8 @@
 """A folder of export files as rows of `file_id`, `path` and `content`."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ _DELIVERY_NUMBER = r"/delivery-(-?\d+)\.json\z"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_TO_OPEN_A_FILE = 16 * 2**10
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_files(folder: Folder) -> DataFrame:
@@ -29,22 +33,31 @@ def read_empty_files(folder: Folder) -> DataFrame:
 
 def stream_files(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in `folder` and below it, apart from the empty ones."""
-    _expect_small_files(folder.spark)
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _contents(reader.load(folder.path, recursiveFileLookup=True, **EVERY_FILE))
 
 
-def _expect_small_files(spark: SparkSession) -> None:
-    """Have tasks sized by bytes. By default, one reads 32 files however small, or lists one."""
-    cores = spark.sparkContext.defaultParallelism
-    prefer(spark, "spark.sql.files.openCostInBytes", _BYTES_TO_OPEN_A_FILE)
-    prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Size the tasks that run inside the block by bytes.
+
+    By default a task reads 32 files however small they are, or looks up the size of a single one.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": _BYTES_TO_OPEN_A_FILE,
+        _LISTING_TASKS: spark.sparkContext.defaultParallelism,
+    }
+    made = [setting for setting, value in wanted.items() if prefer(spark, setting, value)]
+    try:
+        yield
+    finally:
+        for setting in made:
+            spark.conf.unset(setting)
 
 
 def _scan(folder: Folder) -> DataFrame:
-    _expect_small_files(folder.spark)
     return folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
 
 

@@ -64,4 +64,5 @@ def spread(scan: DataFrame, run: int = 1024) -> DataFrame:
     busy_tasks = scan.select(F.spark_partition_id()).distinct()
     if scan.rdd.getNumPartitions() > 2 * cores or busy_tasks.count() > cores / 2:
         return scan
+    # A scan gives its rows in the same order on every attempt, so a repeated task deals alike.
     return scan.repartition(cores, F.expr(f"monotonically_increasing_id() DIV {run}"))

@@ -10,7 +10,7 @@ from wardledger.plans.ingest.staging import StagingArea, parse_exports
 from wardledger.plans.loading.load import load_lines
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.archive import unpack_archive
-from wardledger.sources.files import read_empty_files, stream_files
+from wardledger.sources.files import many_small_files, read_empty_files, stream_files
 from wardledger.sources.tables import read_archive
 from wardledger.streaming.runner import FILES_PER_BATCH, start
 from wardledger.workspace import output_folder
@@ -54,5 +54,6 @@ def stream_export_files(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output, "watched-exports")
     unpack_archive(read_archive(spark, data_dir), folder / "inbox")
     watcher = ExportWatcher(folder)
-    watcher.watch(folder / "inbox").awaitTermination()
+    with many_small_files(spark):
+        watcher.watch(folder / "inbox").awaitTermination()
     return watcher.staging.files()
