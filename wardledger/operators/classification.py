@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_skewed, unsized
 
-# A feature says nothing for a label that has less than this share of its examples. So it votes
-# for ten labels at most, and predicting grows only with the number of features to look up.
+# A feature is evidence for a label only if that has this share of the feature's examples. A word
+# that occurs with every label tells nothing, so the model stays sparse.
 TELLING_SHARE = 0.1
 
 

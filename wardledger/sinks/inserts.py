@@ -68,13 +68,16 @@ def insert_candidates(
         vetted = fill_defaults(vetted, {REASON: HELD_BACK})
     accepted = vetted.where(F.isnull(REASON)).drop(REASON)
 
-    def numbered() -> DataFrame:
-        return number_rows(accepted, table.key, last_id + 1) if table.assigned_key else accepted
+    def keyed() -> DataFrame:
+        if table.assigned_key:
+            return number_rows(accepted, table.key, last_id + 1)
+        # In sorted files, a later load can skip the pages outside its span of keys.
+        return accepted.sortWithinPartitions(table.key)
 
     rows, quarantine = warehouse.rows(table), warehouse.quarantine(table)
     inserted, rejected = concurrently(
         spark,
-        lambda: rows.draft(numbered()),
+        lambda: rows.draft(keyed()),
         lambda: quarantine.draft(vetted.where(F.isnotnull(REASON))),
     )
     if options.before_publish:
