@@ -11,8 +11,7 @@ from tests.support.tables import write_tables
 from wardledger.session import build_session
 
 JVM_OPTIONS = [
-    # Thousands of tiny queries gain nothing from the optimizing compiler.
-    "-XX:TieredStopAtLevel=1",
+    # Thousands of different queries generate more code than the default cache holds.
     "-XX:ReservedCodeCacheSize=1g",
     # Executors often run without a UTF-8 locale, and no result may depend on one.
     "-Dfile.encoding=US-ASCII",
