@@ -44,15 +44,19 @@ class Folder:
         names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
         return sorted(name.removeprefix(f"{column}=") for name in names)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small metadata file in the folder."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder."""
         system, path = (self / name)._hadoop
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small metadata file in the folder."""
+        self.write_bytes(name, text.encode())
+
     def read_text(self, name: str) -> str:
         """Read a small metadata file from the folder."""
         system, path = (self / name)._hadoop
