@@ -25,7 +25,6 @@ FEATURES = [
     ("n_noisy_words", "n_words", -1),
     ("n_digit_words", "n_words", -1),
     ("n_letter_words", "n_words", 1),
-    ("n_short_words", "n_words", 0),
     ("word_chars", "n_words", 0),
 ]
 

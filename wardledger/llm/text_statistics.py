@@ -21,7 +21,6 @@ WORD_KINDS = {
     "n_letter_words": r"\pL",
     "n_upper_words": r"^\P{Ll}*\p{Lu}\p{Lu}\P{Ll}*$",
     "n_digit_words": r"\pN",
-    "n_short_words": r"^\pL{1,3}[.,]?$",
     "n_noisy_words": r"[!?#*$%&|<>=~^_+]{2}",
 }
 
