@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.text import fold_sql, text_columns
 from wardledger.operators.cleaning import filter_not_null, project_rename
-from wardledger.session import prefer
+from wardledger.session import FORCE_SKEW_SPLIT
 
 # In a many-to-many join, a shuffled row meets about this many rows of the other side at most.
 ROWS_PER_TILE = 200
@@ -41,18 +41,21 @@ def join_skewed(
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
     A side that was just grouped by the keys needs no shuffle, which would rule the split out, so
-    its keys pass through `greatest(key, key)`: the same values, of unknown partitioning.
+    its keys pass through `greatest(key, key)`: the same values, of unknown partitioning. A next
+    step that relies on the join's partitioning rules it out as well, unless the session forces
+    splits. In other sessions the keys of `rows` are therefore hidden in the same way.
     """
-    prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    forced = rows.sparkSession.conf.get(FORCE_SKEW_SPLIT) == "true"
     text = text_columns(rows) if folded else []
 
-    def compared(name: str, value: str) -> str:
+    def compared(name: str, hidden: bool) -> str:
+        value = f"greatest(`{name}`, `{name}`)" if hidden else f"`{name}`"
         return fold_sql(value) if name in text else value
 
-    keys = [compared(name, f"greatest(`{name}`, `{name}`)") + f" AS `_key_{name}`" for name in on]
+    keys = [compared(name, hidden=True) + f" AS `_key_{name}`" for name in on]
     other = other.selectExpr(*keys, *[f"`{name}`" for name in other.columns if name not in on])
     equals = "<=>" if nulls_equal else "="
-    matches = " AND ".join(compared(name, f"`{name}`") + f" {equals} `_key_{name}`" for name in on)
+    matches = " AND ".join(compared(name, not forced) + f" {equals} `_key_{name}`" for name in on)
     return rows.join(other, F.expr(matches), how).drop(*[f"_key_{name}" for name in on])
 
 
