@@ -48,7 +48,9 @@ def test_pieces_lose_no_match_within_the_budget(passages, texts, rate):
     index = PassageIndex(pa.array(map(" ".join, passages)), rate)
     for text, found in zip(texts, index.search(pa.array(map(" ".join, texts))), strict=True):
         distances = [(plain_distance(one, text), n) for n, one in enumerate(passages) if one]
-        assert found == sorted(pair for pair in distances if pair[0] <= rate * len(passages[pair[1]]))
+        assert found == sorted(
+            pair for pair in distances if pair[0] <= rate * len(passages[pair[1]])
+        )
 
 
 @pytest.mark.parametrize("block_chars", [10**6, 200])
@@ -75,7 +77,9 @@ def test_planted_items_are_found_in_one_block_or_many(spark, block_chars):
 
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
-    assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
+    assert drop_contaminated(
+        documents(spark, ODD_ROWS), benchmark(spark, [])
+    ).count() == len(ODD_ROWS)
 
 
 def test_the_job_flags_every_verbatim_item_and_no_unrelated_document(spark, sample_dir):

@@ -15,7 +15,7 @@ from wardledger.llm.dom_features import node_features
 from wardledger.llm.main_text import extract_main_text, label_by_markup, train_content_model
 from wardledger.llm.tree_model import Trees
 
-MARKUP = "< > </ <p> </p> <div <b> </b> <li> <svg> <!-- <![ <? <a~href=x> & &# 9 ; \" x <h1>".split()
+MARKUP = '< > </ <p> </p> <div <b> </b> <li> <svg> <!-- <![ <? <a~href=x> & &# 9 ; " x <h1>'.split()
 
 
 def page(seed):
@@ -55,7 +55,10 @@ def weights(spark):
         ('a<span hidden>b</span><div style="display: none"><p>c</div>d', ["ad"]),
         ("<div><button>a<svg><title>b</title></div>c <svg/>d", ["c d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div>d", ["a", "b", "c", "d"]),
-        ("1 < 2 <![if x]>and<![endif]> &#" + "0" * 5000 + "65;&#" + "9" * 5000, ["1 < 2 and A\ufffd"]),
+        (
+            "1 < 2 <![if x]>and<![endif]> &#" + "0" * 5000 + "65;&#" + "9" * 5000,
+            ["1 < 2 and A\ufffd"],
+        ),
     ],
     ids=range(7),
 )
@@ -90,7 +93,9 @@ def test_messages_give_the_marginals_of_all_assignments():
 
 def test_held_out_pages_are_extracted_exactly(spark, weights):
     htmls, texts = zip(*map(page, range(100, 160)), strict=True)
-    assert tuple(row.text for row in extract_main_text(pages(spark, htmls), weights).collect()) == texts
+    assert tuple(
+        row.text for row in extract_main_text(pages(spark, htmls), weights).collect()
+    ) == texts
 
 
 def test_odd_pages(spark, weights):

@@ -88,7 +88,11 @@ def test_classes_equal_those_of_all_pairs_whatever_the_tile(spark, crowd, tile_b
 def test_a_tie_with_the_threshold_is_a_link(spark):
     words = [f"w{n}" for n in range(54)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:44])), (3, " ".join(words[11:]))]
-    assert sorted(near_duplicate_classes(documents(spark, rows)).collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert sorted(near_duplicate_classes(documents(spark, rows)).collect()) == [
+        (1, 1),
+        (2, 1),
+        (3, 3),
+    ]
 
 
 def test_exactly_one_row_of_each_class_stays(spark, crowd):
@@ -96,7 +100,9 @@ def test_exactly_one_row_of_each_class_stays(spark, crowd):
     docs = with_clashes(documents(spark, rows * 2))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter({first for _, first in expected})
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        {first for _, first in expected}
+    )
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -25,7 +25,10 @@ CAPACITY = 30
 def fewest_bins(sizes: tuple[int, ...], rooms: tuple[int, ...] = ()) -> int:
     if not sizes:
         return len(rooms)
-    choices = [(*rooms[:at], room - sizes[0], *rooms[at + 1 :]) for at, room in enumerate((*rooms, CAPACITY))]
+    choices = [
+        (*rooms[:at], room - sizes[0], *rooms[at + 1 :])
+        for at, room in enumerate((*rooms, CAPACITY))
+    ]
     return min(fewest_bins(sizes[1:], tuple(sorted(left))) for left in choices if min(left) >= 0)
 
 
@@ -108,7 +111,9 @@ def test_the_layout_does_not_depend_on_the_partitioning(spark):
 @pytest.mark.parametrize("length", [None, 0, 31])
 def test_a_length_that_cannot_be_placed_raises(spark, length):
     with pytest.raises(ValueError, match="between 1 and 30"):
-        pack_pieces(spark.createDataFrame([(1, 0, length)], "doc_id int, piece int, length int"), 30)
+        pack_pieces(
+            spark.createDataFrame([(1, 0, length)], "doc_id int, piece int, length int"), 30
+        )
 
 
 def test_an_empty_table_gives_no_sequence(spark):

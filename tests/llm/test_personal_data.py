@@ -23,8 +23,35 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PARTS = ["a@b.c", "_", "@", ".", "1.2", "256", "007", "4111 1111 ", "11111111", "+1 (555) ", "-", " ", "😀"]
-DISGUISES = [" at ", " dot ", "[at]", "(.)", "one", "zéro", "ｏ", "\u200b", "plus ", "ann", " . ", " AT "]
+PARTS = [
+    "a@b.c",
+    "_",
+    "@",
+    ".",
+    "1.2",
+    "256",
+    "007",
+    "4111 1111 ",
+    "11111111",
+    "+1 (555) ",
+    "-",
+    " ",
+    "😀",
+]
+DISGUISES = [
+    " at ",
+    " dot ",
+    "[at]",
+    "(.)",
+    "one",
+    "zéro",
+    "ｏ",
+    "\u200b",
+    "plus ",
+    "ann",
+    " . ",
+    " AT ",
+]
 
 DISGUISED = [
     ("email", "ann [at] mail [dot] example [dot] org"),
@@ -70,10 +97,14 @@ def test_plain_spans_equal_the_patterns_and_always_stay(text):
     assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
 
 
-@given(st.lists(st.sampled_from([*DISGUISES, "a.b", ".", " ", "_", "_dot_"]), max_size=9).map("".join))
+@given(
+    st.lists(st.sampled_from([*DISGUISES, "a.b", ".", " ", "_", "_dot_"]), max_size=9).map("".join)
+)
 @settings(max_examples=1000, deadline=None)
 def test_the_quick_scan_clears_only_texts_without_a_span(text):
-    assert pc.match_substring_regex(pa.scalar(text), MAY_BE_DISGUISED).as_py() or not find_spans(text)
+    assert pc.match_substring_regex(
+        pa.scalar(text), MAY_BE_DISGUISED
+    ).as_py() or not find_spans(text)
 
 
 def test_disguises_are_traced_to_their_source_characters(spark):
@@ -98,14 +129,18 @@ def test_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", " ", "one ", "a.", "a at ", "+1", "O", "a@"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", " ", "one ", "a.", "a at ", "+1", "O", "a@"]
+)
 def test_long_runs_are_searched_to_their_end(unit):
     text = unit * 60_000 + "; ann@example.org"
     assert find_spans(text)[-1] == ("email", len(text) - 15, len(text), False)
 
 
 def test_redaction_changes_nothing_but_the_identifiers(spark):
-    private = [(n, f"é{n}: ann [at] example.org, +1.20.30.40 555 010 or 10.0.0.1") for n in range(4000)]
+    private = [
+        (n, f"é{n}: ann [at] example.org, +1.20.30.40 555 010 or 10.0.0.1") for n in range(4000)
+    ]
     docs = with_clashes(documents(spark, ODD_ROWS + private))
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns

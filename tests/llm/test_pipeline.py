@@ -23,7 +23,9 @@ PLANTED = [
 def write_corpus(spark, folder, rows):
     marks = [(n, int(n < 100)) for n, _ in rows[:140] if n % 10]
     tables = {
-        "documents": with_clashes(documents(spark, rows).selectExpr("*", "length(text) AS n_chars")),
+        "documents": with_clashes(
+            documents(spark, rows).selectExpr("*", "length(text) AS n_chars")
+        ),
         "labels": spark.createDataFrame(marks, "doc_id long, quality int"),
         "benchmark": spark.createDataFrame([(1, ITEM)] * bool(rows), "item_id long, text string"),
     }

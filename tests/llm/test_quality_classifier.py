@@ -49,7 +49,9 @@ def test_odd_rows_all_get_a_score(spark):
     rows = [(n, junk(n, 60) if n % 3 == 0 else prose(n, 90)) for n in range(100, 400)]
     marks = [(n, int(n % 3 > 0)) for n in range(100, 340)] + [(None, 1), (1, None)]
     docs = with_clashes(documents(spark, ODD_ROWS + rows))
-    classifier = train_quality_classifier(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
+    classifier = train_quality_classifier(
+        docs, spark.createDataFrame(marks, "doc_id long, quality int")
+    )
     result = score_quality(docs, classifier).collect()
     assert [(row.doc_id, row.text) for row in result] == ODD_ROWS + rows
     assert all(0 <= row.score <= 1 for row in result)
@@ -60,7 +62,9 @@ def test_odd_rows_all_get_a_score(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_labels_every_score_is_a_half(spark, rows):
     docs = documents(spark, rows)
-    classifier = train_quality_classifier(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    classifier = train_quality_classifier(
+        docs, spark.createDataFrame([], "doc_id long, quality int")
+    )
     assert [row.score for row in score_quality(docs, classifier).collect()] == [0.5] * len(rows)
 
 
@@ -80,4 +84,6 @@ def test_held_out_labels_change_no_score(spark, scored, sample_dir, tmp_path):
     for name, rows in [("labels", flipped), ("documents", read_rows(sample_dir, "documents"))]:
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
     again = score_document_quality(spark, str(tmp_path)).collect()
-    assert [row.score for row in again] == pytest.approx([scored[row.doc_id].score for row in again])
+    assert [row.score for row in again] == pytest.approx(
+        [scored[row.doc_id].score for row in again]
+    )

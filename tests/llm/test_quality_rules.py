@@ -98,7 +98,9 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
         return np.array([[len(text)] for text in texts.to_pylist()], np.float32)
 
     docs = documents(spark, [(n, "x" * n) for n in range(1, 60)] * 2 + [(None, "")])
-    odd = labels(spark, [(1, 1), (1, 1), (1, 0), (2, 1), (2, 0), (3, None), (4, 7), (5, 0), (None, 1)])
+    odd = labels(
+        spark, [(1, 1), (1, 1), (1, 0), (2, 1), (2, 0), (3, None), (4, 7), (5, 0), (None, 1)]
+    )
     features, targets = labelled_features(docs, odd, "quality", lengths, 10)
     assert (features.tolist(), targets.tolist()) == ([[1], [5]], [1, 0])
     many = labels(spark, [(n, 1) for n in range(1000)])

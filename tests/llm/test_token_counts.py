@@ -16,7 +16,22 @@ from wardledger.llm.jobs import TOKENIZER, count_document_tokens
 from wardledger.llm.token_counts import count_tokens
 from wardledger.llm.tokenizer import ChunkedTokenizer, tokenizer_file
 
-AWKWARD = [" ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "\u0301", "\u0338", "'s", "'", ".", "=", "İ", "Σ"]
+AWKWARD = [
+    " ",
+    "  ",
+    "\n",
+    "\u00a0",
+    "\u3000",
+    "\x1c",
+    "\u0301",
+    "\u0338",
+    "'s",
+    "'",
+    ".",
+    "=",
+    "İ",
+    "Σ",
+]
 TEXTS = st.lists(
     st.sampled_from([*AWKWARD, "word", "Été", "12", "<|endoftext|>", "<|"]) | st.text(max_size=3)
 ).map("".join)
@@ -52,7 +67,9 @@ def test_a_tokenizer_whose_pre_tokens_span_words_is_refused():
 @pytest.mark.parametrize("broadcast", [0, 50, 10**6])
 def test_odd_rows_count_alike_whatever_is_broadcast(spark, broadcast):
     rows = ODD_ROWS + [(number, prose(number, 3)) for number in range(4000)]
-    counts = count_tokens(with_clashes(documents(spark, rows)), tokenizer_file(TOKENIZER), broadcast)
+    counts = count_tokens(
+        with_clashes(documents(spark, rows)), tokenizer_file(TOKENIZER), broadcast
+    )
     assert Counter(map(tuple, counts.collect())) == Counter(plain_count(*row) for row in rows)
 
 

@@ -29,7 +29,13 @@ CASES = [
     ("http://a.org/free-farm", "a.org", "/free-farm", None, "allow"),
     ("http://essex.org/specialist/alphabets", "essex.org", "/specialist/alphabets", None, "allow"),
     ("example.net/", "", "", None, "allow"),
-    ("http://a.org/" + "z/" * 200_000 + "xxx", "a.org", "/" + "z/" * 200_000 + "xxx", None, "block"),
+    (
+        "http://a.org/" + "z/" * 200_000 + "xxx",
+        "a.org",
+        "/" + "z/" * 200_000 + "xxx",
+        None,
+        "block",
+    ),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -42,7 +48,9 @@ def urls(spark, addresses):
 
 def test_rules_come_first_and_terms_decide_the_rest(spark):
     judged = judge_urls(with_clashes(urls(spark, [case[0] for case in CASES])), SITE_RULES)
-    assert list(map(tuple, judged.select("url", "host", "path", "rule", "verdict").collect())) == CASES
+    assert list(
+        map(tuple, judged.select("url", "host", "path", "rule", "verdict").collect())
+    ) == CASES
 
 
 def test_the_first_of_equal_rules_wins_and_no_term_is_needed(spark):
@@ -63,7 +71,9 @@ def test_the_automaton_finds_what_a_search_per_term_finds(parts):
 
 def test_the_job_judges_every_page(spark, sample_dir):
     rows = judge_page_urls(spark, sample_dir).collect()
-    assert sorted(row.page_id for row in rows) == [p["page_id"] for p in read_rows(sample_dir, "pages")]
+    assert sorted(row.page_id for row in rows) == [
+        p["page_id"] for p in read_rows(sample_dir, "pages")
+    ]
     assert {(row.rule is None, row.verdict) for row in rows} == {
         (by_terms, verdict) for by_terms in (True, False) for verdict in ("allow", "block")
     }

@@ -52,7 +52,9 @@ def test_every_page_comes_back(spark, archive):
         return kind, page_id, url, len(payload), digest, original, None if original else payload
 
     records = read_records(spark, str(archive)).collect()
-    assert Counter((*row[1:7], row.payload) for row in records) == Counter(expected(*p) for p in PAGES)
+    assert Counter((*row[1:7], row.payload) for row in records) == Counter(
+        expected(*p) for p in PAGES
+    )
     responses = {row.record_id: row.page_id for row in records if row.record_type == "response"}
     assert all(responses.get(row.refers_to_record) == row.refers_to for row in records)
 
@@ -63,7 +65,9 @@ def test_any_decoder_reads_a_bundle_and_the_index_covers_it(spark, archive):
     assert len(bundles) > 2
     for bundle in bundles:
         decoder = zstandard.ZstdDecompressor()
-        content = io.BytesIO(decoder.stream_reader(bundle.read_bytes(), read_across_frames=True).read())
+        content = io.BytesIO(
+            decoder.stream_reader(bundle.read_bytes(), read_across_frames=True).read()
+        )
         for entry in (entry for entry in entries if entry.bundle == bundle.name):
             assert parse_record(content.read(entry.length)).record_id == entry.record_id
         assert content.read() == b""

@@ -40,7 +40,8 @@ def find_leaks(
     column `leaks` is replaced.
     """
     searched = _searched(docs, benchmark, error_rate, block_chars)
-    return searched.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
+    with_leaks = F.col("row").withField("leaks", F.col("leaks"))
+    return searched.select(with_leaks.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -91,6 +92,8 @@ def _leaks_of_block(
 
     def search(texts: pa.Array) -> list[list[tuple]]:
         ids, pieces = shared.value
-        return [[(distance, ids[item]) for distance, item in found] for found in pieces.search(texts)]
+        return [
+            [(distance, ids[item]) for distance, item in found] for found in pieces.search(texts)
+        ]
 
     return map_texts(rows, "row.text", search, leaks_type)

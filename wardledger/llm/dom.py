@@ -135,7 +135,7 @@ class _TreeBuilder(HTMLParser):
             self._runs.append((data, self._link_depth > 0, top.inline_names))
 
     def end_text(self) -> None:
-        """Make a leaf of the text so far. It has the names of an inline element around all of it."""
+        """Make a leaf of the text so far. It takes the names of an inline element around it."""
         runs, self._runs = self._runs, []
         if runs and (text := " ".join("".join([run[0] for run in runs]).split())):
             linked = sum(len(data.strip()) for data, in_link, _ in runs if in_link)

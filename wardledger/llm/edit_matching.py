@@ -102,7 +102,9 @@ class PassageIndex:
             hits += np.stack([places, first, last], axis=1)[first < last].tolist()
         return sorted(hits)
 
-    def _verified(self, hits: dict[tuple, list[int]], text: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _verified(
+        self, hits: dict[tuple, list[int]], text: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
         by_passage = defaultdict(list)
         for (first, last), places in hits.items():
             for piece in range(first, last):

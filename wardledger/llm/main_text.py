@@ -78,7 +78,7 @@ def train_content_model(
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add `text` to every row: the blocks of its whole `html` that are more likely content than not.
+    """Add `text` to every row: the blocks of its whole `html` that are probably content.
 
     The blocks keep their order and are joined by line feeds. Null or empty html, and a page
     without an article, give the empty text. Repeated rows stay, and an existing column `text` is
@@ -93,7 +93,9 @@ def main_texts(htmls: list[str], weights: np.ndarray) -> list[str]:
     pages = list(map(parse_blocks, htmls))
     trees = Trees([[node.parent for node in nodes] for nodes in pages])
     is_content = iter(trees.beliefs(np.vstack(list(map(node_features, pages))), weights) > 0.5)
-    return ["\n".join(node.text for node in nodes if next(is_content) and node.text) for nodes in pages]
+    return [
+        "\n".join(node.text for node in nodes if next(is_content) and node.text) for nodes in pages
+    ]
 
 
 def content_states(nodes: list[Node], main_text: str) -> list[bool]:

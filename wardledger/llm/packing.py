@@ -83,7 +83,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
     @F.arrow_udf("sequence_id long, offset long")
     def place_of(ranks: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(slots.value.at(ranks.to_numpy()), ["sequence_id", "offset"])
+        return pa.StructArray.from_arrays(
+            slots.value.at(ranks.to_numpy()), ["sequence_id", "offset"]
+        )
 
     order = ["row.length", "row.doc_id", "row.piece", "tie_breaker"]
     place = place_of("rank")

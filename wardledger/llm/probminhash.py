@@ -39,9 +39,10 @@ class Shingles:
         words = split_words(pc.utf8_lower(texts))
         bounds = starts_of(np.maximum(words.counts, width))
         padded = np.zeros(bounds[-1], np.uint64)
-        padded[np.arange(len(words.codes)) + (bounds - words.offsets)[words.owners]] = words.hashes()
+        shifts = (bounds - words.offsets)[words.owners]
+        padded[np.arange(len(shifts)) + shifts] = words.hashes()
         windows = window_hashes(padded, width)
-        each = [np.sort(windows[start : end - width + 1]) for start, end in pairwise(bounds.tolist())]
+        each = [np.sort(windows[start : end - width + 1]) for start, end in pairwise(bounds)]
         keys, totals = np.concatenate(each), np.diff(bounds) - width + 1
 
         is_new = np.append(True, keys[1:] != keys[:-1])

@@ -1,4 +1,4 @@
-"""Counts over whole texts that tell prose from junk, in any language that is written with spaces."""
+"""Counts over whole texts that tell prose from junk, in any language written with spaces."""
 
 import numpy as np
 import pyarrow as pa

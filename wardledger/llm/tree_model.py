@@ -27,7 +27,7 @@ class Trees:
         self._levels = np.split(order, np.cumsum(np.bincount(depths))[:-1])
 
     def marginals(self, potentials: np.ndarray) -> np.ndarray:
-        """`[node, parent's state, own state]` as probabilities, from log-potentials of that shape."""
+        """`[node, parent's state, own state]` as probabilities, given such log-potentials."""
         # Upward: what a node's subtree says for each of its states. The last row takes the roots'.
         below = np.zeros((len(self.parents) + 1, 2))
         for level in reversed(self._levels):
@@ -58,5 +58,6 @@ def fit_weights(
     optimizer = Adam([weights], rate=0.3, steps=steps)
     for _ in range(steps):
         expected = trees.marginals((features @ weights).reshape(-1, 2, 2)).reshape(-1, 4)
-        optimizer.step([features.T @ (expected - observed).astype(features.dtype) + decay * weights])
+        errors = (expected - observed).astype(features.dtype)
+        optimizer.step([features.T @ errors + decay * weights])
     return weights

@@ -22,7 +22,8 @@ STRICT_TERMS = (
 
 # Words that are common in such addresses and in spam, by how seldom they are innocent.
 SOFT_TERMS = {
-    0.75: "adult bets betting erotic escort escorts gambling jackpot nude payday pills spam torrent",
+    0.75: "adult bets betting erotic escort escorts gambling jackpot nude payday pills spam "
+    "torrent",
     0.5: "ads adserver bet blackjack bonus cheap crack dating hookup loans lottery meds pharmacy "
     "poker popup replica roulette sex sexy slots track tracker",
     0.25: "buy cash click discount farm free girls hot prize win x",

@@ -39,7 +39,9 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def format_record(page: Page, payload: bytes, date: str, original: Page | None) -> tuple[str, bytes]:
+def format_record(
+    page: Page, payload: bytes, date: str, original: Page | None
+) -> tuple[str, bytes]:
     """The identifier and the bytes of a response, or of a revisit if there is an `original`."""
     digest = payload_digest(payload)
     block = (
