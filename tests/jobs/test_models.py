@@ -185,3 +185,32 @@ def test_planted_oddities_lead_the_audit(spark, tmp_path):
         ranked.where("audit_rank <= 3").select("so_bien_lai", "reason"),
         [(10, "service"), (20, "quantity"), (30, "waiver")],
     )
+
+
+def test_one_account_with_many_fee_groups_does_not_hide_the_others(spark, tmp_path):
+    lines = [{"ma_bn": 0, "nhom_vien_phi": f"own {n % 40}"} for n in range(8000)]
+    lines += [{"ma_bn": n, "nhom_vien_phi": f"other {n % 5}"} for n in range(1, 601)]
+    rows = segment_patients(spark, write_tables(tmp_path, billing_lines=lines)).collect()
+    assert len({row.segment for row in rows}) == 6
+    assert max(row.distance for row in rows) < 1e-6
+
+
+def test_extreme_waivers_and_zeros_rank_first(spark, tmp_path):
+    usual = {"ma_dv": "a", "so_luong": 1.0, "so_tien": 100.0, "mien_giam": 0.0}
+    odd = [{"mien_giam": 1e8}, {"so_tien": 0.0, "mien_giam": 500.0}, {"so_luong": 0.0}]
+    changes = [*odd, {"mien_giam": 200.0}, *[{"mien_giam": n % 20.0} for n in range(400)]]
+    lines = [usual | change | {"so_bien_lai": n} for n, change in enumerate(changes)]
+    ranked = sorted(
+        score_billing_anomalies(spark, write_tables(tmp_path, billing_lines=lines)).collect()
+    )
+    assert {row.so_bien_lai for row in ranked[:3]} == {0, 1, 2} and ranked[3].so_bien_lai == 3
+
+
+def test_every_department_of_a_stay_counts(spark, tmp_path):
+    lines = [
+        {"so_bien_lai": n, "ngay_vao": 0.0, "ngay_ra": days, "khoa_phong_chi_dinh": department}
+        for n, (ward, days) in enumerate([("surgery", 20.0), ("maternity", 2.0)] * 200)
+        for department in ("admissions", ward)
+    ]
+    rows = predict_length_of_stay(spark, write_tables(tmp_path, billing_lines=lines)).collect()
+    assert [row.predicted_days for row in rows] == pytest.approx([r.actual_days for r in rows], 0.2)

@@ -20,6 +20,9 @@ KINDS = ["service", "quantity", "waiver"]
 PRIOR_ITEMS = 10
 # The spread to assume of a logarithmic quantity and of a waived share until items show their own.
 PRIOR_SPREAD = {"quantity": 1.0, "waiver": 0.4}
+# A quantity or a bill of zero counts as this much, so that it is an extreme value and not a gap.
+SMALLEST_QUANTITY = 0.001
+SMALLEST_BILL = 1.0
 
 
 def score_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,8 @@ def score_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     waived share is from what is usual for the payer. `reason` names the largest part. Items
     without a diagnosis code are compared with each other.
     """
-    waived = F.try_divide(F.zeroifnull("mien_giam"), "so_tien")
+    bill = F.when(F.abs("so_tien") >= SMALLEST_BILL, F.col("so_tien")).otherwise(SMALLEST_BILL)
+    waived = F.zeroifnull("mien_giam") / bill
     items = checkpoint(
         filter_not_null(read_lines(spark, data_dir), ["so_bien_lai", "ma_dv"])
         .select(
@@ -38,8 +42,8 @@ def score_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
             fold_or_null("ma_icd").alias("ma_icd"),
             fold("ma_dv").alias("ma_dv"),
             fold("doi_tuong").alias("payer"),
-            F.log(F.abs("so_luong")).alias("quantity"),
-            F.when(waived > 2, 2.0).when(waived < -1, -1.0).otherwise(waived).alias("waiver"),
+            F.log(F.abs("so_luong") + SMALLEST_QUANTITY).alias("quantity"),
+            (F.signum(waived) * F.log2(1 + F.abs(waived))).alias("waiver"),
         )
         .distinct()
     )

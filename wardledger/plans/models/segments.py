@@ -1,21 +1,18 @@
 """Patients grouped by what they are billed for."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.amounts import total_if
 from wardledger.functions.text import fold
+from wardledger.functions.vectors import sparse_vector
 from wardledger.operators.cleaning import filter_not_null
 from wardledger.operators.joins import join_skewed
+from wardledger.operators.ordered import assign_surrogate_keys
 from wardledger.session import for_each
 from wardledger.sources.tables import read_lines
 from wardledger.workspace import checkpoint
 
-# While clustering, this many of the commonest fee groups have an axis each and all others share
-# one, so that stray spellings cannot inflate the centres. Distances are over all groups.
-OWN_AXES = 40
 # K-means can settle on a poor split, so the best of several starts is kept.
 STARTS = 3
 
@@ -36,13 +33,16 @@ def segment_patients(spark: SparkSession, data_dir: str, segments: int = 6) -> D
 
 
 def _profiles(billed: DataFrame) -> DataFrame:
-    sizes = billed.groupBy("fee_group").agg(F.sum("count").alias("lines"))
-    common = [row.fee_group for row in sizes.orderBy(F.desc("lines"), "fee_group").take(OWN_AXES)]
-    group, lines = F.col("fee_group"), F.col("count")
-    axes = [*[group == name for name in common], ~group.isin(common)]
-    profile = F.array(*[total_if(on_axis, lines) / F.sum(lines) for on_axis in axes])
-    return billed.groupBy("ma_bn").agg(
-        F.sum(lines).alias("lines"), array_to_vector(profile).alias("features")
+    """Each patient's shares as a sparse vector with an axis for every fee group."""
+    axes = assign_surrogate_keys(billed.select("fee_group").distinct(), "axis", ["fee_group"], 0)
+    entries = F.sort_array(F.collect_list(F.struct("axis", "count")))
+    shares = F.transform("entries.count", lambda lines: lines / F.col("lines"))
+    profile = sparse_vector(axes.count(), F.col("entries.axis"), shares)
+    return (
+        join_skewed(billed, axes, ["fee_group"])
+        .groupBy("ma_bn")
+        .agg(F.sum("count").alias("lines"), entries.alias("entries"))
+        .select("ma_bn", "lines", profile.alias("features"))
     )
 
 

@@ -1,11 +1,11 @@
 """The length of stay to expect on admission."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.spelling import simplify, word_grams
+from wardledger.functions.vectors import sparse_vector
 from wardledger.hospital import LONGEST_STAY_DAYS, SHORTEST_STAY_DAYS
 from wardledger.operators.cleaning import filter_not_null, fold_text
 from wardledger.operators.sets import drop_repeats
@@ -20,7 +20,7 @@ PRIOR_STAYS = 3.0
 
 
 def _tokens() -> Column:
-    """A stay's categories, its patient's decade of birth and the words of its diagnosis."""
+    """A line's categories, its patient's decade of birth and the words of its diagnosis."""
     values = {name: F.col(name) for name in CATEGORIES} | {"born": F.expr("nam_sinh DIV 10")}
     named = [F.concat(F.lit(f"{name}:"), value.cast("string")) for name, value in values.items()]
     words = word_grams(simplify(F.coalesce("chuan_doan", F.lit(""))))
@@ -31,29 +31,35 @@ def predict_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the predicted days of the stays whose receipt number is divisible by 5.
 
     The model is a ridge regression on the other stays. It is fitted to the logarithm of the days,
-    so it predicts the typical stay and is not drawn up by the rare very long one.
+    so it predicts the typical stay and is not drawn up by the rare very long one. A stay whose
+    lines name several departments, payers or diagnoses has the effects of them all.
     """
     spans = (
         filter_not_null(read_lines(spark, data_dir), ["so_bien_lai"])
         .selectExpr("so_bien_lai", "ngay_ra - ngay_vao AS actual_days", *PREDICTORS)
         .where(F.col("actual_days").between(SHORTEST_STAY_DAYS, LONGEST_STAY_DAYS))
     )
+    # Tokens are hashed first, which bounds the set of a stay however many lines it has.
+    bucket = F.when(F.isnotnull("token"), F.pmod(F.hash("token"), F.lit(HASH_BUCKETS)))
+    present = sparse_vector(
+        HASH_BUCKETS, F.sort_array("buckets"), F.array_repeat(F.lit(1.0), F.size("buckets"))
+    )
     stays = checkpoint(
         fold_text(drop_repeats(spans))
+        .withColumn("token", F.explode_outer(_tokens()))
         .groupBy("so_bien_lai")
-        .agg(*[F.min(name).alias(name) for name in ["actual_days", *PREDICTORS]])
-        .select("so_bien_lai", "actual_days", _tokens().alias("tokens"))
+        .agg(F.min("actual_days").alias("actual_days"), F.collect_set(bucket).alias("buckets"))
+        .select("so_bien_lai", "actual_days", present.alias("features"))
     )
-    hashing = HashingTF(numFeatures=HASH_BUCKETS, inputCol="tokens", outputCol="features")
     held_out = F.col("so_bien_lai") % 5 == 0
     training, testing = stays.where(~held_out), stays.where(held_out)
 
     size = training.count()
     if not size:
-        return testing.drop("tokens").withColumn("predicted_days", F.lit(None).cast("double"))
+        return testing.drop("features").withColumn("predicted_days", F.lit(None).cast("double"))
     regression = LinearRegression(regParam=PRIOR_STAYS / size, standardization=False, tol=1e-3)
-    model = regression.fit(hashing.transform(training).withColumn("label", F.log("actual_days")))
+    model = regression.fit(training.withColumn("label", F.log("actual_days")))
     days = f"least(greatest(exp(prediction), {SHORTEST_STAY_DAYS}), {LONGEST_STAY_DAYS})"
-    return model.transform(hashing.transform(testing)).selectExpr(
+    return model.transform(testing).selectExpr(
         "so_bien_lai", "actual_days", f"{days} AS predicted_days"
     )
