@@ -108,7 +108,8 @@ def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
 def test_band_keys_agree_about_as_often_as_the_texts_do(spark):
     texts = ["the quick brown fox 😀 jumps over", "abc", "the quick brown dog 😀 jumps over"]
     left, other, right = evaluate(spark, band_keys("x", 2000, 1), texts)
-    similarity = evaluate(spark, jaccard("x", F.lit(texts[2])), texts)[0]
+    grams = character_grams("x"), character_grams(F.lit(texts[2]))
+    similarity = evaluate(spark, jaccard(*grams), texts)[0]
 
     assert abs(sum(a == b for a, b in zip(left, right)) / 2000 - similarity) < 0.04
     assert not set(left) & set(other)

@@ -1,6 +1,6 @@
 """Jaccard similarity of texts by their three-character grams: exact, and as MinHash bands.
 
-The Arrow functions are defined inside their callers, so they reach the executors by value and the
+The Arrow function is defined inside its caller, so it reaches the executors by value and the
 package need not be installed there.
 """
 
@@ -11,18 +11,8 @@ from pyspark.sql import functions as F
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
-    """The share of two texts' distinct grams that both have. Each needs three characters."""
-
-    def grams(text: str) -> set[str]:
-        return {text[start : start + 3] for start in range(len(text) - 2)}
-
-    @F.arrow_udf("double")
-    def similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(map(grams, lefts.to_pylist()), map(grams, rights.to_pylist()))
-        return pa.array([len(a & b) / len(a | b) for a, b in pairs], pa.float64())
-
-    # Otherwise Spark would run it once for a filter and again for the result.
-    return similarity.asNondeterministic()(left, right)
+    """The share of the distinct grams in two arrays that both have. One must not be empty."""
+    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
 def band_keys(column: Column | str, bands: int, hashes: int) -> Column:

@@ -77,9 +77,11 @@ def _similar_texts(texts: DataFrame, threshold: float, recall: float) -> DataFra
         members = members.where(F.col("pairs") <= CROWDED_PAIRS).unionByName(split)
 
     pairs = _bucket_pairs(members)
+    with_grams = by_id.withColumn("grams", character_grams("text"))
     for side in "ab":
-        pairs = join_skewed(pairs, by_id.toDF(f"id_{side}", f"text_{side}"), [f"id_{side}"])
-    scored = pairs.select("text_a", "text_b", jaccard("text_a", "text_b").alias("similarity"))
+        own = with_grams.toDF(f"id_{side}", f"text_{side}", f"grams_{side}")
+        pairs = join_skewed(pairs, own, [f"id_{side}"])
+    scored = pairs.select("text_a", "text_b", jaccard("grams_a", "grams_b").alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
@@ -161,8 +163,5 @@ def _other_texts(found: DataFrame, records: DataFrame, threshold: float) -> Data
     fewer, more = (unsized(rare).toDF("bucket", f"owner_{side}", f"text_{side}") for side in "ab")
     pairs = join_many_to_many(doubtful, fewer, ["owner_a"])
     pairs = join_many_to_many(pairs, more, ["bucket", "owner_b"])
-    return (
-        pairs.drop("bucket")
-        .distinct()
-        .select("owner_a", "owner_b", jaccard("text_a", "text_b").alias("similarity"))
-    )
+    similarity = jaccard(character_grams("text_a"), character_grams("text_b")).alias("similarity")
+    return pairs.drop("bucket").distinct().select("owner_a", "owner_b", similarity)
