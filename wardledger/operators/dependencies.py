@@ -1,8 +1,10 @@
 """Functional dependencies and keys, measured from the rows of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from wardledger.operators.sets import listed
 
 ColumnSet = frozenset[str]
 
+# A task counts value pairs over this many bytes of rows at a time.
+COUNTING_BYTES = 64 << 20
+
 
 def measure_dependencies(df: DataFrame, determinants: Sequence[str]) -> DataFrame:
     """How well each of the `determinants` determines each other column, exactly.
@@ -20,26 +25,20 @@ def measure_dependencies(df: DataFrame, determinants: Sequence[str]) -> DataFram
     determinant's values, `violating_keys` those seen with several dependent values, and
     `rows_to_change` the fewest rows to change for the dependency to hold.
 
-    All pairs share one scan and three counts, each combined before its shuffle.
+    All pairs share one scan, and are counted in each task before anything is shuffled.
     """
     columns = df.columns
-    cells = F.array(*[value.cast("string") for value in comparable(df, columns)])
-    positions = F.lit([columns.index(name) for name in determinants])
-    pairs = (
-        df.select(cells.alias("cells"))
-        .withColumn("determinant", F.explode(positions))
-        .withColumn("key", F.get("cells", F.col("determinant")))
-        .where(F.isnotnull("key"))
-        .select("determinant", "key", F.posexplode("cells").alias("dependent", "value"))
-    )
+    cells = df.select(*comparable(df, columns)).select(*[F.col(c).cast("string") for c in columns])
+    places = [columns.index(name) for name in determinants]
     per_key = (
-        pairs.groupBy(*pairs.columns)
-        .count()
+        _count_pairs(cells, places)
+        .groupBy("determinant", "dependent", "key", "value")
+        .agg(F.sum("count").alias("count"))
         .groupBy("determinant", "dependent", "key")
         .agg((F.sum("count") - F.max("count")).alias("strays"))
     )
     dependents = listed(df.sparkSession, "dependent", range(len(columns)))
-    every_pair = dependents.withColumn("determinant", F.explode(positions))
+    every_pair = dependents.withColumn("determinant", F.explode(F.lit(places)))
     names = F.lit(columns)
     return (
         per_key.unionByName(every_pair, allowMissingColumns=True)
@@ -55,6 +54,41 @@ def measure_dependencies(df: DataFrame, determinants: Sequence[str]) -> DataFram
     )
 
 
+def _count_pairs(cells: DataFrame, determinants: Sequence[int]) -> DataFrame:
+    """Partial counts of the (key, value) pairs of each determinant and other column, by position.
+
+    Columns are dictionary-encoded and counted as pairs of integers, so only distinct pairs ever
+    become rows.
+    """
+    names = ["determinant", "dependent", "key", "value", "count"]
+
+    def count(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        coded = [column.combine_chunks().dictionary_encode("encode") for column in table.columns]
+        for determinant in determinants:
+            keys, keyed = coded[determinant], table[determinant].is_valid().to_numpy()
+            high = keys.indices.to_numpy()[keyed].astype(np.int64) << 32
+            for dependent, values in enumerate(coded):
+                pairs, rows = np.unique(high | values.indices.to_numpy()[keyed], return_counts=True)
+                which = [np.full(len(pairs), place, np.int32) for place in (determinant, dependent)]
+                key = keys.dictionary.take(pairs >> 32)
+                value = values.dictionary.take(pairs & 0xFFFFFFFF)
+                yield pa.record_batch([*which, key, value, rows], names=names)
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            if sum(one.nbytes for one in held) >= COUNTING_BYTES:
+                yield from count(held)
+                held = []
+            held.append(batch)
+        if held:
+            yield from count(held)
+
+    schema = "determinant int, dependent int, key string, value string, count bigint"
+    return cells.mapInArrow(count_partition, schema)
+
+
 def count_combinations(df: DataFrame, column_sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
     """The exact number of distinct value combinations of each set, in one scan."""
     column_sets = list(column_sets)
