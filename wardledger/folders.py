@@ -28,11 +28,27 @@ class Folder:
         system, path = self._hadoop
         return system.makeQualified(path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow opens the folder on an executor."""
+        return self.uri.replace("s3a://", "s3://", 1)
+
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        system, path = self._hadoop
+        return Folder(self.spark, system.makeQualified(path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a folder at the path, and not a file or nothing."""
         system, path = self._hadoop
         return system.isDirectory(path)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        system, path = self._hadoop
+        return system.getContentSummary(path).getLength()
+
     def make(self) -> None:
         """Create the folder and its parents where they are absent."""
         system, path = self._hadoop
@@ -40,9 +56,19 @@ class Folder:
 
     def values(self, column: str) -> list[str]:
         """The values of the subfolders named `column=value`, sorted."""
-        system, pattern = (self / f"{column}=*")._hadoop
-        names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
-        return sorted(name.removeprefix(f"{column}=") for name in names)
+        return sorted(name.removeprefix(f"{column}=") for (name,) in self.find(f"{column}=*"))
+
+    def find(self, *patterns: str) -> list[list[str]]:
+        """The names, one per level, of what matches a pattern for each level below the folder."""
+        system, pattern = (self / "/".join(patterns))._hadoop
+        paths = [status.getPath().toString() for status in system.globStatus(pattern) or []]
+        return [path.split("/")[-len(patterns) :] for path in paths]
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy a folder of small metadata files, if it exists."""
+        if self.exists():
+            files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+            files.copy(*self._hadoop, *target._hadoop, False, self.spark._jsc.hadoopConfiguration())
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in the folder."""

@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardledger.folders import Folder, Scratch
 
@@ -18,6 +19,13 @@ DRAFT = "_draft"
 _PART_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
+def checked_name(name: str) -> str:
+    """`name`, if it is safe as the name of a part."""
+    if not _PART_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} must consist of letters, digits, '.', '_' and '-'")
+    return name
+
+
 class AppendTable:
     """A table whose rows are those of all its parts."""
 
@@ -26,9 +34,7 @@ class AppendTable:
         self.schema = schema
 
     def _part(self, name: str) -> Folder:
-        if not _PART_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} must consist of letters, digits, '.', '_' and '-'")
-        return self.folder / f"{PART}={name}"
+        return self.folder / f"{PART}={checked_name(name)}"
 
     def parts(self) -> list[str]:
         """The names of the published parts."""
@@ -98,6 +104,27 @@ class SnapshotTable:
         return self._table.read([str(number) for number in chosen]).drop(PART)
 
 
+class UpdateTable:
+    """A table with one row per key, to which each micro-batch writes only the rows it changed."""
+
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
+        self._table = AppendTable(folder, schema)
+        self._keys = keys
+
+    def update(self, changed: DataFrame, number: int) -> None:
+        """Publish the rows of micro-batch `number`. They supersede earlier ones of their keys."""
+        # A replay computes its rows again, because that is what commits the stream's state.
+        self._table.publish(self._table.draft(changed), str(number))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those `before` a micro-batch. A filter on keys reaches the files."""
+        parts = [part for part in self._table.parts() if before is None or int(part) < before]
+        rows = self._table.read(parts)
+        values = F.struct(*[name for name in rows.columns if name not in [*self._keys, PART]])
+        latest = F.max_by(values, F.col(PART).cast("bigint")).alias("latest")
+        return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
+
+
 def write_table(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, refusing to replace one, and return it as written."""
     df.write.parquet(folder.path, partitionBy=list(partition_by))

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -55,6 +55,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `checkpoint` function whose files are deleted when the block ends.
+
+    By default Spark keeps every checkpoint, which a stream that runs for months cannot afford.
+    """
+    made = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept = checkpoint(df)
+        made.append(kept)
+        return kept
+
+    try:
+        yield keep
+    finally:
+        for df in made:
+            files = df._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            system, path = Folder(df.sparkSession, files)._hadoop
+            system.delete(path, True)
+
+
 @contextmanager
 def stage(df: DataFrame) -> Iterator[DataFrame]:
     """Compute `df` once for the readers inside the block, and release it afterwards.
