@@ -26,7 +26,7 @@ class PlainWarehouse:
 
     def load(self, lines: list[dict], strict: bool = False) -> dict[str, Counter]:
         """Load one batch; count each table's `pending`, `rejected` and `inserted` rows."""
-        return {table.label: self._insert(table, lines, strict) for table in TABLES}
+        return {t.label: self.insert(t, self._proposals(t, lines), strict) for t in TABLES}
 
     def _proposals(self, table: Table, lines: list[dict]) -> list[dict]:
         if table.label == "Staffs":
@@ -47,11 +47,11 @@ class PlainWarehouse:
             for visit_id in visits[line["ma_bn"], line["so_bien_lai"]]
         ]
 
-    def _insert(self, table: Table, lines: list[dict], strict: bool) -> Counter:
+    def insert(self, table: Table, rows: list[dict], strict: bool = False) -> Counter:
+        """Vet and insert the proposed rows of one table."""
         stored = self.rows[table.label]
         keys = {t.label: {fold(row[t.key]) for row in self.rows[t.label]} for t in TABLES}
         known = {folded(map(row.get, table.content)) for row in stored}
-        rows = self._proposals(table, lines)
         if self.majority and not table.assigned_key:
             rows = _winners(rows, [name.removesuffix("_id") for name in table.content])
         proposed = {folded(map(row.get, table.content)) for row in rows}

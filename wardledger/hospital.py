@@ -126,6 +126,7 @@ VISITS = Table(
         *_exported("khoa_phong_chi_dinh", "doi_tuong"),
     ),
     assigned_key=True,
+    sorted_by="so_bien_lai",
 )
 
 DIAGNOSIS = Table(
@@ -137,6 +138,7 @@ DIAGNOSIS = Table(
         *_exported("chuan_doan", "ma_icd", "chuan_doan_kem_theo", "ma_icd_kem_theo", "xu_tri"),
     ),
     assigned_key=True,
+    sorted_by="visit_id",
 )
 
 SERVICE_DETAILS = Table(
@@ -150,6 +152,7 @@ SERVICE_DETAILS = Table(
         *_exported(*MEASURES),
     ),
     assigned_key=True,
+    sorted_by="so_bien_lai",
 )
 
 # Parents come before the tables that refer to them.

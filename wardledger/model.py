@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from dataclasses import field as setting
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class Table:
 
     Reports call it by `label`; its folder is called by `name`. With `assigned_key`, loads number
     the rows themselves. With `stored_key_wins`, a row whose key is stored is skipped whatever
-    else it says; otherwise it is skipped only if all its columns are stored.
+    else it says; otherwise it is skipped only if all its columns are stored. Its files are
+    sorted by the column in which loads look rows up: `sorted_by`, or else the key.
     """
 
     label: str
@@ -39,6 +41,11 @@ class Table:
     fields: tuple[Field, ...]
     assigned_key: bool = False
     stored_key_wins: bool = False
+    sorted_by: str | None = setting(default=None, compare=False)
+
+    @property
+    def lookup(self) -> str:
+        return self.sorted_by or self.key
 
     @property
     def key(self) -> str:

@@ -12,7 +12,7 @@ earliest first, but in one pass: what a batch finds in the table is what was sto
 was first accepted in an earlier batch, and that is a minimum per key instead of a loop.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,17 @@ def arrived(since: str = SINCE) -> Column:
 
 
 def vet(
-    candidates: DataFrame, table: Table, stored: DataFrame, parents: Mapping[str, DataFrame]
+    candidates: DataFrame,
+    table: Table,
+    stored: DataFrame,
+    parents: Mapping[str, DataFrame],
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """The candidates that are not stored, with a `reason` that is null for those to insert.
 
     `candidates` are distinct rows of the table's content columns. `parents` holds, by label, the
     tables to check foreign keys against, each with its key first; other foreign keys are trusted.
+    `keep` stores the rows that are read more than once.
     """
     batch = batch_columns(candidates)
     if table.stored_key_wins:
@@ -56,7 +61,7 @@ def vet(
 
     broken: dict[str, Column] = {}
     if not table.assigned_key:
-        rows = checkpoint(rows)
+        rows = keep(rows)
         rows, broken = _check_key(rows, table, stored)
     broken |= value_rules(table)
     for field in table.foreign_keys:

@@ -5,6 +5,9 @@ otherwise splits the partitions of a hot key over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from wardledger.session import FORCE_SKEW_SPLIT
 
 # In a many-to-many join, a shuffled row meets about this many rows of the other side at most.
 ROWS_PER_TILE = 200
+# The values of a batch are covered by this many ranges at most.
+SPANS = 8
 
 
 def unsized(side: DataFrame) -> DataFrame:
@@ -135,10 +140,32 @@ def scope_to_batch(
 
 
 def value_range(batch: DataFrame, column: str) -> Column:
-    """A filter for the span of values that `batch` has in `column`.
+    """A filter that keeps every value that `batch` has in an integer `column`, and few others.
 
     Receipt numbers and assigned ids grow over time, so on a stored table this filter lets Parquet
     skip the years of history that a batch cannot match, before any join.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(low, high)
+    return overlapping(value_spans(batch, column), column, column)
+
+
+def overlapping(spans: Sequence[tuple[int, int]], first: str, last: str) -> Column:
+    """Whether the values from the column `first` to the column `last` touch any of the spans."""
+    touches = [(F.col(last) >= low) & (F.col(first) <= high) for low, high in spans]
+    return reduce(or_, touches, F.lit(False))
+
+
+def value_spans(batch: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that cover an integer `column`, parted at its widest gaps.
+
+    A stray value thus gets a range of its own, instead of stretching one over all history.
+    """
+    values = batch.select(F.col(column).alias("value")).dropna()
+    middle = values.agg(F.percentile_approx("value", 0.5, 100)).first()[0] or 0
+    # Bins widen with their distance from the middle, so about 2,000 cover all 64-bit numbers.
+    distance = F.col("value").cast("double") - middle
+    place = F.round(16 * F.signum(distance) * F.log2(1 + F.abs(distance)))
+    bins = [row[1:] for row in values.groupBy(place).agg(F.min("value"), F.max("value")).collect()]
+    bins.sort()
+    widest = sorted(range(1, len(bins)), key=lambda after: bins[after - 1][1] - bins[after][0])
+    cuts = sorted({0, *widest[: SPANS - 1], len(bins)})
+    return [(bins[start][0], bins[end - 1][1]) for start, end in pairwise(cuts)]

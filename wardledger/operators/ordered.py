@@ -44,6 +44,25 @@ def number_rows(df: DataFrame, id_column: str, start: int = 1) -> DataFrame:
     return df.select((first_id + position).alias(id_column), "*")
 
 
+def number_rows_by(df: DataFrame, id_column: str, group: str, start: int = 1) -> DataFrame:
+    """Like `number_rows`, but all rows of a smaller `group` come first. There must be few groups.
+
+    The partitions of `df` have to be sorted by `group`.
+    """
+    # The group as text, where the empty text stands for null, looks up a partition's offsets.
+    label = F.concat_ws("", group)
+    runs = df.groupBy(F.isnotnull(group), group, F.spark_partition_id(), label).count().collect()
+    offsets = [{} for _ in range(max((run[2] for run in runs), default=0) + 1)]
+    passed = [0] * len(offsets)
+    for _, _, partition, name, size in sorted(runs):
+        offsets[partition][name] = start - passed[partition]
+        start += size
+        passed[partition] += size
+    table = F.from_json(F.lit(json.dumps(offsets)), "array<map<string, bigint>>")
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    return df.select((F.get(table, F.spark_partition_id())[label] + position).alias(id_column), "*")
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],

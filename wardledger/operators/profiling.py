@@ -96,3 +96,11 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], share: float) -> DataFr
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") / df.agg(F.count("*")).scalar() >= share)
     )
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A text that stays the same while the rows do, in whatever order and files they lie."""
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in df.columns)
+    hashed = f"CAST(xxhash64({values}) AS decimal(28))"
+    rows, hashes = df.selectExpr("count(*)", f"sum({hashed})").first()
+    return f"{rows}.{hashes or 0}"

@@ -19,12 +19,15 @@ from wardledger.hospital import (
     RECEIPTS,
     SERVICE_DETAILS,
     SERVICES,
+    STAFF_ROLES,
     STAFFS,
     VISITS,
 )
 from wardledger.model import Table
-from wardledger.operators.admission import BATCH, SINCE
-from wardledger.operators.joins import value_range
+from wardledger.operators.admission import BATCH, REASON, SINCE
+from wardledger.operators.joins import join_skewed, value_range
+from wardledger.operators.profiling import fingerprint
+from wardledger.operators.sets import distinct_entities
 from wardledger.plans.loading import candidates
 from wardledger.session import submit
 from wardledger.sinks.inserts import InsertOptions, insert_candidates
@@ -63,11 +66,12 @@ def load_lines(
     Stored rows and ids never change. `lines` is read once per table, so it should be stored or
     staged.
 
-    `name` stands for these lines and must not be given to others. Running a load again under its
+    `name` stands for these lines, and giving it to others raises. Running a load again under its
     name does only the tables it had not finished. Under a new name all lines are vetted again,
-    which inserts only what has become acceptable since.
+    which inserts only what is new or has become acceptable since.
     """
     lines = lines.selectExpr(*EXPORT_COLUMNS, *([BATCH] if options.by_batch else []))
+    warehouse.claim(name, "lines", fingerprint(lines))
     _Load(warehouse, lines, name, options).run()
 
 
@@ -159,8 +163,24 @@ class _Load:
             parents={parent.label: self._parent(parent) for parent in checked_against},
             scope=scope,
             options=self.options,
+            explain=lambda rejected: (
+                self._name_refused_staff(rejected, table) if STAFFS in checked_against else rejected
+            ),
         )
 
+    def _name_refused_staff(self, rejected: DataFrame, table: Table) -> DataFrame:
+        """Replace the made-up ids of refused staff by a `detail` with their roles and names."""
+        names, _ = self._staff_lookup
+        details = []
+        for column in (f.name for f in table.foreign_keys if f.refers_to == STAFFS.label):
+            role = column.removesuffix("_id")
+            refused = F.col(REASON).contains(f"no_parent:{column}")
+            rejected = join_skewed(rejected, names.toDF(column, role), [column], "left")
+            rejected = rejected.withColumn(column, F.when(~refused, F.col(column)))
+            details.append(F.when(refused, F.col(role)).alias(role))
+        detail = F.nullif(F.to_json(F.struct(*details)), F.lit("{}"))
+        return rejected.withColumn("detail", detail).drop(*STAFF_ROLES)
+
     def _parent(self, table: Table) -> DataFrame:
         """The rows of a loaded table that the lines can refer to, and since which batch."""
         rows = self.warehouse.rows(table).read()
@@ -180,6 +200,6 @@ class _Load:
         refused = self.warehouse.quarantine(STAFFS).read_part(self.name)
         if refused.isEmpty():
             return stored, []
-        names = refused.select(fold("staff_name").alias("staff_name")).distinct()
-        unused_id = F.xxhash64("staff_name").bitwiseOR(-(2**63))
+        names = distinct_entities(refused, ["staff_name"])
+        unused_id = F.xxhash64(fold("staff_name")).bitwiseOR(-(2**63))
         return stored.unionByName(names.withColumn("staff_id", unused_id)), [STAFFS]

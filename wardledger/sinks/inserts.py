@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.folders import Scratch
 from wardledger.model import Table
-from wardledger.operators.admission import REASON, batch_columns, vet
+from wardledger.operators.admission import BATCH, REASON, batch_columns, vet
 from wardledger.operators.cleaning import fill_defaults
-from wardledger.operators.ordered import number_rows
+from wardledger.operators.ordered import number_rows, number_rows_by
 from wardledger.session import concurrently
-from wardledger.sinks.warehouse import Warehouse
-from wardledger.workspace import checkpoint
+from wardledger.sinks.parts import AppendTable
+from wardledger.sinks.warehouse import Warehouse, note_last_id
+from wardledger.workspace import temporary_checkpoints
 
 _log = logging.getLogger(__name__)
 
@@ -45,41 +47,36 @@ def insert_candidates(
     parents: Mapping[str, DataFrame] | None = None,
     scope: Column | None = None,
     options: InsertOptions = InsertOptions(),
+    explain: Callable[[DataFrame], DataFrame] = lambda rejected: rejected,
 ) -> None:
     """Put every candidate that is not stored into the table or its quarantine, as part `name`.
 
     See `vet` for the rules and for `parents`. `scope` is a filter that keeps all stored rows
     the candidates could collide with. Assigned ids continue from the stored maximum, and later
-    batches get higher ones.
+    batches get higher ones. `explain` may add a `detail` to the rejected rows.
     """
-    spark = warehouse.spark
+    spark, batch = warehouse.spark, batch_columns(candidates)
+    rows, quarantine = warehouse.rows(table), warehouse.quarantine(table)
     stored = warehouse.read(table)
     in_scope = stored if scope is None else stored.where(scope)
-    vetted = vet(candidates, table, in_scope, parents or {})
-    batch = batch_columns(vetted)
-    if table.assigned_key and (batch or options.repeatable_ids):
-        vetted = vetted.orderBy(*batch, *table.content)
-    vetted, last_id = concurrently(
-        spark, lambda: checkpoint(vetted), lambda: _last_id(stored, table)
-    )
-
-    if options.strict and not vetted.where(F.isnotnull(REASON)).isEmpty():
-        _log.warning("Load %s: %s is refused; see its quarantine", name, table.label)
-        vetted = fill_defaults(vetted, {REASON: HELD_BACK})
-    accepted = vetted.where(F.isnull(REASON)).drop(REASON)
-
-    def keyed() -> DataFrame:
-        if table.assigned_key:
-            return number_rows(accepted, table.key, last_id + 1)
-        # In sorted files, a later load can skip the pages outside its span of keys.
-        return accepted.sortWithinPartitions(table.key)
-
-    rows, quarantine = warehouse.rows(table), warehouse.quarantine(table)
-    inserted, rejected = concurrently(
-        spark,
-        lambda: rows.draft(keyed()),
-        lambda: quarantine.draft(vetted.where(F.isnotnull(REASON))),
-    )
+    with temporary_checkpoints() as keep:
+        vetted = vet(candidates, table, in_scope, parents or {}, keep)
+        if table.assigned_key and options.repeatable_ids:
+            vetted = vetted.orderBy(*batch, *table.content)
+        elif table.assigned_key and batch:
+            vetted = vetted.sortWithinPartitions(*batch)
+        vetted, last_id = concurrently(
+            spark, lambda: keep(vetted), lambda: warehouse.last_id(table)
+        )
+
+        if options.strict and not vetted.where(F.isnotnull(REASON)).isEmpty():
+            _log.warning("Load %s: %s is refused; see its quarantine", name, table.label)
+            vetted = fill_defaults(vetted, {REASON: HELD_BACK})
+        inserted, rejected = concurrently(
+            spark,
+            lambda: _draft(rows, table, vetted.where(F.isnull(REASON)).drop(REASON), last_id),
+            lambda: quarantine.draft(explain(vetted.where(F.isnotnull(REASON)))),
+        )
     if options.before_publish:
         options.before_publish(table)
     # The table's part marks the insert as finished, so it comes last.
@@ -88,5 +85,15 @@ def insert_candidates(
     _log.info("Load %s: %s is done", name, table.label)
 
 
-def _last_id(stored: DataFrame, table: Table) -> int:
-    return (stored.agg(F.max(table.key)).first()[0] or 0) if table.assigned_key else 0
+def _draft(rows: AppendTable, table: Table, accepted: DataFrame, last_id: int) -> Scratch:
+    """Write the rows sorted, so that a later load can skip the pages outside its spans."""
+    if not table.assigned_key:
+        return rows.draft(accepted.sortWithinPartitions(table.lookup))
+    if batch_columns(accepted):
+        numbered = number_rows_by(accepted, table.key, BATCH, last_id + 1)
+    else:
+        numbered = number_rows(accepted, table.key, last_id + 1)
+    in_order = numbered.sortWithinPartitions(table.lookup)
+    draft, size = concurrently(accepted.sparkSession, lambda: rows.draft(in_order), accepted.count)
+    note_last_id(draft, last_id + size)
+    return draft

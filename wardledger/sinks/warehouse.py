@@ -4,12 +4,14 @@
     <location>/generation=<n>/<table>.parquet/part=<load>/      rows that a load inserted
     <location>/generation=<n>/quarantine/<table>/part=<load>/   rows that it rejected
     <location>/generation=<n>/reports/<report>/part=<load>/     what it reported
+    <location>/generation=<n>/loads/<load>/                     fingerprints of its input
 
-A reset starts the next generation. The files of earlier ones are left for their owner to purge.
+A reset, a compaction or a withdrawal starts the next generation. The files of earlier ones, with
+their quarantine and reports, are left for their owner to purge.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 from wardledger.folders import Folder, Scratch
 from wardledger.model import Field, Table, schema_of
 from wardledger.operators.admission import BATCH, REASON
-from wardledger.sinks.parts import DRAFT, PART, AppendTable
+from wardledger.session import for_each
+from wardledger.sinks.parts import DRAFT, PART, AppendTable, checked_name
 
 _GENERATION = "generation"
 _DEFINITIONS = "_tables.json"
+_LAST_ID = "_last_id."
 _TABLE_AND_PART = rf"/([^/]+?)(?:\.parquet)?/{PART}=([^/]+)/[^/]+\z"
 
 
@@ -51,15 +55,33 @@ class Warehouse:
         return AppendTable(self.folder / f"{table.name}.parquet", f"{table.schema}, {BATCH} date")
 
     def quarantine(self, table: Table) -> AppendTable:
-        """The table's rejected candidates, each with a `reason`."""
+        """The table's rejected candidates, each with a `reason` and perhaps a `detail`."""
         content = schema_of(field for field in table.fields if field.name in table.content)
-        schema = f"{content}, {BATCH} date, {REASON} string"
+        schema = f"{content}, {BATCH} date, {REASON} string, detail string"
         return AppendTable(self.folder / "quarantine" / table.name, schema)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later inserts do not change the result."""
         return self.rows(table).read().select(*table.columns)
 
+    def last_id(self, table: Table) -> int:
+        """The highest id that was ever assigned, or 0. Only parts that noted none are scanned."""
+        if not table.assigned_key:
+            return 0
+        rows = self.rows(table)
+        notes = dict(rows.folder.find(f"{PART}=*", f"{_LAST_ID}*"))
+        ids = [int(note.removeprefix(_LAST_ID)) for note in notes.values()]
+        if others := [part for part in rows.parts() if f"{PART}={part}" not in notes]:
+            ids += rows.read(others).agg(F.max(table.key)).first()
+        return max((number for number in ids if number is not None), default=0)
+
+    def claim(self, name: str, what: str, fingerprint: str) -> None:
+        """Tie a load's `name` to the fingerprint of its input. Raises if it has another one."""
+        claims = self.folder / "loads" / checked_name(name)
+        if claims.values(what) not in ([], [fingerprint]):
+            raise ValueError(f"the load {name!r} had other {what}; give this one a new name")
+        (claims / f"{what}={fingerprint}").make()
+
     def append_rows(self, df: DataFrame, table: Table, name: str) -> None:
         """Append the table's columns of `df`, by name and unchecked, as the part `name`."""
         typed = [f"CAST({field.name} AS {field.data_type})" for field in table.fields]
@@ -89,6 +111,11 @@ class Warehouse:
         return reports.read_part(name)
 
 
+def note_last_id(part: Folder, last_id: int) -> None:
+    """Record the highest id so far with a part, so that later loads need not search for it."""
+    part.write_text(f"{_LAST_ID}{last_id}", "")
+
+
 def _latest_generation(root: Folder) -> int:
     return max(map(int, root.values(_GENERATION)), default=0)
 
@@ -113,3 +140,35 @@ def create_warehouse(
     if warehouse.tables != tuple(tables):
         raise ValueError(f"the warehouse at {location} was created with other tables or rules")
     return warehouse
+
+
+def next_generation(
+    warehouse: Warehouse, contents: Mapping[Table, DataFrame], name: str
+) -> Warehouse:
+    """Replace all tables at once by `contents`, each as the one part `name`.
+
+    Ids go on above all earlier ones, finished loads stay finished, and feeds keep their progress.
+    """
+    root = Folder(warehouse.spark, warehouse.location)
+    number = int(warehouse.folder.path.rpartition("=")[2]) + 1
+
+    def write(table: Table) -> None:
+        old = warehouse.rows(table)
+        new = AppendTable(draft / f"{table.name}.parquet", old.schema)
+        new.append(contents[table], name)
+        if table.assigned_key:
+            highest = new.read().agg(F.max(table.key)).first()[0] or 0
+            last_id = max(highest, warehouse.last_id(table))
+        for path in new.paths([name, *old.parts()]):
+            part = Folder(warehouse.spark, path)
+            part.make()
+            if table.assigned_key:
+                note_last_id(part, last_id)
+
+    with Scratch(root, DRAFT) as draft:
+        draft.write_text(_DEFINITIONS, warehouse.folder.read_text(_DEFINITIONS))
+        for_each(warehouse.spark, write, warehouse.tables)
+        for kept in ("loads", "feeds"):
+            (warehouse.folder / kept).copy_to(draft / kept)
+        draft.move_to(root / f"{_GENERATION}={number}")
+    return Warehouse(warehouse.spark, warehouse.location)

@@ -1,5 +1,6 @@
 """The input tables of the jobs: one Parquet file or folder each, named `<table>.parquet`."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,22 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(schema).parquet(path)
+    _require_columns(spark, path, table.columns)
+    return table
+
+
+def _require_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Raise if the table lacks a column, which Spark would otherwise read as all null."""
+    try:
+        found = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [name for name in columns if name not in found]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
 
 
 def read_lines(spark: SparkSession, data_dir: str, position: str | None = None) -> DataFrame:
@@ -41,7 +57,10 @@ def stream_lines(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only as a pattern.
-    return reader.parquet(table.path if table.exists() else f"{data_dir}/{{billing_lines.parquet}}")
+    pattern = table.path if table.exists() else f"{data_dir}/{{billing_lines.parquet}}"
+    lines = reader.parquet(pattern)
+    _require_columns(spark, table.path, lines.columns)
+    return lines
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
