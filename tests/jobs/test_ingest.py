@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
+from urllib.parse import unquote
 
 from tests.support import plain_exports as plain
 from tests.support.compare import assert_rows
@@ -16,9 +17,10 @@ from wardledger.plans.ingest.inspection import (
     export_key_census,
     repair_export_documents,
 )
-from wardledger.plans.ingest.staging import StagingArea, stage_export_files
+from wardledger.plans.ingest.staging import StagingArea, parse_exports, stage_export_files
 from wardledger.plans.quality.profiles import staging_preview
 from wardledger.sources.documents import read_documents
+from wardledger.sources.files import read_files
 from wardledger.streaming.exports import stream_export_files
 
 
@@ -135,3 +137,43 @@ def test_preview_shows_ten_of_the_lines(spark, data_dir):
 
     assert shown.total() == min(10, lines.total())
     assert shown <= lines
+
+
+def test_numbers_are_judged_by_value_and_no_valid_file_is_too_extreme(spark):
+    # Made-up records, each with the year of birth and the amount that it stages.
+    cases = [
+        ('"Năm sinh": 19900e-1, "Số tiền": 1e0002', 1990, 100.0),
+        ('"Năm sinh": 0E-8, "Số tiền": 1e-99999', 0, 0.0),
+        ('"Năm sinh": " -.0000000000000000000012E+0022 "', -12, None),
+        ('"Năm sinh": 0e99999999999999999999', 0, None),
+        ('"Năm sinh": 7, "deep": ' + '[{"a":' * 20_000 + "true" + "}]" * 20_000, 7, None),
+        (f'"Năm sinh": 8, "{"k" * 60_000}": null', 8, None),
+    ]
+    refused = [f'"Năm sinh": {text}' for text in ("15e-1", "1e10", "1e99999999999", "1e-30")]
+    refused.append('"deep": ' + "[" * 2000 + "1,]" + "]" * 1999)
+    texts = [case[0] for case in cases] + refused
+    rows = [(number, "", utf16(f"{{{text}}}")) for number, text in enumerate(texts)]
+    parsed = parse_exports(spark.createDataFrame(rows, "file_id long, path string, content binary"))
+    assert_rows(
+        parsed.where("outcome = 'staged'").select("file_id", "nam_sinh", "so_tien"),
+        [(number, *case[1:]) for number, case in enumerate(cases)],
+    )
+
+
+def test_every_file_of_a_folder_is_staged_or_quarantined_under_its_own_id(spark, tmp_path):
+    reasons = {
+        "jan/delivery-1.json": None,
+        "feb/delivery-1.json": None,
+        "feb/week 2/empty é.json": "undecodable",
+        "_sep.json": "hidden",
+        "jan/.partial": "hidden",
+        "_upload/delivery-2.json": "hidden",
+    }
+    for name, reason in reasons.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if reason == "undecodable" else utf16("{}"))
+
+    rows = parse_exports(read_files(Folder(spark, str(tmp_path)))).collect()
+
+    assert {unquote(row.path).split(f"{tmp_path}/")[1]: row.reason for row in rows} == reasons
+    assert len({row.file_id for row in rows}) == len(rows) == len(reasons)

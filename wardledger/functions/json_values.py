@@ -17,9 +17,8 @@ _STRING = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
 _NUMBER = r"(-?(?<!\d)(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 
 # Spark's casts also take "NaN", "1d" or "0x10", and are slow to fail, so text is matched first.
-_DECIMAL_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d*+)?([eE][+-]?\d{1,3})? *\z"
-# The numbers that 18 decimal places hold without rounding.
-_EXACT_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+(\.\d{0,18}+0*+)?([eE]\+?\d{1,3})? *\z"
+_DECIMAL_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
+_PLAIN_INTEGER = r"\A *[+-]?\d++ *\z"
 
 
 def marked(document: str) -> str:
@@ -56,8 +55,25 @@ def typed_value(text: str, field: Field) -> str:
         number = _cast_matching(text, _DECIMAL_NUMBER, "double")
         # Only an overflow to infinity turns into NaN when multiplied by zero.
         return f"nanvl({number} + {number} * 0, NULL)"
-    number = _cast_matching(text, _EXACT_NUMBER, "decimal(38, 18)")
-    return f"if({number} = floor({number}), try_cast({number} AS {field.data_type}), NULL)"
+    plain = f"{text} IS NULL OR {text} RLIKE r'{_PLAIN_INTEGER}'"
+    return f"try_cast(if({plain}, {text}, {_written_out(text)}) AS {field.data_type})"
+
+
+def _written_out(text: str) -> str:
+    """A whole number in plain digits, however it is spelled: `19900e-1` is 1990 and `0E-8` is 0."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({text}, r'{_DECIMAL_NUMBER}', {group})" for group in range(1, 5)
+    )
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    shift = f"bigint(try_cast(if({exponent} = '', '0', {exponent}) AS int))"
+    zeros = f"{shift} + length({whole}) - length({digits})"
+    # With more zeros than these, the number is beyond every integer type.
+    return f"""
+        CASE
+            WHEN NOT {text} RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
+            WHEN {digits} = '' THEN '0'
+            WHEN {zeros} BETWEEN 0 AND 19 THEN {sign} || {digits} || repeat('0', int({zeros}))
+        END"""
 
 
 def _cast_matching(text: str, pattern: str, data_type: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.folders import Folder
 from wardledger.functions.amounts import total_if
 from wardledger.hospital import EXPORT_COLUMNS, EXPORT_FIELDS, SERIAL_DATES
+from wardledger.operators.admission import BATCH
 from wardledger.operators.cleaning import convert_serial_dates
 from wardledger.sinks.parts import AppendTable
 from wardledger.sources.archive import unpack_archive
@@ -32,9 +33,12 @@ def parse_exports(files: DataFrame, encoding: str = "UTF-16") -> DataFrame:
     """One row per record of the files, or per file without records, each with its `outcome`.
 
     A record with bad numbers is a `bad_record` and lists them in `bad_values`. A file that cannot
-    be read is a `bad_file`. Both have a `reason`. There is no shuffle.
+    be read, or that has no content as it is `hidden`, is a `bad_file`. Both have a `reason`. There
+    is no shuffle.
     """
-    records = explode_json_records(read_documents(files, encoding), "file_id", "path", "reason")
+    documents = read_documents(files.withColumn("hidden", F.isnull("content")), encoding)
+    documents = documents.withColumn("reason", F.expr("if(hidden, 'hidden', reason)"))
+    records = explode_json_records(documents, "file_id", "path", "reason")
     typed = convert_serial_dates(extract_typed_fields(records, EXPORT_FIELDS), SERIAL_DATES)
     dropped = F.size("bad_numbers") > 0
     outcome = (
@@ -71,9 +75,18 @@ class StagingArea:
         rows = self._parts.read_part(part) if part else self._parts.read()
         return rows.where(F.col(OUTCOME) == outcome).select("file_id", *columns)
 
-    def lines(self, part: str | None = None) -> DataFrame:
-        """The staged lines of one part or of all, each with its file and position."""
-        return self._read(STAGED, "record_no", *EXPORT_COLUMNS, part=part)
+    def lines(self, part: str | None = None, dated: bool = False) -> DataFrame:
+        """The staged lines of one part or of all, each with its file and position.
+
+        If `dated`, they also have the `batch_date` of their file's `batch_date=<day>` folder.
+        """
+        lines = self._read(STAGED, "path", "record_no", *EXPORT_COLUMNS, part=part)
+        day = F.regexp_extract("path", f"/{BATCH}=([^/]+)/", 1).cast("date")
+        return (lines.withColumn(BATCH, day) if dated else lines).drop("path")
+
+    def files_without_records(self) -> DataFrame:
+        """The `path` of each file that is bad or holds nothing."""
+        return self._parts.read().where(F.col(OUTCOME).isin(BAD_FILE, NO_RECORDS)).select("path")
 
     def bad_files(self) -> DataFrame:
         """The files that could not be read, and why."""
@@ -112,5 +125,5 @@ def stage_export_files(spark: SparkSession, data_dir: str, output: str | None =
     staging = StagingArea(output_folder(spark, output, "staging"))
     with scratch_folder(spark, "exports") as exports, many_small_files(spark):
         unpack_archive(read_archive(spark, data_dir), exports)
-        staging.add(parse_exports(read_files(exports)), "export_files")
+        staging.add(parse_exports(read_files(exports, numbered=True)), "export_files")
     return staging.lines()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardledger.folders import Folder
 from wardledger.hospital import EXPORT_COLUMNS, LOAD_KEYS
-from wardledger.operators.profiling import non_null_profile, preview
+from wardledger.operators.profiling import fingerprint, non_null_profile, preview
 from wardledger.plans.ingest.staging import OUTCOME, STAGED, StagingArea, parse_exports
 from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
 from wardledger.plans.loading.provisioning import open_warehouse
@@ -44,26 +44,29 @@ def normalize_folder(
     name: str | None = None,
     options: LoadOptions = LoadOptions(),
     encoding: str = "UTF-16",
+    numbered: bool = False,
 ) -> Normalized:
     """Load the files in `exports` as one batch into the warehouse at `location`.
 
     The warehouse is created if absent. Bad files, bad records and rejected rows go to its
     quarantine and do not stop the run. Files are parsed once, into a staging table that is
-    released at the end. See `load_lines` for the other arguments.
+    released at the end. See `load_lines` and `read_files` for the other arguments.
     """
     name = name or new_load_name()
-    files = read_files(Folder(spark, exports))
+    files = read_files(Folder(spark, exports), numbered)
     warehouse = open_warehouse(spark, location)
     set_aside = StagingArea(warehouse.folder / "quarantine" / "exports")
     with ExitStack() as staging:
         with many_small_files(spark):
             parsed = staging.enter_context(stage(parse_exports(files, encoding)))
         lines = parsed.where(F.col(OUTCOME) == STAGED).select(*EXPORT_COLUMNS)
+        unfit = parsed.where(F.col(OUTCOME) != STAGED)
+        warehouse.claim(name, "files", fingerprint(unfit.drop("file_id", "path")))
         sample, profile, *_ = concurrently(
             spark,
             lambda: warehouse.record("preview", preview(lines), name),
             lambda: warehouse.record("profile", non_null_profile(lines, LOAD_KEYS), name),
-            lambda: set_aside.add(parsed.where(F.col(OUTCOME) != STAGED), name),
+            lambda: set_aside.add(unfit, name),
             lambda: load_lines(warehouse, lines, name, options),
         )
     counts = load_summary(warehouse, name).selectExpr(
@@ -80,4 +83,4 @@ def normalize_export(spark: SparkSession, data_dir: str, output: str | None = No
     location = output_folder(spark, output, "warehouse").path
     with scratch_folder(spark, "exports") as exports:
         unpack_archive(read_archive(spark, data_dir), exports)
-        return normalize_folder(spark, exports.path, location).counts
+        return normalize_folder(spark, exports.path, location, numbered=True).counts

@@ -1,40 +1,46 @@
 """Restoring archived export files, unchanged, for the jobs that read folders."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.folders import Folder
+from wardledger.folders import Folder, Scratch
 from wardledger.sources.files import DELIVERY_NAME
 
 FILES_PER_SUBFOLDER = 10_000
 
 
-def unpack_archive(archive: DataFrame, folder: Folder) -> None:
+def unpack_archive(archive: DataFrame, folder: Folder, *levels: Column) -> None:
     """Write each archived file below `folder`, named after its id: delivered names repeat.
 
-    The executors write. A file's path and bytes follow from its row, so a task can be repeated.
+    `levels` name the subfolders that a file goes into. The executors write beside the folder and
+    rename, so no reader sees half a file. Files that are there already are left alone.
     """
     folder.make()
-    uri = folder.uri.replace("s3a://", "s3://", 1)
-    open_folder = pyarrow.fs.FileSystem.from_uri
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(uri)
-        for batch in batches:
-            for subfolder in batch["subfolder"].unique():
-                system.create_dir(f"{root}/{subfolder}")
-            for subfolder, name, content in zip(*batch.columns):
-                with system.open_output_stream(f"{root}/{subfolder}/{name}") as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["name"])
-
+    subfolder = F.concat_ws("/", *levels, F.expr(f"file_id DIV {FILES_PER_SUBFOLDER}"))
     files = archive.select(
-        F.expr(f"file_id DIV {FILES_PER_SUBFOLDER}").alias("subfolder"),
+        subfolder.alias("subfolder"),
         F.format_string(DELIVERY_NAME, "file_id").alias("name"),
         "content",
     )
-    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+    with Scratch(folder.parent, "unpacking") as drafts:
+        uri, drafts_uri = folder.arrow_uri, drafts.arrow_uri
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            draft = f"{FileSystem.from_uri(drafts_uri)[1]}/{uuid4().hex}"
+            for batch in batches:
+                for subfolder in batch["subfolder"].unique():
+                    system.create_dir(f"{root}/{subfolder}")
+                for subfolder, name, content in zip(*batch.columns):
+                    if not system.get_file_info(f"{root}/{subfolder}/{name}").is_file:
+                        with system.open_output_stream(draft) as file:
+                            file.write(content.as_buffer())
+                        system.move(draft, f"{root}/{subfolder}/{name}")
+                yield batch.select(["name"])
+
+        files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()

@@ -1,16 +1,20 @@
-"""From the bytes of an export file to its JSON records, with built-in expressions only.
+"""From the bytes of an export file to its JSON records.
 
 A good file is UTF-16 with a byte-order mark and holds a JSON array of objects, or the same
 without its two brackets. No other file raises an error: it gets a `reason` instead. Each file is
 handled by one task, so the work scales with the number of files.
 """
 
-from pyspark.sql import DataFrame
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.json_values import marked
 
-ENCODINGS = ("UTF-16", "UTF-8")
+ENCODINGS = ("UTF-16", "UTF-8", "auto")
 JSON_WHITE_SPACE = " \t\r\n"
 
 # Valid UTF-16 in either byte order, matched on bytes: a mark, then units or surrogate pairs.
@@ -24,21 +28,21 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_JSON_PIECES = r'(?s)"(?:[^"\\]++|\\.?)*+"?|[\[\]{}]|[^\[\]{}"]++'
 
 
 def decode_text(df: DataFrame, column: str, alias: str, encoding: str = "UTF-16") -> DataFrame:
     """Replace a column of bytes by its text; null unless it is valid in the `encoding`.
 
-    That is "UTF-16", which needs a byte-order mark, or "UTF-8", which may have one.
+    That is "UTF-16", which needs a byte-order mark, "UTF-8", which may have one, or "auto" for
+    either: a UTF-16 mark is never valid UTF-8.
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"the encoding must be one of {ENCODINGS}")
-    if encoding == "UTF-8":
-        text = F.ltrim(F.try_validate_utf8(F.col(column).cast("string")), F.lit("\ufeff"))
-    else:
-        # `decode` fails the job on bad input, so the bytes are checked first, one character each.
-        valid = F.decode(column, "ISO-8859-1").rlike(_MARKED_UTF16)
-        text = F.when(valid, F.decode(column, "UTF-16"))
+    utf8 = F.regexp_replace(F.try_validate_utf8(F.col(column).cast("string")), "\\A\ufeff", "")
+    # `decode` fails the job on bad input, so the bytes are checked first, one character each.
+    utf16 = F.when(F.decode(column, "ISO-8859-1").rlike(_MARKED_UTF16), F.decode(column, "UTF-16"))
+    text = {"UTF-16": utf16, "UTF-8": utf8, "auto": F.coalesce(utf16, utf8)}[encoding]
     return df.withColumn(alias, text).drop(column)
 
 
@@ -72,7 +76,50 @@ def parse_json_array(df: DataFrame, column: str) -> DataFrame:
     whole = F.expr("_parsed.corrupt IS NULL AND get(get(_parsed.parts, 1), 0)['end'] IS NOT NULL")
     records = F.get("_parsed.parts", 0)
     objects = F.forall(records, lambda record: record.isNotNull())
-    return parsed.withColumn("records", F.when(whole & objects, records)).drop("_parsed")
+    parsed = parsed.withColumn("records", F.when(whole & objects, records)).drop("_parsed")
+    refused = F.when(F.isnull("records"), F.expr(marked(column)))
+    return parsed.withColumn("records", F.coalesce("records", _parse_without_limits(refused)))
+
+
+def _parse_without_limits(document: Column) -> Column:
+    """The records of a marked document, for which Spark's parser may only have lacked the room.
+
+    That parser gives up on deep nesting and on very long keys or strings. This one checks each
+    nested value as it closes and keeps only its brackets, so it needs no recursion.
+    """
+
+    def strictly(pieces: list[str]) -> list | dict:
+        # `int` refuses the words NaN and Infinity, as JSON does.
+        return json.loads("".join(pieces), parse_constant=int)
+
+    def as_text(value: object) -> str | None:
+        if isinstance(value, str):
+            return value.encode(errors="replace").decode()
+        return None if value is None else json.dumps(value)
+
+    def records_of(text: str) -> list | None:
+        opened: list[list[str]] = [[]]
+        try:
+            for piece in re.findall(_JSON_PIECES, text):
+                if piece in ("[", "{"):
+                    opened.append([])
+                opened[-1].append(piece)
+                if piece in ("]", "}") and len(opened) > 1:
+                    closed = opened.pop()
+                    opened[-1] += [str(type(strictly(closed))())] if len(opened) > 2 else closed
+            records = strictly(opened[0] if len(opened) == 1 else [])
+        except ValueError:
+            return None
+        if not all(isinstance(record, dict) for record in records):
+            return None
+        return [[tuple(map(as_text, entry)) for entry in record.items()] for record in records]
+
+    @F.arrow_udf("array<map<string, string>>")
+    def parse(documents: pa.Array) -> pa.Array:
+        found = [text and records_of(text) for text in documents.to_pylist()]
+        return pa.array(found, pa.list_(pa.map_(pa.string(), pa.string())))
+
+    return parse(document)
 
 
 def read_documents(files: DataFrame, encoding: str = "UTF-16") -> DataFrame:

@@ -1,9 +1,16 @@
-"""A folder of export files as rows of `file_id`, `path` and `content`."""
+"""A folder of export files as rows of `file_id`, `path` and `content`.
 
+A file's id is a hash of its path. Only in a `numbered` folder, as `unpack_archive` writes one, is
+it the number in the file's name.
+"""
+
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +18,8 @@ from wardledger.folders import Folder
 from wardledger.session import prefer
 from wardledger.sources.tables import EVERY_FILE
 
-# A file named like this has that number as its id; any other has a hash of its path.
+_log = logging.getLogger(__name__)
+
 DELIVERY_NAME = "delivery-%d.json"
 _DELIVERY_NUMBER = r"/delivery-(-?\d+)\.json\z"
 
@@ -20,23 +28,66 @@ _BYTES_TO_OPEN_A_FILE = 16 * 2**10
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_files(folder: Folder) -> DataFrame:
-    """Every file in `folder` and below it, including the empty ones."""
-    scan = _scan(folder)
-    return _contents(scan).unionByName(_empty_files(scan))
-
-
-def read_empty_files(folder: Folder) -> DataFrame:
-    """The files without a single byte, which Spark's file sources list but never read."""
-    return _empty_files(_scan(folder))
+def read_files(folder: Folder, numbered: bool = False) -> DataFrame:
+    """Every file in `folder` and below it, including those of `read_passed_over`."""
+    scan = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
+    return _contents(scan, numbered).unionByName(read_passed_over(folder, numbered))
 
 
-def stream_files(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in `folder` and below it, apart from the empty ones."""
+def stream_files(
+    folder: Folder, files_per_batch: int | None = None, numbered: bool = False
+) -> DataFrame:
+    """The files that arrive in `folder` and below it, apart from those of `read_passed_over`."""
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _contents(reader.load(folder.path, recursiveFileLookup=True, **EVERY_FILE))
+    return _contents(reader.load(folder.path, recursiveFileLookup=True, **EVERY_FILE), numbered)
+
+
+def read_passed_over(folder: Folder, numbered: bool = False) -> DataFrame:
+    """The files that Spark's sources skip: empty ones, and hidden ones, whose content is null.
+
+    A name that begins with `_` or `.` hides a file or a whole folder, usually while it is written.
+    Executors do the listing, a subfolder each. On a file system that PyArrow cannot open there is
+    a warning and no row.
+    """
+    uri, schema = folder.arrow_uri, "name string, hidden boolean, is_folder boolean"
+
+    def children(system: FileSystem, root: str, parent: dict, deep: bool) -> Iterator[dict]:
+        for info in system.get_file_info(FileSelector(root + parent["name"], allow_not_found=True)):
+            name = info.base_name
+            marked = name[0] == "." or (name[0] == "_" and "=" not in name)
+            hidden = parent["hidden"] or marked or name.endswith("._COPYING_")
+            entry = dict(name=f"{parent['name']}/{name}", hidden=hidden, is_folder=not info.is_file)
+            if entry["is_folder"] and deep:
+                yield from children(system, root, entry, deep)
+            elif hidden or not info.size:
+                yield entry
+
+    def open_folders(entries: DataFrame, deep: bool) -> DataFrame:
+        def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                found = list(children(system, root, entry, deep)) if entry["is_folder"] else [entry]
+                if deep:
+                    found = [file | {"name": quote(file["name"], "/=")} for file in found]
+                if found:
+                    yield pa.RecordBatch.from_pylist(found)
+
+        return entries.mapInArrow(list_partition, schema)
+
+    top = folder.spark.sql("SELECT '' AS name, false AS hidden, true AS is_folder")
+    try:
+        FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException) as error:
+        _log.warning("Empty and hidden files in %s go unreported: %s", folder.path, error)
+        found = top.limit(0)
+    else:
+        tasks = folder.spark.sparkContext.defaultParallelism
+        found = open_folders(open_folders(top, deep=False).repartition(tasks, "name"), deep=True)
+    path = F.concat(F.lit(folder.uri), "name").alias("path")
+    content = F.when(~F.col("hidden"), F.lit(b"")).alias("content")
+    return _identified(found.select(path, content), numbered)
 
 
 @contextmanager
@@ -57,24 +108,13 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
-def _scan(folder: Folder) -> DataFrame:
-    return folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
-
-
-def _contents(scan: DataFrame) -> DataFrame:
-    return _identified(scan.select(F.col("_metadata.file_path").alias("path"), "content"))
-
-
-def _empty_files(scan: DataFrame) -> DataFrame:
-    paths = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    listed = _identified(scan.sparkSession.createDataFrame(paths).withColumn("content", F.lit(b"")))
-    return listed.join(_contents(scan).select("path"), "path", "left_anti").select(*listed.columns)
+def _contents(scan: DataFrame, numbered: bool) -> DataFrame:
+    return _identified(scan.select(F.col("_metadata.file_path").alias("path"), "content"), numbered)
 
 
-def _identified(files: DataFrame) -> DataFrame:
+def _identified(files: DataFrame, numbered: bool) -> DataFrame:
     # Listings write an address without a host as scheme:///path, scans as scheme:/path.
     path = F.regexp_replace("path", r"\A(\w+):///", "$1:/")
     number = F.nullif(F.regexp_extract(path, _DELIVERY_NUMBER, 1), F.lit("")).try_cast("bigint")
-    return files.select(
-        F.coalesce(number, F.xxhash64(path)).alias("file_id"), path.alias("path"), "content"
-    )
+    file_id = F.coalesce(number, F.xxhash64(path)) if numbered else F.xxhash64(path)
+    return files.select(file_id.alias("file_id"), path.alias("path"), "content")

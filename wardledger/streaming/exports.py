@@ -1,48 +1,85 @@
-"""Staging export files as they arrive."""
+"""Staging and loading export files as they arrive."""
 
+from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.folders import Folder
+from wardledger.operators.admission import BATCH
 from wardledger.plans.ingest.staging import StagingArea, parse_exports
-from wardledger.plans.loading.load import load_lines
+from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
+from wardledger.plans.loading.provisioning import open_warehouse
+from wardledger.plans.loading.summaries import batch_summary
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.archive import unpack_archive
-from wardledger.sources.files import many_small_files, read_empty_files, stream_files
+from wardledger.sources.files import many_small_files, read_passed_over, stream_files
 from wardledger.sources.tables import read_archive
 from wardledger.streaming.runner import FILES_PER_BATCH, start
-from wardledger.workspace import output_folder
+from wardledger.workspace import output_folder, stage
+
+SWEEP_SECONDS = 60 * 60
+MONTH_FIRST = "M/d/yyyy H:mm"
 
 
 class ExportWatcher:
     """Stages each file that arrives in a folder exactly once, into `staging`.
 
-    With a `warehouse`, the files of each micro-batch are also loaded into it as one batch. Those
-    loads are named after the watcher's `folder`, so that several watchers can take turns.
+    With a `warehouse`, the files of each micro-batch are also loaded into it: as one batch, or with
+    `options.by_batch` as one batch per `batch_date=<day>` subfolder. Those loads are named after
+    the watcher's `folder`, so that several watchers can take turns.
     """
 
-    def __init__(self, folder: Folder, warehouse: Warehouse | None = None) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        warehouse: Warehouse | None = None,
+        options: LoadOptions = LoadOptions(),
+        encoding: str = "UTF-16",
+        numbered: bool = False,
+    ) -> None:
         self._folder = folder
         self._warehouse = warehouse
+        self._options = options
+        self._encoding = encoding
+        self._numbered = numbered
         self._name = f"watcher-{sha256(folder.uri.encode()).hexdigest()[:12]}"
         self.staging = StagingArea(folder / "staging")
 
+    def run(self, inbox: Folder, interval: str | None = None) -> None:
+        """Watch until the stream ends, and sweep once an hour meanwhile."""
+        with many_small_files(inbox.spark):
+            stream = self.watch(inbox, interval)
+            while not stream.awaitTermination(SWEEP_SECONDS):
+                self.sweep(inbox)
+
     def watch(
         self, inbox: Folder, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Start or resume the stream. Files must appear in `inbox` complete, as by a rename."""
+        """Sweep, then start or resume the stream.
 
-        def stage_files(files: DataFrame, number: int) -> None:
-            known = self.staging.bad_files().select("path")
-            empty = read_empty_files(inbox).join(known, "path", "left_anti")
-            self.staging.add(parse_exports(files.unionByName(empty)), str(number))
-            if self._warehouse:
-                lines = self.staging.lines(str(number))
-                load_lines(self._warehouse, lines, f"{self._name}.{number}")
+        Files, or the folders of whole batches, must appear in `inbox` complete, as by a rename.
+        """
+        self.sweep(inbox)
+        files = stream_files(
+            inbox, None if self._options.by_batch else files_per_batch, self._numbered
+        )
+        return start(files, self._take, self._folder, interval)
 
-        return start(stream_files(inbox, files_per_batch), stage_files, self._folder, interval)
+    def sweep(self, inbox: Folder) -> None:
+        """Quarantine the new empty and hidden files, which a stream never sees."""
+        known = self.staging.files_without_records()
+        with stage(read_passed_over(inbox, self._numbered).join(known, "path", "left_anti")) as new:
+            if not new.isEmpty():
+                self.staging.add(parse_exports(new, self._encoding), f"swept-{new_load_name()}")
+
+    def _take(self, files: DataFrame, number: int) -> None:
+        self.staging.add(parse_exports(files, self._encoding), str(number))
+        if self._warehouse:
+            lines = self.staging.lines(str(number), dated=self._options.by_batch)
+            load_lines(self._warehouse, lines, f"{self._name}.{number}", self._options)
 
 
 def stream_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +90,28 @@ def stream_export_files(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder = output_folder(spark, output, "watched-exports")
     unpack_archive(read_archive(spark, data_dir), folder / "inbox")
-    watcher = ExportWatcher(folder)
-    with many_small_files(spark):
-        watcher.watch(folder / "inbox").awaitTermination()
+    watcher = ExportWatcher(folder, numbered=True)
+    watcher.run(folder / "inbox")
     return watcher.staging.files()
+
+
+def watch_export_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoding: str = "auto",
+    time_formats: Sequence[str] = (MONTH_FIRST,),
+) -> DataFrame:
+    """Stream the archived export files into a warehouse, and count each week's load.
+
+    The files received from a Monday on are one batch, vetted against what earlier weeks left. A
+    later run with the same `output` takes only the files that it has not seen.
+    """
+    folder, archive = output_folder(spark, output, "export-feed"), read_archive(spark, data_dir)
+    week = F.trunc(F.to_date("received_at"), "week")
+    unpack_archive(archive, folder / "inbox", F.concat(F.lit(f"{BATCH}="), week))
+    warehouse = open_warehouse(spark, (folder / "warehouse").path)
+    options = LoadOptions(by_batch=True, time_formats=time_formats)
+    ExportWatcher(folder, warehouse, options, encoding, numbered=True).run(folder / "inbox")
+    summary = batch_summary(warehouse, archive.select(week.alias(BATCH)))
+    return summary.withColumnRenamed(BATCH, "week_start")
