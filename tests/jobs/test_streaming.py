@@ -1,21 +1,26 @@
 """Streams give the same result however their input arrives and however often they restart."""
 
 import os
+from collections import defaultdict
+from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support import plain_exports
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.odd_tables import utf16
 from tests.support.plain_load import PlainWarehouse, batches
-from tests.support.tables import SCHEMAS, read_rows, write_rows
+from tests.support.reads import RowsRead
+from tests.support.tables import SCHEMAS, read_rows, write_rows, write_tables
 from tests.support.warehouses import assert_same_tables
 from wardledger.definitions import definition
 from wardledger.folders import Folder
 from wardledger.jobs import JOBS
 from wardledger.sinks.parts import AppendTable
 from wardledger.sinks.warehouse import Warehouse
-from wardledger.streaming.exports import ExportWatcher
+from wardledger.streaming.exports import ExportWatcher, watch_export_feed
 from wardledger.streaming.loads import stream_incremental_load
 
 
@@ -95,7 +100,8 @@ def test_lines_may_arrive_in_a_folder_per_batch(spark, odd_dir, tmp_path):
 
 
 def test_each_file_is_staged_once_across_restarts(spark, tmp_path):
-    inbox, watcher = tmp_path / "inbox", ExportWatcher(Folder(spark, str(tmp_path / "output")))
+    watcher = ExportWatcher(Folder(spark, str(tmp_path / "output")), numbered=True)
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def run(**files: bytes) -> None:
@@ -111,3 +117,56 @@ def test_each_file_is_staged_once_across_restarts(spark, tmp_path):
 
     refused = [(number, False, 0, 0, 0.0) for number in (2, 3, 5)]
     assert_rows(watcher.staging.files(), [(1, True, 1, 1, 5.0), (4, True, 1, 1, 5.0), *refused])
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_key_conflicts", "stream_daily_collections", "stream_cashier_shifts"]
+)
+def test_a_micro_batch_costs_no_more_for_a_longer_history(spark, tmp_path, name):
+    output, costs, written = tmp_path / "output", [], 0
+    for number in range(10):
+        day = date(2023, 1, 1) + timedelta(days=number)
+        shared = {"batch_date": day, "ngay_thu": f"{day} 09:00:00"}
+        own = [
+            {"ma_bn": 100 * number + n // 2, "ho_va_ten": f"name {n}", "nguoi_thu": f"cashier {n}"}
+            for n in range(40)
+        ]
+        deliver(tmp_path, number, [shared | line for line in own])
+        with RowsRead(spark) as read:
+            JOBS[name](spark, str(tmp_path), str(output))
+        stored = sum(pq.read_metadata(file).num_rows for file in output.rglob("part-*.parquet"))
+        costs.append((read.count, stored - written))
+        written = stored
+    assert len(set(costs[1:])) == 1 and min(costs[-1]) > 0
+
+
+def test_a_feed_is_loaded_week_by_week_with_its_own_settings(spark, sample_dir, tmp_path):
+    files, weeks = read_rows(sample_dir, "export_files"), defaultdict(list)
+    files = [file for file in files if plain_exports.records(file["content"]) is not None]
+    for number, file in enumerate(files):
+        monday = file["received_at"].date() - timedelta(days=file["received_at"].weekday())
+        weeks[monday] += filter(
+            None, map(plain_exports.staged_line, plain_exports.records(file["content"]))
+        )
+        # Some files are recoded, so that they load only if the encoding is detected.
+        if number % 3:
+            encoding = "utf-8" if number % 2 else "utf-8-sig"
+            file["content"] = file["content"].decode("utf-16").encode(encoding)
+    month_first = utf16('{"Số biên lai": 1, "Người thu": "An", "Ngày thu": " 9/25/2023 7:05"}')
+    files.append(files[-1] | {"file_id": -1, "content": month_first})
+    weeks[monday].append(
+        plain_exports.staged_line({"Số biên lai": 1, "Người thu": "An", "Ngày thu": "2023-09-25"})
+    )
+    plain, expected = PlainWarehouse(), []
+    for monday in sorted(weeks):
+        for label, count in plain.load(weeks[monday]).items():
+            expected.append(
+                (monday, label, count["inserted"], count["rejected"], len(plain.rows[label]))
+            )
+
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(checkpoints.glob("*/rdd-*"))
+    data_dir = write_tables(tmp_path / "tables", export_files=files)
+    for _ in range(2):
+        assert_rows(watch_export_feed(spark, data_dir, str(tmp_path / "output")), expected)
+    assert set(checkpoints.glob("*/rdd-*")) <= earlier

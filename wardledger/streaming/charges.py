@@ -19,7 +19,7 @@ from wardledger.plans.reports.charges import charge_copies
 from wardledger.sinks.parts import PART, AppendTable
 from wardledger.sources.tables import read_table, stream_lines
 from wardledger.streaming.runner import FILES_PER_BATCH, start
-from wardledger.workspace import checkpoint, output_folder
+from wardledger.workspace import output_folder, stage
 
 
 class NewCharges:
@@ -41,10 +41,10 @@ class NewCharges:
         return start(charges, self._pass_on, self._folder, interval)
 
     def _pass_on(self, charges: DataFrame, number: int) -> None:
-        charges = checkpoint(charges.distinct())
-        known = self._stored.unionByName(self.read()).where(value_range(charges, "so_bien_lai"))
-        new = join_skewed(charges, known, CHARGE, "left_anti", nulls_equal=True)
-        self._passed_on.append(new, str(number))
+        with stage(charges.distinct()) as staged:
+            known = self._stored.unionByName(self.read()).where(value_range(staged, "so_bien_lai"))
+            new = join_skewed(staged, known, CHARGE, "left_anti", nulls_equal=True)
+            self._passed_on.append(new, str(number))
 
     def read(self) -> DataFrame:
         """The charges passed on so far."""

@@ -1,92 +1,113 @@
 """Alerts for patient ids and service codes that are exported in more than one version."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from wardledger.folders import Folder
 from wardledger.functions.text import comparable, digest
 from wardledger.hospital import PATIENTS, SERVICES
 from wardledger.model import Table
-from wardledger.operators.joins import join_skewed
-from wardledger.session import concurrently
-from wardledger.sinks.parts import PART, AppendTable
+from wardledger.sinks.parts import UpdateTable
 from wardledger.sources.tables import stream_lines
 from wardledger.streaming.runner import FILES_PER_BATCH, start
-from wardledger.workspace import checkpoint, output_folder
+from wardledger.workspace import output_folder
 
 _KEY = ["table_name", "key_value"]
-_KEY_SCHEMA = "table_name string, key_value string"
-_SEEN_SCHEMA = f"{_KEY_SCHEMA}, version binary, batch_date date"
-_ALERT_SCHEMA = f"{_KEY_SCHEMA}, versions bigint, first_batch date, conflict_batch date"
+_ALERT_SCHEMA = (
+    "table_name string, key_value string, versions bigint, first_batch date, conflict_batch date"
+)
 
 
 class KeyConflicts:
     """Raises an alert when a key gains a second version, and updates it with each further one.
 
-    A table remembers each version's digest and earliest batch. One key can have any number of
-    versions, so they are rows of their own and never one piece of state.
+    The memory is keyed state, so a micro-batch costs what its own lines cost. One key can have any
+    number of versions: each is an entry of its own, and the key holds just their number and the
+    two that came earliest.
     """
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._seen = AppendTable(folder / "seen", _SEEN_SCHEMA)
-        self._alerts = AppendTable(folder / "alerts", _ALERT_SCHEMA)
+        self._alerts = UpdateTable(folder / "alerts", _ALERT_SCHEMA, _KEY)
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-
-        def sighting(table: Table) -> Column:
-            (key,) = comparable(lines, [table.key])
-            return F.struct(
-                F.lit(table.label).alias("table_name"),
-                key.cast("string").alias("key_value"),
-                digest(lines, table.attributes).alias("version"),
-            )
-
-        both = F.inline(F.array(sighting(PATIENTS), sighting(SERVICES)))
-        sightings = lines.select(both, "batch_date").where(F.isnotnull("key_value"))
-        return start(sightings, self._update, self._folder, interval)
-
-    def _update(self, sightings: DataFrame, number: int) -> None:
-        # A replayed micro-batch must not take its own earlier attempt for history.
-        seen = self._seen.read().where(F.col(PART) != str(number)).drop(PART)
-        earliest = sightings.groupBy(*_KEY, "version").agg(F.min("batch_date").alias("batch_date"))
-        known = [earliest[name] == seen[name] for name in [*_KEY, "version"]]
-        news = checkpoint(
-            earliest.join(seen, [*known, seen.batch_date <= earliest.batch_date], "left_anti")
-        )
-        history = join_skewed(seen, news.select(*_KEY).distinct(), _KEY, "left_semi")
-        concurrently(
-            self._folder.spark,
-            lambda: self._seen.append(news, str(number)),
-            lambda: self._alerts.append(_conflicts(history.unionByName(news)), str(number)),
-        )
+        return start(_alerts(_news(_sightings(lines))), self._alerts.update, self._folder, interval)
 
     def read(self) -> DataFrame:
         """Each key's latest alert: its `versions`, its first batch and that of its conflict."""
-        alert = F.struct("versions", "first_batch", "conflict_batch")
-        latest = F.max_by(alert, F.col(PART).cast("bigint")).alias("alert")
-        return self._alerts.read().groupBy(*_KEY).agg(latest).select(*_KEY, "alert.*")
+        return self._alerts.read()
 
 
-def _conflicts(sightings: DataFrame) -> DataFrame:
-    debuts = (
-        sightings.groupBy(*_KEY, "version")
-        .agg(F.min("batch_date").alias("batch_date"))
-        .groupBy(*_KEY, "batch_date")
-        .count()
-    )
-    so_far = F.sum("count").over(Window.partitionBy(*_KEY).orderBy("batch_date"))
-    return (
-        debuts.withColumn("so_far", so_far)
-        .groupBy(*_KEY)
-        .agg(
-            F.max("so_far").alias("versions"),
-            F.min("batch_date").alias("first_batch"),
-            F.min(F.when(F.col("so_far") > 1, F.col("batch_date"))).alias("conflict_batch"),
+def _sightings(lines: DataFrame) -> DataFrame:
+    """Each key with a `version` and the `day` of its batch. Repeats combine before any shuffle."""
+
+    def sighting(table: Table) -> Column:
+        (key,) = comparable(lines, [table.key])
+        return F.struct(
+            F.lit(table.label).alias("table_name"),
+            key.cast("string").alias("key_value"),
+            F.base64(digest(lines, table.attributes)).alias("version"),
         )
-        .where("versions > 1")
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    both = F.inline(F.array(sighting(PATIENTS), sighting(SERVICES)))
+    keyed = lines.select(both, F.unix_date("batch_date").alias("day")).dropna()
+    schema = "table_name string, key_value string, version string, day int"
+    return keyed.mapInArrow(drop_repeats, schema)
+
+
+def _news(sightings: DataFrame) -> DataFrame:
+    """What is new, summed up where it lies: versions `gained`, and a key's two earliest."""
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            gained = batch[batch.gained > 0].groupby(_KEY, as_index=False).gained.sum()
+            dated = batch[batch.gained == 0].sort_values("day").drop_duplicates([*_KEY, "version"])
+            yield gained.assign(version="", day=0)
+            yield dated.groupby(_KEY).head(2)
+
+    # Every sighting also passes without its day, and in that form is new only once per version.
+    twice = sightings.selectExpr(*_KEY, "version", "stack(2, day, 0L, 0, 1L) AS (day, gained)")
+    return twice.dropDuplicates().mapInPandas(sum_up, twice.schema)
+
+
+def _alerts(news: DataFrame) -> DataFrame:
+    def update(key: tuple, batches: Iterator, state: GroupState) -> Iterator[pd.DataFrame]:
+        before = count, versions, days = state.get if state.exists else (0, [], [])
+        debuts = dict(zip(versions, days))
+        for batch in batches:
+            for _, _, version, day, gained in batch.to_numpy().tolist():
+                count += gained
+                if not gained:
+                    debuts[version] = min(day, debuts.get(version, day))
+        versions = sorted(debuts, key=debuts.get)[:2]
+        days = [debuts[version] for version in versions]
+        state.update((count, versions, days))
+        if count > 1 and (count, days) != (before[0], list(before[2])):
+            yield pd.DataFrame([(*key, count, *days)], columns=[*_KEY, "versions", "one", "two"])
+
+    changed = news.groupBy(*_KEY).applyInPandasWithState(
+        update,
+        "table_name string, key_value string, versions bigint, one int, two int",
+        "count bigint, versions array<string>, days array<int>",
+        "append",
+        "NoTimeout",
+    )
+    return changed.select(
+        *_KEY,
+        "versions",
+        F.date_from_unix_date("one").alias("first_batch"),
+        F.date_from_unix_date("two").alias("conflict_batch"),
     )
 
 

@@ -1,10 +1,10 @@
 """Takings by day and by cashier's shift, kept up to date as lines arrive.
 
 No line is too late, so neither stream has a watermark. Their state still stays small: it grows
-with the calendar and not with the number of lines.
+with the calendar and not with the number of lines. A micro-batch writes only what it changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,24 +13,28 @@ from wardledger.functions.amounts import total
 from wardledger.functions.text import fold
 from wardledger.functions.times import epoch_seconds, seconds_between, written_time
 from wardledger.operators.cleaning import filter_not_null
+from wardledger.operators.joins import overlapping, value_spans
 from wardledger.plans.reports.charges import amount_totals
-from wardledger.sinks.parts import SnapshotTable
+from wardledger.sinks.parts import UpdateTable
 from wardledger.sources.tables import stream_lines
 from wardledger.streaming.runner import FILES_PER_BATCH, start
-from wardledger.workspace import output_folder
+from wardledger.workspace import output_folder, stage
 
 LONGEST_BREAK_SECONDS = 2 * 60 * 60
 
+_SHIFT = ["cashier", "first_slot", "last_slot"]
+
 
 class DailyCollections:
     """Keeps a table of the money billed, waived and collected by payment day and payer."""
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._totals = SnapshotTable(
+        self._totals = UpdateTable(
             folder / "totals",
             "paid_on date, doi_tuong string, lines bigint, "
             "billed double, waived double, collected double",
+            ["paid_on", "doi_tuong"],
         )
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -38,7 +42,7 @@ class DailyCollections:
         paid_on = F.to_date(written_time("ngay_thu")).alias("paid_on")
         groups = lines.groupBy(paid_on, fold("doi_tuong").alias("doi_tuong"))
         totals = groups.agg(F.count("*").alias("lines"), *amount_totals())
-        return start(totals, self._totals.replace, self._folder, interval, "complete")
+        return start(totals, self._totals.update, self._folder, interval, "update")
 
     def read(self) -> DataFrame:
         """The totals as of the last micro-batch."""
@@ -48,16 +52,18 @@ class DailyCollections:
 class CashierShifts:
     """Keeps a table of shifts: runs of a cashier's payments with no break of over two hours.
 
-    The stream sums payments into two-hour slots, which no such break can split. Shifts are then
-    runs of slots, so a late line that bridges two shifts merges them.
+    A micro-batch sums its payments into two-hour slots, which no such break can split. It reads
+    only the stored shifts next to those slots, so a late line that bridges two shifts merges them.
+    A shift that has grown or merged is struck out by a row without lines.
     """
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._shifts = SnapshotTable(
+        self._shifts = UpdateTable(
             folder / "shifts",
-            "cashier string, first_paid timestamp_ntz, last_paid timestamp_ntz, "
-            "lines bigint, collected double",
+            "cashier string, first_slot bigint, last_slot bigint, "
+            "first_paid timestamp_ntz, last_paid timestamp_ntz, lines bigint, collected double",
+            _SHIFT,
         )
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -65,38 +71,58 @@ class CashierShifts:
         payments = lines.select(
             fold("nguoi_thu").alias("cashier"), written_time("ngay_thu").alias("paid"), "thuc_thu"
         )
-        slot = F.floor(epoch_seconds(F.col("paid")) / LONGEST_BREAK_SECONDS).cast("bigint")
-        slots = (
-            filter_not_null(payments, ["cashier", "paid"])
-            .groupBy("cashier", slot.alias("slot"))
-            .agg(
-                F.min("paid").alias("first_paid"),
-                F.max("paid").alias("last_paid"),
-                F.count("*").alias("lines"),
-                total("thuc_thu").alias("collected"),
-            )
+        stretches = filter_not_null(payments, ["cashier", "paid"]).selectExpr(
+            "cashier",
+            "paid AS first_paid",
+            "paid AS last_paid",
+            "1 AS lines",
+            "thuc_thu AS collected",
         )
-        return start(slots, self._join_slots, self._folder, interval, "complete")
-
-    def _join_slots(self, slots: DataFrame, number: int) -> None:
-        in_order = Window.partitionBy("cashier").orderBy("slot")
-        pause = seconds_between(F.lag("last_paid").over(in_order), F.col("first_paid"))
-        shifts = (
-            slots.withColumn("after_break", pause > LONGEST_BREAK_SECONDS)
-            .withColumn("shift", F.count_if("after_break").over(in_order))
-            .groupBy("cashier", "shift")
-            .agg(
-                F.min("first_paid").alias("first_paid"),
-                F.max("last_paid").alias("last_paid"),
-                F.sum("lines").alias("lines"),
-                F.sum("collected").alias("collected"),
+        return start(stretches, self._add, self._folder, interval)
+
+    def _add(self, payments: DataFrame, number: int) -> None:
+        with stage(_joined(payments, _slot("first_paid"))) as slots:
+            nearby = [(low - 1, high + 1) for low, high in value_spans(slots, "first_slot")]
+            stored = self._shifts.read(before=number).where("lines > 0")
+            stored = stored.where(overlapping(nearby, "first_slot", "last_slot"))
+            shifts = _joined(stored.unionByName(slots), _shift_number())
+            struck = stored.select(*_SHIFT).subtract(shifts.select(*_SHIFT))
+            changes = shifts.join(stored, [*_SHIFT, "lines"], "left_anti").unionByName(
+                struck, allowMissingColumns=True
             )
-        )
-        self._shifts.replace(shifts.drop("shift"), number)
+            self._shifts.update(changes, number)
 
     def read(self) -> DataFrame:
         """The shifts as of the last micro-batch."""
-        return self._shifts.read()
+        return self._shifts.read().where("lines > 0").drop("first_slot", "last_slot")
+
+
+def _slot(time: str) -> Column:
+    return F.floor(epoch_seconds(F.col(time)) / LONGEST_BREAK_SECONDS).cast("bigint")
+
+
+def _shift_number() -> Column:
+    """The long breaks before each of a cashier's stretches, which may overlap."""
+    in_order = Window.partitionBy("cashier").orderBy("first_paid")
+    latest = F.max("last_paid").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = seconds_between(latest, F.col("first_paid"))
+    return F.count_if(pause > LONGEST_BREAK_SECONDS).over(in_order)
+
+
+def _joined(stretches: DataFrame, group: Column) -> DataFrame:
+    """One stretch of payments for each cashier and `group`."""
+    return (
+        stretches.withColumn("group", group)
+        .groupBy("cashier", "group")
+        .agg(
+            F.min("first_paid").alias("first_paid"),
+            F.max("last_paid").alias("last_paid"),
+            F.sum("lines").alias("lines"),
+            total("collected").alias("collected"),
+        )
+        .drop("group")
+        .withColumns({"first_slot": _slot("first_paid"), "last_slot": _slot("last_paid")})
+    )
 
 
 def stream_daily_collections(
