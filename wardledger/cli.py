@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,14 @@ from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
 from wardledger.plans.loading.normalize import normalize_folder
 from wardledger.plans.loading.provisioning import import_tables, open_warehouse
 from wardledger.plans.loading.summaries import load_summary, rejection_summary
+from wardledger.plans.upkeep.compaction import compact
+from wardledger.plans.upkeep.merging import merge_tables
+from wardledger.plans.upkeep.withdrawal import withdraw
 from wardledger.session import build_session
 from wardledger.sinks.catalog import register_tables
-from wardledger.sinks.warehouse import create_warehouse
+from wardledger.sinks.warehouse import Warehouse, create_warehouse
 from wardledger.sources.documents import ENCODINGS
-from wardledger.sources.files import many_small_files
-from wardledger.sources.tables import read_lines
+from wardledger.sources.tables import read_lines, read_table
 from wardledger.streaming.exports import ExportWatcher
 
 
@@ -51,17 +54,22 @@ def _parser() -> ArgumentParser:
     create.add_argument("--database", help="declare the tables to Spark SQL under this name")
 
     normalize = add("normalize", _normalize, "exports", "warehouse")
-    normalize.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
-    _add_load_options(normalize)
-
     load = add("load", _load, "data_dir", "warehouse")
-    load.add_argument("--by-batch", action="store_true", help="as if each batch_date came alone")
-    _add_load_options(load)
-
     watch = add("watch", _watch, "inbox", "output")
     watch.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
     watch.add_argument("--warehouse", help="also load what arrives into this warehouse")
-
+    for loader in (normalize, watch):
+        loader.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
+    for loader in (normalize, load):
+        loader.add_argument("--name", default=new_load_name(), help="repeat it to finish the load")
+    for loader in (load, watch):
+        loader.add_argument("--by-batch", action="store_true", help="each batch_date as if alone")
+    for loader in (normalize, load, watch):
+        _add_load_options(loader)
+
+    add("compact", _compact, "warehouse")
+    add("merge", _merge, "data_dir", "warehouse")
+    add("withdraw", _withdraw, "data_dir", "warehouse").add_argument("day", type=date.fromisoformat)
     add("compare", _compare, "left_dir", "right_dir")
     add("jobs", _list_jobs)
     run = add("run", _run)
@@ -83,7 +91,6 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _add_load_options(parser: ArgumentParser) -> None:
     parser.set_defaults(by_batch=False)
-    parser.add_argument("--name", default=new_load_name(), help="use it again to finish the load")
     parser.add_argument("--strict", action="store_true", help="a bad row refuses its whole table")
     parser.add_argument("--majority", action="store_true", help="settle disputed keys by vote")
     parser.add_argument("--repeatable-ids", action="store_true", help="number rows in sorted order")
@@ -138,12 +145,32 @@ def _watch(chosen: Namespace) -> None:
     """Stage the export files that have arrived in a folder since the last time."""
     spark = build_session()
     warehouse = open_warehouse(spark, chosen.warehouse) if chosen.warehouse else None
-    watcher = ExportWatcher(Folder(spark, chosen.output), warehouse)
-    with many_small_files(spark):
-        watcher.watch(Folder(spark, chosen.inbox), chosen.every).awaitTermination()
+    options = _load_options(chosen)
+    watcher = ExportWatcher(Folder(spark, chosen.output), warehouse, options, chosen.encoding)
+    watcher.run(Folder(spark, chosen.inbox), chosen.every)
     _show(watcher.staging.files().groupBy("accepted").sum("staged", "dropped"))
 
 
+def _compact(chosen: Namespace) -> None:
+    """Rewrite a warehouse's tables as few large, sorted files."""
+    print(f"The tables are in {compact(Warehouse(build_session(), chosen.warehouse)).data_dir}")
+
+
+def _merge(chosen: Namespace) -> None:
+    """Merge the tables of another warehouse, with their ids translated."""
+    spark = build_session()
+    incoming = {table: read_table(spark, chosen.data_dir, table) for table in TABLES}
+    outcomes = merge_tables(Warehouse(spark, chosen.warehouse), incoming, new_load_name())
+    _show(outcomes.groupBy("table_name", "outcome").count())
+
+
+def _withdraw(chosen: Namespace) -> None:
+    """Take one day's batch out of a warehouse that `load --by-batch` made from these lines."""
+    spark = build_session()
+    lines = read_lines(spark, chosen.data_dir)
+    _show(withdraw(Warehouse(spark, chosen.warehouse), lines, chosen.day))
+
+
 def _compare(chosen: Namespace) -> None:
     """Compare two folders of warehouse tables, whatever ids each has assigned."""
     _show(compare_warehouses(build_session(), chosen.left_dir, chosen.right_dir))

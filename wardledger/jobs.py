@@ -13,6 +13,7 @@ from wardledger.plans.models import anomalies, coding, demand, segments, stay_le
 from wardledger.plans.quality import constraints, design, profiles, rules
 from wardledger.plans.repair import diagnoses, patients, versions
 from wardledger.plans.reports import bundles, extracts, revenue, staff, stays
+from wardledger.plans.upkeep import compaction, merging, withdrawal
 from wardledger.streaming import charges, conflicts, exports, loads, takings
 
 TOPICS = {
@@ -43,6 +44,11 @@ TOPICS = {
         single_tables.load_diagnosis,
         single_tables.load_service_details,
     ],
+    "upkeep": [
+        compaction.compact_warehouse,
+        merging.merge_warehouses,
+        withdrawal.withdraw_batch,
+    ],
     "quality": [
         profiles.table_row_counts,
         profiles.non_null_profile,
@@ -116,6 +122,7 @@ TOPICS = {
     ],
     "streaming": [
         exports.stream_export_files,
+        exports.watch_export_feed,
         loads.stream_incremental_load,
         charges.stream_new_charges,
         conflicts.stream_key_conflicts,
