@@ -5,43 +5,47 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from wardledger.session import prefer
 from wardledger.workspace import output_folder
 
 # NumPy work needs tens of bytes per word, so Spark's batches are cut down to these sizes.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
+# A batch is held several times over outside the JVM's heap, so Spark's 64 MB are too many.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
+_SOURCES = f"{_PACKAGE.name}-sources.zip"
 _supplying = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on every executor, including those that start later."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Make this package importable on every executor, and keep their Arrow batches small.
+
+    The batch size is a setting of the session. A value that the user has chosen stays.
+    """
+    prefer(spark, BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _supplying:
         # A package that is not a folder came in an archive, which Spark distributes itself.
-        if context in _supplied or not _PACKAGE.is_dir():
+        if any(file.endswith(_SOURCES) for file in context.listFiles) or not _PACKAGE.is_dir():
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        folder, name = output_folder(spark, None, "code"), f"{_PACKAGE.name}-sources.zip"
-        folder.write_bytes(name, content.getvalue())
-        context.addPyFile(f"{folder.uri}/{name}")
-        _supplied.add(context)
+        folder = output_folder(spark, None, "code")
+        folder.write_bytes(_SOURCES, content.getvalue())
+        context.addPyFile(f"{folder.uri}/{_SOURCES}")
 
 
 def text_or_empty(column: str) -> Column:
@@ -59,6 +63,9 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
         # A copy, as some Arrow functions misread strings that do not start at offset 0.
         yield pa.concat_arrays([texts[start:stop]])
         start = stop
+    # Idle workers stay alive, and would otherwise keep all the memory that they ever used.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -68,7 +75,7 @@ def map_texts(
 
     `function` gets a slice of texts without nulls, and gives one value for each of them.
     """
-    ship_package(df.sparkSession)
+    prepare_executors(df.sparkSession)
     sql_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(sql_type)
 

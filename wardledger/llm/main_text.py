@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm.dom import TEXT, Node, parse_blocks
 from wardledger.llm.dom_features import Outline, node_features
-from wardledger.llm.executors import map_texts, ship_package, text_or_empty
+from wardledger.llm.executors import map_texts, prepare_executors, text_or_empty
 from wardledger.llm.samples import bounded_sample
 from wardledger.llm.tree_model import Trees, fit_weights
 
@@ -61,7 +61,7 @@ def train_content_model(
         lists = [pa.array(values, pa.list_(kind)) for values, kind in columns.values()]
         return pa.StructArray.from_arrays(lists, list(columns))
 
-    ship_package(labelled.sparkSession)
+    prepare_executors(labelled.sparkSession)
     usable = labelled.select("html", "main_text").dropna()
     sample = bounded_sample(usable, training_pages, "html", "main_text")
     examples = sample.select(example(text_or_empty("html"), text_or_empty("main_text")))

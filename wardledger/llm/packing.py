@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.bin_packing import Bins, plan_bins
-from wardledger.llm.executors import ship_package, text_or_empty, text_slices
+from wardledger.llm.executors import prepare_executors, text_or_empty, text_slices
 from wardledger.llm.tokenizer import ID_BYTES, load_tokenizer, share_tokenizer
 from wardledger.llm.words import starts_of
 from wardledger.operators.ordered import assign_surrogate_keys
@@ -49,7 +49,7 @@ def cut_pieces(
                 yield pa.record_batch(columns, names=["doc_id", "piece", "ids"])
                 first_row += len(texts)
 
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     docs = docs.select("doc_id", text_or_empty("text").alias("text"))
     schema = f"doc_id {docs.schema[0].dataType.simpleString()}, piece int, ids binary"
     return docs.mapInArrow(cut_partition, schema).select(
@@ -78,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     # At most `capacity` counts, and one more for lengths that do not fit.
     length = F.when(F.col("row.length").between(1, capacity), F.col("row.length"))
     plan = plan_bins(dict(rows.groupBy(length).count().collect()), capacity)
-    ship_package(pieces.sparkSession)
+    prepare_executors(pieces.sparkSession)
     slots = pieces.sparkSession.sparkContext.broadcast(_Slots(plan))
 
     @F.arrow_udf("sequence_id long, offset long")

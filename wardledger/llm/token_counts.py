@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm.executors import (
     map_texts,
-    ship_package,
+    prepare_executors,
     text_or_empty,
     text_slices,
     with_text_fields,
@@ -102,7 +102,7 @@ def _piece_counts(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
         model = load_tokenizer(tokenizer.value)
         return [len(model.piece_ids(word)) // ID_BYTES for word in pre_tokens.to_pylist()]
 
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     totals = (
         docs.select("text")
         .mapInArrow(tally_partition, "pre_token string, occurrences long")

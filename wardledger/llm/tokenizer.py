@@ -24,8 +24,9 @@ from wardledger.llm.words import Words, starts_of
 
 ID_BYTES = 4
 
-# Each Python worker remembers the results for this many words, of at most this many characters.
-REMEMBERED_WORDS = 1 << 18
+# Each Python worker remembers the results for this many short chunks and pre-tokens.
+REMEMBERED_CHUNKS = 1 << 14
+REMEMBERED_PRE_TOKENS = 1 << 17
 REMEMBERED_LENGTH = 32
 
 _LATIN_END = 0x180
@@ -77,8 +78,8 @@ class ChunkedTokenizer:
         spelling = ["".join(pre_tokens) for pre_tokens in alone.values()]
         spelling[ord(" ")] = "".join(self._split(" a")).removesuffix("a")
         self._spelling = pa.array(spelling, pa.large_string())
-        self._known_pre_tokens = _remembering(self._split)
-        self._known_ids = _remembering(self.piece_ids)
+        self._known_pre_tokens = _remembering(self._split, REMEMBERED_CHUNKS)
+        self._known_ids = _remembering(self.piece_ids, REMEMBERED_PRE_TOKENS)
 
     def check_supported(self) -> None:
         """Refuse a tokenizer whose tokens could change when a text is cut at the ends of words."""
@@ -138,9 +139,9 @@ class ChunkedTokenizer:
         return _concatenate(letters, starts_of(pc.utf8_length(words).to_numpy()))
 
 
-def _remembering(function: Callable[[str], object]) -> Callable[[pa.Array], list]:
+def _remembering(function: Callable[[str], object], size: int) -> Callable[[pa.Array], list]:
     """`function` over many words, with a bounded memory of the results for short ones."""
-    remembered = lru_cache(maxsize=REMEMBERED_WORDS)(function)
+    remembered = lru_cache(maxsize=size)(function)
     return lambda words: [
         remembered(word) if len(word) <= REMEMBERED_LENGTH else function(word)
         for word in words.to_numpy(zero_copy_only=False)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardledger.folders import Folder
-from wardledger.llm.executors import SLICE_ROWS, ship_package
+from wardledger.llm.executors import SLICE_ROWS, prepare_executors
 from wardledger.llm.seekable import SeekableReader, SeekableWriter
 from wardledger.llm.warc_records import Page, format_record, parse_record
 from wardledger.operators.joins import join_skewed
@@ -87,7 +87,7 @@ def write_archive(
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
-    ship_package(spark)
+    prepare_executors(spark)
     with stage(_originals(captures)) as originals:
         is_revisit = ~F.col("page.page_id").eqNullSafe(F.col("original.page_id"))
         marked = join_skewed(captures, originals, ["content"], "left").select(
@@ -120,7 +120,7 @@ def read_records(spark: SparkSession, path: str, wanted: DataFrame | None = None
 
     # An entry is tiny beside its record, so Spark must not merge partitions by their size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ship_package(spark)
+    prepare_executors(spark)
     return (
         entries.select("bundle", "frame", "offset", "length")
         .repartitionByRange(tasks, "bundle", "frame")

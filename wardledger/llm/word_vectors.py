@@ -19,7 +19,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from wardledger.llm.executors import ship_package, text_or_empty, text_slices
+from wardledger.llm.executors import prepare_executors, text_or_empty, text_slices
 from wardledger.llm.words import Words, scramble, split_words, whole_windows
 
 DIMENSIONS = 64
@@ -40,7 +40,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     Each task adds its words up in a table of its own, and the tables are added block by block.
     The sums are whole numbers, so the result does not depend on the partitioning.
     """
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     schema = "share int, block int, sums binary"
     blocks = docs.select(text_or_empty("text").alias("text")).mapInArrow(_task_sums, schema)
     for keys in (["share", "block"], ["block"]):
