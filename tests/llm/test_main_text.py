@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from tests.llm.corpus import prose, with_clashes
 from wardledger.llm.dom import parse_blocks
 from wardledger.llm.dom_features import node_features
-from wardledger.llm.main_text import extract_main_text, label_by_markup, train_content_model
+from wardledger.llm.main_text import (
+    content_states,
+    extract_main_text,
+    label_by_markup,
+    train_content_model,
+)
 from wardledger.llm.tree_model import Trees
 
 MARKUP = '< > </ <p> </p> <div <b> </b> <li> <svg> <!-- <![ <? <a~href=x> & &# 9 ; " x <h1>'.split()
@@ -91,6 +96,12 @@ def test_messages_give_the_marginals_of_all_assignments():
     assert np.allclose(trees.marginals(potentials), expected / expected[0].sum())
 
 
+def test_labels_survive_a_menu_that_repeats_the_title_and_endless_equal_lines():
+    nodes = parse_blocks(f"<nav>Title</nav><div><h1>Title</h1>{'<p>again' * 30_000}</div><p>end")
+    states = content_states(nodes, "Title" + "\nagain" * 30_000)
+    assert states == [False] * 3 + [True] * 60_003 + [False] * 2
+
+
 def test_held_out_pages_are_extracted_exactly(spark, weights):
     htmls, texts = zip(*map(page, range(100, 160)), strict=True)
     assert tuple(

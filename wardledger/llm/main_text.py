@@ -5,8 +5,7 @@ model learns from labelled pages where the state switches on and off along the t
 inside an article stays and a long comment beside it goes.
 """
 
-from collections import defaultdict
-from difflib import SequenceMatcher
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ from wardledger.llm.tree_model import Trees, fit_weights
 
 TRAINING_PAGES = 1000
 TRAINING_NODES = 300_000
+# A larger page would outweigh the rest of a training sample. Extraction has no such limit.
+TRAINING_PAGE_BYTES = 256 << 10
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
@@ -42,12 +43,16 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def train_content_model(
-    labelled: DataFrame, training_pages: int = TRAINING_PAGES, training_nodes: int = TRAINING_NODES
+    labelled: DataFrame,
+    training_pages: int = TRAINING_PAGES,
+    training_nodes: int = TRAINING_NODES,
+    page_bytes: int = TRAINING_PAGE_BYTES,
 ) -> np.ndarray:
     """Learn the weights from pages with `html` and their `main_text`, one block per line.
 
-    The sample has at most `training_pages` pages, and ends with the page on which it reaches
-    `training_nodes` nodes. Rows with a null in either column are ignored; no rows at all raise.
+    The sample has at most `training_pages` pages of at most `page_bytes` each, and ends with the
+    page on which it reaches `training_nodes` nodes. Rows with a null in either column are ignored,
+    and an empty sample raises.
     """
 
     @F.arrow_udf("parents array<int>, states array<boolean>, features array<float>")
@@ -63,6 +68,7 @@ def train_content_model(
 
     prepare_executors(labelled.sparkSession)
     usable = labelled.select("html", "main_text").dropna()
+    usable = usable.where(F.octet_length("html") <= page_bytes)
     sample = bounded_sample(usable, training_pages, "html", "main_text")
     examples = sample.select(example(text_or_empty("html"), text_or_empty("main_text")))
     parents, states, features = [], [], []
@@ -99,16 +105,23 @@ def main_texts(htmls: list[str], weights: np.ndarray) -> list[str]:
 
 
 def content_states(nodes: list[Node], main_text: str) -> list[bool]:
-    """Which nodes are content, given the article's blocks as the lines of `main_text`."""
-    leaves = [index for index, node in enumerate(nodes) if node.tag == TEXT]
-    lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    matcher = SequenceMatcher(None, [nodes[leaf].text for leaf in leaves], lines, autojunk=False)
-    held = defaultdict(int)
-    for start, _, size in matcher.get_matching_blocks():
-        held.update(dict.fromkeys(leaves[start : start + size], 1))
+    """Which nodes are content, given the article's blocks as the lines of `main_text`.
+
+    A menu may repeat a line of the article, so the article's element is found from the lines that
+    the page has no more often than the article.
+    """
+    lines = Counter(filter(None, (" ".join(line.split()) for line in main_text.split("\n"))))
+    blocks = Counter(node.text for node in nodes)
+    holds = [node.text in lines for node in nodes]
+    sure = [int(node.text in lines and blocks[node.text] <= lines[node.text]) for node in nodes]
+    sure = sure if any(sure) else list(map(int, holds))
     for index in range(len(nodes) - 1, 0, -1):
-        held[nodes[index].parent] += held[index]
+        sure[nodes[index].parent] += sure[index]
+        holds[nodes[index].parent] |= holds[index]
     article = max(
-        index for index, node in enumerate(nodes) if held[index] == held[0] and node.tag != TEXT
+        index for index, node in enumerate(nodes) if sure[index] == sure[0] and node.tag != TEXT
     )
-    return [index >= article and held[index] > 0 for index in range(len(nodes))]
+    states = []
+    for index, node in enumerate(nodes):
+        states.append(holds[index] and (index == article or (index > 0 and states[node.parent])))
+    return states
