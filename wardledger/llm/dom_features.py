@@ -20,6 +20,8 @@ _ASIDE_NAMES = frozenset(
     "social sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# Classes such as "has-sidebar" or "tag-social" say what an element has, and not what it is.
+_DESCRIBING = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _NOTICE = re.compile(
     "©|rights reserved|cookie|privacy|subscribe|newsletter|advertis|sponsored|sign up|log in"
     "|comment|repl(?:y|ies)|related|read more|share this|posted by|wrote:|says:"
@@ -164,6 +166,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
 @lru_cache(maxsize=4096)
 def _name_hints(names: str) -> tuple[bool, bool]:
     """Whether class, id or role mark an aside, and whether they mark an article."""
+    names = _DESCRIBING.sub("", names)
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
     aside = not words.isdisjoint(_ASIDE_NAMES)
     return aside, not aside and not words.isdisjoint(_ARTICLE_NAMES)
