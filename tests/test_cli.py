@@ -86,3 +86,13 @@ def test_run_saves_a_result(spark, run, odd_dir, tmp_path):
 def test_run_refuses_an_output_for_a_job_that_writes_nothing(run, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="writes no tables"):
         run("run", "table_row_counts", odd_dir, "--output", tmp_path)
+
+
+def test_watch_takes_the_load_options_and_the_upkeep_commands_run(run, tmp_path, empty_dir):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "one.json").write_text(EXPORT, encoding="utf-8")
+    warehouse, feed = tmp_path / "warehouse", ["--encoding", "auto", "--time-format", "dd.MM.yyyy"]
+    run("watch", tmp_path / "inbox", tmp_path / "watched", "--warehouse", warehouse, *feed)
+    assert "generation=2" in run("compact", warehouse)
+    assert "|ServiceDetails|skipped|1|" in run("merge", warehouse / "generation=1", warehouse)
+    assert "|ServiceDetails|1|1|0|0|" in run("withdraw", empty_dir, warehouse, "2023-01-05")
