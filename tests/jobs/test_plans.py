@@ -9,7 +9,7 @@ from wardledger.hospital import SERVICE_DETAILS
 from wardledger.jobs import JOBS
 from wardledger.operators.joins import value_range
 from wardledger.plans.loading.candidates import patient_candidates
-from wardledger.sources.tables import read_lines, read_table
+from wardledger.sources.tables import read_lines, read_table, spread
 
 
 @pytest.fixture
@@ -48,6 +48,12 @@ def test_a_batch_reads_only_its_span_of_the_stored_receipts(spark, sample_dir, p
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(so_bien_lai", plan)
 
 
+@pytest.mark.parametrize(("splits", "is_dealt"), [(1, True), (10_000, False)])
+def test_a_small_or_a_large_scan_is_told_apart_without_a_job(spark, splits, is_dealt):
+    raises_if_run = spark.range(10_000, numPartitions=splits).where("assert_true(id < 0) IS NULL")
+    assert (spread(raises_if_run) is not raises_if_run) == is_dealt
+
+
 def test_top_services_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(JOBS["top_services"](spark, odd_dir))
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)

@@ -77,11 +77,13 @@ def spread(scan: DataFrame, run: int = 1024) -> DataFrame:
     """Give every core a share of a scan with too few row groups, before costly work per row.
 
     Rows are dealt out in runs, so the lines of a receipt stay together and still combine. A large
-    input keeps the cores busy anyway and is returned as it is.
+    input keeps the cores busy anyway and is returned as it is. Only for one of about as many
+    splits as cores does it take a job to tell how many of them hold a row group.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.rdd.getNumPartitions()
     busy_tasks = scan.select(F.spark_partition_id()).distinct()
-    if scan.rdd.getNumPartitions() > 2 * cores or busy_tasks.count() > cores / 2:
+    if splits > 2 * cores or (splits > cores / 2 and busy_tasks.count() > cores / 2):
         return scan
     # A scan gives its rows in the same order on every attempt, so a repeated task deals alike.
     return scan.repartition(cores, F.expr(f"monotonically_increasing_id() DIV {run}"))
