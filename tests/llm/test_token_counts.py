@@ -9,13 +9,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, read_rows, with_clashes
 from wardledger.llm.jobs import TOKENIZER, count_document_tokens
 from wardledger.llm.token_counts import count_tokens
-from wardledger.llm.tokenizer import ChunkedTokenizer, tokenizer_file
+from wardledger.llm.tokenizer import JsonTokenizer, PieceTokenizer, tokenizer_file
 
+PIECE_MODEL = "piece_bpe_32k.model"
 AWKWARD = [
     " ",
     "  ",
@@ -31,6 +33,8 @@ AWKWARD = [
     "=",
     "İ",
     "Σ",
+    "▁",
+    "<s>",
 ]
 TEXTS = st.lists(
     st.sampled_from([*AWKWARD, "word", "Été", "12", "<|endoftext|>", "<|"]) | st.text(max_size=3)
@@ -38,9 +42,15 @@ TEXTS = st.lists(
 
 
 @cache
-def both(name: str) -> tuple[Tokenizer, ChunkedTokenizer]:
+def both(name: str) -> tuple[Tokenizer, JsonTokenizer]:
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), ChunkedTokenizer(definition)
+    return Tokenizer.from_str(definition), JsonTokenizer(definition)
+
+
+@cache
+def both_of_model() -> tuple[SentencePieceProcessor, PieceTokenizer]:
+    path = tokenizer_file(PIECE_MODEL)
+    return SentencePieceProcessor(model_file=path), PieceTokenizer(Path(path).read_bytes())
 
 
 def plain_count(doc_id, text):
@@ -57,11 +67,27 @@ def test_chunks_give_the_ids_of_the_whole_text(name, texts):
     assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+@settings(max_examples=300, deadline=None)
+def test_words_give_the_ids_of_the_whole_text_with_a_sentencepiece_model(texts):
+    library, chunked = both_of_model()
+    ids = [np.frombuffer(one, "<u4").tolist() for one in chunked.ids(pa.array(texts)).to_pylist()]
+    assert ids == list(map(library.encode, texts))
+
+
+def test_odd_rows_are_counted_with_a_sentencepiece_model(spark):
+    library, _ = both_of_model()
+    counts = count_tokens(documents(spark, ODD_ROWS), tokenizer_file(PIECE_MODEL), 50)
+    assert Counter((row.doc_id, row.n_tokens) for row in counts.collect()) == Counter(
+        (doc_id, len(library.encode(text or ""))) for doc_id, text in ODD_ROWS
+    )
+
+
 def test_a_tokenizer_whose_pre_tokens_span_words_is_refused():
     library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
     with pytest.raises(ValueError, match="word ends"):
-        ChunkedTokenizer(library.to_str()).check_supported()
+        JsonTokenizer(library.to_str()).check_supported()
 
 
 @pytest.mark.parametrize("broadcast", [0, 50, 10**6])

@@ -42,9 +42,10 @@ def count_tokens(
 ) -> DataFrame:
     """`doc_id`, `n_bytes` in UTF-8 and `n_tokens` for every row of `docs`.
 
-    `tokenizer_path` is a file for the `tokenizers` library. No special token is added, and the
-    string of one inside a text counts as one token. A null text is empty. Rows with a repeated or
-    null id are each counted by themselves; other columns are ignored.
+    `tokenizer_path` is a `.json` file for the `tokenizers` library or a SentencePiece `.model`. No
+    special token is added, and the string of one inside a text counts as that library counts it.
+    A null text is empty. Rows with a repeated or null id are each counted by themselves; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)

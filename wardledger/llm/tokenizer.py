@@ -1,14 +1,16 @@
-"""A `tokenizers` file applied to many texts at once, with repeated words worked out only once.
+"""A tokenizer file applied to many texts at once, with repeated words worked out only once.
 
 Texts are cut where a word ends: before a space, or between a letter and a punctuation mark. No
 pre-token of a word-level or byte-level tokenizer reaches across such a place, so the chunks can be
-handled separately and give exactly the tokens of the whole text.
+handled separately and give exactly the tokens of the whole text. A SentencePiece model may join
+letters and marks, so its texts are cut before spaces only.
 """
 
 import os
 import re
 import string
 import struct
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -18,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wardledger.llm.words import Words, starts_of
@@ -41,22 +44,87 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the tokenizer file at `path` to the executors, for use with `load_tokenizer`."""
-    definition = Path(path).read_text(encoding="utf-8")
+    """Send the tokenizer file at `path` to the executors, for use with `load_tokenizer`.
+
+    A `.model` file is a SentencePiece model, and any other is JSON for the `tokenizers` library.
+    """
+    content = Path(path).read_bytes()
+    definition = content if Path(path).suffix == ".model" else content.decode()
     load_tokenizer(definition).check_supported()
     return spark.sparkContext.broadcast(definition)
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> "ChunkedTokenizer":
-    """The tokenizer of this JSON text, kept between the tasks of a worker."""
-    return ChunkedTokenizer(definition)
+def load_tokenizer(definition: str | bytes) -> "ChunkedTokenizer":
+    """The tokenizer of this JSON text or binary model, kept between the tasks of a worker."""
+    return JsonTokenizer(definition) if isinstance(definition, str) else PieceTokenizer(definition)
+
+
+class ChunkedTokenizer(ABC):
+    """A tokenizer in two steps: from texts to pre-tokens, and from a pre-token to its ids."""
+
+    def __init__(self) -> None:
+        self._known_ids = _remembering(self.piece_ids, REMEMBERED_PRE_TOKENS)
+
+    @abstractmethod
+    def check_supported(self) -> None:
+        """Refuse a tokenizer whose tokens could change when a text is cut at the ends of words."""
+
+    @abstractmethod
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        """The pre-tokens of `texts`."""
+
+    @abstractmethod
+    def piece_ids(self, pre_token: str) -> bytes:
+        """The ids of one pre-token's pieces, as little-endian unsigned 32-bit numbers."""
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, in the form of `piece_ids`."""
+        pre_tokens = self.pre_tokens(texts)
+        pieces = pa.array(self._known_ids(pre_tokens.vocabulary), pa.large_binary())
+        return _concatenate(pieces.take(pre_tokens.codes), pre_tokens.offsets)
+
+    def _encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.ids(pa.array([text]))[0].as_py(), "<u4").tolist()
+
+
+class PieceTokenizer(ChunkedTokenizer):
+    """Gives what `SentencePieceProcessor.encode(text)` gives.
 
+    A pre-token is a word with the spaces before it. The first word gets the model's extra space.
+    """
 
-class ChunkedTokenizer:
-    """Gives what `Tokenizer.encode(text, add_special_tokens=False)` gives, untruncated."""
+    _SPACE_MARK = "▁"
+    # The library puts a space before whatever it encodes, so a pre-token is encoded after a word.
+    _FIRST_WORD = "a"
+
+    def __init__(self, definition: bytes) -> None:
+        super().__init__()
+        self._library = SentencePieceProcessor(model_proto=definition)
+        self._first_word_ids = len(self._library.encode(self._FIRST_WORD))
+
+    def check_supported(self) -> None:
+        pieces = map(self._library.id_to_piece, range(self._library.get_piece_size()))
+        spans_words = any(self._SPACE_MARK in piece.lstrip(self._SPACE_MARK) for piece in pieces)
+        if spans_words or self._encode(_PROBE) != self._library.encode(_PROBE):
+            raise ValueError("the model must split at word ends and put a space before a text")
+
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        return _chunks(spaced, ends_word=np.zeros(256, bool))
+
+    def piece_ids(self, pre_token: str) -> bytes:
+        return _packed(self._library.encode(self._FIRST_WORD + pre_token)[self._first_word_ids :])
+
+
+class JsonTokenizer(ChunkedTokenizer):
+    """Gives what `Tokenizer.encode(text, add_special_tokens=False)` gives, untruncated.
+
+    The string of an added token is one pre-token.
+    """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
@@ -79,10 +147,8 @@ class ChunkedTokenizer:
         spelling[ord(" ")] = "".join(self._split(" a")).removesuffix("a")
         self._spelling = pa.array(spelling, pa.large_string())
         self._known_pre_tokens = _remembering(self._split, REMEMBERED_CHUNKS)
-        self._known_ids = _remembering(self.piece_ids, REMEMBERED_PRE_TOKENS)
 
     def check_supported(self) -> None:
-        """Refuse a tokenizer whose tokens could change when a text is cut at the ends of words."""
         odd_special = any(
             token.lstrip
             or token.rstrip
@@ -93,12 +159,11 @@ class ChunkedTokenizer:
             for token in self._library.get_added_tokens_decoder().values()
         )
         probe = f"{_PROBE} {self._letters}"
-        in_chunks = np.frombuffer(self.ids(pa.array([probe]))[0].as_py(), "<u4").tolist()
-        if odd_special or in_chunks != self._library.encode(probe, add_special_tokens=False).ids:
+        as_whole = self._library.encode(probe, add_special_tokens=False).ids
+        if odd_special or self._encode(probe) != as_whole:
             raise ValueError("the tokenizer must split at word ends and have plain added tokens")
 
     def pre_tokens(self, texts: pa.Array) -> Words:
-        """The pre-tokens of `texts`. The string of an added token is one pre-token."""
         chunks = _chunks(texts, self._ends_word)
         # Most chunks are a Latin word, which is one pre-token and needs no call to the library.
         is_word = pc.match_substring_regex(chunks.vocabulary, f"^ ?[{self._letters}]+$")
@@ -111,17 +176,9 @@ class ChunkedTokenizer:
         return chunks.expand(parts.take(place))
 
     def piece_ids(self, pre_token: str) -> bytes:
-        """The ids of one pre-token's pieces, as little-endian unsigned 32-bit numbers."""
         if pre_token in self._special_ids:
-            return struct.pack("<I", self._special_ids[pre_token])
-        ids = [piece.id for piece in self._model.tokenize(pre_token)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def ids(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, in the form of `piece_ids`."""
-        pre_tokens = self.pre_tokens(texts)
-        pieces = pa.array(self._known_ids(pre_tokens.vocabulary), pa.large_binary())
-        return _concatenate(pieces.take(pre_tokens.codes), pre_tokens.offsets)
+            return _packed([self._special_ids[pre_token]])
+        return _packed([piece.id for piece in self._model.tokenize(pre_token)])
 
     def _split(self, chunk: str) -> tuple[str, ...]:
         pre_tokens = []
@@ -139,6 +196,10 @@ class ChunkedTokenizer:
         return _concatenate(letters, starts_of(pc.utf8_length(words).to_numpy()))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _remembering(function: Callable[[str], object], size: int) -> Callable[[pa.Array], list]:
     """`function` over many words, with a bounded memory of the results for short ones."""
     remembered = lru_cache(maxsize=size)(function)
