@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, read_rows, with_clashes
 from wardledger.llm.decontamination import drop_contaminated, find_leaks
-from wardledger.llm.edit_matching import PassageIndex, substring_distance
+from wardledger.llm.edit_matching import PassageIndex, closest_stretch
 from wardledger.llm.jobs import flag_benchmark_leaks
 
 ITEMS = [(1, prose(901, 40)), (2, prose(902, 100)), (3, "東京は日本の首都であり最大の都市です")]
@@ -35,7 +35,9 @@ def benchmark(spark, items):
 
 @given(words(90), words(120))
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
-    assert substring_distance(pattern, text) == plain_distance(pattern, text)
+    distance, end = closest_stretch(pattern, text)
+    assert distance == plain_distance(pattern, text) == plain_distance(pattern, text[:end])
+    assert end == 0 or plain_distance(pattern, text[: end - 1]) > distance
 
 
 @given(
@@ -48,9 +50,22 @@ def test_pieces_lose_no_match_within_the_budget(passages, texts, rate):
     index = PassageIndex(pa.array(map(" ".join, passages)), rate)
     for text, found in zip(texts, index.search(pa.array(map(" ".join, texts))), strict=True):
         distances = [(plain_distance(one, text), n) for n, one in enumerate(passages) if one]
-        assert found == sorted(
+        assert [match[:2] for match in found] == sorted(
             pair for pair in distances if pair[0] <= rate * len(passages[pair[1]])
         )
+        for match in found:
+            passage = passages[match.passage]
+            stretch = " ".join(text)[match.start : match.end].split()
+            assert plain_distance(passage, stretch) == match.distance
+            assert plain_distance(passage, stretch[1:]) > match.distance
+            assert plain_distance(passage, stretch[:-1]) > match.distance
+
+
+def test_a_leak_is_located_in_the_text_as_it_is_written(spark):
+    written = f"({ITEMS[0][1].upper().replace(' ', ' -- ')})"
+    text = f"😀 well-known ﬁ 日本語 ... \n\t{written}  {prose(5, 30)} {ITEMS[0][1]}"
+    (row,) = find_leaks(documents(spark, [(1, text)]), benchmark(spark, ITEMS)).collect()
+    assert [text[leak.start : leak.end] for leak in row.leaks] == [written]
 
 
 @pytest.mark.parametrize("block_chars", [10**6, 200])

@@ -33,7 +33,8 @@ def find_leaks(
     `benchmark` has `item_id` and `text`. Texts are compared as words, without case, punctuation
     and spacing. An item is in a document if some stretch of the document differs from it by at
     most `error_rate` edits per word of the item, rounded down. Leaks are listed closest first,
-    and ties by id.
+    and ties by id. `text[start:end]`, in code points, is the first of an item's closest stretches,
+    widened to the white space around it.
 
     Null and empty texts hold no leak, and items without a word match nothing. Every other item is
     searched, however short. Repeated items count once and repeated documents stay. An existing
@@ -60,7 +61,8 @@ def _searched(
 ) -> DataFrame:
     """Each document as `row`, with the `leaks` of all blocks."""
     items = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
-    leaks_type = f"array<struct<distance: int, item_id: {items.schema[0].dataType.simpleString()}>>"
+    id_type = items.schema["item_id"].dataType.simpleString()
+    leaks_type = f"array<struct<distance: int, item_id: {id_type}, start: long, end: long>>"
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(leaks_type).alias("leaks"))
     for number, block in enumerate(_blocks(items, block_chars)):
         if number:
@@ -93,7 +95,8 @@ def _leaks_of_block(
     def search(texts: pa.Array) -> list[list[tuple]]:
         ids, pieces = shared.value
         return [
-            [(distance, ids[item]) for distance, item in found] for found in pieces.search(texts)
+            [(match.distance, ids[match.passage], match.start, match.end) for match in found]
+            for found in pieces.search(texts)
         ]
 
     return map_texts(rows, "row.text", search, leaks_type)

@@ -6,9 +6,11 @@ with the bit-parallel algorithm of Myers, "A fast bit-vector algorithm for appro
 matching based on dynamic programming" (1999). No match within the budget is missed.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +20,35 @@ from wardledger.llm.words import Words, split_words, starts_of, window_hashes, w
 
 # Scripts that are written without spaces. Each of their characters counts as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SCREEN_BITS = 23
 
 
+class Match(NamedTuple):
+    """The passage of this number is `distance` edits from the stretch from `start` to `end`."""
+
+    distance: int
+    passage: int
+    start: int
+    end: int
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, without regard to case, width or accent encoding."""
     words = split_words(texts)
-    folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
+    return words.expand(_plain_parts(words.vocabulary))
+
+
+def _plain_parts(spaced_words: pa.Array) -> pa.LargeListArray:
+    folded = pc.utf8_lower(pc.utf8_normalize(spaced_words, "NFKC"))
     # Upper case spells ß as SS.
     folded = pc.replace_substring(folded, "ß", "ss")
     spaced = pc.replace_substring_regex(folded, rf"({_UNSPACED})|[^\pL\pN\pM]+", r" \1 ")
-    return words.expand(word_lists(spaced))
+    return word_lists(spaced)
 
 
-def substring_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int:
-    """The fewest edits that turn `pattern` into some stretch of `text`."""
+def closest_stretch(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:
+    """The fewest edits that turn `pattern` into a stretch of `text`, and where the first ends."""
     places = defaultdict(int)
     for place, symbol in enumerate(pattern):
         places[symbol] |= 1 << place
@@ -41,16 +57,18 @@ def substring_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) ->
     # One bit per row of the usual table: whether its value is one more or one less than above.
     more, less = every, 0
     best = distance = len(pattern)
-    for symbol in text:
+    best_end = 0
+    for end, symbol in enumerate(text, 1):
         equal = places.get(symbol, 0) | less
         same_diagonal = (((equal & more) + more) ^ more) | equal
         grown = less | (every & ~(same_diagonal | more))
         shrunk = more & same_diagonal
         distance += bool(grown & last) - bool(shrunk & last)
-        best = min(best, distance)
+        if distance < best:
+            best, best_end = distance, end
         less = (grown << 1) & same_diagonal & every
         more = ((shrunk << 1) | ~((grown << 1) | same_diagonal)) & every
-    return best
+    return best, best_end
 
 
 class PassageIndex:
@@ -78,8 +96,11 @@ class PassageIndex:
         self._screen = np.zeros(1 << _SCREEN_BITS, bool)
         self._screen[_screen_slots(keys)] = True
 
-    def search(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
-        """For each text, the distance and the number of every passage in it, closest first."""
+    def search(self, texts: pa.Array) -> list[list[Match]]:
+        """For each text, the first best match of every passage in it, closest first.
+
+        A match begins and ends at white space, and its places are in code points.
+        """
         words = plain_words(texts)
         hashes = words.hashes()
         found = [[] for _ in range(len(words))]
@@ -88,7 +109,8 @@ class PassageIndex:
             places = defaultdict(list)
             for place, first, last in hits:
                 places[first, last].append(place - begin)
-            found[text] = sorted(self._verified(places, hashes[begin:end]))
+            if matches := sorted(self._verified(places, hashes[begin:end])):
+                found[text] = _in_code_points(matches, texts[text].as_py())
         return found
 
     def _hits(self, hashes: np.ndarray) -> list[list[int]]:
@@ -102,9 +124,7 @@ class PassageIndex:
             hits += np.stack([places, first, last], axis=1)[first < last].tolist()
         return sorted(hits)
 
-    def _verified(
-        self, hits: dict[tuple, list[int]], text: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
+    def _verified(self, hits: dict[tuple, list[int]], text: np.ndarray) -> Iterator[Match]:
         by_passage = defaultdict(list)
         for (first, last), places in hits.items():
             for piece in range(first, last):
@@ -113,12 +133,28 @@ class PassageIndex:
             pattern = self._words[self._offsets[passage] : self._offsets[passage + 1]].tolist()
             budget = int(self._budgets[passage])
             begins = {place - start - budget for start, places in pieces for place in places}
-            distance = min(
-                substring_distance(pattern, text[begin:end].tolist())
+            measured = (
+                (closest_stretch(pattern, text[begin:end].tolist()), begin)
                 for begin, end in _merged(sorted(begins), len(pattern) + 2 * budget)
             )
+            distance, end = min((edits, begin + end) for (edits, end), begin in measured)
             if distance <= budget:
-                yield distance, passage
+                # The same search, backwards from the end, finds the start.
+                before = text[:end][::-1][: len(pattern) + distance].tolist()
+                yield Match(distance, passage, end - closest_stretch(pattern[::-1], before)[1], end)
+
+
+def _in_code_points(matches: list[Match], text: str) -> list[Match]:
+    """Turn places among the plain words of `text` into places among its characters."""
+    words = split_words(pa.array([text]))
+    parts = pc.list_value_length(_plain_parts(words.vocabulary)).to_numpy()
+    parts_so_far = np.cumsum(parts[words.codes])
+    spans = np.fromiter(map(re.Match.span, _SPACED_WORD.finditer(text)), (np.int64, 2))
+
+    def span_of(plain_word: int) -> list[int]:
+        return spans[np.searchsorted(parts_so_far, plain_word, "right")].tolist()
+
+    return [m._replace(start=span_of(m.start)[0], end=span_of(m.end - 1)[1]) for m in matches]
 
 
 def _screen_slots(keys: np.ndarray) -> np.ndarray:
