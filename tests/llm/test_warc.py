@@ -15,7 +15,7 @@ from tests.support.compare import assert_rows
 from wardledger.definitions import definition
 from wardledger.llm.jobs import archive_pages, read_corpus_table
 from wardledger.llm.seekable import SeekableReader, SeekableWriter
-from wardledger.llm.warc import read_index, read_records, write_archive
+from wardledger.llm.warc import read_index, read_pages, read_records, write_archive
 from wardledger.llm.warc_records import Page, format_record, parse_record
 
 # Each page with the type of its record, and the page that it revisits.
@@ -59,6 +59,13 @@ def test_every_page_comes_back(spark, archive):
     assert all(responses.get(row.refers_to_record) == row.refers_to for row in records)
 
 
+def test_revisits_get_their_html_back_even_without_their_response(spark, archive):
+    written = Counter((page_id, url, html or "") for page_id, url, html, *_ in PAGES)
+    assert Counter(map(tuple, read_pages(spark, str(archive)).collect())) == written
+    wanted = spark.createDataFrame([(3,)], "page_id long")
+    assert read_pages(spark, str(archive), wanted).collect() == [PAGES[0][:3]]
+
+
 def test_any_decoder_reads_a_bundle_and_the_index_covers_it(spark, archive):
     entries = read_index(spark, str(archive)).orderBy("frame", "offset").collect()
     bundles = list((archive / "bundles").glob("*.warc.zst"))
@@ -110,6 +117,7 @@ def test_a_url_cannot_add_headers_and_a_changed_payload_is_noticed():
 def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, tmp_path):
     write_archive(pages(spark, []), str(tmp_path))
     assert read_records(spark, str(tmp_path)).collect() == []
+    assert read_pages(spark, str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_archive(pages(spark, PAGES[:1]), str(tmp_path))
 

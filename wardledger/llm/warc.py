@@ -24,8 +24,8 @@ from wardledger.folders import Folder
 from wardledger.llm.executors import SLICE_ROWS, prepare_executors
 from wardledger.llm.seekable import SeekableReader, SeekableWriter
 from wardledger.llm.warc_records import Page, format_record, parse_record
-from wardledger.operators.joins import join_skewed
-from wardledger.workspace import stage
+from wardledger.operators.joins import join_skewed, unsized
+from wardledger.workspace import checkpoint, stage
 
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 1 << 30
@@ -129,6 +129,25 @@ def read_records(spark: SparkSession, path: str, wanted: DataFrame | None = None
     )
 
 
+def read_pages(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """`page_id`, `url` and `html` of each record that `read_records` gives.
+
+    A revisit gets the payload of its response, which is looked up in the index and read once,
+    however many records revisit it and whether or not it is wanted itself.
+    """
+    records = read_records(spark, path, wanted)
+    revisits = checkpoint(
+        records.where("record_type = 'revisit'").select(
+            "page_id", "url", F.col("refers_to_record").alias("record_id")
+        )
+    )
+    revisited = read_records(spark, path, revisits.select("record_id"))
+    payloads = unsized(revisited.select("record_id", "payload").distinct())
+    columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
+    restored = join_skewed(revisits, payloads, ["record_id"]).select(*columns)
+    return records.where("record_type = 'response'").select(*columns).unionByName(restored)
+
+
 def _originals(captures: DataFrame) -> DataFrame:
     """The first page of each `content` that several rows have. No payload is shuffled for this."""
     first = F.min(F.struct(F.col("page.page_id").isNull(), "page"))["page"]
