@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.llm.decontamination import drop_contaminated
-from wardledger.llm.jobs import read_corpus_table, sequence_layout
+from wardledger.llm.jobs import read_corpus_table, read_texts, sequence_layout
 from wardledger.llm.near_duplicates import drop_near_duplicates
 from wardledger.llm.personal_data import redact_personal_data
 from wardledger.llm.quality_rules import drop_low_quality, train_quality_rules
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, and return the layout of the sequences."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     with ExitStack() as written:
         for _, function in STAGES:
             # The table before this one is released as soon as this one is written.

@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.llm.decontamination import find_leaks
+from wardledger.llm.main_text import extract_main_text, label_by_markup, train_content_model
 from wardledger.llm.near_duplicates import near_duplicate_classes
 from wardledger.llm.packing import SEQUENCE_LENGTH, cut_pieces, pack_pieces
 from wardledger.llm.personal_data import KINDS, find_personal_data
 from wardledger.llm.quality_classifier import score_quality, train_quality_classifier
 from wardledger.llm.quality_rules import judge_quality, train_quality_rules
+from wardledger.llm.samples import bounded_sample
 from wardledger.llm.token_counts import count_tokens
 from wardledger.llm.tokenizer import tokenizer_file
 from wardledger.llm.urls import Rule, judge_urls
 from wardledger.llm.warc import read_records, write_archive
-from wardledger.workspace import output_folder
+from wardledger.sources.tables import spread
+from wardledger.workspace import checkpoint, output_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -35,12 +38,22 @@ SITE_RULES = (
 GOOD_SCORE = 0.7
 FOLDS, HELD_OUT_FOLD = 4, 2
 
+# The content model learns from the markup of at most this many of the pages.
+OWN_TRAINING_PAGES = 50
+
+_TEXTS_PER_RUN = 64
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `data_dir`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts, dealt out to all cores if it has too few row groups to occupy them."""
+    return spread(read_corpus_table(spark, data_dir, name), _TEXTS_PER_RUN)
+
+
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or else by the terms in its URL."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), SITE_RULES)
@@ -51,14 +64,14 @@ def count_document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more tokens than a sequence holds."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     counts = count_tokens(docs, tokenizer_file(TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned rules keep it."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     rules = train_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
     return judge_quality(docs, rules).drop("text")
 
@@ -74,7 +87,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items: how many, the closest, and its distance."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     closest = F.get("leaks", 0)
     return find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
@@ -85,9 +98,27 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_articles(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Every page's main text and its length.
+
+    The model learns from a sample of the pages, as far as they mark their article, and from any
+    `labelled` pages with `html` and `main_text`. With nothing to learn from, this raises.
+    """
+    pages = read_texts(spark, data_dir, "pages").select("page_id", "url", "html")
+    examples = label_by_markup(bounded_sample(pages, OWN_TRAINING_PAGES, "page_id"))
+    if labelled is not None:
+        examples = labelled.select(*examples.columns).union(examples)
+    weights = train_content_model(checkpoint(examples))
+    return extract_main_text(pages, weights).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of one fold are `held_out`, to test it on."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     held_out = fold.eqNullSafe(HELD_OUT_FOLD)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
@@ -101,13 +132,13 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether another document stands for it."""
-    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    classes = near_duplicate_classes(read_texts(spark, data_dir, "documents"))
     return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's plainly written identifiers, counted and digested, and all its spans."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     plain = F.filter("spans", lambda span: ~span["disguised"])
 
     def count(kind: str) -> Column:
@@ -136,4 +167,4 @@ def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The layout of all documents in training sequences."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return sequence_layout(read_texts(spark, data_dir, "documents"), tokenizer_dir)
