@@ -101,7 +101,9 @@ class PassageIndex:
 
         A match begins and ends at white space, and its places are in code points.
         """
-        words = plain_words(texts)
+        spaced = split_words(texts)
+        parts = _plain_parts(spaced.vocabulary)
+        words, n_parts = spaced.expand(parts), pc.list_value_length(parts).to_numpy()
         hashes = words.hashes()
         found = [[] for _ in range(len(words))]
         for text, hits in groupby(self._hits(hashes), lambda hit: words.owners[hit[0]]):
@@ -110,7 +112,8 @@ class PassageIndex:
             for place, first, last in hits:
                 places[first, last].append(place - begin)
             if matches := sorted(self._verified(places, hashes[begin:end])):
-                found[text] = _in_code_points(matches, texts[text].as_py())
+                codes = spaced.codes[slice(*spaced.offsets[text : text + 2])]
+                found[text] = _in_code_points(matches, texts[text].as_py(), n_parts[codes])
         return found
 
     def _hits(self, hashes: np.ndarray) -> list[list[int]]:
@@ -144,11 +147,9 @@ class PassageIndex:
                 yield Match(distance, passage, end - closest_stretch(pattern[::-1], before)[1], end)
 
 
-def _in_code_points(matches: list[Match], text: str) -> list[Match]:
-    """Turn places among the plain words of `text` into places among its characters."""
-    words = split_words(pa.array([text]))
-    parts = pc.list_value_length(_plain_parts(words.vocabulary)).to_numpy()
-    parts_so_far = np.cumsum(parts[words.codes])
+def _in_code_points(matches: list[Match], text: str, n_parts: np.ndarray) -> list[Match]:
+    """Turn places among plain words into places in `text`, whose words have `n_parts` of them."""
+    parts_so_far = np.cumsum(n_parts)
     spans = np.fromiter(map(re.Match.span, _SPACED_WORD.finditer(text)), (np.int64, 2))
 
     def span_of(plain_word: int) -> list[int]:
