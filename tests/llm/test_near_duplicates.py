@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, read_rows, with_clashes
+from wardledger.llm import near_duplicates
 from wardledger.llm.jobs import classify_near_duplicates
 from wardledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from wardledger.llm.probminhash import Shingles
@@ -85,6 +86,25 @@ def test_classes_equal_those_of_all_pairs_whatever_the_tile(spark, crowd, tile_b
     assert Counter(map(tuple, classes.collect())) == expected
 
 
+@pytest.mark.parametrize("bare_templates", [0, 1])
+def test_texts_that_are_mostly_one_template_do_not_meet_each_other(
+    spark, monkeypatch, bare_templates
+):
+    template, verify, tile_rows = prose(60, 150), near_duplicates._verify, []
+    filled = [f"{template} own{n} {prose(n, 21 + n % 20)}" for n in range(100, 300)]
+    rows = list(enumerate(filled + [template] * bare_templates))
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    classes = near_duplicate_classes(documents(spark, rows), Similarity(tile_bytes=20_000))
+    assert Counter(map(tuple, classes.collect())) == plain_classes(rows)
+    in_parts, *across_classes = tile_rows
+    assert sum(across_classes) <= in_parts * bare_templates
+
+
 def test_a_tie_with_the_threshold_is_a_link(spark):
     words = [f"w{n}" for n in range(54)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:44])), (3, " ".join(words[11:]))]

@@ -6,9 +6,9 @@
 3. A group is verified in tiles of bounded size. A tile returns one link per text at most, and
    pairs never become rows. Connected components turn the links into classes.
 4. A group too large for one tile is first verified in parts, each with the leader, which joins
-   copies of one text at linear cost. What is still apart is then settled exactly. A text that has
-   too little in common with all other classes together is ruled out, which disposes of shared
-   boilerplate at linear cost as well. Only the rest meet the other classes, tile by tile.
+   copies of one text at linear cost. What is still apart is then settled exactly. The share that
+   each text has in common with all other classes together bounds the similarity of any two, which
+   disposes of shared boilerplate at linear cost as well. Only the rest meet, tile by tile.
 """
 
 from dataclasses import dataclass
@@ -28,6 +28,8 @@ from wardledger.workspace import checkpoint
 _SMALLEST_SIZE = 2048
 # The parts of a large group are this much smaller than a tile, to spread them over more tasks.
 _PARTS_PER_TILE = 8
+# The stratum of a group's member is the sum of the flags that it has.
+_HIGH_SHARE, _IN_LARGEST_CLASS, _STRATA = 1, 2, 4
 
 
 @dataclass(frozen=True)
@@ -194,10 +196,10 @@ def _mixed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _contenders(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still be linked to another class.
+    """The members that could still be linked to another class, each with its `share`.
 
     A text's similarity to another is at most the weight of the shingles that it shares with it.
-    So the shingles that also occur in other classes have to weigh as much as the threshold.
+    So its share, the weight of those that also occur in other classes, has to reach the threshold.
     """
 
     def weighted(texts: pa.Array) -> pa.Array:
@@ -212,29 +214,56 @@ def _contenders(members: DataFrame, bodies: DataFrame, similarity: Similarity) -
     possible = (
         join_skewed(shingles.drop("root"), unsized(_mixed(shingles, "shingle")), ["shingle"])
         .groupBy("node")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= similarity.threshold - ROUNDING)
+        .agg(F.sum("weight").alias("share"))
+        .where(F.col("share") >= similarity.threshold - ROUNDING)
     )
-    return join_skewed(members, unsized(possible.select("node")), ["node"])
+    return join_skewed(members, unsized(possible), ["node"])
 
 
 def _tiles_across_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every two members of a group meet, unless both are of its largest class.
+    """Tiles in which every two members of a group meet that might join two classes.
 
-    The members are dealt into blocks, those of the largest class last. A tile is two blocks.
+    Each stratum of a group is dealt into blocks, and a tile is two blocks. The largest class does
+    not meet itself, nor do the members with a low share: one end of every link has a high one.
     """
     classes = members.groupBy("leader", "root").agg(F.sum("size").alias("size"))
-    layout = classes.groupBy("leader").agg(
-        F.max(F.struct("size", "root"))["root"].alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / similarity.tile_bytes).alias("outer"),
-        F.ceil(F.max("size") / similarity.tile_bytes).alias("inner"),
+    largest = F.max(F.struct("size", "root"))["root"].alias("largest")
+    members = join_skewed(members, unsized(classes.groupBy("leader").agg(largest)), ["leader"])
+    is_high = _may_link(F.col("share"), F.col("share"), similarity).cast("long")
+    in_largest = (F.col("root") == F.col("largest")).cast("long")
+    members = members.withColumn("stratum", is_high * _HIGH_SHARE + in_largest * _IN_LARGEST_CLASS)
+
+    layout = unsized(_stratum_layout(members, similarity))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")) * _STRATA + F.col("stratum")
+    partners = F.transform(
+        "partners", lambda met: F.sequence(met.stratum, met.blocks * _STRATA - 1, F.lit(_STRATA))
     )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    is_inner = F.col("root") == F.col("largest")
-    own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    meetings = join_skewed(members, unsized(layout.where(outer > 0)), ["leader"]).select(
-        "leader", "node", "root", own.alias("own"), F.explode(partners).alias("partner")
+    meetings = join_skewed(members, layout, ["leader", "stratum"]).select(
+        "leader", "node", "root", own.alias("own"), F.explode(F.flatten(partners)).alias("partner")
     )
     tile = F.struct("leader", F.least("own", "partner"), F.greatest("own", "partner"))
     return meetings.select(tile.alias("tile"), "node", "root")
+
+
+def _stratum_layout(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `leader` and `stratum`: its number of `blocks`, and the strata that are its `partners`."""
+    strata = members.groupBy("leader", "stratum").agg(
+        F.max("share").alias("share"),
+        F.ceil(F.sum("size") / similarity.tile_bytes).alias("blocks"),
+    )
+
+    def is_partner(other: Column) -> Column:
+        may_differ = F.least("stratum", other.stratum) < _IN_LARGEST_CLASS
+        return may_differ & _may_link(F.col("share"), other.share, similarity)
+
+    return (
+        strata.groupBy("leader")
+        .agg(F.collect_list(F.struct("stratum", "share", "blocks")).alias("strata"))
+        .select("leader", "strata", F.inline("strata"))
+        .select("leader", "stratum", "blocks", F.filter("strata", is_partner).alias("partners"))
+    )
+
+
+def _may_link(share: Column, other_share: Column, similarity: Similarity) -> Column:
+    """Whether two texts can be similar if at most these shares of them are in common."""
+    return 1 / (1 / share + 1 / other_share - 1) >= similarity.threshold - ROUNDING
