@@ -73,7 +73,7 @@ def write_archive(
     spark = pages.sparkSession
     archive = Folder(spark, path)
     (archive / "bundles").make()
-    bundles = (archive / "bundles").uri
+    bundles = (archive / "bundles").arrow_uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ def read_records(spark: SparkSession, path: str, wanted: DataFrame | None = None
     entries = read_index(spark, path)
     if wanted is not None:
         entries = join_skewed(entries, wanted.distinct(), wanted.columns, "left_semi")
-    bundles = (Folder(spark, path) / "bundles").uri
+    bundles = (Folder(spark, path) / "bundles").arrow_uri
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
