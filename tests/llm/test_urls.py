@@ -1,6 +1,9 @@
 """URL verdicts, by hand and against a plain search for every term."""
 
+import random
 import re
+from collections import Counter
+from dataclasses import astuple
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -46,6 +49,10 @@ def urls(spark, addresses):
     return spark.createDataFrame([(address,) for address in addresses], "url string")
 
 
+def rule_table(spark, rows):
+    return spark.createDataFrame(list(rows), "verdict string, host string, path string")
+
+
 def test_rules_come_first_and_terms_decide_the_rest(spark):
     judged = judge_urls(with_clashes(urls(spark, [case[0] for case in CASES])), SITE_RULES)
     assert list(
@@ -59,6 +66,37 @@ def test_the_first_of_equal_rules_wins_and_no_term_is_needed(spark):
     assert [row.verdict for row in judged.collect()] == ["block", "allow"]
 
 
+def test_a_table_of_rules_judges_like_the_list_and_ignores_broken_rows(spark):
+    odd = [("block", None, "/"), (None, "org", "/"), ("ask", "org", ""), ("block", "NET", None)]
+    rules = rule_table(spark, [*map(astuple, SITE_RULES * 2), *odd])
+    pages = with_clashes(urls(spark, [case[0] for case in CASES]))
+    judged = judge_urls(pages, with_clashes(rules))
+    assert judged.columns == judge_urls(pages, SITE_RULES).columns
+    verdicts = judged.select("url", "host", "path", "rule", "verdict").collect()
+    assert Counter(map(tuple, verdicts)) == Counter(CASES)
+    assert {row.rule for row in judge_urls(pages, rule_table(spark, [])).collect()} == {None}
+
+
+def test_a_long_table_of_rules_gives_what_trying_every_rule_gives(spark):
+    draw = random.Random(1)
+
+    def place(shortest):
+        host = ".".join(draw.choices(["a", "b", "ab", "c"], k=draw.randint(shortest, 4)))
+        return host, "/" + "".join(draw.choices("pq/é", k=draw.randint(shortest - 1, 5)))
+
+    rules = [(draw.choice(["allow", "block"]), *place(2)) for _ in range(2000)]
+    pages = urls(spark, ["x://" + "".join(place(1)) for _ in range(500)])
+    rows = judge_urls(pages, rule_table(spark, rules)).collect()
+    assert len(rows) == 500
+    for row in rows:
+        fitting = [
+            (len(host + path), verdict, host + path)
+            for verdict, host, path in rules
+            if f".{row.host}".endswith(f".{host}") and row.path.startswith(path)
+        ]
+        assert (row.verdict, row.rule) == max(fitting, default=(0, "allow", None))[1:]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_urls(urls(spark, [])).collect() == []
 

@@ -246,7 +246,7 @@ def _tiles_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _stratum_layout(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `leader` and `stratum`: its number of `blocks`, and the strata that are its `partners`."""
+    """Per `leader` and `stratum`: its number of `blocks`, and the `partners` that it meets."""
     strata = members.groupBy("leader", "stratum").agg(
         F.max("share").alias("share"),
         F.ceil(F.sum("size") / similarity.tile_bytes).alias("blocks"),

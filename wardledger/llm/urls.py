@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.executors import text_or_empty, with_text_fields
+from wardledger.operators.joins import join_skewed
+from wardledger.workspace import checkpoint
 
 # Words that by themselves mark a pornographic, gambling, pill-selling or piracy address.
 STRICT_TERMS = (
@@ -95,28 +97,31 @@ DEFAULT_VOCABULARY = Vocabulary(
 
 def judge_urls(
     df: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     url: str = "url",
 ) -> DataFrame:
-    """Add a `verdict`, allow or block, to every row, in one pass without a shuffle.
+    """Add a `verdict`, allow or block, to every row.
 
     The longest `rule` that fits the URL's `host` and `path` decides; of equally long ones, the
     first. Without one, the vocabulary does: one Aho-Corasick scan of the whole URL gives the
     distinct `terms`, counted as `strict_hits`, `soft_hits` and `soft_weight`.
 
+    A list of rules is applied in one pass without a shuffle. A block list of any length is given
+    as a table of `verdict`, `host` and `path`, and is joined. A table has no order, so there a tie
+    blocks. A null path is `/`, and a row without a host or a known verdict is ignored.
+
     The host runs from the first `://` to `/`, `?`, `#` or the end, with A-Z in lower case. The
     path follows, up to `?` or `#`. Both are empty without `://`, and a null URL is allowed.
     Repeated rows stay, and the added columns replace any of the same names.
     """
     address = text_or_empty(url)
     parts = r"://([^/?#]*)([^?#]*)"
-    host = F.regexp_extract(address, parts, 1)
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     found = with_text_fields(df, url, lambda urls: shared.value.findings(urls), _FINDINGS)
     located = found.withColumns(
         {
-            "host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
+            "host": _ascii_lower(F.regexp_extract(address, parts, 1)),
             "path": F.regexp_extract(address, parts, 2),
         }
     )
@@ -124,19 +129,71 @@ def judge_urls(
         F.col("soft_weight") >= vocabulary.soft_weight
     )
     by_terms = F.when((F.col("strict_hits") > 0) | several_soft, "block").otherwise("allow")
-    rule = _longest_rule(rules)
-    return located.withColumns(
-        {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_terms)}
+    if isinstance(rules, DataFrame):
+        ruled = _with_listed_rule(located, rules)
+    else:
+        ruled = located.withColumn("rule", _longest_rule(rules))
+    return ruled.withColumns(
+        {"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_terms)}
     )
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
+    dotted_host, path = F.concat(F.lit("."), "host"), F.col("path")
     fitting = [
         F.when(
-            dotted_host.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
+            dotted_host.endswith(_ascii_lower(F.lit(f".{rule.host}"))) & path.startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+
+def _with_listed_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Set `rule` to the longest row of `rules` that fits each `host` and `path`."""
+    site, prefix = _ascii_lower(F.col("host")), F.coalesce("path", F.lit("/"))
+    listed = checkpoint(
+        rules.where("host IS NOT NULL AND verdict IN ('allow', 'block')")
+        .select(site.alias("site"), prefix.alias("prefix"), "verdict")
+        .distinct()
+    )
+    name = F.concat("site", "prefix")
+    longest = (
+        join_skewed(_possible_rules(located, listed), listed, ["site", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.max(F.struct(F.length(name), "verdict", name.alias("name"))).alias("rule"))
+    )
+    rows = located.select(F.struct("*").alias("row"), "host", "path")
+    ruled = join_skewed(rows, longest, ["host", "path"], "left")
+    return ruled.select(F.col("row").withField("rule", F.col("rule")).alias("row")).select("row.*")
+
+
+def _possible_rules(located: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each `host` and `path` with every `site` and `prefix` that a listed rule for it could have.
+
+    A path is cut only at the lengths that the site's rules have, so an address does not meet all
+    the rules of its site, however many there are.
+    """
+
+    def labels(column: str) -> Column:
+        return F.size(F.split(column, r"\."))
+
+    deepest = listed.agg(F.max(labels("site"))).first()[0] or 1
+    depths = F.sequence(F.lit(1), F.least(labels("host"), F.lit(deepest)))
+    sites = (
+        located.select("host", "path")
+        .distinct()
+        .withColumn("depth", F.explode(depths))
+        .selectExpr("host", "path", "substring_index(host, '.', -depth) AS site")
+    )
+    lengths = listed.select("site", F.length("prefix").alias("length")).distinct()
+    return (
+        join_skewed(sites, lengths, ["site"])
+        .where("length <= length(path)")
+        .selectExpr("host", "path", "site", "left(path, length) AS prefix")
+    )
