@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,29 @@ ColumnSet = frozenset[str]
 
 # A task counts value pairs over this many bytes of rows at a time.
 COUNTING_BYTES = 64 << 20
+# The counts of two columns are added up in one bucket for every so many rows of the table.
+ROWS_PER_BUCKET = 500_000
 
 
-def measure_dependencies(df: DataFrame, determinants: Sequence[str]) -> DataFrame:
+def measure_dependencies(
+    df: DataFrame, determinants: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """How well each of the `determinants` determines each other column, exactly.
 
     Rows with a null determinant are ignored; a null dependent is a value. `key_values` counts the
     determinant's values, `violating_keys` those seen with several dependent values, and
     `rows_to_change` the fewest rows to change for the dependency to hold.
 
-    All pairs share one scan, and are counted in each task before anything is shuffled.
+    All pairs share one scan, and are counted in each task before anything is shuffled. The counts
+    are added up in buckets by key and value together, so a hot key is spread over all of them.
     """
     columns = df.columns
     cells = df.select(*comparable(df, columns)).select(*[F.col(c).cast("string") for c in columns])
     places = [columns.index(name) for name in determinants]
     per_key = (
-        _count_pairs(cells, places)
-        .groupBy("determinant", "dependent", "key", "value")
-        .agg(F.sum("count").alias("count"))
+        _add_up(_count_pairs(cells, places, df.count() // rows_per_bucket + 1))
         .groupBy("determinant", "dependent", "key")
-        .agg((F.sum("count") - F.max("count")).alias("strays"))
+        .agg((F.sum("rows") - F.max("agreeing")).alias("strays"))
     )
     dependents = listed(df.sparkSession, "dependent", range(len(columns)))
     every_pair = dependents.withColumn("determinant", F.explode(F.lit(places)))
@@ -54,26 +58,40 @@ def measure_dependencies(df: DataFrame, determinants: Sequence[str]) -> DataFram
     )
 
 
-def _count_pairs(cells: DataFrame, determinants: Sequence[int]) -> DataFrame:
-    """Partial counts of the (key, value) pairs of each determinant and other column, by position.
+def _count_pairs(cells: DataFrame, determinants: Sequence[int], buckets: int) -> DataFrame:
+    """Partial counts of the (key, value) `pairs` of each determinant and column, by position.
 
-    Columns are dictionary-encoded and counted as pairs of integers, so only distinct pairs ever
-    become rows.
+    Columns are dictionary-encoded and counted as pairs of integers. Only distinct pairs leave a
+    task, and those of one `bucket` leave it as one row.
     """
-    names = ["determinant", "dependent", "key", "value", "count"]
+    names = ["determinant", "dependent", "bucket", "pairs"]
+
+    def hashed(texts: pa.Array) -> np.ndarray:
+        return pd.util.hash_array(np.asarray(texts.fill_null("")), categorize=False)
+
+    def by_bucket(hashes: np.ndarray, fields: list) -> list:
+        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        pairs = pa.StructArray.from_arrays(fields, ["key", "value", "count"]).take(order)
+        return [bucket[order[starts]], pa.ListArray.from_arrays([*starts, len(order)], pairs)]
 
     def count(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         coded = [column.combine_chunks().dictionary_encode("encode") for column in table.columns]
+        hashes = [hashed(column.dictionary) for column in coded]
         for determinant in determinants:
             keys, keyed = coded[determinant], table[determinant].is_valid().to_numpy()
             high = keys.indices.to_numpy()[keyed].astype(np.int64) << 32
             for dependent, values in enumerate(coded):
                 pairs, rows = np.unique(high | values.indices.to_numpy()[keyed], return_counts=True)
-                which = [np.full(len(pairs), place, np.int32) for place in (determinant, dependent)]
-                key = keys.dictionary.take(pairs >> 32)
-                value = values.dictionary.take(pairs & 0xFFFFFFFF)
-                yield pa.record_batch([*which, key, value, rows], names=names)
+                key, value = pairs >> 32, pairs & 0xFFFFFFFF
+                bucket, lists = by_bucket(
+                    hashes[determinant][key] + (hashes[dependent][value] >> np.uint64(17)),
+                    [keys.dictionary.take(key), values.dictionary.take(value), rows],
+                )
+                which = [np.full(len(lists), place, np.int32) for place in (determinant, dependent)]
+                yield pa.record_batch([*which, bucket, lists], names=names)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -85,8 +103,29 @@ def _count_pairs(cells: DataFrame, determinants: Sequence[int]) -> DataFrame:
         if held:
             yield from count(held)
 
-    schema = "determinant int, dependent int, key string, value string, count bigint"
-    return cells.mapInArrow(count_partition, schema)
+    return cells.mapInArrow(
+        count_partition,
+        "determinant int, dependent int, bucket bigint, "
+        "pairs array<struct<key: string, value: string, count: bigint>>",
+    )
+
+
+def _add_up(partial_counts: DataFrame) -> DataFrame:
+    """Per bucket and `key`: its `rows` there, and the most of them `agreeing` in one value."""
+
+    def add_bucket(group: tuple, bucket: pa.Table) -> pa.Table:
+        pairs = pa.Table.from_struct_array(bucket["pairs"].combine_chunks().flatten())
+        counts = pairs.group_by(["key", "value"], use_threads=False).aggregate([("count", "sum")])
+        keys = counts.group_by("key", use_threads=False).aggregate(
+            [("count_sum", "sum"), ("count_sum", "max")]
+        )
+        which = [pa.repeat(place, len(keys)) for place in group[:2]]
+        names = ["determinant", "dependent", "key", "rows", "agreeing"]
+        return pa.table([*which, *keys.columns], names=names)
+
+    return partial_counts.groupBy("determinant", "dependent", "bucket").applyInArrow(
+        add_bucket, "determinant int, dependent int, key string, rows bigint, agreeing bigint"
+    )
 
 
 def count_combinations(df: DataFrame, column_sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
