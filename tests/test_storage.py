@@ -11,7 +11,7 @@ from wardledger import workspace
 from wardledger.folders import Folder
 from wardledger.hospital import STAFFS, TABLES
 from wardledger.sinks.catalog import register_tables
-from wardledger.sinks.parts import AppendTable, SnapshotTable, write_table
+from wardledger.sinks.parts import AppendTable, SnapshotTable, UpdateTable, write_table
 from wardledger.sinks.warehouse import Warehouse, create_warehouse
 from wardledger.sources.files import many_small_files
 
@@ -79,6 +79,27 @@ def test_a_snapshot_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
     assert (table.versions(), table.read().first().id, table.read(9).first().id) == ([9, 10], 1, 0)
 
 
+def test_updates_are_merged_so_that_a_reader_opens_few_parts(spark, tmp_path):
+    schema, current, history = "id int, batch int", {}, []
+    table = UpdateTable(Folder(spark, str(tmp_path)), schema, ["id"], fan_in=3)
+
+    def changes(number):
+        return spark.sql(f"FROM VALUES (-1, {number}), ({number % 7}, {number}) AS t(id, batch)")
+
+    assert table.read().isEmpty()
+    for number in range(13):
+        history.append(list(current.items()))
+        table.update(changes(number), number)
+        current |= {-1: number, number % 7: number}
+    table.update(changes(8), 8)
+
+    assert_rows(table.read(), list(current.items()))
+    opened = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert opened == {"part=0-8", "part=9-11", "part=12"}
+    for number in (0, 2, 8, 9, 11):
+        assert_rows(table.read(before=number), history[number])
+
+
 def test_an_existing_output_is_never_replaced(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_table(spark.range(1), Folder(spark, str(tmp_path)))

@@ -16,6 +16,8 @@ from wardledger.folders import Folder, Scratch
 PART = "part"
 # Spark and other Parquet readers pass over names that begin with an underscore.
 DRAFT = "_draft"
+# A table of updates merges this many consecutive parts into one.
+PARTS_PER_MERGE = 16
 _PART_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -105,26 +107,60 @@ class SnapshotTable:
 
 
 class UpdateTable:
-    """A table with one row per key, to which each micro-batch writes only the rows it changed."""
+    """A table with one row per key, to which each micro-batch writes only the rows it changed.
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
+    Every `fan_in` micro-batches are also merged into one part, sorted by the keys, and so are every
+    `fan_in` of those. The parts that a reader opens, and the times that a row is written again,
+    therefore grow only with the logarithm of the number of micro-batches.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], fan_in: int = PARTS_PER_MERGE
+    ) -> None:
         self._table = AppendTable(folder, schema)
         self._keys = keys
+        self._fan_in = fan_in
 
     def update(self, changed: DataFrame, number: int) -> None:
         """Publish the rows of micro-batch `number`. They supersede earlier ones of their keys."""
         # A replay computes its rows again, because that is what commits the stream's state.
         self._table.publish(self._table.draft(changed), str(number))
+        end, size = number + 1, self._fan_in
+        while end % size == 0:
+            batches = range(end - size, end)
+            merged = self._latest(self._covering(batches)).sort(*self._keys)
+            self._table.append(merged, _name_of(batches))
+            size *= self._fan_in
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those `before` a micro-batch. A filter on keys reaches the files."""
-        parts = [part for part in self._table.parts() if before is None or int(part) < before]
+        if before is None:
+            before = max(map(int, filter(str.isdigit, self._table.parts())), default=-1) + 1
+        return self._latest(self._covering(range(before)))
+
+    def _covering(self, batches: range) -> list[str]:
+        """The fewest published parts that hold these micro-batches, found without a listing."""
+        if batches and self._table.has(_name_of(batches)):
+            return [_name_of(batches)]
+        if len(batches) <= 1:
+            return []
+        step = 1
+        while step * self._fan_in < len(batches):
+            step *= self._fan_in
+        runs = [batches[start : start + step] for start in range(0, len(batches), step)]
+        return [part for run in runs for part in self._covering(run)]
+
+    def _latest(self, parts: Sequence[str]) -> DataFrame:
         rows = self._table.read(parts)
         values = F.struct(*[name for name in rows.columns if name not in [*self._keys, PART]])
-        latest = F.max_by(values, F.col(PART).cast("bigint")).alias("latest")
+        latest = F.max_by(values, F.substring_index(PART, "-", -1).cast("bigint")).alias("latest")
         return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
 
 
+def _name_of(batches: range) -> str:
+    return f"{batches[0]}-{batches[-1]}" if len(batches) > 1 else str(batches[0])
+
+
 def write_table(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, refusing to replace one, and return it as written."""
     df.write.parquet(folder.path, partitionBy=list(partition_by))

@@ -22,7 +22,8 @@ from wardledger.workspace import output_folder, stage
 
 LONGEST_BREAK_SECONDS = 2 * 60 * 60
 
-_SHIFT = ["cashier", "first_slot", "last_slot"]
+# Merged parts are sorted in this order, so a search by time skips most of their rows.
+_SHIFT = ["first_slot", "last_slot", "cashier"]
 
 
 class DailyCollections:
