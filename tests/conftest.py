@@ -39,6 +39,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as for large tables: nothing is broadcast for its estimated size."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.set(setting, earlier)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of a few thousand receipts."""

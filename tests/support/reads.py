@@ -1,4 +1,4 @@
-"""Counting the rows that Spark really reads from files."""
+"""Counting the rows that Spark really reads from files, and the bytes that it shuffles."""
 
 from pyspark.sql import SparkSession
 
@@ -25,4 +25,14 @@ class RowsRead:
         for stage in self._stages():
             if stage.stageId() <= self._last_before:
                 break
-            self.count += stage.inputRecords()
+            self.count += self._measure(stage)
+
+    def _measure(self, stage) -> int:
+        return stage.inputRecords()
+
+
+class BytesShuffled(RowsRead):
+    """After the `with` block, `count` is the bytes that its stages wrote to shuffles."""
+
+    def _measure(self, stage) -> int:
+        return stage.shuffleWriteBytes()

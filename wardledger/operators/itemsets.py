@@ -2,7 +2,8 @@
 
 MLlib's FP-growth builds, in the memory of one task, a tree of all baskets that hold an item. Here
 the baskets that hold a set stay rows: each step is a count that combines before its shuffle and a
-join, and both can spill.
+join, and both can spill. Candidate sets are only ever counted; rows are made and moved for the
+frequent ones alone.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_skewed
 from wardledger.operators.sets import union_all
-from wardledger.workspace import checkpoint
+from wardledger.workspace import checkpoint, stage, temporary_checkpoints
 
 
 def frequent_itemsets(contents: DataFrame, least: int) -> DataFrame:
@@ -20,23 +21,41 @@ def frequent_itemsets(contents: DataFrame, least: int) -> DataFrame:
     gathered, so the largest basket has no more items than are frequent.
     """
     common = contents.groupBy("item").count().where(F.col("count") >= least).select("item")
-    # A row stands for the baskets that contain a frequent set and have the same items after it.
-    holders = (
-        join_skewed(contents, common, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
-    )
-    holders = _merged(_advance(_extend(holders)))
     found = []
-    while not found or not holders.isEmpty():
-        longer = _extend(holders)
-        counts = longer.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        found.append(checkpoint(counts.where(F.col("baskets") >= least)))
-        holders = _merged(_advance(join_skewed(longer, found[-1], ["items"], "left_semi")))
+    with temporary_checkpoints() as keep:
+        # Spark knows the size of a staged table. Any other it takes to grow with `contents`, and
+        # would shuffle all baskets to meet a few hundred rows.
+        with stage(common) as items:
+            baskets = keep(
+                join_skewed(contents, items, ["item"], "left_semi")
+                .groupBy("basket")
+                .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+                .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
+            )
+        # A row stands for the baskets that contain a frequent set and have the same items after it.
+        holders = _advance(_extend(baskets))
+        while not found or not holders.isEmpty():
+            counts = _extend(holders).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+            found.append(checkpoint(counts.where(F.col("baskets") >= least)))
+            with stage(_endings(found[-1])) as endings:
+                holders = keep(_merged(_advance(_extend(_narrow(holders, endings)))))
     return union_all(found)
 
 
+def _endings(frequent: DataFrame) -> DataFrame:
+    """For the `items` that frequent sets begin with, the sorted items that they end in."""
+    start = F.slice("items", 1, F.size("items") - 1).alias("items")
+    last_items = F.collect_list(F.element_at("items", -1))
+    return frequent.groupBy(start).agg(F.sort_array(last_items).alias("endings"))
+
+
+def _narrow(holders: DataFrame, endings: DataFrame) -> DataFrame:
+    """Keep the remaining items that are frequent with the set; no other is with a larger one."""
+    rest = F.array_intersect(F.coalesce("endings", F.array()), "rest")
+    joined = join_skewed(holders, endings, ["items"], "left")
+    return joined.withColumn("rest", rest).drop("endings")
+
+
 def _extend(holders: DataFrame) -> DataFrame:
     """Add each of the remaining items to the set, in a row of its own."""
     choices = holders.select("*", F.posexplode("rest").alias("position", "item"))
@@ -45,9 +64,9 @@ def _extend(holders: DataFrame) -> DataFrame:
 
 def _advance(longer: DataFrame) -> DataFrame:
     """Keep only the items after the one that was added."""
-    rest = F.slice("rest", F.col("position") + 2, F.size("rest"))
-    return longer.where(F.col("position") + 1 < F.size("rest")).withColumn("rest", rest)
+    rest = F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest")
+    return longer.where(F.col("position") + 1 < F.size("rest")).select("items", rest, "baskets")
 
 
 def _merged(holders: DataFrame) -> DataFrame:
-    return checkpoint(holders.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")))
+    return holders.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets"))
