@@ -1,8 +1,10 @@
 """What the jobs write besides the result they return, and the audit of stored tables."""
 
+import random
 from datetime import date, datetime
 
 from tests.support.compare import assert_rows
+from tests.support.reads import BytesShuffled
 from tests.support.tables import read_rows, write_tables
 from wardledger.hospital import RECEIPTS, VISITS
 from wardledger.plans.audit.reconciliation import line_disposition
@@ -17,6 +19,28 @@ def test_lines_that_are_not_kept_are_written_with_their_fate(spark, odd_dir, tmp
     assert_rows(spark.read.parquet(output).groupBy("batch_date", "fate").count(), fates.collect())
 
 
+def test_lines_get_their_fate_without_being_shuffled_whole(spark, no_broadcasts, tmp_path):
+    draw, day = random.Random(1), date(2023, 2, 1)
+    charge = {"ma_bn": 1, "ma_dv": "A", "thuc_thu": 1.0, "nguoi_tiep_nhan": "r", "batch_date": day}
+    # The addresses are made up for the test, as text that does not compress.
+    lines = [
+        charge | {"so_bien_lai": n, "bac_si_chi_dinh": doctor, "dia_chi": draw.randbytes(999).hex()}
+        for n, doctor in [*[(n, "d") for n in range(2000)], (0, None), (2000, None)]
+    ]
+    data_dir, output = write_tables(tmp_path, billing_lines=lines), str(tmp_path / "lines")
+
+    with BytesShuffled(spark) as shuffled:
+        fates = line_disposition(spark, data_dir, output).collect()
+
+    counts = {"kept": 2000, "collapsed": 1, "no_visit": 1}
+    assert_rows(fates, [(day, fate, n, float(n)) for fate, n in counts.items()])
+    assert_rows(
+        spark.read.parquet(output).select("dia_chi", "fate"),
+        [(lines[-2]["dia_chi"], "collapsed"), (lines[-1]["dia_chi"], "no_visit")],
+    )
+    assert shuffled.count < 300 * len(lines)
+
+
 def test_merged_staff_are_replaced_wherever_they_occur(spark, odd_dir, tmp_path):
     merges = merge_staff_aliases(spark, odd_dir, str(tmp_path)).collect()
     survivor = {row.staff_id: row.survivor_id for row in merges}

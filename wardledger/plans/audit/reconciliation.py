@@ -15,13 +15,14 @@ from wardledger.hospital import (
     VISIT_NEEDS,
     VISITS,
 )
-from wardledger.operators.cleaning import fill_defaults, filter_not_null, fold_text
+from wardledger.operators.cleaning import all_present, fill_defaults, filter_not_null, fold_text
+from wardledger.operators.flags import flag_rows
 from wardledger.operators.joins import join_skewed
 from wardledger.operators.sets import drop_repeats
 from wardledger.plans.reports.charges import charge_copies
 from wardledger.sinks.parts import write_table
 from wardledger.sources.tables import read_lines, read_table
-from wardledger.workspace import checkpoint, output_folder
+from wardledger.workspace import output_folder
 
 
 def line_disposition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,28 +34,29 @@ def line_disposition(spark: SparkSession, data_dir: str, output: str | None = No
     lines = read_lines(spark, data_dir, position="line")
     charged = fill_defaults(filter_not_null(lines, CHARGE_NEEDS), CHARGE_DEFAULTS)
     visited = filter_not_null(lines, VISIT_NEEDS).select(*BILL).distinct()
+    unstaffed = charged.where(~all_present(VISIT_NEEDS)).select(*BILL, "line")
+    unvisited = join_skewed(unstaffed, visited, BILL, "left_anti")
     # An aggregate finds the first line; a window would put all copies of a charge in one task.
     firsts = (
         charged.groupBy(*comparable(charged, CHARGE))
         .agg(F.min(F.struct("batch_date", "line")).alias("first"))
-        .select(*BILL, "thuc_thu", "first.*")
+        .select("first.line")
     )
-    kept = checkpoint(join_skewed(firsts, visited, BILL, "left_semi").drop(*BILL))
 
     fate = (
         F.when(F.isnull("ma_bn"), "no_patient")
         .when(F.isnull("so_bien_lai"), "no_receipt")
         .when(F.isnull("ma_dv"), "no_service")
-        .when(F.isnull("visited"), "no_visit")
+        .when(F.col("unvisited"), "no_visit")
+        .when(F.col("first"), "kept")
         .otherwise("collapsed")
     )
-    others = lines.join(kept.select("line"), "line", "left_anti").drop("line")
-    others = join_skewed(others, visited.withColumn("visited", F.lit(True)), BILL, "left")
-    written = write_table(
-        others.withColumn("fate", fate).drop("visited"), output_folder(spark, output, "not-kept")
-    )
+    flags = {"unvisited": unvisited, "first": firsts}
+    flagged = flag_rows(lines, ["line.file", "line.row_index"], flags)
+    fated = flagged.withColumn("fate", fate).drop("line", *flags)
+    written = write_table(fated.where("fate != 'kept'"), output_folder(spark, output, "not-kept"))
     return (
-        written.unionByName(kept.withColumn("fate", F.lit("kept")), allowMissingColumns=True)
+        written.unionByName(fated.where("fate = 'kept'"))
         .groupBy("batch_date", "fate")
         .agg(F.count("*").alias("lines"), total("thuc_thu").alias("collected"))
     )

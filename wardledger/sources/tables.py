@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, data_dir: str, position: str | None = None)
     Lines have no key. `position` names an extra column that tells them apart by file and row.
     """
     lines = _read(spark, data_dir, "billing_lines", LINES_SCHEMA)
-    place = f"struct(_metadata.row_index, xxhash64(_metadata.file_path)) AS {position}"
+    place = f"struct(_metadata.row_index, xxhash64(_metadata.file_path) AS file) AS {position}"
     return lines.selectExpr(*EXPORT_COLUMNS, "batch_date", *([place] if position else []))
 
 
