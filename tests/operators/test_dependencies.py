@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support.compare import assert_rows
+from tests.support.reads import BytesShuffled
 from wardledger.operators.dependencies import measure_dependencies
 
 COLUMNS = ["account", "name", "amount", "unfilled"]
@@ -32,3 +33,19 @@ def test_the_figures_do_not_depend_on_the_buckets(spark, rows_per_bucket):
         measure_dependencies(df, COLUMNS, rows_per_bucket),
         [plain_figures(rows, one, other) for one in range(4) for other in range(4) if one != other],
     )
+
+
+def test_a_key_is_not_shuffled_again_with_each_of_its_dependents(spark):
+    draw, width = random.Random(1), 12
+    rows = [
+        (f"account {draw.randrange(2000)}", *[f"value {draw.randrange(50)}" for _ in range(width)])
+        for _ in range(20_000)
+    ]
+    df = spark.createDataFrame(rows, ["account", *[f"field{n}" for n in range(width)]])
+
+    with BytesShuffled(spark) as shuffled:
+        figures = measure_dependencies(df, ["account"]).collect()
+
+    pairs = {f"field{n}": [(row[0], row[n + 1]) for row in rows] for n in range(width)}
+    assert_rows(figures, [("account", n, *plain_figures(pairs[n], 0, 1)[2:]) for n in pairs])
+    assert shuffled.count < 4 * width * len(rows)

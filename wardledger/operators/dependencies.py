@@ -1,11 +1,16 @@
 """Functional dependencies and keys, measured from the rows of a table."""
 
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +18,32 @@ from wardledger.functions.amounts import total
 from wardledger.functions.text import comparable
 from wardledger.operators.sets import listed
 
+# Tasks take this module's helpers with them, since executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ColumnSet = frozenset[str]
 
 # A task counts value pairs over this many bytes of rows at a time.
 COUNTING_BYTES = 64 << 20
-# The counts of two columns are added up in one bucket for every so many rows of the table.
+# The rows of a determinant are gathered in one bucket for every so many of them.
 ROWS_PER_BUCKET = 500_000
+# A key is common if it is on more than this share of the rows, and on more than this many.
+COMMON_SHARE = 1 / 5000
+COMMON_ROWS = 100
+
+# A bucket takes this many counted pairs in the place of one whole row.
+_PAIRS_PER_ROW = 4
+# Stands for the determinant in a bucket of pairs, which has the common keys of all determinants.
+_ANY = -1
+_LOW_BITS = 2**32 - 1
+
+
+class _Layout(NamedTuple):
+    """The `common` (determinant, key) pairs, and the numbers of buckets for rows and for pairs."""
+
+    common: list[tuple[int, str]]
+    row_buckets: dict[int, int]
+    pair_buckets: int
 
 
 def measure_dependencies(
@@ -30,16 +55,21 @@ def measure_dependencies(
     determinant's values, `violating_keys` those seen with several dependent values, and
     `rows_to_change` the fewest rows to change for the dependency to hold.
 
-    All pairs share one scan, and are counted in each task before anything is shuffled. The counts
-    are added up in buckets by key and value together, so a hot key is spread over all of them.
+    The rows of a rare key are brought together once, in compressed blocks, and settle all its
+    dependents there. The few common keys are counted with their values in each task, and those
+    counts are added up in buckets by value, so a hot key is spread over all of them.
     """
     columns = df.columns
     cells = df.select(*comparable(df, columns)).select(*[F.col(c).cast("string") for c in columns])
     places = [columns.index(name) for name in determinants]
-    per_key = (
-        _add_up(_count_pairs(cells, places, df.count() // rows_per_bucket + 1))
-        .groupBy("determinant", "dependent", "key")
-        .agg((F.sum("rows") - F.max("agreeing")).alias("strays"))
+    layout = _lay_out(cells, places, rows_per_bucket)
+    tallies = _tally(_deal_out(cells, layout), layout, rows_per_bucket)
+    # A common key has a tally in many buckets; the rare keys of a determinant share the null key.
+    strays = F.sum("rows") - F.coalesce(F.max("most_agreeing"), F.sum("agreeing"))
+    per_key = tallies.groupBy("determinant", "dependent", "key").agg(
+        F.coalesce(F.sum("keys"), F.lit(1)).alias("keys"),
+        F.coalesce(F.sum("violating"), (strays > 0).cast("bigint")).alias("violating"),
+        strays.alias("strays"),
     )
     dependents = listed(df.sparkSession, "dependent", range(len(columns)))
     every_pair = dependents.withColumn("determinant", F.explode(F.lit(places)))
@@ -49,8 +79,8 @@ def measure_dependencies(
         .where("determinant != dependent")
         .groupBy("determinant", "dependent")
         .agg(
-            F.count("strays").alias("key_values"),
-            F.count_if(F.col("strays") > 0).alias("violating_keys"),
+            total("keys").alias("key_values"),
+            total("violating").alias("violating_keys"),
             total("strays").alias("rows_to_change"),
         )
         .withColumns({side: F.get(names, F.col(side)) for side in ("determinant", "dependent")})
@@ -58,76 +88,183 @@ def measure_dependencies(
     )
 
 
-def _count_pairs(cells: DataFrame, determinants: Sequence[int], buckets: int) -> DataFrame:
-    """Partial counts of the (key, value) `pairs` of each determinant and column, by position.
+def _lay_out(cells: DataFrame, determinants: Sequence[int], rows_per_bucket: int) -> _Layout:
+    """Find the common keys, of which a determinant has fewer than 1 / `COMMON_SHARE`."""
+    names = [cells.columns[place] for place in determinants]
+    size, *filled = cells.agg(F.count("*"), *map(F.count, names)).first()
+    rare_rows = dict(zip(determinants, filled))
+    keys = [side for place in rare_rows for side in (F.lit(place), cells.columns[place])]
+    common = (
+        cells.select(F.explode(F.create_map(*keys)).alias("determinant", "key"))
+        .dropna()
+        .groupBy("determinant", "key")
+        .count()
+        .where(F.col("count") > max(size * COMMON_SHARE, COMMON_ROWS))
+        .collect()
+    )
+    common.sort(key=lambda row: -row["count"])
+    for determinant, _, rows in common:
+        rare_rows[determinant] -= rows
+    return _Layout(
+        [(determinant, key) for determinant, key, _ in common],
+        {determinant: rows // rows_per_bucket + 1 for determinant, rows in rare_rows.items()},
+        sum(row["count"] for row in common) // (rows_per_bucket * _PAIRS_PER_ROW) + 1,
+    )
+
+
+def _deal_out(cells: DataFrame, layout: _Layout) -> DataFrame:
+    """Packed blocks of the rows of rare keys, and of the counted pairs of common ones.
 
-    Columns are dictionary-encoded and counted as pairs of integers. Only distinct pairs leave a
-    task, and those of one `bucket` leave it as one row.
+    A block's `bucket` follows from its values in one `column`: the determinant for rows, and the
+    dependent for pairs. Each partition of the result has a few whole buckets.
     """
-    names = ["determinant", "dependent", "bucket", "pairs"]
-
-    def hashed(texts: pa.Array) -> np.ndarray:
-        return pd.util.hash_array(np.asarray(texts.fill_null("")), categorize=False)
-
-    def by_bucket(hashes: np.ndarray, fields: list) -> list:
-        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        pairs = pa.StructArray.from_arrays(fields, ["key", "value", "count"]).take(order)
-        return [bucket[order[starts]], pa.ListArray.from_arrays([*starts, len(order)], pairs)]
-
-    def count(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        coded = [column.combine_chunks().dictionary_encode("encode") for column in table.columns]
-        hashes = [hashed(column.dictionary) for column in coded]
-        for determinant in determinants:
-            keys, keyed = coded[determinant], table[determinant].is_valid().to_numpy()
-            high = keys.indices.to_numpy()[keyed].astype(np.int64) << 32
-            for dependent, values in enumerate(coded):
-                pairs, rows = np.unique(high | values.indices.to_numpy()[keyed], return_counts=True)
-                key, value = pairs >> 32, pairs & 0xFFFFFFFF
-                bucket, lists = by_bucket(
-                    hashes[determinant][key] + (hashes[dependent][value] >> np.uint64(17)),
-                    [keys.dictionary.take(key), values.dictionary.take(value), rows],
-                )
-                which = [np.full(len(lists), place, np.int32) for place in (determinant, dependent)]
-                yield pa.record_batch([*which, bucket, lists], names=names)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            if sum(one.nbytes for one in held) >= COUNTING_BYTES:
-                yield from count(held)
-                held = []
-            held.append(batch)
-        if held:
-            yield from count(held)
 
+    def blocks(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
+        columns = [_coded(column) for column in pa.Table.from_batches(batches).columns]
+        common = []
+        for determinant, buckets in layout.row_buckets.items():
+            codes, keys = columns[determinant]
+            own = [key if place == determinant else None for place, key in layout.common]
+            found = pc.index_in(keys, pa.array(own, keys.type), skip_nulls=True)
+            numbers = found.fill_null(-1).to_numpy()[codes]
+            common.append((numbers >= 0, numbers[numbers >= 0]))
+            rare = np.flatnonzero((numbers < 0) & (codes < len(keys) - 1))
+            rare = rare[np.argsort(codes[rare], kind="stable")]
+            for bucket, some in _by_bucket(keys, codes[rare], buckets):
+                rows = rare[some]
+                block = [values.take(indices[rows]) for indices, values in columns]
+                yield determinant, determinant, bucket, _pack(block)
+        for dependent, (codes, values) in enumerate(columns):
+            paired = np.concatenate([_paired(codes[rows], numbers) for rows, numbers in common])
+            pairs, counts = np.unique(paired, return_counts=True)
+            for bucket, some in _by_bucket(values, pairs >> 32, layout.pair_buckets):
+                block = [values.take(pairs[some] >> 32), pairs[some] & _LOW_BITS, counts[some]]
+                yield _ANY, dependent, bucket, _pack(block)
+
+    def deal_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["determinant", "column", "bucket", "block"]
+        for held in _gathered(batches):
+            for block in blocks(held):
+                yield pa.record_batch([[field] for field in block], names=names)
+
+    tasks = sum(layout.row_buckets.values()) + layout.pair_buckets
     return cells.mapInArrow(
-        count_partition,
-        "determinant int, dependent int, bucket bigint, "
-        "pairs array<struct<key: string, value: string, count: bigint>>",
-    )
+        deal_partition, "determinant bigint, column bigint, bucket bigint, block binary"
+    ).repartition(tasks, "determinant", "column", "bucket")
 
 
-def _add_up(partial_counts: DataFrame) -> DataFrame:
-    """Per bucket and `key`: its `rows` there, and the most of them `agreeing` in one value."""
+def _tally(blocks: DataFrame, layout: _Layout, rows_per_bucket: int) -> DataFrame:
+    """What each bucket says about a determinant and a dependent, from its `rows` rows.
 
-    def add_bucket(group: tuple, bucket: pa.Table) -> pa.Table:
-        pairs = pa.Table.from_struct_array(bucket["pairs"].combine_chunks().flatten())
-        counts = pairs.group_by(["key", "value"], use_threads=False).aggregate([("count", "sum")])
-        keys = counts.group_by("key", use_threads=False).aggregate(
-            [("count_sum", "sum"), ("count_sum", "max")]
-        )
-        which = [pa.repeat(place, len(keys)) for place in group[:2]]
-        names = ["determinant", "dependent", "key", "rows", "agreeing"]
-        return pa.table([*which, *keys.columns], names=names)
+    Rare keys are summed up: there are `keys` of them, `violating` have several values, and
+    `agreeing` rows have their key's commonest. A common `key` has a row of its own, with the
+    `most_agreeing` in one of the bucket's values.
+    """
+    names = "determinant dependent key rows most_agreeing keys violating agreeing".split()
+    schema = pa.schema([(name, pa.int64()) for name in names])
+
+    def tally_rows(determinant: int, tables: Iterator[pa.Table]) -> Iterator[tuple]:
+        table = pa.concat_tables(tables)
+        keys, _ = _coded(table[determinant])
+        for dependent, column in enumerate(table.columns):
+            pairs, counts = np.unique(_paired(keys, _coded(column)[0]), return_counts=True)
+            _, rows, most = _per_key(pairs >> 32, counts)
+            figures = len(rows), np.count_nonzero(most < rows), most.sum()
+            yield determinant, dependent, None, len(table), None, *figures
+
+    def tally_pairs(dependent: int, tables: Iterator[pa.Table]) -> Iterator[tuple]:
+        held, new_pairs = [], 0
+        for table in tables:
+            # Every task sends pairs for a hot value, so they are added up as they come.
+            if new_pairs >= rows_per_bucket * _PAIRS_PER_ROW:
+                held, new_pairs = [_add_up(held)], 0
+            held.append(table)
+            new_pairs += len(table)
+        _, keys, counts = _add_up(held).columns
+        for key, rows, most in zip(*_per_key(keys.to_numpy(), counts.to_numpy())):
+            yield layout.common[key][0], dependent, key, rows, most, None, None, None
+
+    def tally_bucket(group: tuple, bucket: pa.Table) -> pa.Table:
+        tally = tally_pairs if group[0].as_py() == _ANY else tally_rows
+        tallies = tally(group[1].as_py(), (_unpack(block.as_buffer()) for block in bucket["block"]))
+        return pa.table(dict(zip(names, zip(*tallies))), schema)
 
-    return partial_counts.groupBy("determinant", "dependent", "bucket").applyInArrow(
-        add_bucket, "determinant int, dependent int, key string, rows bigint, agreeing bigint"
+    return blocks.groupBy("determinant", "column", "bucket").applyInArrow(
+        tally_bucket, ", ".join(f"{name} bigint" for name in names)
     )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The batches, dictionary-encoded, in lists of about `COUNTING_BYTES`."""
+    held, size = [], 0
+    for batch in batches:
+        if size >= COUNTING_BYTES:
+            yield held
+            held, size = [], 0
+        encoded = [column.dictionary_encode() for column in batch.columns]
+        held.append(pa.record_batch(encoded, names=batch.schema.names))
+        size += held[-1].nbytes
+    if held:
+        yield held
+
+
+def _coded(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """A dictionary-encoded column as codes and the values they stand for, of which null is last."""
+    whole = column.combine_chunks()
+    values = pa.concat_arrays([whole.dictionary, pa.nulls(1, whole.dictionary.type)])
+    return whole.indices.fill_null(len(values) - 1).to_numpy(), values
+
+
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << 32 | low
+
+
+def _by_bucket(
+    values: pa.Array, codes: np.ndarray, buckets: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the places of the `codes` whose values belong to it."""
+    hashes = pd.util.hash_array(np.asarray(values.fill_null("")), categorize=False)
+    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))[codes]
+    order = np.argsort(bucket, kind="stable")
+    used, starts = np.unique(bucket[order], return_index=True)
+    return zip(used.tolist(), np.split(order, starts[1:]))
+
+
+def _pack(columns: list) -> bytes:
+    """Columns as Parquet, which takes a fraction of the bytes that shuffled rows do."""
+    table, sink = pa.table(columns, list(map(str, range(len(columns))))), pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="zstd", write_statistics=False, store_schema=False)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(block: pa.Buffer) -> pa.Table:
+    """Packed columns, with their text dictionary-encoded."""
+    footer = pq.read_metadata(pa.BufferReader(block))
+    encoded = footer.schema.names
+    file = pq.ParquetFile(pa.BufferReader(block), metadata=footer, read_dictionary=encoded)
+    return file.read(use_threads=False)
+
+
+def _add_up(partial_counts: list[pa.Table]) -> pa.Table:
+    """Tables of value, key and count as one that has each value and key once."""
+    table = pa.concat_tables(partial_counts)
+    codes, values = _coded(table[0])
+    pairs, place = np.unique(_paired(codes, table[1].to_numpy()), return_inverse=True)
+    counts = np.bincount(place, table[2].to_numpy()).astype(np.int64)
+    indices = pa.array(pairs >> 32, pa.int32(), mask=pairs >> 32 == len(values) - 1)
+    encoded = pa.DictionaryArray.from_arrays(indices, values[:-1])
+    return pa.table([encoded, pairs & _LOW_BITS, counts], schema=table.schema)
+
+
+def _per_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, with the sum and the largest of their counts."""
+    rows = np.bincount(keys, counts).astype(np.int64)
+    most = np.zeros_like(rows)
+    np.maximum.at(most, keys, counts)
+    seen = np.flatnonzero(rows)
+    return seen, rows[seen], most[seen]
+
+
 def count_combinations(df: DataFrame, column_sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
     """The exact number of distinct value combinations of each set, in one scan."""
     column_sets = list(column_sets)
