@@ -1,7 +1,7 @@
 """Loading staged lines into all seven tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -21,6 +21,7 @@ from wardledger.hospital import (
     SERVICES,
     STAFF_ROLES,
     STAFFS,
+    TABLES,
     VISITS,
 )
 from wardledger.model import Table
@@ -70,9 +71,31 @@ def load_lines(
     name does only the tables it had not finished. Under a new name all lines are vetted again,
     which inserts only what is new or has become acceptable since.
     """
-    lines = lines.selectExpr(*EXPORT_COLUMNS, *([BATCH] if options.by_batch else []))
-    warehouse.claim(name, "lines", fingerprint(lines))
-    _Load(warehouse, lines, name, options).run()
+    warehouse.claim(name, "lines", fingerprint(_loaded_fields(lines, options)))
+    load_tables(warehouse, TABLES, lines, name, options)
+
+
+def load_tables(
+    warehouse: Warehouse,
+    tables: Collection[Table],
+    lines: DataFrame,
+    name: str,
+    options: LoadOptions,
+) -> None:
+    """Do the load `name` for some tables, whose parents are among them or done under that name."""
+    _Load(warehouse, _loaded_fields(lines, options), name, options).run(tables)
+
+
+def holds_one_load(warehouse: Warehouse, lines: DataFrame, options: LoadOptions) -> bool:
+    """Whether the tables hold one finished load of exactly these lines, and nothing else."""
+    first, *others = (warehouse.rows(table).parts() for table in warehouse.tables)
+    if len(first) != 1 or any(parts != first for parts in others):
+        return False
+    return warehouse.claimed(first[0], "lines") == [fingerprint(_loaded_fields(lines, options))]
+
+
+def _loaded_fields(lines: DataFrame, options: LoadOptions) -> DataFrame:
+    return lines.selectExpr(*EXPORT_COLUMNS, *([BATCH] if options.by_batch else []))
 
 
 class _Load:
@@ -95,10 +118,11 @@ class _Load:
             SERVICE_DETAILS: self._details,
         }
 
-    def run(self) -> None:
+    def run(self, tables: Collection[Table]) -> None:
         spark = self.warehouse.spark
-        pending = [table for table in self.steps if not self.warehouse.rows(table).has(self.name)]
-        _log.info("Load %s: %d of %d tables to do", self.name, len(pending), len(self.steps))
+        asked = [table for table in self.steps if table in tables]
+        pending = [table for table in asked if not self.warehouse.rows(table).has(self.name)]
+        _log.info("Load %s: %d of %d tables to do", self.name, len(pending), len(asked))
         if not pending:
             return
         inserts: dict[str, Future] = {}

@@ -5,21 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.hospital import DIAGNOSIS, RECEIPTS, SERVICE_DETAILS, VISITS
 from wardledger.model import Table
 from wardledger.operators.admission import BATCH
+from wardledger.operators.flags import flag_rows
 from wardledger.operators.joins import join_skewed
 from wardledger.operators.ordered import number_rows
 from wardledger.operators.sets import except_existing, listed, union_all
-from wardledger.plans.loading.load import LoadOptions, load_lines, new_load_name
+from wardledger.plans.loading.load import (
+    LoadOptions,
+    holds_one_load,
+    load_lines,
+    load_tables,
+    new_load_name,
+)
 from wardledger.plans.loading.provisioning import open_warehouse
+from wardledger.plans.upkeep.reach import SHARED, reached_receipts
 from wardledger.plans.upkeep.references import translate_references
 from wardledger.session import for_each
 from wardledger.sinks.warehouse import Warehouse, create_warehouse, next_generation
 from wardledger.sources.tables import read_lines
-from wardledger.workspace import scratch_folder, temporary_checkpoints
+from wardledger.workspace import scratch_folder, stage, temporary_checkpoints
 
 BY_BATCH = LoadOptions(by_batch=True)
 
+# On a stored row: whether the withdrawal can change it.
+_REACHED = "reached"
+
 
 def withdraw(
     warehouse: Warehouse, lines: DataFrame, batch: date, options: LoadOptions = BY_BATCH
@@ -27,27 +39,29 @@ def withdraw(
     """Publish, as the next generation, what loading `lines` without the `batch` would have given.
 
     `lines` must be all that the warehouse was loaded from, with these `options`. A batch can have
-    blocked later rows, and later batches can have sent its rows again, so the tables are worked
-    out afresh and then matched with the old ones by content. Matched rows keep their ids and
-    spelling, and the others get ids above all earlier ones.
+    blocked later rows, and later batches can have sent its rows again, so all rows that it can
+    have reached are worked out afresh and then matched with the old ones by content. Matched rows
+    keep their ids and spelling, and the others get ids above all earlier ones.
 
     Returns each table's `rows_before`, `removed`, `added` and `rows_after`. The removed rows are
     kept in the old generation, as its reports `withdrawn_<table>`.
     """
     spark, name = warehouse.spark, f"withdrawal-{new_load_name()}"
-    ids, contents = {}, {}
+    ids, reached, settled, contents = {}, {}, {}, {}
 
     def record_removed(table: Table) -> DataFrame:
-        gone = except_existing(warehouse.read(table), contents[table], table.columns)
+        gone = except_existing(reached[table], settled[table], table.columns)
         return warehouse.record(f"withdrawn_{table.name}", gone, name)
 
     with scratch_folder(spark, "rebuilt") as scratch, temporary_checkpoints() as keep:
         rebuilt = create_warehouse(spark, warehouse.tables, scratch.path)
-        load_lines(rebuilt, lines.where(~F.col(BATCH).eqNullSafe(batch)), name, options)
-        for table in warehouse.tables:
+        for table, stored in _rebuild(warehouse, rebuilt, lines, batch, name, options).items():
+            reached[table] = stored.where(_REACHED).select(*table.columns)
             wanted = translate_references(rebuilt.rows(table).read_part(name), table, ids)
-            rows = _settled(keep(_matched(wanted, warehouse, table)), warehouse, table)
-            contents[table] = rows.select(*table.columns, BATCH)
+            rows = _settled(keep(_matched(wanted, reached[table], table)), warehouse, table)
+            settled[table] = rows.select(*table.columns, BATCH)
+            untouched = stored.where(~F.col(_REACHED)).select(*table.columns, BATCH)
+            contents[table] = untouched.unionByName(settled[table])
             if table.assigned_key:
                 ids[table.label] = keep(rows.select("rebuilt_key", table.key))
         removed = for_each(spark, record_removed, warehouse.tables)
@@ -64,9 +78,43 @@ def withdraw_batch(
     return withdraw(warehouse, lines, date.fromisoformat(batch))
 
 
-def _matched(wanted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+def _rebuild(
+    warehouse: Warehouse,
+    rebuilt: Warehouse,
+    lines: DataFrame,
+    batch: date,
+    name: str,
+    options: LoadOptions,
+) -> dict[Table, DataFrame]:
+    """Load into `rebuilt` what replaces the reached rows, and return all stored rows, flagged.
+
+    Receipts out of the batch's reach are known to be right only if one load by batch wrote them,
+    and no strict one, in which any row can hold back all others. Otherwise every row is reached.
+    """
+    remaining = lines.where(~F.col(BATCH).eqNullSafe(batch))
+    stored = {
+        table: warehouse.rows(table).read().withColumn(_REACHED, F.lit(True))
+        for table in warehouse.tables
+    }
+    if options.strict or not options.by_batch or not holds_one_load(warehouse, lines, options):
+        load_lines(rebuilt, remaining, name, options)
+        return stored
+
+    load_tables(rebuilt, SHARED, remaining, name, options)
+    with reached_receipts(warehouse, rebuilt, lines, batch) as receipts:
+        own_lines = flag_rows(remaining, ["so_bien_lai"], {_REACHED: receipts}).where(_REACHED)
+        for table in (RECEIPTS, VISITS, SERVICE_DETAILS):
+            stored[table] = flag_rows(stored[table], ["so_bien_lai"], {_REACHED: receipts})
+    visits = stored[VISITS].where(_REACHED)
+    stored[DIAGNOSIS] = flag_rows(stored[DIAGNOSIS], ["visit_id"], {_REACHED: visits})
+    with stage(own_lines) as staged:
+        load_tables(rebuilt, stored.keys() - SHARED.keys(), staged, name, options)
+    return stored
+
+
+def _matched(wanted: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """The wanted rows, each with the `stored` row of the same content if there is one."""
-    stored = warehouse.read(table).select(*table.content, F.struct(*table.columns).alias("stored"))
+    stored = stored.select(*table.content, F.struct(*table.columns).alias("stored"))
     wanted = wanted.withColumn("rebuilt_key", F.col(table.key))
     return join_skewed(wanted, stored, table.content, "left", folded=True, nulls_equal=True)
 

@@ -82,6 +82,10 @@ class Warehouse:
             raise ValueError(f"the load {name!r} had other {what}; give this one a new name")
         (claims / f"{what}={fingerprint}").make()
 
+    def claimed(self, name: str, what: str) -> list[str]:
+        """The fingerprint that a load's `name` is tied to, in a list; empty if there is none."""
+        return (self.folder / "loads" / checked_name(name)).values(what)
+
     def append_rows(self, df: DataFrame, table: Table, name: str) -> None:
         """Append the table's columns of `df`, by name and unchecked, as the part `name`."""
         typed = [f"CAST({field.name} AS {field.data_type})" for field in table.fields]
