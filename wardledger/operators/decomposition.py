@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.amounts import total, total_if
 from wardledger.functions.text import comparable, text_columns
 from wardledger.session import concurrently
-from wardledger.workspace import checkpoint
+from wardledger.workspace import stage
 
 # A table is split off only if it has at most this share of the rows of the one it comes from.
 LARGEST_SPLIT = 0.5
@@ -64,40 +65,58 @@ def weigh_keys(df: DataFrame) -> tuple[int, dict[str, KeyEvidence]]:
         for name, value in zip(df.columns, comparable(df, df.columns))
     ]
     keys = [name for name, data_type in df.dtypes if data_type != "double"]
-    rows, widths = concurrently(
-        df.sparkSession,
-        lambda: checkpoint(df.select(*hashes).distinct()),
-        df.selectExpr(*[f"avg(length(`{key}`)) AS `{key}`" for key in keys]).first,
-    )
-    size, agreements, overlaps = concurrently(
-        df.sparkSession,
-        rows.count,
-        _agreements(rows, keys).collect,
-        _overlaps(rows, text_columns(df)).collect,
-    )
+    with stage(df.select(*hashes)) as rows:
+        widths, (size, *filled), agreements, overlaps = concurrently(
+            df.sparkSession,
+            df.selectExpr(*[f"avg(length(`{key}`)) AS `{key}`" for key in keys]).first,
+            _distinct_rows(rows, keys).first,
+            _agreements(rows, keys).collect,
+            _overlaps(rows, text_columns(df)).collect,
+        )
     return size, {
         key: KeyEvidence(
             values,
-            filled,
+            filled[keys.index(key)],
             widths[key],
             {name: share for name, share in zip(df.columns, shares) if share and name != key},
             {other: shared / values for column, other, shared in overlaps if column == key},
         )
-        for key, values, filled, *shares in agreements
+        for key, values, *shares in agreements
     }
 
 
+def _row_hash(columns: list[str], seed: int = 0) -> str:
+    # A hash passes over nulls, so their places are hashed too.
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
+    return f"xxhash64({seed}, {values})"
+
+
+def _distinct_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The number of distinct rows, told apart by 128 bits of hash, and of those with each key."""
+    marks = ", ".join(f"if(isnull(`{key}`), '-', 'x')" for key in keys)
+    filled = [F.substring("_filled", place + 1, 1) == "x" for place in range(len(keys))]
+    hashes = [f"{_row_hash(rows.columns, seed)} AS _hash{seed}" for seed in range(2)]
+    return (
+        rows.selectExpr(*hashes, f"concat({marks}) AS _filled")
+        .distinct()
+        .groupBy("_filled")
+        .count()
+        .agg(total("count"), *[total_if(has_key, F.col("count")) for has_key in filled])
+    )
+
+
 def _cells(columns: list[str]) -> str:
     cells = [f"struct('{name}' AS _column, `{name}` AS _value)" for name in columns]
     return f"inline(array({', '.join(cells)})::array<struct<_column: string, _value: bigint>>)"
 
 
 def _agreements(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key: its values, its rows, and its agreement in every column.
+    """For each key: its values, and its agreement in every column.
 
     Rows agree in a column where the AND and the OR of their hashes are equal. Four columns share
     a word, 16 bits each, which cuts the shuffle to a quarter. A null is all ones for the AND and
-    all zeros for the OR, so that it changes neither.
+    all zeros for the OR, so that it changes neither. Nor does a copy of a row, so copies stay in:
+    shuffling them out would scatter the neighbouring rows that combine within a task.
     """
     lanes = {name: divmod(index, _LANES_PER_WORD) for index, name in enumerate(rows.columns)}
     words = {
@@ -115,20 +134,21 @@ def _agreements(rows: DataFrame, keys: list[str]) -> DataFrame:
             f"(shiftright(_{operation}{word}, {lane * _LANE_BITS}) & {_FULL_LANE})"
             for operation in ("and", "or")
         )
-        tested, passed = (f"count_if(_rows > 1 AND {low} {test} {high})" for test in ("<=", "="))
+        tested, passed = (f"count_if(_repeats AND {low} {test} {high})" for test in ("<=", "="))
         return f"if({tested} >= {LEAST_EVIDENCE}, {passed} / {tested}, NULL)"
 
     return (
         rows.selectExpr("*", *[f"{packed} AS _{op}{n}" for (op, n), packed in words.items()])
+        .withColumn("_row", F.expr(_row_hash(rows.columns)))
         .selectExpr("*", _cells(keys))
         .where("_value IS NOT NULL")
         .groupBy("_column", "_value")
         .agg(
-            F.count("*").alias("_rows"),
+            (F.min("_row") != F.max("_row")).alias("_repeats"),
             *[F.expr(f"bit_{op}(_{op}{n}) AS _{op}{n}") for op, n in words],
         )
         .groupBy("_column")
-        .agg(F.count("*"), F.sum("_rows"), *[F.expr(agreement(*lane)) for lane in lanes.values()])
+        .agg(F.count("*"), *[F.expr(agreement(*lane)) for lane in lanes.values()])
     )
 
 
