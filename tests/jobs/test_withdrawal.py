@@ -4,12 +4,13 @@ import random
 from datetime import date
 
 from tests.support.plain_load import PlainWarehouse, batches, without_ids
-from tests.support.reads import BytesShuffled
+from tests.support.reads import BytesShuffled, RowsRead
 from tests.support.tables import read_rows, write_tables
 from tests.support.warehouses import contents
+from wardledger.hospital import SERVICE_DETAILS
 from wardledger.plans.loading.load import load_lines
 from wardledger.plans.loading.provisioning import open_warehouse
-from wardledger.plans.upkeep.withdrawal import BY_BATCH, withdraw
+from wardledger.plans.upkeep.withdrawal import BY_BATCH, withdraw, withdraw_batch
 from wardledger.sinks.warehouse import Warehouse
 from wardledger.sources.tables import read_lines
 
@@ -52,3 +53,28 @@ def test_only_the_receipts_in_reach_are_worked_out_again(spark, no_broadcasts, t
     assert (removed["Receipts"], removed["Visits"], removed["ServiceDetails"]) == (1, 3, 5)
     assert withdrawing.count < loading.count / 4
     assert not any(row.removed or row.added for row in withdraw(after, staged, WRONG).collect())
+
+
+def test_odd_lines_are_withdrawn_in_few_scans(spark, tmp_path):
+    copies = 20_000
+    # The wrong batch blocks a patient's later version. Lines without a key reach nothing by it.
+    lines = [
+        line(1, WRONG, ma_bn=2, nam_sinh=1950, bac_si_thuc_hien="Em"),
+        line(2, LATER, ma_bn=2, nam_sinh=1960, bac_si_thuc_hien="EM "),
+        *[line(None, day) for day in (WRONG, LATER)],
+        *[line(3, day, ma_bn=None, ma_dv=None, nguoi_thu=None) for day in (WRONG, LATER)],
+        *[{"batch_date": day} for day in (WRONG, LATER)],
+        *[line(4, LATER)] * copies,
+    ]
+    data_dir, location = write_tables(tmp_path, billing_lines=lines), str(tmp_path / "warehouse")
+    expected = PlainWarehouse()
+    expected.load(batches(read_rows(data_dir, "billing_lines"))[LATER])
+
+    with RowsRead(spark) as read:
+        withdraw_batch(spark, data_dir, location, WRONG.isoformat()).collect()
+
+    after = Warehouse(spark, location)
+    assert without_ids(contents(after)) == without_ids(expected.rows)
+    assert after.last_id(SERVICE_DETAILS) == 3
+    # The fingerprint and seven tables; then three shared tables, the reach and its lines.
+    assert read.count // copies <= 8 + 5

@@ -61,7 +61,7 @@ def new_load_name() -> str:
 
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, name: str, options: LoadOptions = LoadOptions()
-) -> None:
+) -> str:
     """Insert the new, valid rows of `lines` into the warehouse, and quarantine the invalid ones.
 
     Stored rows and ids never change. `lines` is read once per table, so it should be stored or
@@ -69,10 +69,12 @@ def load_lines(
 
     `name` stands for these lines, and giving it to others raises. Running a load again under its
     name does only the tables it had not finished. Under a new name all lines are vetted again,
-    which inserts only what is new or has become acceptable since.
+    which inserts only what is new or has become acceptable since. Returns the lines' fingerprint.
     """
-    warehouse.claim(name, "lines", fingerprint(_loaded_fields(lines, options)))
+    lines_fingerprint = fingerprint(_loaded_fields(lines, options))
+    warehouse.claim(name, "lines", lines_fingerprint)
     load_tables(warehouse, TABLES, lines, name, options)
+    return lines_fingerprint
 
 
 def load_tables(
@@ -86,12 +88,21 @@ def load_tables(
     _Load(warehouse, _loaded_fields(lines, options), name, options).run(tables)
 
 
-def holds_one_load(warehouse: Warehouse, lines: DataFrame, options: LoadOptions) -> bool:
-    """Whether the tables hold one finished load of exactly these lines, and nothing else."""
+def holds_one_load(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    options: LoadOptions,
+    lines_fingerprint: str | None = None,
+) -> bool:
+    """Whether the tables hold one finished load of exactly these lines, and nothing else.
+
+    The lines are read only if their fingerprint is not given.
+    """
     first, *others = (warehouse.rows(table).parts() for table in warehouse.tables)
     if len(first) != 1 or any(parts != first for parts in others):
         return False
-    return warehouse.claimed(first[0], "lines") == [fingerprint(_loaded_fields(lines, options))]
+    lines_fingerprint = lines_fingerprint or fingerprint(_loaded_fields(lines, options))
+    return warehouse.claimed(first[0], "lines") == [lines_fingerprint]
 
 
 def _loaded_fields(lines: DataFrame, options: LoadOptions) -> DataFrame:
@@ -127,7 +138,7 @@ class _Load:
             return
         inserts: dict[str, Future] = {}
         with ThreadPoolExecutor(len(pending) + 1) as pool:
-            self._receipt_range = submit(spark, pool, value_range, self.lines, "so_bien_lai")
+            self._receipt_range = submit(spark, pool, self._find_receipt_range)
             for table in pending:
                 labels = {field.refers_to for field in table.foreign_keys} & inserts.keys()
                 parents = [inserts[label] for label in labels]
@@ -135,6 +146,13 @@ class _Load:
         for insert in inserts.values():
             insert.result()
 
+    def _find_receipt_range(self) -> Column:
+        """A filter that skips the receipts of other loads. A first load has none to skip."""
+        filtered = (self.warehouse.rows(table) for table in (RECEIPTS, VISITS, SERVICE_DETAILS))
+        if all(part == self.name for rows in filtered for part in rows.parts()):
+            return F.lit(True)
+        return value_range(self.lines, "so_bien_lai")
+
     def _after(self, parents: list[Future], table: Table) -> None:
         for parent in parents:
             parent.result()

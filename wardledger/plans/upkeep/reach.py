@@ -4,7 +4,7 @@ A receipt's own row, visits, diagnoses and charges follow from its own lines, an
 staff, services and patients that those name were stored when each line arrived.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import date
 
@@ -32,17 +32,38 @@ def reached_receipts(
 
     `before` holds the `SHARED` tables as loaded from all `lines`, and `after` as loaded without it.
     """
-    reached = [lines.where(F.col(BATCH).eqNullSafe(batch))]
-    differs = (F.col("had") & arrived("had_since")) != (F.col("has") & arrived("has_since"))
+    marked = lines.withColumn("reached", F.col(BATCH).eqNullSafe(batch))
     with ExitStack() as staging:
-        for table, fields in SHARED.items():
-            moved = staging.enter_context(stage(_moved_keys(before, after, table)))
-            named = lines.select("so_bien_lai", BATCH, F.explode(F.array(*fields)).alias("key"))
-            reached.append(join_skewed(named, moved, ["key"], folded=True).where(differs))
-        numbers = union_all(rows.select("so_bien_lai") for rows in reached)
+        # Text keys share one join. Patients can be too many to broadcast, so they come last, when
+        # the lines no longer carry any text.
+        for tables in ([STAFFS, SERVICES], [PATIENTS]):
+            moved = union_all(
+                _moved_keys(before, after, table).withColumn("table_no", F.lit(number))
+                for number, table in enumerate(tables)
+            )
+            marked = _mark_lines(marked, tables, staging.enter_context(stage(moved)))
+        # Repeats are dropped afterwards, so that no task holds an aggregate besides both lookups.
+        numbers = staging.enter_context(stage(marked.where("reached").select("so_bien_lai")))
         yield staging.enter_context(stage(numbers.distinct()))
 
 
+def _mark_lines(lines: DataFrame, tables: Sequence[Table], moved: DataFrame) -> DataFrame:
+    """Set `reached` also where a line names a key that only one side had when the line arrived.
+
+    Every line stays, and comes once more for each further field that names such a key.
+    """
+    fields = [(number, field) for number, table in enumerate(tables) for field in SHARED[table]]
+    keys = ", ".join(f"{place}, {number}, {field}" for place, (number, field) in enumerate(fields))
+    named = lines.selectExpr("*", f"stack({len(fields)}, {keys}) AS (place, table_no, key)")
+    differs = (F.col("had") & arrived("had_since")) != (F.col("has") & arrived("has_since"))
+    return (
+        join_skewed(named, moved, ["table_no", "key"], "left", folded=True)
+        .where((F.col("place") == 0) | differs)
+        .withColumn("reached", F.col("reached") | differs)
+        .select(*lines.columns)
+    )
+
+
 def _moved_keys(before: Warehouse, after: Warehouse, table: Table) -> DataFrame:
     """The keys that only one of the warehouses has, or that they have since different batches."""
     key, old = F.col(table.content[0]).alias("key"), F.col("old")

@@ -1,5 +1,6 @@
 """Taking a wrongly loaded batch back out of a warehouse, as if it had never arrived."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,11 @@ _REACHED = "reached"
 
 
 def withdraw(
-    warehouse: Warehouse, lines: DataFrame, batch: date, options: LoadOptions = BY_BATCH
+    warehouse: Warehouse,
+    lines: DataFrame,
+    batch: date,
+    options: LoadOptions = BY_BATCH,
+    lines_fingerprint: str | None = None,
 ) -> DataFrame:
     """Publish, as the next generation, what loading `lines` without the `batch` would have given.
 
@@ -43,11 +48,15 @@ def withdraw(
     have reached are worked out afresh and then matched with the old ones by content. Matched rows
     keep their ids and spelling, and the others get ids above all earlier ones.
 
+    A caller that has just loaded these lines saves a scan by passing on the `lines_fingerprint`
+    that `load_lines` returned.
+
     Returns each table's `rows_before`, `removed`, `added` and `rows_after`. The removed rows are
     kept in the old generation, as its reports `withdrawn_<table>`.
     """
     spark, name = warehouse.spark, f"withdrawal-{new_load_name()}"
-    ids, reached, settled, contents = {}, {}, {}, {}
+    ids, settled = {}, {}
+    referred_to = {field.refers_to for table in warehouse.tables for field in table.foreign_keys}
 
     def record_removed(table: Table) -> DataFrame:
         gone = except_existing(reached[table], settled[table], table.columns)
@@ -55,17 +64,18 @@ def withdraw(
 
     with scratch_folder(spark, "rebuilt") as scratch, temporary_checkpoints() as keep:
         rebuilt = create_warehouse(spark, warehouse.tables, scratch.path)
-        for table, stored in _rebuild(warehouse, rebuilt, lines, batch, name, options).items():
-            reached[table] = stored.where(_REACHED).select(*table.columns)
+        reached, untouched = _rebuild(
+            warehouse, rebuilt, lines, batch, name, options, lines_fingerprint, keep
+        )
+        for table in warehouse.tables:
             wanted = translate_references(rebuilt.rows(table).read_part(name), table, ids)
             rows = _settled(keep(_matched(wanted, reached[table], table)), warehouse, table)
             settled[table] = rows.select(*table.columns, BATCH)
-            untouched = stored.where(~F.col(_REACHED)).select(*table.columns, BATCH)
-            contents[table] = untouched.unionByName(settled[table])
-            if table.assigned_key:
+            if table.assigned_key and table.label in referred_to:
                 ids[table.label] = keep(rows.select("rebuilt_key", table.key))
         removed = for_each(spark, record_removed, warehouse.tables)
-        after = next_generation(warehouse, contents, name)
+        completed = {table: rows.unionByName(settled[table]) for table, rows in untouched.items()}
+        after = next_generation(warehouse, settled | completed, name, changed=settled)
     return _count_changes(warehouse, after, removed)
 
 
@@ -74,8 +84,8 @@ def withdraw_batch(
 ) -> DataFrame:
     """Load all batches, withdraw the one that arrived on the day `batch`, and count the changes."""
     warehouse, lines = open_warehouse(spark, output), read_lines(spark, data_dir)
-    load_lines(warehouse, lines, "billing_lines", BY_BATCH)
-    return withdraw(warehouse, lines, date.fromisoformat(batch))
+    lines_fingerprint = load_lines(warehouse, lines, "billing_lines", BY_BATCH)
+    return withdraw(warehouse, lines, date.fromisoformat(batch), BY_BATCH, lines_fingerprint)
 
 
 def _rebuild(
@@ -85,31 +95,38 @@ def _rebuild(
     batch: date,
     name: str,
     options: LoadOptions,
-) -> dict[Table, DataFrame]:
-    """Load into `rebuilt` what replaces the reached rows, and return all stored rows, flagged.
+    lines_fingerprint: str | None,
+    keep: Callable[[DataFrame], DataFrame],
+) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
+    """Load into `rebuilt` what replaces the reached rows.
+
+    Returns the stored rows that are reached and, for the tables that can have any, the others.
 
     Receipts out of the batch's reach are known to be right only if one load by batch wrote them,
     and no strict one, in which any row can hold back all others. Otherwise every row is reached.
     """
     remaining = lines.where(~F.col(BATCH).eqNullSafe(batch))
-    stored = {
-        table: warehouse.rows(table).read().withColumn(_REACHED, F.lit(True))
-        for table in warehouse.tables
-    }
-    if options.strict or not options.by_batch or not holds_one_load(warehouse, lines, options):
+    reached, untouched = {table: warehouse.read(table) for table in warehouse.tables}, {}
+    separable = options.by_batch and not options.strict
+    if not (separable and holds_one_load(warehouse, lines, options, lines_fingerprint)):
         load_lines(rebuilt, remaining, name, options)
-        return stored
+        return reached, untouched
+
+    def split(table: Table, column: str, chosen: DataFrame) -> None:
+        stored = flag_rows(warehouse.rows(table).read(), [column], {_REACHED: chosen})
+        # The reached rows are read several times, and finding them takes a scan of the whole table.
+        reached[table] = keep(stored.where(_REACHED).select(*table.columns))
+        untouched[table] = stored.where(~F.col(_REACHED)).select(*table.columns, BATCH)
 
     load_tables(rebuilt, SHARED, remaining, name, options)
     with reached_receipts(warehouse, rebuilt, lines, batch) as receipts:
         own_lines = flag_rows(remaining, ["so_bien_lai"], {_REACHED: receipts}).where(_REACHED)
         for table in (RECEIPTS, VISITS, SERVICE_DETAILS):
-            stored[table] = flag_rows(stored[table], ["so_bien_lai"], {_REACHED: receipts})
-    visits = stored[VISITS].where(_REACHED)
-    stored[DIAGNOSIS] = flag_rows(stored[DIAGNOSIS], ["visit_id"], {_REACHED: visits})
+            split(table, "so_bien_lai", receipts)
+    split(DIAGNOSIS, "visit_id", reached[VISITS])
     with stage(own_lines) as staged:
-        load_tables(rebuilt, stored.keys() - SHARED.keys(), staged, name, options)
-    return stored
+        load_tables(rebuilt, untouched.keys(), staged, name, options)
+    return reached, untouched
 
 
 def _matched(wanted: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

@@ -147,11 +147,15 @@ def create_warehouse(
 
 
 def next_generation(
-    warehouse: Warehouse, contents: Mapping[Table, DataFrame], name: str
+    warehouse: Warehouse,
+    contents: Mapping[Table, DataFrame],
+    name: str,
+    changed: Mapping[Table, DataFrame] | None = None,
 ) -> Warehouse:
     """Replace all tables at once by `contents`, each as the one part `name`.
 
     Ids go on above all earlier ones, finished loads stay finished, and feeds keep their progress.
+    If `changed` has all rows with a new id, the written tables are not searched for the highest.
     """
     root = Folder(warehouse.spark, warehouse.location)
     number = int(warehouse.folder.path.rpartition("=")[2]) + 1
@@ -161,7 +165,8 @@ def next_generation(
         new = AppendTable(draft / f"{table.name}.parquet", old.schema)
         new.append(contents[table], name)
         if table.assigned_key:
-            highest = new.read().agg(F.max(table.key)).first()[0] or 0
+            searched = changed[table] if changed else new.read()
+            highest = searched.agg(F.max(table.key)).first()[0] or 0
             last_id = max(highest, warehouse.last_id(table))
         for path in new.paths([name, *old.parts()]):
             part = Folder(warehouse.spark, path)
