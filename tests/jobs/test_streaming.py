@@ -20,6 +20,8 @@ from wardledger.folders import Folder
 from wardledger.jobs import JOBS
 from wardledger.sinks.parts import AppendTable
 from wardledger.sinks.warehouse import Warehouse
+from wardledger.sources.tables import stream_lines
+from wardledger.streaming.conflicts import KeyConflicts
 from wardledger.streaming.exports import ExportWatcher, watch_export_feed
 from wardledger.streaming.loads import stream_incremental_load
 
@@ -99,6 +101,43 @@ def test_lines_may_arrive_in_a_folder_per_batch(spark, odd_dir, tmp_path):
     assert_matches_sql(JOBS[name](spark, str(tmp_path)), odd_dir, definition(name))
 
 
+def test_conflicts_of_odd_and_crowded_keys_need_no_python_call_per_key(spark, tmp_path, capsys):
+    conflicts = KeyConflicts(Folder(spark, str(tmp_path / "output")))
+    jan, feb, mar = (date(2023, month, 1) for month in (1, 2, 3))
+
+    def patient(key: int | None, name: str | None, day: date | None) -> dict:
+        return {"ma_bn": key, "ho_va_ten": name, "batch_date": day}
+
+    # The names are made up for the test.
+    on_time = [
+        *[patient(1, "An", day) for day in (feb, feb, mar)],
+        patient(2, None, mar) | {"ma_dv": "A", "gia_ban": 1},
+        *[patient(None, name, jan) for name in ("An", "Binh", None)],
+        *[patient(3, f"visitor {n}", mar) for n in range(500)],
+        patient(4, "Chi", feb),
+    ]
+    late = [
+        patient(1, "AN ", jan),
+        patient(1, "Binh", mar),
+        patient(2, "", jan),
+        patient(None, None, feb) | {"ma_dv": "a ", "gia_ban": None},
+        *[patient(3, "visitor 7", day) for day in (jan, feb)],
+        patient(4, "chi ", jan),
+        patient(4, "Dung", None),
+    ]
+    for number, lines in enumerate([[], on_time, late, on_time]):
+        deliver(tmp_path, number, lines)
+        stream = conflicts.follow(stream_lines(spark, str(tmp_path)))
+        stream.awaitTermination()
+
+    patients = [("Patients", key, n, jan, mar) for key, n in [("1", 2), ("2", 2), ("3", 500)]]
+    assert_rows(conflicts.read(), [*patients, ("Services", "a", 2, feb, mar)])
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "FlatMapGroupsInPandas" not in plan
+    assert plan.rindex("sha2") < plan.index("MapInArrow")
+
+
 def test_each_file_is_staged_once_across_restarts(spark, tmp_path):
     watcher = ExportWatcher(Folder(spark, str(tmp_path / "output")), numbered=True)
     inbox = tmp_path / "inbox"

stream_key_conflicts: work per distinct version, not per line and key

Symptom: The stream took 2,604 CPU seconds a GB on 1.66 million lines, 2,156 of them in Python.
Evidence: One stage spent 120 of 144 task seconds calling a pandas state function once for every patient and service. Most of the rest went into folding and hashing every line twice before repeats were dropped.
Fix: Keep each key's count and earliest sightings in Spark's own streaming aggregate, and drop exact repeats before hashing. The state has a new layout, so a stream begun earlier must start again in a new output folder.
Effect: at 1 GB of input CPU 1740 -> 476 s, shuffle 0.63 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9695 -> 1269 s, shuffle 3.72 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1783 -> 492 s, shuffle 0.78 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,13 +1,13 @@
 """Alerts for patient ids and service codes that are exported in more than one version."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from wardledger.folders import Folder
 from wardledger.functions.text import comparable, digest
@@ -22,6 +22,8 @@ _KEY = ["table_name", "key_value"]
 _ALERT_SCHEMA = (
     "table_name string, key_value string, versions bigint, first_batch date, conflict_batch date"
 )
+# Exact repeats are dropped within runs of this many Arrow batches, which bounds a task's memory.
+_BATCHES_PER_RUN = 4
 
 
 class KeyConflicts:
@@ -29,7 +31,7 @@ class KeyConflicts:
 
     The memory is keyed state, so a micro-batch costs what its own lines cost. One key can have any
     number of versions: each is an entry of its own, and the key holds just their number and the
-    two that came earliest.
+    sightings that may be its two earliest.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -38,7 +40,8 @@ class KeyConflicts:
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        return start(_alerts(_news(_sightings(lines))), self._alerts.update, self._folder, interval)
+        alerts = _alerts(_news(_sightings(lines)))
+        return start(alerts, self._alerts.update, self._folder, interval, "update")
 
     def read(self) -> DataFrame:
         """Each key's latest alert: its `versions`, its first batch and that of its conflict."""
@@ -46,7 +49,7 @@ class KeyConflicts:
 
 
 def _sightings(lines: DataFrame) -> DataFrame:
-    """Each key with a `version` and the `day` of its batch. Repeats combine before any shuffle."""
+    """Each key with a `version` and the `day` of its batch. Repeats combine before any hashing."""
 
     def sighting(table: Table) -> Column:
         (key,) = comparable(lines, [table.key])
@@ -57,13 +60,21 @@ def _sightings(lines: DataFrame) -> DataFrame:
         )
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    both = F.inline(F.array(sighting(PATIENTS), sighting(SERVICES)))
-    keyed = lines.select(both, F.unix_date("batch_date").alias("day")).dropna()
-    schema = "table_name string, key_value string, version string, day int"
-    return keyed.mapInArrow(drop_repeats, schema)
+        """The distinct patients and the distinct services, each with nulls for the other."""
+        while run := list(islice(batches, _BATCHES_PER_RUN)):
+            rows = pa.Table.from_batches(run)
+            parts = [rows.group_by([*names, "batch_date"]).aggregate([]) for names in columns]
+            both = pa.concat_tables(parts, promote_options="default")
+            yield from both.select(rows.column_names).to_batches()
+
+    columns = [PATIENTS.columns, SERVICES.columns]
+    fields = lines.select(*PATIENTS.columns, *SERVICES.columns, "batch_date")
+    either = F.when(F.isnotnull(PATIENTS.key), sighting(PATIENTS)).otherwise(sighting(SERVICES))
+    return (
+        fields.mapInArrow(drop_repeats, fields.schema)
+        .select(F.inline(F.array(either)), F.unix_date("batch_date").alias("day"))
+        .dropna()
+    )
 
 
 def _news(sightings: DataFrame) -> DataFrame:
@@ -73,8 +84,13 @@ def _news(sightings: DataFrame) -> DataFrame:
         for batch in batches:
             gained = batch[batch.gained > 0].groupby(_KEY, as_index=False).gained.sum()
             dated = batch[batch.gained == 0].sort_values("day").drop_duplicates([*_KEY, "version"])
+            earliest = dated.groupby(_KEY).head(2)
+            # Any two versions on one day are a conflict, so all such pairs get the same two names.
+            # A key with very many versions then keeps one pair a day, not one for every batch here.
+            tied = earliest.duplicated([*_KEY, "day"], keep=False)
+            stand_in = earliest.duplicated(_KEY).map({False: "one", True: "another"})
             yield gained.assign(version="", day=0)
-            yield dated.groupby(_KEY).head(2)
+            yield earliest.assign(version=earliest.version.mask(tied, stand_in))
 
     # Every sighting also passes without its day, and in that form is new only once per version.
     twice = sightings.selectExpr(*_KEY, "version", "stack(2, day, 0L, 0, 1L) AS (day, gained)")
@@ -82,32 +98,18 @@ def _news(sightings: DataFrame) -> DataFrame:
 
 
 def _alerts(news: DataFrame) -> DataFrame:
-    def update(key: tuple, batches: Iterator, state: GroupState) -> Iterator[pd.DataFrame]:
-        before = count, versions, days = state.get if state.exists else (0, [], [])
-        debuts = dict(zip(versions, days))
-        for batch in batches:
-            for _, _, version, day, gained in batch.to_numpy().tolist():
-                count += gained
-                if not gained:
-                    debuts[version] = min(day, debuts.get(version, day))
-        versions = sorted(debuts, key=debuts.get)[:2]
-        days = [debuts[version] for version in versions]
-        state.update((count, versions, days))
-        if count > 1 and (count, days) != (before[0], list(before[2])):
-            yield pd.DataFrame([(*key, count, *days)], columns=[*_KEY, "versions", "one", "two"])
-
-    changed = news.groupBy(*_KEY).applyInPandasWithState(
-        update,
-        "table_name string, key_value string, versions bigint, one int, two int",
-        "count bigint, versions array<string>, days array<int>",
-        "append",
-        "NoTimeout",
+    """The keys with several versions. The first sighting unlike the earliest is the conflict."""
+    sighting = F.when(F.col("gained") == 0, F.struct("day", "version"))
+    keys = news.groupBy(*_KEY).agg(
+        F.sum("gained").alias("versions"), F.sort_array(F.collect_set(sighting)).alias("seen")
     )
-    return changed.select(
+    first = F.get("seen", 0)
+    conflict = F.get(F.filter("seen", lambda other: other.version != first.version), 0)
+    return keys.where("versions > 1").select(
         *_KEY,
         "versions",
-        F.date_from_unix_date("one").alias("first_batch"),
-        F.date_from_unix_date("two").alias("conflict_batch"),
+        F.date_from_unix_date(first.day).alias("first_batch"),
+        F.date_from_unix_date(conflict.day).alias("conflict_batch"),
     )
 
 
