@@ -62,17 +62,18 @@ def vet(
     broken: dict[str, Column] = {}
     if not table.assigned_key:
         rows = keep(rows)
-        rows, broken = _check_key(rows, table, stored)
+        repeated = check_unique(rows, [table.key, *batch]).drop("rows")
+        rows, broken = _check_key(rows, table, stored, repeated)
     broken |= value_rules(table)
     for field in table.foreign_keys:
         if field.refers_to in parents:
             rows, orphaned = _check_parent(rows, field.name, parents[field.refers_to])
             broken[f"no_parent:{field.name}"] = orphaned
 
+    if batch and not table.assigned_key:
+        return _settle_keys(rows, table, broken, repeated)
     vetted = rows.select(*table.content, *batch, list_reasons(broken).alias(REASON))
-    if not batch:
-        return vetted
-    return _skip_resent_rows(vetted, table) if table.assigned_key else _settle_keys(vetted, table)
+    return _skip_resent_rows(vetted, table) if batch else vetted
 
 
 def value_rules(table: Table) -> dict[str, Column]:
@@ -90,11 +91,12 @@ def list_reasons(broken: Mapping[str, Column]) -> Column:
 
 
 def _check_key(
-    rows: DataFrame, table: Table, stored: DataFrame
+    rows: DataFrame, table: Table, stored: DataFrame, repeated: DataFrame
 ) -> tuple[DataFrame, dict[str, Column]]:
-    scope = [table.key, *batch_columns(rows)]
-    repeated = check_unique(rows, scope).select(*scope, F.lit(True).alias("key_repeated"))
-    rows = join_skewed(rows, repeated, scope, "left", folded=True)
+    """The rules on the key. Rows with a batch get their `key_repeated` in `_settle_keys`."""
+    if not batch_columns(rows):
+        marks = repeated.withColumn("key_repeated", F.lit(True))
+        rows = join_skewed(rows, marks, [table.key], "left", folded=True)
     if table.stored_key_wins:
         return rows, {"key_repeated": F.col("key_repeated")}
     taken = stored.select(table.key, F.lit(True).alias("key_stored"))
@@ -123,18 +125,34 @@ def _skip_resent_rows(vetted: DataFrame, table: Table) -> DataFrame:
     return vetted.withColumn("_resent", resent).where("NOT _resent").drop("_resent")
 
 
-def _settle_keys(vetted: DataFrame, table: Table) -> DataFrame:
-    """Treat a key as stored in the batches after the one that got a version of it accepted."""
-    version = F.struct(*comparable(vetted, table.content))
-    winners = (
-        vetted.where(F.isnull(REASON))
-        .groupBy(*comparable(vetted, [table.key]))
-        .agg(F.min(BATCH).alias("_accepted_in"), F.min_by(version, BATCH).alias("_accepted"))
+def _settle_keys(
+    rows: DataFrame, table: Table, broken: Mapping[str, Column], repeated: DataFrame
+) -> DataFrame:
+    """Give reasons, treating a key as stored after the batch that got a version of it accepted.
+
+    Each key's history is summed up apart from the rows, so that those take a single join.
+    """
+    version = F.struct(*comparable(rows, table.content))
+    other_rules = {name: rule for name, rule in broken.items() if name != "key_repeated"}
+    sound = rows.where(F.isnull(list_reasons(other_rules)))
+    history = (
+        join_skewed(sound, repeated, [table.key, BATCH], "left_anti", folded=True)
+        .select(*comparable(rows, [table.key]), BATCH, version.alias("_version"))
+        .unionByName(repeated.withColumnRenamed(BATCH, "_repeated_in"), allowMissingColumns=True)
+        .groupBy(table.key)
+        .agg(
+            F.min(BATCH).alias("_accepted_in"),
+            F.min_by("_version", BATCH).alias("_accepted"),
+            F.collect_list("_repeated_in").alias("_repeated_in"),
+        )
     )
-    rows = join_skewed(vetted, winners, [table.key], "left", folded=True)
+    rows = join_skewed(rows, history, [table.key], "left", folded=True)
+    rows = rows.withColumn("key_repeated", F.array_contains("_repeated_in", F.col(BATCH)))
     late = F.coalesce(F.col(BATCH) > F.col("_accepted_in"), F.lit(False))
+    reason = list_reasons(broken)
     if table.stored_key_wins:
-        return rows.where(~late).select(*vetted.columns)
-    reason = F.when(late, F.concat_ws(",", F.lit("key_stored"), REASON)).otherwise(F.col(REASON))
-    rows = rows.where(~late | (version != F.col("_accepted")))
-    return rows.withColumn(REASON, reason).select(*vetted.columns)
+        rows = rows.where(~late)
+    else:
+        rows = rows.where(~late | (version != F.col("_accepted")))
+        reason = F.when(late, F.concat_ws(",", F.lit("key_stored"), reason)).otherwise(reason)
+    return rows.select(*table.content, BATCH, reason.alias(REASON))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wardledger.functions.text import comparable
 from wardledger.hospital import (
     BILL,
     CHARGE,
@@ -28,7 +29,7 @@ from wardledger.hospital import (
     VISIT_ROLES,
 )
 from wardledger.model import Table
-from wardledger.operators.admission import SINCE, arrived, batch_columns
+from wardledger.operators.admission import BATCH, SINCE, arrived, batch_columns
 from wardledger.operators.cleaning import (
     convert_serial_dates,
     fill_defaults,
@@ -52,10 +53,21 @@ def _fields(lines: DataFrame, columns: Sequence[str], needs: Sequence[str]) -> D
     return filter_not_null(lines, needs).selectExpr(*columns, *batch_columns(lines))
 
 
+def _by_content(rows: DataFrame) -> DataFrame:
+    """Bring the spellings and batches of a row together, so that grouping them takes no shuffle.
+
+    The grouping's own shuffle would carry every text twice: folded, and as it is spelled. `rows`
+    must have had their exact repeats dropped, as those would all land in one task.
+    """
+    if not batch_columns(rows):
+        return rows
+    return rows.repartition(*comparable(rows, rows.drop(BATCH).columns))
+
+
 def _versions(counted: DataFrame, table: Table, majority: bool) -> DataFrame:
     if majority:
         return commonest_versions(counted, [table.key, *batch_columns(counted)])
-    return distinct_entities(counted.drop(COPIES))
+    return distinct_entities(_by_content(counted.drop(COPIES)))
 
 
 def read_times(receipts: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
@@ -93,13 +105,15 @@ def visit_candidates(lines: DataFrame, staffs: DataFrame) -> DataFrame:
     """The visits of the lines whose ordering doctor and receptionist are in `staffs`."""
     roles = {role: role in VISIT_NEEDS for role in VISIT_ROLES}
     named = drop_repeats(_fields(lines, VISIT, VISIT_NEEDS))
-    return distinct_entities(lookup_roles(named, staffs, roles, "staff_name", "staff_id"))
+    visits = lookup_roles(named, staffs, roles, "staff_name", "staff_id")
+    return distinct_entities(_by_content(visits))
 
 
 def diagnosis_candidates(lines: DataFrame, visits: DataFrame) -> DataFrame:
     """Each line's diagnosis, even if all null, under every visit of its patient and receipt."""
     described = [name for name in DIAGNOSIS.content if name != "visit_id"]
-    diagnoses = distinct_entities(drop_repeats(_fields(lines, [*BILL, *described], BILL)))
+    written = drop_repeats(_fields(lines, [*BILL, *described], BILL))
+    diagnoses = distinct_entities(_by_content(written))
     return _under_visits(diagnoses, visits).drop(*BILL)
 
 
